@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from callscope.models import failure_risk, protocol_assignment, recommender, segments, token_classifier, unusual_activity
 from callscope.plans import (
     adhoc,
     audits,
@@ -62,6 +63,7 @@ _JOBS = (
     calldata.name_inner_calls,
     calldata.build_selector_table,
     calldata.expand_nested_calls,
+    calldata.decode_calls_by_abi,
     metadata.checksum_addresses,
     metadata.dedupe_labels,
     metadata.parse_contract_responses,
@@ -112,6 +114,12 @@ _JOBS = (
     feeds.stream_dedupe_transactions,
     sessions.stream_wallet_sessions,
     activation.stream_wallet_activation,
+    token_classifier.learn_token_classifier,
+    protocol_assignment.learn_protocol_assignment,
+    recommender.recommend_protocols,
+    segments.cluster_wallets,
+    failure_risk.predict_transaction_failure,
+    unusual_activity.detect_unusual_wallet_activity,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from callscope.functions import multisend
 from callscope.functions.call_trees import call_tree
-from callscope.functions.exec_calls import head_data, head_value
+from callscope.functions.exec_calls import OPERATION, head_data, head_value
 from callscope.functions.sqltext import let, once, record
+from callscope.functions.words import argument
 from callscope.operators.transactions import IS_ZERO_DESTINATION, flag_batches, select_multisend
 from callscope.sources.registry import AddressRegistry
 
@@ -36,9 +37,9 @@ def calls(executions: DataFrame, registry: AddressRegistry, keep_rejects: bool =
 
 
 def calls_with_data(executions: DataFrame, registry: AddressRegistry, keep_rejects: bool = False) -> DataFrame:
-    """As `calls`, with `value` and `data`, which are null for a cut record or without a sound head."""
+    """As `calls`, with `operation`, `value` and `data`, all null for a cut record or without a sound head."""
     exploded = _explode(executions, registry, _records(), keep_rejects)
-    return exploded.select("*", "call.target", "call.value", "call.data").drop("call")
+    return exploded.select("*", "call.*").drop("call")
 
 
 def sound_batches(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
@@ -65,7 +66,7 @@ def _targets() -> str:
 
 def _records() -> str:
     direct = record(
-        operation="NULL",
+        operation=f"CASE WHEN _sent IS NOT NULL THEN {argument('input', OPERATION, 1)} END",
         target="destination",
         value=f"CASE WHEN _sent IS NOT NULL THEN {head_value('input')} END",
         data="_sent",

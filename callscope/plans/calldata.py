@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from callscope.errors import MissingInputError
 from callscope.operators import decoding, selectors
+from callscope.operators.abi_calls import decoded_calls
 from callscope.operators.calls import nested_calls
 from callscope.operators.columns import bytes_as_hex
 from callscope.operators.encoding import encode_batches
 from callscope.operators.transactions import executions
+from callscope.plans.inputs import all_calls_with_data
 from callscope.session import materialize_measured
 from callscope.sources.csv_files import read_downloads
 from callscope.sources.outputs import Output
@@ -103,6 +105,12 @@ def expand_nested_calls(spark: SparkSession, source: str) -> DataFrame:
     return bytes_as_hex(nested_calls(executions(Tables(spark, source).transactions)))
 
 
+def decode_calls_by_abi(spark: SparkSession, source: str) -> DataFrame:
+    """Decode each call into its function and named arguments, by the ABI that applies to its target."""
+    tables = Tables(spark, source)
+    return bytes_as_hex(decoded_calls(all_calls_with_data(tables), tables.explorer_responses))
+
+
 def _export_lines(spark: SparkSession, source: str, export: str | None) -> DataFrame:
     if export:
         return read_downloads(spark, export, ["tx_hash", "input"])

@@ -24,10 +24,10 @@ def approx_rolling_wallets(
     spark: SparkSession, source: str, output: str | None = None, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Store a small summary of each protocol's wallets per day, and estimate rolling audiences from them."""
-    tables, path = Tables(spark, source), Output(spark, output).path("daily_wallet_sketches")
+    tables = Tables(spark, source)
     daily = sketches.daily_wallet_sketches(all_calls(tables), tables.read("protocol_contracts"))
-    daily.write.mode("overwrite").parquet(path)
-    return sketches.rolling_wallet_estimates(spark.read.schema(daily.schema).parquet(path), at_least(days, 0, "days"))
+    stored = Output(spark, output).write_table("daily_wallet_sketches", daily)
+    return sketches.rolling_wallet_estimates(stored, at_least(days, 0, "days"))
 
 
 def approx_heavy_contracts(spark: SparkSession, source: str, share: float = 0.002) -> DataFrame:

@@ -75,8 +75,7 @@ def load_transaction_files(spark: SparkSession, files: str, output: str | None =
     """
     out = Output(spark, output)
     lines, _ = stage(imports.validated_lines(read_downloads(spark, files, ["line_id", *imports.CELLS])))
-    accepted = lines.where("reject_reason IS NULL").select("line_id", *imports.CELLS)
-    accepted.write.mode("overwrite").parquet(out.path("loaded_transactions"))
+    out.write_table("loaded_transactions", lines.where("reject_reason IS NULL").select("line_id", *imports.CELLS))
     out.write_report("rejected_lines", imports.rejected_lines(lines))
     return bytes_as_hex(lines.drop("cells"))
 

@@ -32,6 +32,12 @@ class Output:
         log.info("saved %s", self.path(name))
         return self.path(name)
 
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Save `rows` as Parquet, replacing earlier output, and return them as saved."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+        log.info("saved %s", self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def publish(self, name: str, rows: DataFrame, *order: Column | str) -> DataFrame:
         """As `write_report`, but return the very rows that were saved, without computing them again."""
         rows = materialize(rows)
