@@ -24,10 +24,8 @@ SHARES = tuple(f"{kind}_share" for kind in KINDS)
 def cluster_wallets(spark: SparkSession, source: str, output: str | None = None, segments: int = 5) -> DataFrame:
     """Sort wallets into segments by k-means on their shares of each kind of transaction."""
     tables = Tables(spark, source)
-    wallets, counted = materialize_measured(
-        kind_shares(executions(tables.transactions), tables.registry), wallets=F.count("*")
-    )
-    centres = _centres(wallets, at_least(segments, 2, "segments")) if counted["wallets"] else [[0.0] * len(SHARES)]
+    wallets = materialize(kind_shares(executions(tables.transactions), tables.registry))
+    centres = _centres(wallets, at_least(segments, 2, "segments"))
     distances = ", ".join(
         " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre)) for centre in centres
     )
@@ -53,7 +51,9 @@ def kind_shares(rows: DataFrame, registry: AddressRegistry) -> DataFrame:
 
 def _centres(wallets: DataFrame, segments: int) -> list[list[float]]:
     """The centres in a fixed order. Wallets with equal shares are fitted as one weighted point."""
-    points = materialize(wallets.groupBy(*SHARES).count())
+    points, counted = materialize_measured(wallets.groupBy(*SHARES).count(), points=F.count("*"))
+    if counted["points"] <= segments:
+        return sorted(map(list, points.select(*SHARES).collect())) or [[0.0] * len(SHARES)]
     vectors = points.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
     fitted = KMeans(k=segments, weightCol="count", seed=1, maxIter=20, tol=1e-3).fit(vectors)
     return sorted(centre.tolist() for centre in fitted.clusterCenters())

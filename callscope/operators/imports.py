@@ -43,7 +43,7 @@ def validated_lines(lines: DataFrame) -> DataFrame:
 
     A rejected line has null values and keeps its text in the struct `cells`. Empty cells count as null.
     """
-    cells = lines.selectExpr("line_id", *[f"nullif({cell}, '') AS {cell}" for cell in CELLS])
+    cells = lines.selectExpr("try_cast(line_id AS BIGINT)", *[f"nullif({cell}, '') AS {cell}" for cell in CELLS])
     typed = cells.selectExpr("*", f"{once(record(**_TYPED))} AS typed")
     checks = " ".join(
         f"WHEN typed.{cell} IS NULL AND ({cell in _REQUIRED} OR {cell} IS NOT NULL) THEN '{cell}'" for cell in CELLS

@@ -143,7 +143,10 @@ class DailyContractStats:
             calls(executions(transactions), registry).groupBy(*visit).agg(F.expr(DIRECT_CALLS), F.expr(BATCHED_CALLS)),
             months=F.expr(f"collect_set({month_of('block_date')})"),
         )
-        first_visits = self._counted.append(load, unseen(visits, self._counted.read(measured["months"]), visit))
+        # The list's loads are named by position, so whatever a stopped load left there is replaced.
+        position = f"load-{len(self.table.loads)}"
+        counted = self._counted.read(measured["months"], without=position)
+        first_visits = self._counted.replace(position, unseen(visits, counted, visit))
         changes = visits.unionByName(derive(first_visits, unique_wallets="1L"), allowMissingColumns=True)
         sums = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("direct_calls", "batched_calls", "unique_wallets")}
         self.table.accumulate(load, changes, **sums)

@@ -1,13 +1,14 @@
 """CSV at the edges: reports that people open, and downloads that come in."""
 
 import csv
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from callscope.errors import MissingInputError
 from callscope.functions.hextext import to_hex
@@ -45,15 +46,15 @@ def read_report(
 ) -> DataFrame:
     """A report as `write_csv` saves it. Columns are bound by name; those not in `types` are text."""
     folders.require(spark, path, "report")
-    options = {"multiLine": True, "lineSep": "\n", "nullValue": _NEVER_A_CELL, "enforceSchema": False}
-    try:
-        cells = spark.read.options(**_DIALECT, **options).csv(path)
-    except AnalysisException as error:
-        raise MissingInputError(f"report at {path} holds no CSV file") from error
-    _require_columns(cells.columns, required, f"report at {path}")
-    return cells.selectExpr(
-        *[f"CAST({_quoted(name)} AS {types.get(name, 'string')}) AS {_quoted(name)}" for name in cells.columns]
-    )
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        raise MissingInputError(f"report at {path} holds no CSV file")
+    # Left to detect the line ending, the parser would also rewrite the line breaks inside cells.
+    line_ending = {} if first_line.value.endswith("\r") else {"lineSep": "\n"}
+    schema = _text_columns(first_line.value, required, f"report at {path}")
+    reader = spark.read.options(**_DIALECT, **line_ending, multiLine=True, nullValue=_NEVER_A_CELL, enforceSchema=False)
+    typed = [f"CAST({_quoted(name)} AS {types.get(name, 'string')})" for name in schema.names]
+    return reader.csv(path, schema).selectExpr(*typed)
 
 
 def read_downloads(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -65,28 +66,33 @@ def read_downloads(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     """
     folders.require(spark, path, "CSV input")
     groups = []
-    for header, files in _files_by_header(spark, path).items():
-        _require_columns(next(csv.reader([header])), columns, f"CSV file {files[0]}")
-        groups.append(spark.read.options(**_DIALECT, multiLine=True).csv(files).select(*columns))
+    for header, files in _files_by_header(spark, path, columns).items():
+        schema = _text_columns(header, columns, f"CSV file {files[0]}")
+        not_as_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        groups.append(spark.read.options(**_DIALECT, multiLine=True).csv(not_as_patterns, schema).select(*columns))
     if not groups:
         raise MissingInputError(f"CSV input at {path} holds no file with a header")
     return reduce(DataFrame.unionByName, groups)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, list[str]]:
     """The names of the files under `path`, by their first line. One row per file is collected."""
+    # Lines that name none of the columns are blanked, so that the search does not sort the files' content.
+    header = F.when(F.col("value").rlike("|".join(map(re.escape, columns))), F.col("value")).otherwise("")
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS n")
+    numbered = lines.select("_metadata.file_path", header.alias("header"), F.monotonically_increasing_id().alias("n"))
     files = {}
-    for file, header in sorted(numbered.groupBy("file").agg(F.min_by("value", "n")).collect()):
-        files.setdefault(header, []).append(unquote(file))
+    for file, first_line in sorted(numbered.groupBy("file_path").agg(F.min_by("header", "n")).collect()):
+        files.setdefault(first_line, []).append(unquote(file))
     return files
 
 
-def _require_columns(present: Sequence[str], required: Iterable[str], what: str) -> None:
-    missing = [name for name in required if name not in present]
+def _text_columns(header: str, required: Iterable[str], what: str) -> StructType:
+    names = next(csv.reader([header]))
+    missing = [name for name in required if name not in names]
     if missing:
         raise MissingInputError(f"{what} lacks the column {', '.join(missing)}")
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _cell(column: str, kind: str) -> str:

@@ -65,32 +65,44 @@ class _StoredTable:
 
 
 class AppendTable(_StoredTable):
-    """A table that only gains rows. With `date_column` it has a folder per month, for reads by period."""
+    """A table that is the rows of all its loads.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str | None = None):
-        super().__init__(spark, path, schema, "part string" + (", month date" if date_column else ""))
-        self._date_column = date_column
+    With `dated_by`, a date column or expression, each load has a folder per month, for reads by period.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+        super().__init__(spark, path, schema, "part string" + (", month date" if dated_by else ""))
+        self._dated_by = dated_by
 
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or those of the months that start on the given dates."""
-        rows = self._scan(self._parts)
+    def read(self, months: Sequence[date] | None = None, without: str | None = None) -> DataFrame:
+        """All rows, or those of the months that start on the given dates, leaving out the load `without`."""
+        rows = self._scan([part for load, part in self._part_of_load().items() if load != without])
         return (rows if months is None else rows.where(F.col("month").isin(*months))).select(*self.columns)
 
     def read_between(self, first: date | None, last: date | None) -> DataFrame:
         """The rows of the months from that of `first` to that of `last`; none if either is None."""
-        rows = self._scan(self._parts)
+        rows = self._scan(list(self._part_of_load().values()))
         return rows.where(F.col("month").between(first and first.replace(day=1), last)).select(*self.columns)
 
     def append(self, load: str, rows: DataFrame) -> DataFrame:
         """Add `rows` unless the load is already there, and return the load's rows as they are stored."""
-        if load not in self.loads:
-            rows = rows.select(*self.columns)
-            if self._date_column:
-                dated = rows.withColumn("month", F.expr(month_of(self._date_column)))
-                self._commit(load, _CHANGES, dated.hint("rebalance", "month"), "month")
-            else:
-                self._commit(load, _CHANGES, rows)
-        return self._scan([part for part in self._parts if part.load == load]).select(*self.columns)
+        return self._rows_of(load) if load in self.loads else self.replace(load, rows)
+
+    def replace(self, load: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the content of the load, whether or not it is there, and return them as stored."""
+        rows = rows.select(*self.columns)
+        if self._dated_by:
+            dated = rows.withColumn("month", F.expr(month_of(self._dated_by)))
+            self._commit(load, _CHANGES, dated.hint("rebalance", "month"), "month")
+        else:
+            self._commit(load, _CHANGES, rows)
+        return self._rows_of(load)
+
+    def _rows_of(self, load: str) -> DataFrame:
+        return self._scan([self._part_of_load()[load]]).select(*self.columns)
+
+    def _part_of_load(self) -> dict[str, _Part]:
+        return {part.load: part for part in self._parts}
 
 
 class KeyedTable(_StoredTable):

@@ -30,7 +30,7 @@ def stream_wallet_activation(
         spark,
         out.path("activation_activity"),
         "wallet binary, block_time timestamp, transactions bigint",
-        date_column=utc_date("block_time"),
+        dated_by=utc_date("block_time"),
     )
     activation = KeyedTable(
         spark,

@@ -53,7 +53,7 @@ def stream_dedupe_transactions(
         spark,
         Output(spark, output).path("distinct_transactions"),
         f"{SOURCE_TABLES['wallet_transactions']}, fingerprint binary",
-        date_column="block_date",
+        dated_by="block_date",
     )
 
     def apply(load: str, rows: DataFrame) -> None:

@@ -31,7 +31,7 @@ def stream_wallet_sessions(
         out.path("session_activity"),
         "wallet binary, slot bigint, destination binary, first_time timestamp, last_time timestamp, "
         "transactions bigint",
-        date_column=utc_date("first_time"),
+        dated_by=utc_date("first_time"),
     )
     sessions = KeyedTable(
         spark,

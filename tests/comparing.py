@@ -1,5 +1,6 @@
 """Comparing results as bags of rows."""
 
+import csv
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -27,6 +28,15 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
+def saved_lines(report: Path) -> list[dict[str, str]]:
+    """The lines of a saved CSV report in file order, as another program would read them."""
+    lines = []
+    for part in sorted(report.glob("part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as file:
+            lines += csv.DictReader(file)
+    return lines
+
+
 def query_duckdb(source: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SOURCE_TABLES:

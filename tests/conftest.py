@@ -4,6 +4,21 @@ from pathlib import Path
 import pytest
 
 from callscope.session import build_session
+from tests import hostile
+from tests.builders import write_source
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--sources",
+        default="hostile,sf0.001",
+        help="the sources that whole jobs are checked on: hostile, empty, or folders in TEST_DATA_DIR",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "any_source" in metafunc.fixturenames:
+        metafunc.parametrize("any_source", metafunc.config.getoption("sources").split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +40,35 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def hostile_source(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("hostile"), **hostile.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def any_source(request) -> str:
+    if request.param in ("hostile", "empty"):
+        return request.getfixturevalue(f"{request.param}_source")
+    return str(request.getfixturevalue("data_dir") / request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
