@@ -85,7 +85,7 @@ def test_rebuilding_periods_empties_those_left_without_rows_and_spares_the_rest(
 
 def test_a_load_is_appended_once_and_whole_or_not_at_all(spark, tmp_path):
     def reopened():
-        return AppendTable(spark, str(tmp_path), "id bigint, day date", date_column="day")
+        return AppendTable(spark, str(tmp_path), "id bigint, day date", dated_by="day")
 
     rows = spark.range(3).selectExpr("id", "make_date(2025, id + 1, 9) AS day")
     assert rows_of(reopened().read()) == []
