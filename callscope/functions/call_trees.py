@@ -1,56 +1,48 @@
 """The whole tree of calls inside one transaction: batches in batches, wallets operating wallets."""
 
-from callscope.functions.exec_calls import destination, head_data
-from callscope.functions.multisend import DATA_AT, is_multisend, packed_bytes, records
-from callscope.functions.sqltext import let, record
+from callscope.functions.exec_calls import EXEC_SELECTOR, destination, head_data
+from callscope.functions.multisend import DATA_AT, MULTISEND_SELECTOR, is_multisend, packed_bytes, records
+from callscope.functions.sqltext import last_of, let, record
+from callscope.functions.words import has_selector
 
 
-def call_tree(call: str) -> str:
-    """Every call at any depth as `path`, `depth`, `target` and `is_leaf`; null without a sound head.
+def call_tree(target: str, data: str) -> str:
+    """A call and all calls below it, each as `path`, `depth`, `target` and `is_leaf`; null without data.
 
-    The tree lies within one row, so it is walked there, breadth first, and costs no shuffle however deep
-    it is. The list of calls is its own queue: step n appends the children of call n. Every call takes up
-    at least a record header of the calldata, which bounds the number of steps.
+    The tree lies within one row, so it is walked there, one depth per step, and costs no shuffle however
+    deep it is. Every depth takes up more of the data than a record header, which bounds the steps.
     """
-    root = record(path="'0'", depth="0", target=destination("_input"), data="_root_data")
-    child = record(
-        path="concat(_calls[_next].path, '.', string(_position + 1))",
-        depth="_calls[_next].depth + 1",
-        target="_child.target",
-        data="_child.data",
-    )
-    visit = let(
-        _children=f"transform({_children('_calls[_next].data')}, (_child, _position) -> {child})",
-        result="if(_children IS NULL, _calls, concat(_calls, _children))",
-    )
-    walk = f"""
-        aggregate(sequence(0, int(length(_input) DIV {DATA_AT})), array({root}),
-                  (_calls, _next) -> if(_next < size(_calls), {visit}, _calls))"""
-    node = record(
-        path="_node.path",
-        depth="_node.depth",
-        target="_node.target",
-        is_leaf="NOT array_contains(_first_children, concat(_node.path, '.1'))",
-    )
-    described = let(
-        _tree=walk,
-        _first_children="filter(_tree.path, _path -> endswith(_path, '.1'))",
-        result=f"transform(_tree, _node -> {node})",
-    )
-    return let(
-        _input=call,
-        _root_data=head_data("_input"),
-        result=f"CASE WHEN _root_data IS NOT NULL THEN {described} END",
+
+    def described(path: str, depth: str, call_target: str, is_leaf: str) -> str:
+        return record(path=path, depth=depth, target=call_target, is_leaf=is_leaf)
+
+    child = record(path="concat(_call.path, '.', string(_place + 1))", target="_child.target", data="_child.data")
+    visited = described("_call.path", "_depth", "_call.target", "size(_below[_number]) = 0")
+    descend = let(
+        _below=f"""transform(_walk.level, _call -> coalesce(
+                       transform({_children("_call.data")}, (_child, _place) -> {child}), array()))""",
+        result=record(
+            level="flatten(_below)",
+            found=f"concat(_walk.found, transform(_walk.level, (_call, _number) -> {visited}))",
+        ),
     )
+    lone_root = f"""array({described("'0'", "0", target, "true")})"""
+    start = record(level=f"""array({record(path="'0'", target=target, data=data)})""", found=f"slice({lone_root}, 1, 0)")
+    return f"""
+        CASE WHEN {has_selector(data, MULTISEND_SELECTOR, EXEC_SELECTOR)}
+             THEN aggregate(sequence(0, int(length({data}) DIV {DATA_AT})), {start},
+                            (_walk, _depth) -> if(size(_walk.level) = 0, _walk, {descend})).found
+             WHEN {data} IS NOT NULL THEN {lone_root} END"""
 
 
 def _children(data: str) -> str:
     """The calls that `data` makes in turn, shaped like batch records; null if it makes none."""
     operated = record(operation="NULL", target=destination("_parent"), value="NULL", data="_inner")
     through_wallet = let(
-        _inner=head_data("_parent"), result=f"CASE WHEN _inner IS NOT NULL THEN array({operated}) END"
+        **head_data("_inner", "_parent"), result=f"CASE WHEN _inner IS NOT NULL THEN array({operated}) END"
     )
     return let(
         _parent=data,
-        result=f"if({is_multisend('_parent')}, {records(packed_bytes('_parent'))}, {through_wallet})",
+        result=f"""CASE WHEN {is_multisend("_parent")} THEN {records(last_of(packed_bytes("_inside", "_parent")))}
+                        WHEN {has_selector("_parent", EXEC_SELECTOR)} THEN {through_wallet} END""",
     )

@@ -1,6 +1,6 @@
 """The `execTransaction` call, with which the owners of a wallet make it act."""
 
-from callscope.functions.sqltext import binary, let, record
+from callscope.functions.sqltext import Steps, binary, record
 from callscope.functions.words import (
     ADDRESS_BYTES,
     SELECTOR_BYTES,
@@ -30,73 +30,69 @@ def destination(call: str) -> str:
 
 
 def head_value(call: str) -> str:
-    """The `value` word. It means something only where `head_data` is not null."""
+    """The `value` word. It means something only where `head_data` gives some."""
     return argument(call, VALUE)
 
 
-def head_data(call: str) -> str:
-    """The `data` argument if the first three arguments, read alone, are sound; otherwise null.
+def operation(call: str) -> str:
+    """The `operation` argument as one byte. Anything but 0 lends the wallet's authority to the destination."""
+    return argument(call, OPERATION, 1)
+
+
+def head_data(name: str, call: str, only_if: str = "true") -> Steps:
+    """Steps that give `name`: the `data` argument if the first three, read alone, are sound; else null.
 
     Those three say what the wallet does, so damage further on must not hide the call.
     """
-    return f"""
-        CASE WHEN {has_selector(call, EXEC_SELECTOR)} AND {argument_fits(call, TO, ADDRESS_BYTES)}
-        THEN {bytes_argument(call, DATA, arity=3)} END"""
+    is_exec = f"{only_if} AND {has_selector(call, EXEC_SELECTOR)} AND {argument_fits(call, TO, ADDRESS_BYTES)}"
+    return bytes_argument(name, call, DATA, arity=3, only_if=is_exec)
 
 
-def decode_arguments(call: str) -> str:
-    """A struct of the ten arguments if they are all sound; otherwise null. Amounts stay 32-byte words."""
+def decode_arguments(name: str, call: str, only_if: str = "true") -> Steps:
+    """Steps that give `name`: a struct of the ten arguments if all are sound, else null. Amounts stay words."""
     sizes = {TO: ADDRESS_BYTES, OPERATION: 1, GAS_TOKEN: ADDRESS_BYTES, REFUND_RECEIVER: ADDRESS_BYTES}
-    words_fit = " AND ".join(argument_fits("_exec", index, size) for index, size in sizes.items())
+    fits = [argument_fits(call, index, size) for index, size in sizes.items()]
+    words_are_sound = " AND ".join([only_if, has_selector(call, EXEC_SELECTOR), *fits])
     arguments = record(
-        to_address=destination("_exec"),
-        value=argument("_exec", VALUE),
+        to_address=destination(call),
+        value=argument(call, VALUE),
         data="_data",
-        operation=f"int({small_uint(argument('_exec', OPERATION, 1))})",
-        safe_tx_gas=argument("_exec", TX_GAS),
-        base_gas=argument("_exec", BASE_GAS),
-        gas_price=argument("_exec", GAS_PRICE),
-        gas_token=argument("_exec", GAS_TOKEN, ADDRESS_BYTES),
-        refund_receiver=argument("_exec", REFUND_RECEIVER, ADDRESS_BYTES),
+        operation=f"int({small_uint(operation(call))})",
+        safe_tx_gas=argument(call, TX_GAS),
+        base_gas=argument(call, BASE_GAS),
+        gas_price=argument(call, GAS_PRICE),
+        gas_token=argument(call, GAS_TOKEN, ADDRESS_BYTES),
+        refund_receiver=argument(call, REFUND_RECEIVER, ADDRESS_BYTES),
         signatures="_signatures",
     )
-    with_byte_strings = let(
-        _data=bytes_argument("_exec", DATA, ARITY),
-        _signatures=bytes_argument("_exec", SIGNATURES, ARITY),
-        result=f"CASE WHEN _data IS NOT NULL AND _signatures IS NOT NULL THEN {arguments} END",
+    return (
+        bytes_argument("_data", call, DATA, ARITY, only_if=words_are_sound)
+        | bytes_argument("_signatures", call, SIGNATURES, ARITY, only_if="_data IS NOT NULL")
+        | {name: f"CASE WHEN _signatures IS NOT NULL THEN {arguments} END"}
     )
-    is_exec = has_selector("_exec", EXEC_SELECTOR)
-    return let(_exec=call, result=f"CASE WHEN {is_exec} AND {words_fit} THEN {with_byte_strings} END")
 
 
-def encode_arguments(arguments: str) -> str:
-    """Canonical calldata from a struct of the ten arguments, as `decode_arguments` gives it."""
+def encode_arguments(name: str, arguments: str) -> Steps:
+    """Steps that give `name`: canonical calldata from a struct like that of `decode_arguments`."""
     words_end = ARITY * WORD_BYTES
     parts = (
         binary(EXEC_SELECTOR),
-        pad_to_word("_args.to_address"),
-        "_args.value",
+        pad_to_word(f"{arguments}.to_address"),
+        f"{arguments}.value",
         uint_bytes(str(words_end)),
-        uint_bytes("_args.operation"),
-        "_args.safe_tx_gas",
-        "_args.base_gas",
-        "_args.gas_price",
-        pad_to_word("_args.gas_token"),
-        pad_to_word("_args.refund_receiver"),
+        uint_bytes(f"{arguments}.operation"),
+        f"{arguments}.safe_tx_gas",
+        f"{arguments}.base_gas",
+        f"{arguments}.gas_price",
+        pad_to_word(f"{arguments}.gas_token"),
+        pad_to_word(f"{arguments}.refund_receiver"),
         uint_bytes(f"{words_end} + length(_encoded_data)"),
         "_encoded_data",
-        encode_bytes("_args.signatures"),
-    )
-    return let(
-        _args=arguments, _encoded_data=encode_bytes("_args.data"), result=f"concat({', '.join(parts)})"
+        encode_bytes(f"{arguments}.signatures"),
     )
+    return {"_encoded_data": encode_bytes(f"{arguments}.data"), name: f"concat({', '.join(parts)})"}
 
 
-def is_delegate_call(call: str) -> str:
-    """Whether the call is sound and lends the wallet's own authority to its destination."""
-    return f"if({argument(call, OPERATION, 1)} > X'00', {decode_arguments(call)} IS NOT NULL, false)"
-
-
-def operation_name(operation: str) -> str:
-    """The name of a wallet's own operation, where everything but 0 delegates."""
-    return f"CASE WHEN {operation} = 0 THEN 'CALL' WHEN {operation} > 0 THEN 'DELEGATE_CALL' END"
+def operation_name(number: str) -> str:
+    """The name of a wallet's own operation."""
+    return f"CASE WHEN {number} = 0 THEN 'CALL' WHEN {number} > 0 THEN 'DELEGATE_CALL' END"

@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 136
 _BLOCK_LANES = _BLOCK_BYTES // 8
+_MESSAGES_IN_CACHE = 512
 
 
 def function_selector(signature: Column | str) -> Column:
@@ -53,22 +54,25 @@ def _spread(results: list, positions: np.ndarray) -> pd.Series:
 def _keccak256(messages: list[bytes]) -> np.ndarray:
     """The 32-byte digests, one row per message."""
     digests = np.zeros((len(messages), 32), np.uint8)
-    sizes = np.fromiter(map(len, messages), np.int64, len(messages))
-    block_counts = sizes // _BLOCK_BYTES + 1
+    block_counts = np.fromiter(map(len, messages), np.int64, len(messages)) // _BLOCK_BYTES + 1
     for blocks in np.unique(block_counts):
-        rows = np.flatnonzero(block_counts == blocks)
-        joined = bytearray().join(messages[row].ljust(blocks * _BLOCK_BYTES, b"\0") for row in rows)
-        padded = np.frombuffer(joined, np.uint8).reshape(len(rows), -1)
-        padded[np.arange(len(rows)), sizes[rows]] = 0x01
-        padded[:, -1] |= 0x80
-        state = np.zeros((25, len(rows)), np.uint64)
-        for block in np.hsplit(padded.view("<u8"), blocks):
-            state[:_BLOCK_LANES] ^= block.T
-            state = _permute(state)
-        digests[rows] = np.ascontiguousarray(state[:4].T, "<u8").view(np.uint8)
+        alike = np.flatnonzero(block_counts == blocks)
+        for rows in np.array_split(alike, len(alike) // _MESSAGES_IN_CACHE + 1):
+            joined = bytearray().join((messages[row] + b"\x01").ljust(blocks * _BLOCK_BYTES, b"\0") for row in rows)
+            padded = np.frombuffer(joined, np.uint8).reshape(len(rows), -1)
+            padded[:, -1] |= 0x80
+            digests[rows] = _sponge(np.hsplit(padded.view("<u8"), blocks))
     return digests
 
 
+def _sponge(blocks: list[np.ndarray]) -> np.ndarray:
+    state = np.zeros((25, len(blocks[0])), np.uint64)
+    for block in blocks:
+        state[:_BLOCK_LANES] ^= block.T
+        state = _permute(state)
+    return np.ascontiguousarray(state[:4].T, "<u8").view(np.uint8)
+
+
 def _permute(state: np.ndarray) -> np.ndarray:
     """Keccak-f[1600] on 25 lanes, where lane (x, y) is row x + 5y."""
     for constant in _IOTA_CONSTANTS:

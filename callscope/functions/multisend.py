@@ -6,9 +6,8 @@ target is a *stub*. A *sound batch* is an `execTransaction` with a sound head wh
 call with a sound argument and no stub.
 """
 
-from callscope.functions.exec_calls import EXEC_SELECTOR, head_data
 from callscope.functions.hextext import hex_digits
-from callscope.functions.sqltext import binary, let, record
+from callscope.functions.sqltext import Steps, binary, let, record
 from callscope.functions.words import (
     ADDRESS_BYTES,
     SELECTOR_BYTES,
@@ -37,10 +36,9 @@ def is_multisend(call: str) -> str:
     return has_selector(call, MULTISEND_SELECTOR)
 
 
-def packed_bytes(call: str) -> str:
-    """The packed bytes of a `multiSend` call with a sound argument; otherwise null."""
-    packed = bytes_argument("_payload", 0, arity=1)
-    return let(_payload=call, result=f"CASE WHEN {is_multisend('_payload')} THEN {packed} END")
+def packed_bytes(name: str, call: str) -> Steps:
+    """Steps that give `name`: the packed bytes of a `multiSend` call with a sound argument, else null."""
+    return bytes_argument(name, call, 0, arity=1, only_if=is_multisend(call))
 
 
 def envelope(call: str) -> str:
@@ -94,20 +92,10 @@ def complete_records(packed: str) -> str:
     return f"filter({records(packed, skip_stub=True)}, _record -> _record.data IS NOT NULL)"
 
 
-def batch_targets(call: str) -> str:
-    """The record targets of a sound batch, null for any other calldata."""
-    return record_targets(packed_bytes(head_data(call)))
-
-
-def batch_records(call: str) -> str:
-    """The records of a sound batch, null for any other calldata."""
-    return records(packed_bytes(head_data(call)))
-
-
-def rejection(call: str, is_exec: str | None = None) -> str:
+def rejection(is_exec: str, call: str, data: str, packed: str, found: str) -> str:
     """Why calldata gives no batched call, as `reason_code`, `reason` and `detail`; null if it gives one.
 
-    `is_exec` replaces the selector test where the calldata came as text and may have failed to convert.
+    The arguments are what each stage of decoding made of it, ending with the array of records `found`.
     """
 
     def reject(code: str, reason: str, detail: str) -> str:
@@ -116,24 +104,18 @@ def rejection(call: str, is_exec: str | None = None) -> str:
     def undecodable(detail: str) -> str:
         return reject("decode_error", f"'{DECODE_ERROR_REASON}'", detail)
 
-    found = f"concat('{NOT_MULTISEND_REASON}', {hex_digits(bytes_at('_data', 0, SELECTOR_BYTES))})"
-    return let(
-        _input=call,
-        _data=head_data("_input"),
-        _bytes=packed_bytes("_data"),
-        _targets=record_targets("_bytes"),
-        result=f"""
-            CASE WHEN ({is_exec or has_selector("_input", EXEC_SELECTOR)}) IS NOT TRUE
-                 THEN {reject("not_exec", f"'{NOT_EXEC_REASON}'", "no input, or another selector")}
-                 WHEN _input IS NULL THEN {undecodable("the input is not valid hex")}
-                 WHEN _data IS NULL THEN {undecodable("the first three arguments are not sound")}
-                 WHEN NOT {is_multisend("_data")}
-                 THEN {reject("not_multisend", found, "the data argument is another call")}
-                 WHEN _bytes IS NULL THEN {undecodable("the multiSend argument is not sound")}
-                 WHEN _targets IS NULL THEN {undecodable("the packed bytes end inside an address")}
-                 WHEN size(_targets) = 0 THEN {reject("empty_batch", "NULL", "the batch has no records")}
-            END""",
-    )
+    other_call = f"concat('{NOT_MULTISEND_REASON}', {hex_digits(bytes_at(data, 0, SELECTOR_BYTES))})"
+    return f"""
+        CASE WHEN array_size({found}) > 0 THEN NULL
+             WHEN ({is_exec}) IS NOT TRUE
+             THEN {reject("not_exec", f"'{NOT_EXEC_REASON}'", "no input, or another selector")}
+             WHEN {call} IS NULL THEN {undecodable("the input is not valid hex")}
+             WHEN {data} IS NULL THEN {undecodable("the first three arguments are not sound")}
+             WHEN NOT {is_multisend(data)}
+             THEN {reject("not_multisend", other_call, "the data argument is another call")}
+             WHEN {packed} IS NULL THEN {undecodable("the multiSend argument is not sound")}
+             WHEN {found} IS NULL THEN {undecodable("the packed bytes end inside an address")}
+             ELSE {reject("empty_batch", "NULL", "the batch has no records")} END"""
 
 
 def operation_name(operation: str) -> str:
@@ -170,8 +152,5 @@ def _map_records(packed: str, per_record: str, skip_stub: bool) -> str:
         ))"""
     ends_in_stub = f"length(_packed) - get(_bounds, size(_bounds) - 2) < {VALUE_AT}"
     count = f"size(_bounds) - if({ends_in_stub}, {2 if skip_stub else 'NULL'}, 1)"
-    return let(
-        _packed=packed,
-        _bounds=boundaries,
-        result=f"transform(slice(_bounds, 1, {count}), (_start, _index) -> {per_record})",
-    )
+    mapped = f"transform(slice(_bounds, 1, {count}), (_start, _index) -> {per_record})"
+    return let(_packed=packed, _bounds=boundaries, result=mapped)

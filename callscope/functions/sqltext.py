@@ -1,17 +1,28 @@
 """Building blocks for Spark SQL expression text."""
 
+# Named expressions, each of which may use those before it. Added to a DataFrame as columns they run as
+# generated code. Inside a lambda, where there are no columns, `let` or `last_of` evaluates them.
+Steps = dict[str, str]
+
 
 def let(*, result: str, **bindings: str) -> str:
     """`result`, with each named value computed once and visible to the values after it.
 
     Spark does not share a subexpression between the branches of a CASE, and it copies a binary column
-    each time it is read. Binding the value to a lambda variable avoids both costs.
+    each time it is read. A lambda variable has neither cost, and the cheapest way to bind one is a fold
+    over nothing, which hands its start value straight to its finishing function.
     """
     for name, value in reversed(bindings.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"aggregate(array(), {value}, (_kept, _none) -> _kept, {name} -> {result})"
     return result
 
 
+def last_of(steps: Steps) -> str:
+    """The last step as one expression."""
+    *earlier, (_, last) = steps.items()
+    return let(**dict(earlier), result=last)
+
+
 def binary(value: bytes) -> str:
     """A binary literal."""
     return f"X'{value.hex()}'"

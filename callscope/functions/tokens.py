@@ -1,5 +1,6 @@
 """Calls to standard tokens, and their answer when asked for a symbol."""
 
+from callscope.functions.sqltext import last_of
 from callscope.functions.words import (
     ADDRESS_BYTES,
     SELECTOR_BYTES,
@@ -36,5 +37,5 @@ def amount(data: str) -> str:
 
 def symbol(return_data: str, request_error: str) -> str:
     """The text in a successful reply that is one sound byte string of valid UTF-8; otherwise null."""
-    text = f"CAST({bytes_argument(return_data, 0, arity=1, first_word=0)} AS STRING)"
-    return f"CASE WHEN {request_error} IS NULL THEN try_validate_utf8({text}) END"
+    steps = bytes_argument("_text", return_data, 0, arity=1, only_if=f"{request_error} IS NULL", first_word=0)
+    return f"try_validate_utf8(CAST({last_of(steps)} AS STRING))"

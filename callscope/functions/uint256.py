@@ -21,21 +21,17 @@ _SUMMED_DIGITS = 20
 
 def to_digits(word: str) -> str:
     """A word as decimal digits without leading zeros. Common sizes take a short cut."""
-    low = f"conv(hex({bytes_at('_word', 24, 8)}), 16, 10)"
-    high = f"conv(hex({bytes_at('_word', 17, 7)}), 16, 10)"
-    limbs = f"transform(sequence(28, 0, -4), _at -> {small_uint(bytes_at('_word', '_at', 4))})"
+    low = f"conv(hex({bytes_at(word, 24, 8)}), 16, 10)"
+    high = f"conv(hex({bytes_at(word, 17, 7)}), 16, 10)"
+    limbs = f"transform(sequence(28, 0, -4), _at -> {small_uint(bytes_at(word, '_at', 4))})"
     padded = _change_base(limbs, _BINARY_LIMBS, _DECIMAL_LIMBS, "string")
-    return let(
-        _word=word,
-        result=f"""
-            CASE WHEN _word IS NULL THEN NULL
-                 WHEN _word = {zeros(WORD_BYTES)} THEN '0'
-                 WHEN {bytes_at("_word", 0, 24)} = {zeros(24)} THEN {low}
-                 WHEN {bytes_at("_word", 0, 17)} = {zeros(17)}
-                 THEN string(CAST({high} AS DECIMAL(17)) * {2**64} + CAST({low} AS DECIMAL(20)))
-                 WHEN _word = {binary(MAX_WORD)} THEN '{MAX_VALUE}'
-                 ELSE trim(LEADING '0' FROM {padded}) END""",
-    )
+    return f"""
+        CASE WHEN {word} = {zeros(WORD_BYTES)} THEN '0'
+             WHEN {bytes_at(word, 0, 24)} = {zeros(24)} THEN {low}
+             WHEN {bytes_at(word, 0, 17)} = {zeros(17)}
+             THEN string(CAST({high} AS DECIMAL(17)) * {2**64} + CAST({low} AS DECIMAL(20)))
+             WHEN {word} = {binary(MAX_WORD)} THEN '{MAX_VALUE}'
+             WHEN {word} IS NOT NULL THEN trim(LEADING '0' FROM {padded}) END"""
 
 
 def from_digits(text: str) -> str:

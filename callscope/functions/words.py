@@ -5,7 +5,7 @@ pointer, counted from the first word, to a length word, that many bytes and zero
 word. All offsets here count from 0.
 """
 
-from callscope.functions.sqltext import binary, let, zeros
+from callscope.functions.sqltext import Steps, binary, zeros
 
 SELECTOR_BYTES = 4
 ADDRESS_BYTES = 20
@@ -40,12 +40,12 @@ def small_uint(data: str) -> str:
 
 
 def size_at(data: str, offset: Offset) -> str:
-    """The pointer or length word at `offset` as an INT, or `OUT_OF_RANGE` if it is wild or cut off."""
+    """The pointer or length word at `offset` as an INT, or `OUT_OF_RANGE` if it is wild.
+
+    A word that is cut off gives some size. Nothing follows such a word, so that size leads to no bytes.
+    """
     low_bytes = small_uint(bytes_at(data, f"{offset} + 28", 4))
-    return f"""
-        if({offset} + {WORD_BYTES} <= length({data}) AND {bytes_at(data, offset, 28)} = {zeros(28)},
-           int(least({low_bytes}, {OUT_OF_RANGE})),
-           {OUT_OF_RANGE})"""
+    return f"if({bytes_at(data, offset, 28)} = {zeros(28)}, int(least({low_bytes}, {OUT_OF_RANGE})), {OUT_OF_RANGE})"
 
 
 def argument(call: str, index: int, size: int = WORD_BYTES) -> str:
@@ -59,23 +59,25 @@ def argument_fits(call: str, index: int, size: int) -> str:
     return f"{bytes_at(call, SELECTOR_BYTES + WORD_BYTES * index, unused)} = {zeros(unused)}"
 
 
-def bytes_argument(call: str, index: Offset, arity: Offset, first_word: int = SELECTOR_BYTES) -> str:
-    """Byte-string argument `index` of `arity` arguments, or null unless it is sound.
+def bytes_argument(
+    name: str, call: str, index: int, arity: int, only_if: str = "true", first_word: int = SELECTOR_BYTES
+) -> Steps:
+    """Steps that give `name`: byte-string argument `index` of `arity`, or null unless it is sound.
 
     Sound means that the pointer leads past the argument words, and that the length word, the bytes and
     their all-zero padding are wholly present.
     """
-    padding = bytes_at("_call", f"_at + {WORD_BYTES} + _size", _padding_size("_size"))
-    return let(
-        _call=call,
-        _at=f"{first_word} + " + size_at("_call", f"{first_word} + {WORD_BYTES} * {index}"),
-        _size=size_at("_call", "_at"),
-        result=f"""
-            CASE WHEN _at >= {first_word} + {WORD_BYTES} * {arity}
-                  AND _at + {WORD_BYTES} + _size <= length(_call)
-                  AND {padding} = {_padding("_size")}
-            THEN {bytes_at("_call", f"_at + {WORD_BYTES}", "_size")} END""",
-    )
+    start, size = f"_{name}_start", f"_{name}_size"
+    pointer = size_at(call, first_word + WORD_BYTES * index)
+    return {
+        start: f"CASE WHEN {only_if} THEN {pointer} + {first_word + WORD_BYTES} END",
+        size: size_at(call, f"{start} + -{WORD_BYTES}"),
+        name: f"""
+            CASE WHEN {start} >= {first_word + WORD_BYTES * (arity + 1)}
+                  AND {start} + {size} <= length({call})
+                  AND {bytes_at(call, f"{start} + {size}", _padding_size(size))} = {_padding(size)}
+            THEN {bytes_at(call, start, size)} END""",
+    }
 
 
 def pad_to_word(data: str) -> str:

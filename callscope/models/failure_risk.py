@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from callscope.functions import exec_calls
 from callscope.functions.sqltext import zeros
-from callscope.functions.words import WORD_BYTES, argument, bytes_at
+from callscope.functions.words import WORD_BYTES, bytes_at
 from callscope.models.logistic import area_under_roc, fit_logistic
-from callscope.operators.columns import bytes_as_hex, derive
+from callscope.operators.columns import bytes_as_hex, with_steps
 from callscope.operators.joins import lookup_join
 from callscope.operators.transactions import HAS_DESTINATION, IS_EXEC_METHOD, extract_destination
 from callscope.session import materialize, stage
@@ -23,7 +23,7 @@ PRIOR_ROWS = 30
 _HISTORY_KEYS = ("wallet", "destination", "function")
 _CALLDATA_FEATURES = {
     "log_bytes": "ln(length(input))",
-    "delegates": f"int({argument('input', exec_calls.OPERATION, 1)} > X'00')",
+    "delegates": f"int({exec_calls.operation('input')} > X'00')",
     "pays": f"int(data IS NOT NULL AND {exec_calls.head_value('input')} > {zeros(WORD_BYTES)})",
     "damaged": "int(data IS NULL)",
 }
@@ -38,7 +38,7 @@ def predict_transaction_failure(
     function. Later outcomes are used only to report its quality.
     """
     attempts = Tables(spark, source).transactions.where(f"{IS_EXEC_METHOD} AND success IS NOT NULL AND {HAS_DESTINATION}")
-    described = derive(extract_destination(attempts), data=exec_calls.head_data("input")).selectExpr(
+    described = with_steps(extract_destination(attempts), exec_calls.head_data("data", "input")).selectExpr(
         "wallet",
         "tx_hash",
         "destination",

@@ -9,7 +9,7 @@ from callscope.functions.exec_calls import head_data
 from callscope.functions.sqltext import let
 from callscope.functions.tokens import TOKEN_SELECTORS
 from callscope.functions.words import has_selector
-from callscope.operators.columns import bytes_as_hex, derive
+from callscope.operators.columns import bytes_as_hex, derive, with_steps
 from callscope.operators.transactions import executions, flag_batches
 from callscope.session import materialize, materialize_measured
 from callscope.settings import at_least
@@ -39,14 +39,14 @@ def cluster_wallets(spark: SparkSession, source: str, output: str | None = None,
 
 def kind_shares(rows: DataFrame, registry: AddressRegistry) -> DataFrame:
     """Per wallet, the fractions of its executions that are of each of the `KINDS`."""
-    by_data = let(
-        _sent=head_data("input"),
-        result=f"""CASE WHEN length(_sent) = 0 THEN 'plain'
-                        WHEN {has_selector("_sent", *TOKEN_SELECTORS)} THEN 'token' ELSE 'other' END""",
-    )
-    kind = f"CASE WHEN batched THEN 'batch' WHEN destination = wallet THEN 'self' ELSE {by_data} END"
+    kind = f"""CASE WHEN batched THEN 'batch'
+                    WHEN destination = wallet THEN 'self'
+                    WHEN length(sent) = 0 THEN 'plain'
+                    WHEN {has_selector("sent", *TOKEN_SELECTORS)} THEN 'token'
+                    ELSE 'other' END"""
+    sorted_by_kind = with_steps(flag_batches(rows, registry), head_data("sent", "input", "NOT batched") | {"kind": kind})
     shares = [F.expr(f"count_if(kind = '{name}') / count(*) AS {share}") for name, share in zip(KINDS, SHARES)]
-    return derive(flag_batches(rows, registry), kind=kind).groupBy("wallet").agg(*shares)
+    return sorted_by_kind.groupBy("wallet").agg(*shares)
 
 
 def _centres(wallets: DataFrame, segments: int) -> list[list[float]]:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from callscope.functions import multisend
 from callscope.functions.dates import MICROS_PER_DAY, month_of
-from callscope.functions.exec_calls import EXEC_SELECTOR, is_delegate_call
+from callscope.functions.exec_calls import EXEC_SELECTOR, decode_arguments, operation
 from callscope.functions.hextext import hex_digits
 from callscope.functions.sqltext import binary
 from callscope.functions.words import selector
-from callscope.operators.calls import with_targets
+from callscope.operators.calls import opening, with_targets
+from callscope.operators.columns import derive, with_steps
 from callscope.operators.imports import ROW_FINGERPRINT
 from callscope.operators.transactions import (
     HAS_DESTINATION,
@@ -42,16 +43,18 @@ def calldata_sizes(transactions: DataFrame) -> DataFrame:
 
 def filter_funnel(transactions: DataFrame, registry: AddressRegistry) -> DataFrame:
     """Per month, every row under the first reason that leaves it out of the counts, or with its calls."""
-    outcome = f"""
+    left_out = f"""
         CASE WHEN ({IS_EXEC_METHOD}) IS NOT TRUE THEN 'other_method'
              WHEN success IS NOT TRUE THEN 'unsuccessful'
              WHEN ({HAS_DESTINATION}) IS NOT TRUE THEN 'short_input'
-             WHEN {IS_ZERO_DESTINATION} THEN 'zero_destination'
+             WHEN {IS_ZERO_DESTINATION} THEN 'zero_destination' END"""
+    outcome = """
+        CASE WHEN left_out IS NOT NULL THEN left_out
              WHEN NOT batched THEN 'direct'
              WHEN targets IS NULL THEN 'bad_batch'
              WHEN size(targets) = 0 THEN 'empty_batch'
              ELSE 'batch' END"""
-    judged = with_targets(extract_destination(transactions), registry).selectExpr(
+    judged = with_targets(derive(extract_destination(transactions), left_out=left_out), registry).selectExpr(
         f"{month_of('block_date')} AS month", f"{outcome} AS outcome", "array_size(targets) AS targets"
     )
     return judged.groupBy("month", "outcome").agg(
@@ -86,12 +89,11 @@ def feed_quality(transactions: DataFrame, wallets: DataFrame) -> DataFrame:
 
 def delegate_calls(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
     """Per target on neither list: how often wallets let it run with their own authority, and how many."""
-    outer = f"CASE WHEN {is_delegate_call('input')} THEN destination END"
-    delegating = f"filter({multisend.batch_records('input')}, _call -> _call.operation = X'01').target"
-    inner = f"coalesce(CASE WHEN batched THEN {delegating} END, array())"
-    delegated = flag_batches(executions, registry).selectExpr(
-        "wallet", "block_date", f"posexplode(array_prepend({inner}, {outer})) AS (place, target)"
-    )
+    outer = decode_arguments("_delegating", "input", only_if=f"{operation('input')} > X'00'")
+    inner = f"filter({multisend.records('packed')}, _call -> _call.operation = X'01').target"
+    targets = f"array_prepend(coalesce(CASE WHEN batched THEN {inner} END, array()), _delegating.to_address)"
+    opened = with_steps(flag_batches(executions, registry), outer | opening(only_if="batched") | {"targets": targets})
+    delegated = opened.selectExpr("wallet", "block_date", "posexplode_outer(targets) AS (place, target)")
     unlisted = registry.exclude(delegated.where("target IS NOT NULL"), "target", BATCH, INFRASTRUCTURE)
     return unlisted.groupBy("target").agg(
         F.expr("count_if(place = 0) AS outer_calls"),

@@ -8,6 +8,8 @@ from callscope.functions.dates import month_of
 from callscope.functions.hextext import hex_digits
 from callscope.functions.sqltext import let, once
 from callscope.functions.words import selector
+from callscope.operators.calls import opening
+from callscope.operators.columns import with_steps
 from callscope.operators.ordering import with_share
 from callscope.operators.transactions import flag_batches, select_multisend
 from callscope.session import materialize
@@ -16,12 +18,13 @@ from callscope.sources.registry import AddressRegistry
 
 def adoption(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
     """Per month, the use of every destination that is batch-listed or receives sound batches."""
-    measured = flag_batches(executions, registry).selectExpr(
+    counting = {"count": f"CASE WHEN packed IS NOT NULL THEN array_size({multisend.record_targets('packed')}) END"}
+    measured = with_steps(flag_batches(executions, registry), opening() | counting).selectExpr(
         f"{month_of('block_date')} AS month",
         "destination",
         "batched AS listed",
         "wallet",
-        once(f"array_size({multisend.batch_targets('input')})") + " AS records",
+        f"{once('count')} AS records",
     )
     monthly = (
         measured.where("listed OR records IS NOT NULL")
@@ -43,7 +46,7 @@ def transitions(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
     no identity, and the only shuffle is that of the counts.
     """
     step = f"coalesce({hex_digits(selector('_call.data'))}, 'none')"
-    complete = f"filter({multisend.batch_records('input')}, _call -> _call.data IS NOT NULL)"
+    complete = f"filter({multisend.records('packed')}, _call -> _call.data IS NOT NULL)"
     moves = let(
         _steps=f"transform({complete}, _call -> {step})",
         _moves="""sort_array(transform(slice(_steps, 2, greatest(size(_steps), 0)),
@@ -51,7 +54,7 @@ def transitions(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
         result="transform(_moves, (_move, _i) -> struct(_move AS move, _move <=> get(_moves, _i - 1) AS again))",
     )
     counted = (
-        select_multisend(executions, registry)
+        with_steps(select_multisend(executions, registry), opening())
         .selectExpr(f"inline({moves})")
         .groupBy("move.from_step", "move.to_step")
         .agg(F.count("*").alias("transitions"), F.expr("count_if(NOT again) AS batches"))

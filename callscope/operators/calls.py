@@ -8,11 +8,11 @@ the scan stage, so calldata is never shuffled, and works on streams as well.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions import multisend
+from callscope.functions import exec_calls, multisend
 from callscope.functions.call_trees import call_tree
-from callscope.functions.exec_calls import OPERATION, head_data, head_value
-from callscope.functions.sqltext import let, once, record
-from callscope.functions.words import argument
+from callscope.functions.sqltext import Steps, once, record
+from callscope.functions.words import has_selector
+from callscope.operators.columns import with_steps
 from callscope.operators.transactions import IS_ZERO_DESTINATION, flag_batches, select_multisend
 from callscope.sources.registry import AddressRegistry
 
@@ -22,9 +22,15 @@ DIRECT_CALLS = "count_if(NOT batched AND target IS NOT NULL) AS direct_calls"
 BATCHED_CALLS = "count_if(batched AND target IS NOT NULL) AS batched_calls"
 
 
+def opening(call: str = "input", only_if: str = "true") -> Steps:
+    """Steps that give `sent`, the data of a sound head, and `packed`, its records if it is a sound `multiSend`."""
+    return exec_calls.head_data("sent", call, only_if) | multisend.packed_bytes("packed", "sent")
+
+
 def with_targets(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
     """Add `batched` and the array of `targets` that each execution calls, null or empty if none."""
-    return flag_batches(executions, registry).withColumn("targets", F.expr(_targets()))
+    targets = _batched_or_direct(multisend.record_targets("packed"), "destination")
+    return with_steps(flag_batches(executions, registry), opening(only_if="batched") | {"targets": targets})
 
 
 def calls(executions: DataFrame, registry: AddressRegistry, keep_rejects: bool = False) -> DataFrame:
@@ -33,26 +39,32 @@ def calls(executions: DataFrame, registry: AddressRegistry, keep_rejects: bool =
     With `keep_rejects`, an execution that gives no call stays as one row without a target. If it is a
     batch, the added column `rejection` says why.
     """
-    return _explode(executions, registry, _targets(), keep_rejects).withColumnRenamed("call", "target")
+    return _explode(with_targets(executions, registry), "targets", "call AS target", keep_rejects)
 
 
 def calls_with_data(executions: DataFrame, registry: AddressRegistry, keep_rejects: bool = False) -> DataFrame:
     """As `calls`, with `operation`, `value` and `data`, all null for a cut record or without a sound head."""
-    exploded = _explode(executions, registry, _records(), keep_rejects)
-    return exploded.select("*", "call.*").drop("call")
+    direct = record(
+        operation=f"CASE WHEN sent IS NOT NULL THEN {exec_calls.operation('input')} END",
+        target="destination",
+        value=f"CASE WHEN sent IS NOT NULL THEN {exec_calls.head_value('input')} END",
+        data="sent",
+    )
+    steps = opening() | {"records": _batched_or_direct(multisend.records("packed"), direct)}
+    return _explode(with_steps(flag_batches(executions, registry), steps), "records", "call.*", keep_rejects)
 
 
 def sound_batches(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
     """One row per sound batch sent to a batch contract: its `ORIGIN`, `input_bytes` and `targets`."""
-    batches = select_multisend(executions, registry)
-    targets = once(multisend.batch_targets("input"))
-    unpacked = batches.selectExpr(*ORIGIN, "length(input) AS input_bytes", f"{targets} AS targets")
+    opened = with_steps(select_multisend(executions, registry), {"input_bytes": "length(input)"} | opening())
+    unpacked = opened.selectExpr(*ORIGIN, "input_bytes", f"{once(multisend.record_targets('packed'))} AS targets")
     return unpacked.where("targets IS NOT NULL")
 
 
 def nested_calls(executions: DataFrame) -> DataFrame:
     """One row per call at any depth, whatever its target: `path`, `depth`, `target` and `is_leaf`."""
-    return executions.selectExpr("wallet", "tx_hash", f"inline({call_tree('input')})")
+    trees = with_steps(executions, exec_calls.head_data("sent", "input") | {"tree": call_tree("destination", "sent")})
+    return trees.selectExpr("wallet", "tx_hash", "inline_outer(tree)").where("path IS NOT NULL")
 
 
 def count_calls(calls: DataFrame, *key: str) -> DataFrame:
@@ -60,32 +72,21 @@ def count_calls(calls: DataFrame, *key: str) -> DataFrame:
     return calls.groupBy(*key).agg(F.count("*").alias("calls"))
 
 
-def _targets() -> str:
-    return _batched_or_direct(multisend.batch_targets("input"), "destination")
-
-
-def _records() -> str:
-    direct = record(
-        operation=f"CASE WHEN _sent IS NOT NULL THEN {argument('input', OPERATION, 1)} END",
-        target="destination",
-        value=f"CASE WHEN _sent IS NOT NULL THEN {head_value('input')} END",
-        data="_sent",
-    )
-    batched = multisend.records(multisend.packed_bytes("_sent"))
-    return let(_sent=head_data("input"), result=_batched_or_direct(batched, direct))
-
-
 def _batched_or_direct(batched: str, direct: str) -> str:
-    return f"CASE WHEN batched THEN {batched} WHEN NOT ({IS_ZERO_DESTINATION}) THEN array({direct}) END"
+    return f"""CASE WHEN batched AND packed IS NOT NULL THEN {batched}
+                    WHEN NOT batched AND NOT ({IS_ZERO_DESTINATION}) THEN array({direct}) END"""
+
 
+def _explode(opened: DataFrame, made: str, shown: str, keep_rejects: bool) -> DataFrame:
+    """One row per element of the array `made`, which the expression `shown` knows as `call`.
 
-def _explode(executions: DataFrame, registry: AddressRegistry, made: str, keep_rejects: bool) -> DataFrame:
-    rows, carried = flag_batches(executions, registry), [*ORIGIN, "batched"]
+    The explode is always an outer one. From an inner one the optimizer would infer a filter on the array
+    and push it down to the scan, where every batch would be decoded again.
+    """
+    carried = [*ORIGIN, "batched"]
     if keep_rejects:
-        why = f"CASE WHEN batched AND get(made, 0) IS NULL THEN {multisend.rejection('input')} END"
-        rows = rows.withColumn("made", F.expr(made)).withColumn("rejection", F.expr(why))
-        carried, generator = [*carried, "rejection"], "posexplode_outer(made)"
-    else:
-        generator = f"posexplode({made})"
-    exploded = rows.selectExpr(*carried, f"{generator} AS (position, call)")
-    return exploded.selectExpr(*carried, "if(batched, position + 1, position) AS call_number", "call")
+        why = multisend.rejection(has_selector("input", exec_calls.EXEC_SELECTOR), "input", "sent", "packed", made)
+        opened, carried = with_steps(opened, {"rejection": f"CASE WHEN batched THEN {why} END"}), [*carried, "rejection"]
+    exploded = opened.selectExpr(*carried, f"posexplode_outer({made}) AS (position, call)")
+    kept = exploded if keep_rejects else exploded.where("position IS NOT NULL")
+    return kept.selectExpr(*carried, "if(batched, position + 1, position) AS call_number", shown)

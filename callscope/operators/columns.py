@@ -1,9 +1,10 @@
-"""Turning the bytes that operators work on into the text that results show."""
+"""Adding columns from SQL expression text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.hextext import to_hex
+from callscope.functions.sqltext import Steps
 
 
 def derive(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -11,6 +12,12 @@ def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    """Add a new column per step. Those whose names start with an underscore are dropped again."""
+    added = rows.selectExpr("*", *[f"{expression} AS {name}" for name, expression in steps.items()])
+    return added.drop(*[name for name in steps if name.startswith("_")])
+
+
 def bytes_as_hex(rows: DataFrame) -> DataFrame:
     """Every binary column as lower-case `0x` text."""
     return derive(rows, **{name: to_hex(name) for name, kind in rows.dtypes if kind == "binary"})

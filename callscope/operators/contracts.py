@@ -48,14 +48,13 @@ def current_answers(log: DataFrame, answer_column: str) -> DataFrame:
 
 
 def with_logic_lookup(current: DataFrame) -> DataFrame:
-    """Add `logic`: the current lookup of a proxy's implementation as a struct, null if there is none.
+    """Add `logic`: the current lookup of the contract that holds the row's logic, null if there is none.
 
-    Only proxies go through the join. The other rows would all meet under the null key.
+    That is a proxy's implementation, and any other contract itself.
     """
     current = materialize(current)
-    logic = current.select(F.col("address").alias("implementation"), F.struct("*").alias("logic"))
-    proxies = lookup_join(current.where("implementation IS NOT NULL"), logic, "implementation")
-    return current.where("implementation IS NULL").unionByName(proxies, allowMissingColumns=True)
+    logic = current.selectExpr("address AS logic_address", "struct(*) AS logic")
+    return lookup_join(derive(current, logic_address="coalesce(implementation, address)"), logic, "logic_address")
 
 
 def applicable_abis(responses: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def applicable_abis(responses: DataFrame) -> DataFrame:
         """CASE WHEN implementation IS NULL THEN 'own'
                 WHEN logic IS NULL THEN 'unresolved'
                 ELSE 'implementation' END AS abi_source""",
-        "if(implementation IS NULL, abi, logic.abi) AS abi",
+        "logic.abi",
     )
 
 

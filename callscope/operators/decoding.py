@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from callscope.functions import exec_calls, multisend, uint256
 from callscope.functions.hextext import from_hex, hex_digits
 from callscope.functions.keccak import checksum_address
-from callscope.functions.sqltext import let, once
+from callscope.functions.sqltext import fields_of, once, record
 from callscope.functions.words import has_selector, selector, small_uint
-from callscope.operators.columns import derive
+from callscope.operators.calls import opening
+from callscope.operators.columns import derive, with_steps
 
 # Exports are judged by their text: the prefix and selector must be spelled exactly like this.
 _IS_EXEC_TEXT = f"startswith(input, '0x{exec_calls.EXEC_SELECTOR.hex()}')"
@@ -17,22 +18,18 @@ _EXPORTED_CALLDATA = f"CASE WHEN {_IS_EXEC_TEXT} THEN {from_hex('input')} END"
 DECODE_TOTALS = {
     "transactions": "count(*)",
     "forwarded_calls": "coalesce(sum(array_size(targets)), 0)",
-    "skipped_transactions": "count_if(get(targets, 0) IS NULL)",
+    "skipped_transactions": "count(rejection)",
 }
 
 
 def exec_arguments(transactions: DataFrame) -> DataFrame:
     """Every row with its ten arguments, amounts as exact digits, or with the `reason_code` for having none."""
-    decoded = transactions.selectExpr(
+    steps = exec_calls.decode_arguments("args", "input") | {"value_wei": uint256.to_digits("args.value")}
+    is_exec = has_selector("input", exec_calls.EXEC_SELECTOR)
+    return with_steps(transactions, steps).selectExpr(
         "address AS wallet",
         "tx_hash",
-        f"{has_selector('input', exec_calls.EXEC_SELECTOR)} AS is_exec",
-        f"{exec_calls.decode_arguments('input')} AS args",
-    )
-    return derive(decoded, value_wei=uint256.to_digits("args.value")).selectExpr(
-        "wallet",
-        "tx_hash",
-        "CASE WHEN args IS NULL THEN if(is_exec, 'decode_error', 'not_exec') END AS reason_code",
+        f"CASE WHEN args IS NULL THEN if({is_exec}, 'decode_error', 'not_exec') END AS reason_code",
         "args.to_address",
         "value_wei",
         f"{uint256.to_decimal('value_wei')} AS value_decimal",
@@ -48,32 +45,28 @@ def exec_arguments(transactions: DataFrame) -> DataFrame:
 
 def canonical_inputs(transactions: DataFrame) -> DataFrame:
     """The decodable rows with their arguments encoded again, and whether that `changed` the bytes."""
-    encoded = exec_calls.encode_arguments(exec_calls.decode_arguments("input"))
-    return (
-        transactions.selectExpr("address AS wallet", "tx_hash", "input", f"{once(encoded)} AS canonical_input")
-        .where("canonical_input IS NOT NULL")
-        .selectExpr("wallet", "tx_hash", "canonical_input", "canonical_input <> input AS changed")
+    decoded = with_steps(transactions, exec_calls.decode_arguments("decoded", "input"))
+    decodable = decoded.selectExpr("address", "tx_hash", "input", f"{once('decoded')} AS args").where("args IS NOT NULL")
+    return with_steps(decodable, exec_calls.encode_arguments("canonical_input", "args")).selectExpr(
+        "address AS wallet", "tx_hash", "canonical_input", "canonical_input <> input AS changed"
     )
 
 
 def with_roundtrip_status(exports: DataFrame) -> DataFrame:
     """Replace the hex text `input` by a `status`: whether decoding and encoding gives the same bytes."""
-    status = let(
-        _original=_EXPORTED_CALLDATA,
-        _rebuilt=exec_calls.encode_arguments(exec_calls.decode_arguments("_original")),
-        result=f"""CASE WHEN _rebuilt = _original THEN 'match'
-                        WHEN _rebuilt IS NOT NULL THEN 'mismatch'
-                        WHEN {_IS_EXEC_TEXT} THEN 'decode_error'
-                        ELSE 'wrong_selector' END""",
-    )
-    return derive(exports, status=status).drop("input")
+    status = f"""CASE WHEN _rebuilt = _original THEN 'match'
+                      WHEN _rebuilt IS NOT NULL THEN 'mismatch'
+                      WHEN {_IS_EXEC_TEXT} THEN 'decode_error'
+                      ELSE 'wrong_selector' END"""
+    there_and_back = exec_calls.decode_arguments("_args", "_original") | exec_calls.encode_arguments("_rebuilt", "_args")
+    return with_steps(exports, {"_original": _EXPORTED_CALLDATA, **there_and_back, "status": status}).drop("input")
 
 
 def unpack_exports(exports: DataFrame) -> DataFrame:
     """Replace the hex text `input` by the `targets` of its batch, or else by a `rejection`."""
-    unpacked = exports.selectExpr("*", f"{once(multisend.batch_targets(_EXPORTED_CALLDATA))} AS targets")
-    why = multisend.rejection(_EXPORTED_CALLDATA, is_exec=_IS_EXEC_TEXT)
-    return derive(unpacked, rejection=f"CASE WHEN get(targets, 0) IS NULL THEN {why} END").drop("input")
+    steps = {"calldata": _EXPORTED_CALLDATA, **opening("calldata"), "found": multisend.record_targets("packed")}
+    outcome = record(targets="found", rejection=multisend.rejection(_IS_EXEC_TEXT, "calldata", "sent", "packed", "found"))
+    return with_steps(exports, steps).selectExpr(*exports.drop("input").columns, fields_of(outcome))
 
 
 def forwarded_addresses(batches: DataFrame) -> DataFrame:
@@ -84,7 +77,7 @@ def forwarded_addresses(batches: DataFrame) -> DataFrame:
 
 def skipped_lines(unpacked: DataFrame) -> DataFrame:
     """The unpacked lines that give no address, with `hash`, `reason_code`, `reason` and `detail`."""
-    skipped = unpacked.where("get(targets, 0) IS NULL").withColumnRenamed("tx_hash", "hash")
+    skipped = unpacked.where("rejection IS NOT NULL").withColumnRenamed("tx_hash", "hash")
     return skipped.select("*", "rejection.*").drop("targets", "rejection")
 
 

@@ -8,7 +8,7 @@ from callscope.functions.exec_calls import encode_arguments
 from callscope.functions.hextext import from_sized_hex
 from callscope.functions.sqltext import binary, record, zeros
 from callscope.functions.words import ADDRESS_BYTES, OUT_OF_RANGE, WORD_BYTES
-from callscope.operators.columns import derive
+from callscope.operators.columns import with_steps
 from callscope.operators.joins import lookup_join
 from callscope.session import materialize
 
@@ -41,8 +41,8 @@ def encode_batches(planned_calls: DataFrame, batch_contract: bytes) -> DataFrame
         .groupBy("batch_id")
         .agg(F.expr(f"unhex(array_join({in_order}, '')) AS packed"))
     )
-    payloads = derive(batches.join(packed, "batch_id", "left"), payload=multisend.encode_multisend("packed"))
-    return derive(payloads.drop("packed"), input=encode_arguments(_unsigned_batch(batch_contract, "payload")))
+    steps = {"payload": multisend.encode_multisend("packed"), "_args": _unsigned_batch(batch_contract, "payload")}
+    return with_steps(batches.join(packed, "batch_id", "left"), steps | encode_arguments("input", "_args")).drop("packed")
 
 
 def _unsigned_batch(batch_contract: bytes, payload: str) -> str:

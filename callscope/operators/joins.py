@@ -7,13 +7,16 @@ TILE_ROWS = 1_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a table that has few rows per key.
+    """Join `rows`, in which a key may be hot, to a table that has few rows per key. Null keys match nothing.
 
     Spark broadcasts `lookup` if it proves small, and otherwise splits the hot partitions of `rows`. It
-    can split only if both sides come straight from a shuffle, which a table just grouped by the same key
-    does not; the hint gives it one.
+    declines to split when a step just before or after the join shares its partitioning. Null-safe equality
+    partitions differently from a grouping by the same key, so the split always applies.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    renamed = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(keys)
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in keys.items())
+    return rows.join(renamed, F.expr(condition), how).drop(*keys.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:

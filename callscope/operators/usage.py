@@ -72,7 +72,7 @@ def lookup_needs(calls: DataFrame, responses: DataFrame) -> DataFrame:
     reasons = with_logic_lookup(current_lookups(responses)).selectExpr(
         "address AS target",
         """CASE WHEN failure IS NOT NULL THEN 'failed'
-                WHEN implementation IS NULL OR (logic IS NOT NULL AND logic.failure IS NULL) THEN 'none'
+                WHEN logic IS NOT NULL AND logic.failure IS NULL THEN 'none'
                 ELSE 'implementation' END AS reason""",
     )
     used = derive(count_calls(calls, "target"), target=to_hex("target"))

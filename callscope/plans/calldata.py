@@ -56,12 +56,12 @@ def verify_roundtrip(spark: SparkSession, source: str, export: str | None = None
 
 def decode_exec_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Split the calldata of every wallet transaction into its ten arguments."""
-    return bytes_as_hex(decoding.exec_arguments(Tables(spark, source).transactions))
+    return bytes_as_hex(decoding.exec_arguments(Tables(spark, source).read_spread("wallet_transactions")))
 
 
 def encode_exec_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild canonical calldata from the ten arguments of every decodable transaction."""
-    return bytes_as_hex(decoding.canonical_inputs(Tables(spark, source).transactions))
+    return bytes_as_hex(decoding.canonical_inputs(Tables(spark, source).read_spread("wallet_transactions")))
 
 
 def encode_batch_transactions(spark: SparkSession, source: str) -> DataFrame:
@@ -102,7 +102,7 @@ def build_selector_table(spark: SparkSession, source: str) -> DataFrame:
 
 def expand_nested_calls(spark: SparkSession, source: str) -> DataFrame:
     """Follow batches within batches, and wallets that operate wallets, down to the contracts called."""
-    return bytes_as_hex(nested_calls(executions(Tables(spark, source).transactions)))
+    return bytes_as_hex(nested_calls(executions(Tables(spark, source).read_spread("wallet_transactions"))))
 
 
 def decode_calls_by_abi(spark: SparkSession, source: str) -> DataFrame:

@@ -36,7 +36,7 @@ def combined_interactions(
     skipped = counts.where("hash IS NOT NULL").selectExpr("hash", "rejection.*", "calls AS transactions")
     out.write_report("skipped_batches", skipped)
     report = interactions.interaction_totals(counts.where("target IS NOT NULL"))
-    out.write_report("combined_interactions", report, *interactions.rank_order(report))
+    out.write_report("combined_interactions", report, *interactions.rank_order(report), size=figures["addresses"])
     out.note("combined_totals", figures)
     return report
 
@@ -57,14 +57,9 @@ def combine_report_files(
 
 def merge_report_files(spark: SparkSession, direct: str, forwarded: str, output: str | None = None) -> DataFrame:
     """Merge a saved direct-call report with a saved list of forwarded addresses, in any address case."""
-    merged = merged_counts(spark, direct, forwarded)
+    stats = read_report(spark, direct, interactions.STATS_COLUMNS).select(*interactions.STATS_COLUMNS)
+    counts = interactions.count_forwarded(read_report(spark, forwarded, ["forwarded_to_address"]))
+    merged, measured = materialize_measured(interactions.merge_counts(stats, counts), size=F.count("*"))
     totals = interactions.project_report(merged)
-    Output(spark, output).write_report("combined_interactions", totals, *interactions.rank_order(totals))
+    Output(spark, output).write_report("combined_interactions", totals, *interactions.rank_order(totals), **measured)
     return merged
-
-
-def merged_counts(spark: SparkSession, direct: str, forwarded: str) -> DataFrame:
-    """The two hand-off files side by side, one row per address in either."""
-    stats = read_report(spark, direct, interactions.STATS_COLUMNS).select(*interactions.STATS_COLUMNS)
-    addresses = read_report(spark, forwarded, ["forwarded_to_address"])
-    return interactions.merge_counts(stats, interactions.count_forwarded(addresses))

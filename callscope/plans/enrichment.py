@@ -76,8 +76,9 @@ def exclude_token_contracts(
     out = Output(spark, output)
     if report is None:
         enrich_contract_info(spark, source, out.folder, as_of, days)
-    kept = filter_tokens(read_report(spark, report or out.path("classified"), ["contract_type"]), out)
-    out.write_report("without_tokens", kept, *rank_order(kept))
+    classified = read_report(spark, report or out.path("classified"), ["contract_type"])
+    kept, size = filter_tokens(classified, out)
+    out.write_report("without_tokens", kept, *rank_order(kept), size=size)
     return kept
 
 
@@ -97,12 +98,12 @@ def contract_type_coverage(
     return type_coverage(labelled, tables.read("protocol_contracts"))
 
 
-def filter_tokens(classified: DataFrame, out: Output) -> DataFrame:
-    """A report without its tokens, after noting how many rows came in, went and stayed."""
+def filter_tokens(classified: DataFrame, out: Output) -> tuple[DataFrame, int]:
+    """A report without its tokens and its size, after noting how many rows came in, went and stayed."""
     totals = {name: F.expr(total) for name, total in contracts.TOKEN_FILTER_TOTALS.items()}
     classified, figures = materialize_measured(classified, **totals)
     out.note("token_filter", figures)
-    return contracts.exclude_tokens(classified)
+    return contracts.exclude_tokens(classified), figures["final_rows"]
 
 
 def plain_report(tables: Tables, lookback: Lookback, path: str | None) -> DataFrame:

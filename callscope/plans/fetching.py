@@ -33,7 +33,7 @@ def fetch_contract_responses(
     """Look up each reported address in the explorer, and then each proxy's implementation."""
     tables = Tables(spark, source)
     pace = Pace(rate if lookup else None, save_every=save_every)
-    lookup = lookup or recorded_lookup(contracts.current_answers(tables.explorer_responses, "body"), "body")
+    lookup = lookup or recorded_lookup(contracts.current_answers(tables.read("explorer_responses"), "body"), "body")
     saved = AppendTable(
         spark,
         Output(spark, output).path("contract_responses"),

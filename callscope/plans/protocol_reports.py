@@ -1,22 +1,18 @@
 """From raw transactions to the final reports: the most called contracts that are not tokens."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import contracts
 from callscope.operators.columns import derive
-from callscope.operators.interactions import project_report, rank_order, report_addresses, top_k
+from callscope.operators.interactions import count_forwarded, merge_counts, project_report, rank_order, report_addresses, top_k
 from callscope.operators.labels import with_custom_labels
 from callscope.operators.protocols import top_protocols
 from callscope.operators.symbols import NOT_A_TOKEN, with_token_symbols
 from callscope.plans.calldata import decode_export
-from callscope.plans.combining import merged_counts
 from callscope.plans.enrichment import filter_tokens
 from callscope.plans.rankings import all_time_ranking, batch_transactions, direct_stats
 from callscope.session import materialize
 from callscope.settings import AS_OF, RECENT_DAYS, TOP_CONTRACTS, TOP_PROTOCOLS, Lookback, Moment, at_least
-from callscope.sources.csv_files import read_report
 from callscope.sources.outputs import Output
 from callscope.sources.staged_runs import StagedRun
 from callscope.sources.tables import Tables
@@ -48,16 +44,13 @@ def protocol_report_recent(
     run = _start(tables, out, top, job="protocol_report_recent", lookback=lookback)
     batches = run.stage("multisend_transactions", lambda: batch_transactions(tables, lookback))
     direct = run.stage("direct_contracts", lambda: direct_stats(tables, lookback))
-    forwarded = run.stage(
-        "forwarded_calls", lambda: decode_export(read_report(spark, batches).select("tx_hash", "input"), out)
-    )
-
-    def combine() -> DataFrame:
-        totals = project_report(merged_counts(spark, direct, forwarded))
-        return totals.orderBy(*rank_order(totals))
-
-    combined = run.stage("combined_interactions", combine)
-    return _enrich(tables, out, run, combined, top, "labelled", "classified", "with_symbols", "protocol_report")
+    forwarded = run.stage("forwarded_calls", lambda: decode_export(batches.select("tx_hash", "input"), out))
+    totals = project_report(merge_counts(direct, count_forwarded(forwarded)))
+    combined = run.stage("combined_interactions", lambda: totals.orderBy(*rank_order(totals)))
+    labelled = run.stage("labelled", lambda: top_k(with_custom_labels(top_k(combined, top), *tables.label_lists), top))
+    classified = run.stage("classified", lambda: top_k(_classified(labelled, tables), top))
+    with_symbols = run.stage("with_symbols", lambda: top_k(_with_symbols(classified, tables), top))
+    return _finish(run, out, with_symbols, top)
 
 
 def protocol_report_all_time(
@@ -70,7 +63,10 @@ def protocol_report_all_time(
     tables, out = Tables(spark, source), Output(spark, output)
     run = _start(tables, out, top, job="protocol_report_all_time")
     ranked = run.stage("top_contracts_all_time", lambda: all_time_ranking(tables, top))
-    return _enrich(tables, out, run, ranked, top, "classified", "with_symbols", "labelled", "protocol_report")
+    classified = run.stage("classified", lambda: top_k(_classified(ranked, tables), top))
+    with_symbols = run.stage("with_symbols", lambda: top_k(_with_symbols(classified, tables), top))
+    labelled = run.stage("labelled", lambda: top_k(with_custom_labels(with_symbols, *tables.label_lists), top))
+    return _finish(run, out, labelled, top)
 
 
 def rank_protocols(
@@ -82,7 +78,7 @@ def rank_protocols(
 ) -> DataFrame:
     """Publish the protocols behind the most called contracts that are not tokens, with those contracts."""
     tables = Tables(spark, source)
-    classified = _classify_top(materialize(all_time_ranking(tables, top)), tables)
+    classified = _classified(materialize(all_time_ranking(tables, top)), tables)
     ranking = top_protocols(
         contracts.exclude_tokens(classified), tables.read("protocol_contracts"), at_least(protocols, 1, "protocols")
     )
@@ -94,26 +90,22 @@ def _start(tables: Tables, out: Output, top: int, **settings: object) -> StagedR
     return StagedRun(out, {"source": tables.source, "top": at_least(top, 1, "top"), **settings})
 
 
-def _enrich(tables: Tables, out: Output, run: StagedRun, path: str, top: int, *stages: str) -> DataFrame:
-    """Take the `top` rows of the report at `path` through the named stages and finish the run."""
-    steps: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "labelled": lambda report: with_custom_labels(report, *tables.label_lists),
-        "classified": lambda report: _classify_top(report, tables),
-        "with_symbols": lambda report: with_token_symbols(report, tables.read("symbol_responses")),
-        "protocol_report": lambda report: derive(
-            filter_tokens(report, out), token_symbol=f"nullif(token_symbol, '{NOT_A_TOKEN}')"
-        ),
-    }
+def _classified(top_list: DataFrame, tables: Tables) -> DataFrame:
+    relevant = contracts.responses_about(report_addresses(top_list), tables.read("explorer_responses"))
+    return contracts.with_contract_info(top_list, relevant)
 
-    def next_stage(name: str, previous: str) -> str:
-        return run.stage(name, lambda: top_k(steps[name](top_k(read_report(tables.spark, previous), top)), top))
 
-    for name in stages:
-        path = next_stage(name, path)
-    run.complete()
-    return read_report(tables.spark, path)
+def _with_symbols(classified: DataFrame, tables: Tables) -> DataFrame:
+    return with_token_symbols(classified, tables.read("symbol_responses"))
+
 
+def _finish(run: StagedRun, out: Output, enriched: DataFrame, top: int) -> DataFrame:
+    """Save the report without its tokens, where the symbol column is left empty, and end the run."""
 
-def _classify_top(report: DataFrame, tables: Tables) -> DataFrame:
-    relevant = contracts.responses_about(report_addresses(report), tables.explorer_responses)
-    return contracts.with_contract_info(report, relevant)
+    def without_tokens() -> DataFrame:
+        kept, _ = filter_tokens(enriched, out)
+        return top_k(derive(kept, token_symbol=f"nullif(token_symbol, '{NOT_A_TOKEN}')"), top)
+
+    report = run.stage("protocol_report", without_tokens)
+    run.complete()
+    return report

@@ -13,7 +13,7 @@ from callscope.operators.trends import rolling_rankings
 from callscope.plans.inputs import recent_executions
 from callscope.session import materialize_measured
 from callscope.settings import AS_OF, RANKING_MOMENTS, RECENT_DAYS, TOP_CONTRACTS, Lookback, Moment, at_least, utc_moment
-from callscope.sources.csv_files import read_report
+from callscope.sources.csv_files import read_csv
 from callscope.sources.outputs import Output
 from callscope.sources.periods import replace_periods
 from callscope.sources.snapshots import latest_snapshot, save_snapshot
@@ -57,7 +57,7 @@ def multisend_transactions_recent(
     """Export the recent transactions to batch contracts as the CSV file that the decoder reads."""
     batches = batch_transactions(Tables(spark, source), Lookback.of(as_of, days))
     path = Output(spark, output).write_report("multisend_transactions_recent", batches)
-    return read_report(spark, path, types={name: kind for name, kind in batches.dtypes if kind != "binary"})
+    return read_csv(spark, path, batches.dtypes)
 
 
 def export_recent_reports(

@@ -212,7 +212,7 @@ def upsert_contract_directory(
 
     Those lookups are applied in loads that end at `load_ends`, and one more for the rest.
     """
-    responses, directory = Tables(spark, source).explorer_responses, ContractDirectory(spark, output)
+    responses, directory = Tables(spark, source).read("explorer_responses"), ContractDirectory(spark, output)
     for load, rows in _pending_loads(responses, "fetched_at", load_ends, directory.table):
         directory.apply(load, rows)
     return directory.read()

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -38,23 +38,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.selectExpr(*cells).write.mode("overwrite").options(**_DIALECT, **_TIME_FORMAT).csv(path)
 
 
-def read_report(
-    spark: SparkSession,
-    path: str,
-    required: Iterable[str] = (),
-    types: Mapping[str, str] = REPORT_COLUMN_TYPES,
-) -> DataFrame:
-    """A report as `write_csv` saves it. Columns are bound by name; those not in `types` are text."""
+def read_report(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+    """A saved report, whatever columns it has. They are bound by name and given their declared types."""
     folders.require(spark, path, "report")
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
         raise MissingInputError(f"report at {path} holds no CSV file")
-    # Left to detect the line ending, the parser would also rewrite the line breaks inside cells.
-    line_ending = {} if first_line.value.endswith("\r") else {"lineSep": "\n"}
-    schema = _text_columns(first_line.value, required, f"report at {path}")
-    reader = spark.read.options(**_DIALECT, **line_ending, multiLine=True, nullValue=_NEVER_A_CELL, enforceSchema=False)
-    typed = [f"CAST({_quoted(name)} AS {types.get(name, 'string')})" for name in schema.names]
-    return reader.csv(path, schema).selectExpr(*typed)
+    names = _column_names(first_line.value, required, f"report at {path}")
+    columns = [(name, REPORT_COLUMN_TYPES.get(name, "string")) for name in names]
+    return read_csv(spark, path, columns, line_end=None if first_line.value.endswith("\r") else "\n")
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]], line_end: str | None = "\n") -> DataFrame:
+    """What `write_csv` saved of rows with these (name, type) columns. Bytes stay hex text.
+
+    With `line_end` None the parser detects it, and then also rewrites the line breaks inside cells.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NEVER_A_CELL, enforceSchema=False)
+    cells = reader.csv(path, _all_text(name for name, _ in columns), lineSep=line_end)
+    return cells.selectExpr(*[f"CAST({_quoted(name)} AS {kind.replace('binary', 'string')})" for name, kind in columns])
 
 
 def read_downloads(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -67,7 +69,7 @@ def read_downloads(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     folders.require(spark, path, "CSV input")
     groups = []
     for header, files in _files_by_header(spark, path, columns).items():
-        schema = _text_columns(header, columns, f"CSV file {files[0]}")
+        schema = _all_text(_column_names(header, columns, f"CSV file {files[0]}"))
         not_as_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
         groups.append(spark.read.options(**_DIALECT, multiLine=True).csv(not_as_patterns, schema).select(*columns))
     if not groups:
@@ -87,11 +89,15 @@ def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) ->
     return files
 
 
-def _text_columns(header: str, required: Iterable[str], what: str) -> StructType:
+def _column_names(header: str, required: Iterable[str], what: str) -> list[str]:
     names = next(csv.reader([header]))
     missing = [name for name in required if name not in names]
     if missing:
         raise MissingInputError(f"{what} lacks the column {', '.join(missing)}")
+    return names
+
+
+def _all_text(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 

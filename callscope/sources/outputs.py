@@ -4,13 +4,17 @@ import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callscope.session import materialize, scratch_folder
+from callscope.session import materialize_measured, scratch_folder
 from callscope.sources import folders
 from callscope.sources.csv_files import write_csv
 
 log = logging.getLogger("callscope")
 
+# A sorted report of up to this many rows is saved as one file, which also spares it a range shuffle.
+ONE_FILE_ROWS = 50_000
+
 
 class Output:
     """A job's output folder. The job writes named entries inside it and leaves the rest alone.
@@ -26,9 +30,12 @@ class Output:
         """Where the entry `name` lies."""
         return f"{self.folder}/{name}"
 
-    def write_report(self, name: str, rows: DataFrame, *order: Column | str) -> str:
-        """Save `rows` as CSV, sorted if an order is given, and return the path."""
-        write_csv(rows.orderBy(*order) if order else rows, self.path(name))
+    def write_report(self, name: str, rows: DataFrame, *order: Column | str, size: int | None = None) -> str:
+        """Save `rows` as CSV, sorted if an order is given, and return the path. `size` is their number, if known."""
+        if order:
+            is_small = size is not None and size <= ONE_FILE_ROWS
+            rows = rows.orderBy(*order).limit(size) if is_small else rows.orderBy(*order)
+        write_csv(rows, self.path(name))
         log.info("saved %s", self.path(name))
         return self.path(name)
 
@@ -40,8 +47,8 @@ class Output:
 
     def publish(self, name: str, rows: DataFrame, *order: Column | str) -> DataFrame:
         """As `write_report`, but return the very rows that were saved, without computing them again."""
-        rows = materialize(rows)
-        self.write_report(name, rows, *order)
+        rows, measured = materialize_measured(rows, size=F.count("*"))
+        self.write_report(name, rows, *order, size=measured["size"])
         return rows
 
     def note(self, name: str, figures: dict) -> None:

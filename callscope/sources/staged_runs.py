@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from callscope.sources import folders
+from callscope.sources.csv_files import read_csv, read_report
 from callscope.sources.outputs import Output, log
 
 
@@ -23,26 +24,24 @@ class StagedRun:
         described = json.dumps(settings, default=str, sort_keys=True)
         earlier = folders.read_text(out.spark, record) if folders.exists(out.spark, record) else ""
         self._id, _, earlier_settings = earlier.partition("\n")
-        if earlier_settings != described or self._reached("complete"):
+        if earlier_settings != described or folders.exists(out.spark, self._marker("complete")):
             self._id = uuid.uuid4().hex
             folders.write_text(out.spark, record, f"{self._id}\n{described}")
 
-    def stage(self, name: str, compute: Callable[[], DataFrame]) -> str:
-        """The path of the stage's report, which is computed and saved unless this run already has it."""
-        path = self._out.path(name)
-        if self._reached(name) and folders.exists(self._out.spark, path):
+    def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stage's saved report, which is computed first unless this run already has it."""
+        spark, path = self._out.spark, self._out.path(name)
+        if folders.exists(spark, self._marker(name)) and folders.exists(spark, path):
             log.info("continuing after the finished stage %s", name)
-        else:
-            self._out.write_report(name, compute())
-            self._mark(name)
-        return path
+            return read_report(spark, path)
+        report = compute()
+        self._out.write_report(name, report)
+        folders.write_text(spark, self._marker(name))
+        return read_csv(spark, path, report.dtypes)
 
     def complete(self) -> None:
         """Record that nothing is left to continue."""
-        self._mark("complete")
+        folders.write_text(self._out.spark, self._marker("complete"))
 
-    def _reached(self, step: str) -> bool:
-        return folders.exists(self._out.spark, self._out.path(f"_progress/{self._id}.{step}"))
-
-    def _mark(self, step: str) -> None:
-        folders.write_text(self._out.spark, self._out.path(f"_progress/{self._id}.{step}"))
+    def _marker(self, step: str) -> str:
+        return self._out.path(f"_progress/{self._id}.{step}")

@@ -45,6 +45,11 @@ class Tables:
             return self.spark.table(self._location(name)).to(StructType.fromDDL(SOURCE_TABLES[name]))
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._location(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """The table for costly per-row work: dealt out over all cores if its files would occupy only a few."""
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 4 * rows.rdd.getNumPartitions() <= cores else rows
+
     def read_stream(self, name: str, **options: str) -> DataFrame:
         """The table's files as they arrive."""
         self.require(name)
@@ -64,7 +69,7 @@ class Tables:
 
     @cached_property
     def explorer_responses(self) -> DataFrame:
-        return self.read("explorer_responses")
+        return self.read_spread("explorer_responses")
 
     @cached_property
     def label_lists(self) -> tuple[DataFrame, DataFrame]:

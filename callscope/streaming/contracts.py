@@ -84,7 +84,7 @@ def stream_new_contracts(
 ) -> DataFrame:
     """Queue each called address that has never been looked up, with when and by whom it was first called."""
     tables = Tables(spark, source)
-    looked_up = tables.explorer_responses.selectExpr("lower(address) AS target")
+    looked_up = tables.read("explorer_responses").selectExpr("lower(address) AS target")
     queue = KeyedTable(
         spark,
         Output(spark, output).path("lookup_queue"),

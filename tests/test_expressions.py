@@ -9,21 +9,26 @@ from callscope.functions.call_trees import call_tree
 from callscope.functions.dates import utc_date
 from callscope.functions.fingerprints import fingerprint
 from callscope.functions.hextext import address_key, from_hex, from_sized_hex, to_hex
+from callscope.functions.words import has_selector
+from callscope.operators.calls import opening
+from callscope.operators.columns import with_steps
 from tests import brute_force, hostile
 from tests import builders as build
 from tests.builders import MAX_UINT, address, batch_input, exec_input, record, with_word, word
 
 A, B, C = address(0xA), address(0xB), address(0xC)
+THERE_AND_BACK = exec_calls.decode_arguments("args", "x") | exec_calls.encode_arguments("again", "args")
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def evaluate(request, spark, configure):
-    """Evaluate an expression over the column `x`, with ANSI mode on and off."""
+    """Evaluate an expression, or the last of some steps, over the column `x`, with ANSI mode on and off."""
     configure({"spark.sql.ansi.enabled": request.param})
 
     def run(expression, values, kind="binary"):
         rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
-        return [row[0] for row in rows.selectExpr(expression).collect()]
+        result = rows.selectExpr(expression) if isinstance(expression, str) else with_steps(rows, expression)
+        return [row[-1] for row in result.collect()]
 
     return run
 
@@ -87,7 +92,9 @@ def test_every_rejection_has_its_code_and_wording(evaluate):
         (with_word(sound, 292, MAX_UINT), None),
         (batch_input(with_word(record(A), 53, MAX_UINT)), None),
     ]
-    found = evaluate(multisend.rejection("x"), [calldata for calldata, _ in cases])
+    why = multisend.rejection(has_selector("x", build.EXEC), "x", "sent", "packed", "targets")
+    steps = opening("x") | {"targets": multisend.record_targets("packed"), "why": why}
+    found = evaluate(steps, [calldata for calldata, _ in cases])
     assert [why and why[:2] for why in found] == [expected for _, expected in cases]
 
 
@@ -96,26 +103,27 @@ def test_three_empty_calls_have_the_standard_layout(evaluate):
     (payload,) = evaluate(multisend.encode_multisend(packed), [A])
     assert (len(payload), payload[:68]) == (324, build.MULTISEND + word(32) + word(255))
     shuffled = build.EXEC + b"".join(map(word, (B, 0, 352, 1, 0, 0, 0, 0, 0, 320, 0))) + build.byte_string(payload)
-    (calldata,) = evaluate(exec_calls.encode_arguments(exec_calls.decode_arguments("x")), [shuffled + b"extra"])
+    (calldata,) = evaluate(THERE_AND_BACK, [shuffled + b"extra"])
     assert (len(calldata), calldata[68:100], calldata[292:324]) == (740, word(320), word(704))
 
 
 def test_decoding_undoes_encoding(evaluate):
     sizes = (0, 1, 31, 32, 33)
     inputs = [exec_input(A, b"d" * size, MAX_UINT, 255, b"s" * (65 - size), 6) for size in sizes]
-    decoded = evaluate(exec_calls.decode_arguments("x"), inputs)
+    decoded = evaluate(exec_calls.decode_arguments("args", "x"), inputs)
     assert list(map(tuple, decoded)) == [
         (A, word(MAX_UINT), b"d" * size, 255, word(6), word(3), word(2), build.ZERO, build.ZERO, b"s" * (65 - size))
         for size in sizes
     ]
-    assert evaluate(exec_calls.encode_arguments(exec_calls.decode_arguments("x")), inputs) == inputs
+    assert evaluate(THERE_AND_BACK, inputs) == inputs
 
 
 def test_damaged_calldata_reads_as_in_plain_python(evaluate):
     rng = random.Random(2)
     inputs = [hostile.calldata(rng) for _ in range(1500)] + [build.EXEC + rng.randbytes(size) for size in range(200)]
     inputs.append(batch_input(*[record(address(n), bytes(n % 70)) for n in range(1500)]))
-    found = evaluate(f"struct({multisend.batch_records('x')}, {call_tree('x')})", inputs)
+    trees = call_tree(exec_calls.destination("x"), "sent")
+    found = evaluate(opening("x") | {"both": f"struct({multisend.records('packed')}, {trees})"}, inputs)
     for calldata, (records, tree) in zip(inputs, found, strict=True):
         data = brute_force.head_data(calldata)
         calls = records and [(call.target, call.value and int.from_bytes(call.value), call.data) for call in records]
@@ -128,7 +136,7 @@ def test_nesting_has_no_depth_limit(evaluate):
     data = b""
     for level in range(300):
         data = exec_input(B, data) if level % 10 == 0 else build.multisend(record(C, data))
-    (tree,) = evaluate(call_tree("x"), [exec_input(A, data)])
+    (tree,) = evaluate(call_tree("X'0A'", "x"), [data])
     assert [(call.depth, call.is_leaf) for call in tree] == [(depth, depth == 300) for depth in range(301)]
 
 

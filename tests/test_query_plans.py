@@ -55,7 +55,8 @@ def test_daily_rankings_are_trimmed_before_their_shuffle(tables):
         calldata.decode_rejects,
     ],
 )
-def test_decoders_need_neither_python_nor_a_shuffle(spark, hostile_source, job):
+def test_decoders_need_neither_python_nor_a_shuffle_given_enough_splits(spark, hostile_source, configure, job):
+    configure({"spark.sql.files.maxPartitionBytes": "256"})
     plan = plan_of(job(spark, hostile_source))
     assert "Python" not in plan and not steps(plan, "Exchange")
 

@@ -55,7 +55,7 @@ def test_a_hot_proxy_may_span_slices(spark, hostile_source, many_slices, job):
     assert_matches_sql(job(spark, hostile_source), hostile_source, duckdb_sql(job.__name__))
 
 
-def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, configure):
+def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -66,7 +66,7 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, configur
         }
     )
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
-    joined = lookup_join(rows, rows.groupBy("key").count(), "key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), "key").groupBy("key", "payload").sum("count")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
