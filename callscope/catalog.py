@@ -4,7 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from callscope.models import failure_risk, protocol_assignment, recommender, segments, token_classifier, unusual_activity
+from callscope.models import (
+    failure_risk,
+    protocol_assignment,
+    recommender,
+    segments,
+    token_classifier,
+    unusual_activity,
+)
 from callscope.plans import (
     adhoc,
     audits,
@@ -16,6 +23,7 @@ from callscope.plans import (
     estimates,
     fetching,
     metadata,
+    preparation,
     protocol_analytics,
     protocol_reports,
     rankings,
@@ -72,6 +80,8 @@ _JOBS = (
     metadata.resolve_proxy_chains,
     metadata.proxy_upgrade_history,
     metadata.decode_symbols,
+    preparation.write_mainnet_registry,
+    preparation.import_label_list,
     warehouse.build_call_table,
     warehouse.load_transaction_files,
     warehouse.merge_transaction_exports,
@@ -85,6 +95,8 @@ _JOBS = (
     contract_analytics.contract_wallet_concentration,
     contract_analytics.contract_function_usage,
     contract_analytics.lookup_backlog,
+    contract_analytics.unmapped_contract_backlog,
+    contract_analytics.final_target_counts,
     contract_analytics.implementation_usage_as_of,
     contract_analytics.rank_shift_after_unpacking,
     contract_analytics.ranking_movers,

@@ -27,7 +27,9 @@ def call_tree(target: str, data: str) -> str:
         ),
     )
     lone_root = f"""array({described("'0'", "0", target, "true")})"""
-    start = record(level=f"""array({record(path="'0'", target=target, data=data)})""", found=f"slice({lone_root}, 1, 0)")
+    start = record(
+        level=f"""array({record(path="'0'", target=target, data=data)})""", found=f"slice({lone_root}, 1, 0)"
+    )
     return f"""
         CASE WHEN {has_selector(data, MULTISEND_SELECTOR, EXEC_SELECTOR)}
              THEN aggregate(sequence(0, int(length({data}) DIV {DATA_AT})), {start},

@@ -4,6 +4,8 @@ Amounts travel as 32-byte words, which compare and sort like the numbers they ho
 digits only where a result shows or adds them.
 """
 
+from collections.abc import Sequence
+
 from callscope.functions.sqltext import binary, let, record, zeros
 from callscope.functions.words import WORD_BYTES, bytes_at, small_uint, uint_bytes
 
@@ -53,18 +55,22 @@ def to_decimal(digits: str) -> str:
     return f"CASE WHEN length({digits}) <= 38 THEN CAST({digits} AS DECIMAL(38)) END"
 
 
-def sum_digits(digits: str) -> str:
-    """Aggregate: the exact sum of numbers of up to 100 digits, as decimal digits.
+def digit_runs(digits: str) -> list[str]:
+    """The digits of an amount as decimals of 20 digits each, lowest first, and null where there are none.
 
-    Each run of 20 digits has a plain decimal sum, so Spark combines them on the map side. The carries
-    between the runs are settled once per group.
+    Runs add up with a plain `sum`, on the map side and in any number of stages.
     """
     width = _SUMMED_DIGITS
-    run_sums = ", ".join(
-        f"""sum(CASE WHEN length({digits}) > {lower}
-                THEN CAST(substring({digits}, -{lower + width}, {width}) AS DECIMAL(38)) END)"""
-        for lower in range(0, 100, width)
-    )
+    return [
+        f"""CASE WHEN length({digits}) > {lower}
+            THEN CAST(substring({digits}, -{lower + width}, {width}) AS DECIMAL(38)) END"""
+        for lower in range(0, _PADDED_DIGITS, width)
+    ]
+
+
+def total_of_runs(run_sums: Sequence[str]) -> str:
+    """The exact total, as decimal digits, of amounts whose `digit_runs` have been summed."""
+    width = _SUMMED_DIGITS
     carry_over = let(
         _total=f"lpad(string(_state.carry + coalesce(_run, 0)), {2 * width}, '0')",
         result=record(
@@ -73,7 +79,7 @@ def sum_digits(digits: str) -> str:
         ),
     )
     return f"""
-        aggregate(array({run_sums}), {record(carry="CAST(0 AS DECIMAL(38))", text="''")},
+        aggregate(array({", ".join(run_sums)}), {record(carry="CAST(0 AS DECIMAL(38))", text="''")},
                   (_state, _run) -> {carry_over},
                   _state -> regexp_replace(concat(string(_state.carry), _state.text), '^0+(?=.)', ''))"""
 

@@ -37,7 +37,9 @@ def predict_transaction_failure(
     The model sees the shape of the calldata and the earlier failure rates of its wallet, destination and
     function. Later outcomes are used only to report its quality.
     """
-    attempts = Tables(spark, source).transactions.where(f"{IS_EXEC_METHOD} AND success IS NOT NULL AND {HAS_DESTINATION}")
+    attempts = Tables(spark, source).transactions.where(
+        f"{IS_EXEC_METHOD} AND success IS NOT NULL AND {HAS_DESTINATION}"
+    )
     described = with_steps(extract_destination(attempts), exec_calls.head_data("data", "input")).selectExpr(
         "wallet",
         "tx_hash",
@@ -48,7 +50,9 @@ def predict_transaction_failure(
             THEN pmod(hash(tx_hash), {FOLDS}) END AS fold""",
         *[f"{how} AS {name}" for name, how in _CALLDATA_FEATURES.items()],
     )
-    described, counted = stage(described, rows=F.count("fold"), positives=F.expr("count_if(failed AND fold IS NOT NULL)"))
+    described, counted = stage(
+        described, rows=F.count("fold"), positives=F.expr("count_if(failed AND fold IS NOT NULL)")
+    )
     base_rate = (counted["positives"] + 1) / (counted["rows"] + 2)
 
     featured = described
@@ -58,7 +62,9 @@ def predict_transaction_failure(
     features = [*_CALLDATA_FEATURES, *[f"{key}_risk" for key in _HISTORY_KEYS]]
     model = fit_logistic(featured.where("fold IS NOT NULL"), features, "failed", **counted)
 
-    scored = featured.where("fold IS NULL").selectExpr("wallet", "tx_hash", "destination", "failed", f"{model.score} AS score")
+    scored = featured.where("fold IS NULL").selectExpr(
+        "wallet", "tx_hash", "destination", "failed", f"{model.score} AS score"
+    )
     Output(spark, output).note("failure_model", {"later_rows": area_under_roc(scored, "failed"), "model": vars(model)})
     return bytes_as_hex(scored)
 
@@ -72,7 +78,10 @@ def _with_risk(rows: DataFrame, training: DataFrame, key: str, base_rate: float)
     def per_fold(test: str) -> str:
         return f"array({', '.join(f'count_if({test} AND fold <> {fold})' for fold in range(FOLDS))}, count_if({test}))"
 
-    history = training.groupBy(key).agg(F.expr(per_fold("failed")).alias("failures"), F.expr(per_fold("true")).alias("tries"))
+    history = training.groupBy(key).agg(
+        F.expr(per_fold("failed")).alias("failures"), F.expr(per_fold("true")).alias("tries")
+    )
     seen = f"coalesce(fold, {FOLDS})"
-    rate = f"(coalesce(failures[{seen}], 0) + {PRIOR_ROWS * base_rate!r}D) / (coalesce(tries[{seen}], 0) + {PRIOR_ROWS})"
+    failures, tries = f"coalesce(failures[{seen}], 0)", f"coalesce(tries[{seen}], 0)"
+    rate = f"({failures} + {PRIOR_ROWS * base_rate!r}D) / ({tries} + {PRIOR_ROWS})"
     return lookup_join(rows, history, key).selectExpr(*rows.columns, f"ln({rate}) AS {key}_risk")

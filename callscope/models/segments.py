@@ -44,7 +44,9 @@ def kind_shares(rows: DataFrame, registry: AddressRegistry) -> DataFrame:
                     WHEN length(sent) = 0 THEN 'plain'
                     WHEN {has_selector("sent", *TOKEN_SELECTORS)} THEN 'token'
                     ELSE 'other' END"""
-    sorted_by_kind = with_steps(flag_batches(rows, registry), head_data("sent", "input", "NOT batched") | {"kind": kind})
+    sorted_by_kind = with_steps(
+        flag_batches(rows, registry), head_data("sent", "input", "NOT batched") | {"kind": kind}
+    )
     shares = [F.expr(f"count_if(kind = '{name}') / count(*) AS {share}") for name, share in zip(KINDS, SHARES)]
     return sorted_by_kind.groupBy("wallet").agg(*shares)
 

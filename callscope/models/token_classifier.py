@@ -37,11 +37,10 @@ def learn_token_classifier(spark: SparkSession, source: str, output: str | None
     The explorer's verdicts serve only as training labels. The features come from the calls alone.
     """
     tables = Tables(spark, source)
-    described = all_calls_with_data(tables).groupBy("target").agg(*[F.expr(f"{how} AS {name}") for name, how in FEATURES.items()])
-    verdicts = contract_info(tables.explorer_responses).selectExpr(
-        "address AS target",
-        f"CASE contract_type WHEN '{replies.TOKEN}' THEN true WHEN '{replies.OTHER_CONTRACT}' THEN false END AS is_token",
-    )
+    features = [F.expr(f"{how} AS {name}") for name, how in FEATURES.items()]
+    described = all_calls_with_data(tables).groupBy("target").agg(*features)
+    is_token = f"CASE contract_type WHEN '{replies.TOKEN}' THEN true WHEN '{replies.OTHER_CONTRACT}' THEN false END"
+    verdicts = contract_info(tables.explorer_responses).selectExpr("address AS target", f"{is_token} AS is_token")
     in_training = "is_token IS NOT NULL AND NOT held_out"
     targets, counted = materialize_measured(
         derive(bytes_as_hex(described).join(verdicts, "target", "left"), held_out=held_out("target")),

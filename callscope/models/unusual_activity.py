@@ -61,7 +61,9 @@ def detect_unusual_wallet_activity(
     worst = F.max(F.struct("score", "call_number", "target", "reasons")).alias("worst")
     flagged = scored.where(F.col("score") >= min_bits).groupBy("wallet", "tx_hash", "block_time").agg(worst)
     flagged, figures = materialize_measured(
-        flagged.select("wallet", "tx_hash", "block_time", "worst.call_number", "worst.target", "worst.reasons", "worst.score"),
+        flagged.select(
+            "wallet", "tx_hash", "block_time", "worst.call_number", "worst.target", "worst.reasons", "worst.score"
+        ),
         flagged_transactions=F.count("*"),
         **{habit: F.count_if(F.col("reasons").contains(habit)) for habit in _SURPRISES},
     )
@@ -72,7 +74,9 @@ def detect_unusual_wallet_activity(
 def _described_calls(calls: DataFrame) -> DataFrame:
     """Each call with what habits are about: the asset and size of what it sends, delegation and hour."""
     sends_token = tokens.is_token_call("data", tokens.TRANSFER)
-    sent = derive(calls, asset=f"if({sends_token}, target, X'')", amount=f"if({sends_token}, {tokens.amount('data')}, value)")
+    sent = derive(
+        calls, asset=f"if({sends_token}, target, X'')", amount=f"if({sends_token}, {tokens.amount('data')}, value)"
+    )
     return sent.selectExpr(
         "wallet",
         "tx_hash",
@@ -105,8 +109,12 @@ def _with_habits(later: DataFrame, earlier: DataFrame) -> DataFrame:
         F.expr(f"{' + '.join(part_sums)} AS transactions"),
     )
     by_asset = earlier.groupBy("wallet", "asset").agg(
-        F.count("magnitude").alias("amounts"), F.avg("magnitude").alias("usual_magnitude"), F.stddev("magnitude").alias("spread")
+        F.count("magnitude").alias("amounts"), F.avg("magnitude").alias("usual_magnitude"), F.stddev(
+            "magnitude"
+        ).alias("spread")
     )
     judged = lookup_join(later, by_wallet.where(f"history >= {MIN_HISTORY}"), "wallet", "inner")
-    judged = lookup_join(judged, by_target.select("wallet", "target", "to_target", "delegated_to_target"), ["wallet", "target"])
+    judged = lookup_join(
+        judged, by_target.select("wallet", "target", "to_target", "delegated_to_target"), ["wallet", "target"]
+    )
     return lookup_join(judged, by_asset.where(f"amounts >= {MIN_AMOUNTS}"), ["wallet", "asset"])

@@ -47,7 +47,9 @@ def decoded_calls(calls_with_data: DataFrame, responses: DataFrame) -> DataFrame
     functions, _ = stage(declared_functions(responses))
     matched = lookup_join(derive(calls_with_data, selector=selector("data")), functions, ["target", "selector"])
     nested = abi.nested_values(F.expr("if(all_words = false, data, NULL)"), F.expr("if(all_words, NULL, inputs)"))
-    read = matched.withColumn("texts", F.when(F.col("all_words"), F.expr(abi.word_values("data", "types"))).otherwise(nested))
+    read = matched.withColumn(
+        "texts", F.when(F.col("all_words"), F.expr(abi.word_values("data", "types"))).otherwise(nested)
+    )
     argument = "struct(coalesce(nullif(get(names, i), ''), concat('arg', i)) AS name, types[i] AS type, text AS value)"
     return read.selectExpr(
         "wallet",

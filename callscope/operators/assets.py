@@ -28,13 +28,14 @@ def outflows(calls_with_data: DataFrame) -> DataFrame:
     entries = transfers(calls_with_data).selectExpr(
         "token", "stack(2, sender, amount, recipient, NULL) AS (party, sent)"
     )
+    runs = {f"run_{place}": run for place, run in enumerate(uint256.digit_runs("digits"))}
     by_party = (
         derive(entries, digits=uint256.to_digits("sent"))
         .groupBy("token", "party")
         .agg(
             F.count("sent").alias("transfers"),
             F.expr("bool_or(sent IS NULL) AS receives"),
-            F.expr(uint256.sum_digits("digits")).alias("total"),
+            *[F.expr(f"sum({run}) AS {name}") for name, run in runs.items()],
             F.max("sent").alias("largest"),
         )
     )
@@ -42,7 +43,7 @@ def outflows(calls_with_data: DataFrame) -> DataFrame:
         F.sum("transfers").alias("transfers"),
         F.expr("count_if(transfers > 0) AS senders"),
         F.count_if("receives").alias("recipients"),
-        F.expr(uint256.sum_digits("total")).alias("total_amount"),
+        F.expr(uint256.total_of_runs([f"sum({name})" for name in runs])).alias("total_amount"),
         F.max("largest").alias("largest"),
     )
     return by_token.selectExpr(

@@ -86,7 +86,8 @@ def _explode(opened: DataFrame, made: str, shown: str, keep_rejects: bool) -> Da
     carried = [*ORIGIN, "batched"]
     if keep_rejects:
         why = multisend.rejection(has_selector("input", exec_calls.EXEC_SELECTOR), "input", "sent", "packed", made)
-        opened, carried = with_steps(opened, {"rejection": f"CASE WHEN batched THEN {why} END"}), [*carried, "rejection"]
+        opened = with_steps(opened, {"rejection": f"CASE WHEN batched THEN {why} END"})
+        carried.append("rejection")
     exploded = opened.selectExpr(*carried, f"posexplode_outer({made}) AS (position, call)")
     kept = exploded if keep_rejects else exploded.where("position IS NOT NULL")
     return kept.selectExpr(*carried, "if(batched, position + 1, position) AS call_number", shown)

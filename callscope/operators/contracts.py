@@ -50,10 +50,11 @@ def current_answers(log: DataFrame, answer_column: str) -> DataFrame:
 def with_logic_lookup(current: DataFrame) -> DataFrame:
     """Add `logic`: the current lookup of the contract that holds the row's logic, null if there is none.
 
-    That is a proxy's implementation, and any other contract itself.
+    That is a proxy's implementation, and any other contract itself. The join never broadcasts, because
+    replies compress so well that their size on disk says little about their size in memory.
     """
     current = materialize(current)
-    logic = current.selectExpr("address AS logic_address", "struct(*) AS logic")
+    logic = current.selectExpr("address AS logic_address", "struct(*) AS logic").hint("merge")
     return lookup_join(derive(current, logic_address="coalesce(implementation, address)"), logic, "logic_address")
 
 

@@ -45,8 +45,10 @@ def exec_arguments(transactions: DataFrame) -> DataFrame:
 
 def canonical_inputs(transactions: DataFrame) -> DataFrame:
     """The decodable rows with their arguments encoded again, and whether that `changed` the bytes."""
-    decoded = with_steps(transactions, exec_calls.decode_arguments("decoded", "input"))
-    decodable = decoded.selectExpr("address", "tx_hash", "input", f"{once('decoded')} AS args").where("args IS NOT NULL")
+    decoded = with_steps(transactions, exec_calls.decode_arguments("decoded", "input")).selectExpr(
+        "address", "tx_hash", "input", f"{once('decoded')} AS args"
+    )
+    decodable = decoded.where("args IS NOT NULL")
     return with_steps(decodable, exec_calls.encode_arguments("canonical_input", "args")).selectExpr(
         "address AS wallet", "tx_hash", "canonical_input", "canonical_input <> input AS changed"
     )
@@ -58,14 +60,21 @@ def with_roundtrip_status(exports: DataFrame) -> DataFrame:
                       WHEN _rebuilt IS NOT NULL THEN 'mismatch'
                       WHEN {_IS_EXEC_TEXT} THEN 'decode_error'
                       ELSE 'wrong_selector' END"""
-    there_and_back = exec_calls.decode_arguments("_args", "_original") | exec_calls.encode_arguments("_rebuilt", "_args")
-    return with_steps(exports, {"_original": _EXPORTED_CALLDATA, **there_and_back, "status": status}).drop("input")
+    steps = {
+        "_original": _EXPORTED_CALLDATA,
+        **exec_calls.decode_arguments("_args", "_original"),
+        **exec_calls.encode_arguments("_rebuilt", "_args"),
+        "status": status,
+    }
+    return with_steps(exports, steps).drop("input")
 
 
 def unpack_exports(exports: DataFrame) -> DataFrame:
     """Replace the hex text `input` by the `targets` of its batch, or else by a `rejection`."""
     steps = {"calldata": _EXPORTED_CALLDATA, **opening("calldata"), "found": multisend.record_targets("packed")}
-    outcome = record(targets="found", rejection=multisend.rejection(_IS_EXEC_TEXT, "calldata", "sent", "packed", "found"))
+    outcome = record(
+        targets="found", rejection=multisend.rejection(_IS_EXEC_TEXT, "calldata", "sent", "packed", "found")
+    )
     return with_steps(exports, steps).selectExpr(*exports.drop("input").columns, fields_of(outcome))
 
 

@@ -41,8 +41,12 @@ def encode_batches(planned_calls: DataFrame, batch_contract: bytes) -> DataFrame
         .groupBy("batch_id")
         .agg(F.expr(f"unhex(array_join({in_order}, '')) AS packed"))
     )
-    steps = {"payload": multisend.encode_multisend("packed"), "_args": _unsigned_batch(batch_contract, "payload")}
-    return with_steps(batches.join(packed, "batch_id", "left"), steps | encode_arguments("input", "_args")).drop("packed")
+    steps = {
+        "payload": multisend.encode_multisend("packed"),
+        "_args": _unsigned_batch(batch_contract, "payload"),
+        **encode_arguments("input", "_args"),
+    }
+    return with_steps(batches.join(packed, "batch_id", "left"), steps).drop("packed")
 
 
 def _unsigned_batch(batch_contract: bytes, payload: str) -> str:

@@ -37,7 +37,8 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, min_support: Fraction) -
 
     partners = _gathered(lookup_join(held_pairs, pairs, ["a", "b"], "left_semi"), "b", "basket", "weight", "a")
     closing = pairs.selectExpr("a AS b", "b AS c")
-    triples = frequent(lookup_join(_ascending_pairs(partners, "b", "c"), closing, ["b", "c"], "left_semi"), "a", "b", "c")
+    held_triples = lookup_join(_ascending_pairs(partners, "b", "c"), closing, ["b", "c"], "left_semi")
+    triples = frequent(held_triples, "a", "b", "c")
 
     found = pairs.unionByName(triples, allowMissingColumns=True)
     for member in "abc":

@@ -68,7 +68,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     equal = kinds.where("copies > 1").selectExpr("set_id", "set_id", "2 * size", "size")
 
     copies = lookup_join(profiles, kinds.selectExpr("size", "digest", "set_id AS kind"), ["size", "digest"])
-    half_expanded = lookup_join(copies.selectExpr("kind AS kind_a", "set_id AS a"), similar.union(equal), "kind_a", "inner")
+    half_expanded = lookup_join(
+        copies.selectExpr("kind AS kind_a", "set_id AS a"), similar.union(equal), "kind_a", "inner"
+    )
     expanded = tiled_join(materialize(half_expanded), copies.selectExpr("kind AS kind_b", "set_id AS b"), "kind_b")
     return expanded.where("kind_a <> kind_b OR a < b").selectExpr(
         "least(a, b) AS set_a", "greatest(a, b) AS set_b", "shared", "shared / (sizes - shared) AS jaccard"

@@ -72,7 +72,8 @@ def monthly_shares(calls: DataFrame, protocol_contracts: DataFrame) -> DataFrame
     month_number = F.expr("12 * year(month) + month(month)")
     month_before = Window.partitionBy("protocol").orderBy(month_number).rangeBetween(-1, -1)
     change = F.col("calls") - F.coalesce(F.sum("calls").over(month_before), F.lit(0))
-    return with_rank(with_share(monthly, "calls", "month"), "calls", "rank", ["month"]).withColumn("calls_change", change)
+    ranked = with_rank(with_share(monthly, "calls", "month"), "calls", "rank", ["month"])
+    return ranked.withColumn("calls_change", change)
 
 
 def audience_overlap(calls: DataFrame, protocol_contracts: DataFrame, min_shared: int) -> DataFrame:

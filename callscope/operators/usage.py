@@ -7,12 +7,12 @@ from callscope.functions.hextext import hex_digits, to_hex
 from callscope.functions.words import selector
 from callscope.operators.calls import BATCHED_CALLS, DIRECT_CALLS, count_calls
 from callscope.operators.columns import derive
-from callscope.operators.contracts import current_lookups, exclude_tokens, with_logic_lookup
+from callscope.operators.contracts import current_lookups, exclude_tokens, with_contract_info, with_logic_lookup
 from callscope.operators.interactions import count_column, join_by_address
-from callscope.operators.ordering import with_position, with_share
+from callscope.operators.ordering import SortedSlices, with_position, with_share
 from callscope.operators.protocols import memberships
 from callscope.operators.selectors import with_signatures
-from callscope.session import materialize
+from callscope.session import materialize, materialize_measured
 
 
 def reach(calls: DataFrame) -> DataFrame:
@@ -80,12 +80,48 @@ def lookup_needs(calls: DataFrame, responses: DataFrame) -> DataFrame:
     return with_position(needed.select("target", "reason", "calls"), "priority", [F.desc("calls"), "target"])
 
 
+def final_targets(nested_calls: DataFrame) -> DataFrame:
+    """Per target: the calls that end there, and how many lie deeper than one level of unpacking reaches."""
+    return (
+        nested_calls.where("is_leaf")
+        .groupBy("target")
+        .agg(
+            F.count("*").alias("calls"),
+            F.expr("count_if(depth > 1) AS deeply_nested_calls"),
+            F.countDistinct("wallet").alias("unique_wallets"),
+            F.max("depth").alias("max_depth"),
+        )
+    )
+
+
+def mapping_needs(calls: DataFrame, responses: DataFrame, protocol_contracts: DataFrame) -> DataFrame:
+    """The targets that are neither tokens nor in the protocol map, with a `priority` by use.
+
+    `coverage_once_mapped` is the share of all calls to non-tokens that the map would cover with this target
+    and all before it.
+    """
+    used = count_calls(calls, "target").selectExpr(f"{to_hex('target')} AS address", "calls")
+    used, totals = materialize_measured(
+        join_by_address(exclude_tokens(with_contract_info(used, responses)), _mapped(protocol_contracts)),
+        all=F.expr("coalesce(sum(calls), 1)"),
+        mapped=F.expr("coalesce(sum(if(mapped, calls, 0)), 0)"),
+    )
+    queue = SortedSlices(used.where("mapped IS NULL"), [], [F.desc("calls"), "address"])
+    return queue.sum_before("targets_before", "1").sum_before("calls_before", "calls").rows.selectExpr(
+        "address AS target",
+        "label",
+        "contract_type",
+        "calls",
+        "targets_before + 1 AS priority",
+        f"({totals['mapped']} + calls_before + calls) / {totals['all']} AS coverage_once_mapped",
+    )
+
+
 def type_coverage(labelled_report: DataFrame, protocol_contracts: DataFrame) -> DataFrame:
     """A classified, labelled report summed by contract type, with the totals 'ALL' and 'NON_TOKEN'."""
-    mapped = memberships(protocol_contracts).selectExpr("address", "true AS mapped").distinct()
     interactions = count_column(labelled_report)
     by_type = materialize(
-        join_by_address(labelled_report, mapped)
+        join_by_address(labelled_report, _mapped(protocol_contracts))
         .groupBy("contract_type")
         .agg(
             F.count("*").alias("addresses"),
@@ -99,3 +135,7 @@ def type_coverage(labelled_report: DataFrame, protocol_contracts: DataFrame) ->
     return by_type.union(by_type.selectExpr("'ALL'", *sums)).union(
         exclude_tokens(by_type).selectExpr("'NON_TOKEN'", *sums)
     )
+
+
+def _mapped(protocol_contracts: DataFrame) -> DataFrame:
+    return memberships(protocol_contracts).selectExpr("address", "true AS mapped").distinct()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import assets, graphs, proxies, trends, usage
-from callscope.operators.calls import count_calls
+from callscope.operators.calls import count_calls, nested_calls
 from callscope.operators.columns import bytes_as_hex
+from callscope.operators.transactions import executions
 from callscope.plans.inputs import all_calls, all_calls_with_data, recent_executions
 from callscope.settings import AS_OF, RECENT_DAYS, TOP_CONTRACTS, Lookback, Moment, at_least
 from callscope.sources.tables import Tables
@@ -32,6 +33,18 @@ def lookup_backlog(spark: SparkSession, source: str) -> DataFrame:
     return usage.lookup_needs(all_calls(tables), tables.explorer_responses)
 
 
+def unmapped_contract_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """List the called non-token addresses that the protocol map lacks, most used first, with the coverage gained."""
+    tables = Tables(spark, source)
+    return usage.mapping_needs(all_calls(tables), tables.explorer_responses, tables.read("protocol_contracts"))
+
+
+def final_target_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count the calls that end at each address once batches and operated wallets are opened to any depth."""
+    transactions = Tables(spark, source).read_spread("wallet_transactions")
+    return bytes_as_hex(usage.final_targets(nested_calls(executions(transactions))))
+
+
 def implementation_usage_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Credit calls to proxies to the implementation that was known at the time of each call."""
     tables = Tables(spark, source)

@@ -1,12 +1,14 @@
 """The steps that say what the addresses of a report are, each as a job of its own.
 
 Every job works on the saved CSV report at `report`, whose address column may be `address` or
-`destination_contract`. Without one, it starts from the source's whole recent report.
+`destination_contract`. Without one, it starts from the source's whole recent report. Lookups come from the
+source's logs, or from `fetched`, the output folder of a fetching job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.errors import MissingInputError
 from callscope.operators import contracts
 from callscope.operators.interactions import rank_order
 from callscope.operators.labels import with_custom_labels
@@ -16,6 +18,7 @@ from callscope.plans.inputs import recent_totals
 from callscope.session import materialize_measured
 from callscope.settings import AS_OF, RECENT_DAYS, Lookback, Moment
 from callscope.sources.csv_files import read_report
+from callscope.sources.lookups import fetched_answers
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
 
@@ -41,11 +44,12 @@ def enrich_contract_info(
     as_of: Moment = AS_OF,
     days: int = RECENT_DAYS,
     report: str | None = None,
+    fetched: str | None = None,
 ) -> DataFrame:
     """Give every address of a report its contract name and type, looking through proxies."""
     tables = Tables(spark, source)
     rows = plain_report(tables, Lookback.of(as_of, days), report)
-    classified = contracts.with_contract_info(rows, tables.explorer_responses)
+    classified = contracts.with_contract_info(rows, _lookup_log(tables, "explorer_responses", fetched))
     return Output(spark, output).publish("classified", classified, *rank_order(classified))
 
 
@@ -56,11 +60,12 @@ def enrich_token_symbols(
     as_of: Moment = AS_OF,
     days: int = RECENT_DAYS,
     report: str | None = None,
+    fetched: str | None = None,
 ) -> DataFrame:
     """Add the symbol of every token in a classified report."""
     tables = Tables(spark, source)
     classified = classified_report(tables, Lookback.of(as_of, days), report)
-    with_symbols = with_token_symbols(classified, tables.read("symbol_responses"))
+    with_symbols = with_token_symbols(classified, _lookup_log(tables, "symbol_responses", fetched))
     return Output(spark, output).publish("with_symbols", with_symbols, *rank_order(with_symbols))
 
 
@@ -116,3 +121,13 @@ def classified_report(tables: Tables, lookback: Lookback, path: str | None) -> D
     if path:
         return read_report(tables.spark, path, ["contract_type"])
     return contracts.with_contract_info(recent_totals(tables, lookback), tables.explorer_responses)
+
+
+def _lookup_log(tables: Tables, name: str, fetched: str | None) -> DataFrame:
+    if fetched is None:
+        return tables.read_spread(name)
+    answers = fetched_answers(tables.spark, fetched, name)
+    if not answers.loads:
+        raise MissingInputError(f"no {name} have been fetched into {fetched}")
+    # Each address is saved once, so any id makes its answer the current one.
+    return answers.read().withColumn("lookup_id", F.lit(0))

@@ -2,7 +2,8 @@
 
 The caller supplies the `lookup`, so no client or credential lives here. Without one, the job replays the
 source's log of earlier answers, and at full speed, since no service is called. Answers are saved as they
-arrive, and a run in the same output folder asks only about addresses that are not saved yet.
+arrive, and a run in the same output folder asks only about addresses that are not saved yet. The
+enrichment jobs take that folder as `fetched`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,8 @@ from callscope.operators.interactions import report_addresses
 from callscope.plans.enrichment import classified_report, plain_report
 from callscope.session import materialize
 from callscope.settings import AS_OF, EXPLORER_RATE, NODE_RATE, RECENT_DAYS, Lookback, Moment
-from callscope.sources.lookups import Lookup, Pace, fetch_missing, recorded_lookup
+from callscope.sources.lookups import Lookup, Pace, fetch_missing, fetched_answers, recorded_lookup
 from callscope.sources.outputs import Output
-from callscope.sources.stored_tables import AppendTable
 from callscope.sources.tables import Tables
 
 
@@ -34,11 +34,7 @@ def fetch_contract_responses(
     tables = Tables(spark, source)
     pace = Pace(rate if lookup else None, save_every=save_every)
     lookup = lookup or recorded_lookup(contracts.current_answers(tables.read("explorer_responses"), "body"), "body")
-    saved = AppendTable(
-        spark,
-        Output(spark, output).path("contract_responses"),
-        "address string, lookup_round int, body string, request_error string",
-    )
+    saved = fetched_answers(spark, Output(spark, output).folder, "explorer_responses")
     reported = materialize(report_addresses(plain_report(tables, Lookback.of(as_of, days), report)))
     fetch_missing(reported, saved, "body", lookup, pace, lookup_round=1)
 
@@ -65,9 +61,7 @@ def fetch_symbol_responses(
     lookup = lookup or recorded_lookup(
         contracts.current_answers(tables.read("symbol_responses"), "return_data"), "return_data"
     )
-    saved = AppendTable(
-        spark, Output(spark, output).path("symbol_responses"), "address string, return_data binary, request_error string"
-    )
+    saved = fetched_answers(spark, Output(spark, output).folder, "symbol_responses")
     tokens = classified_report(tables, Lookback.of(as_of, days), report).where(contracts.IS_TOKEN)
     fetch_missing(report_addresses(tokens), saved, "return_data", lookup, pace)
     return bytes_as_hex(saved.read())

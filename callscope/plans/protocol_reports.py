@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import contracts
 from callscope.operators.columns import derive
-from callscope.operators.interactions import count_forwarded, merge_counts, project_report, rank_order, report_addresses, top_k
+from callscope.operators.interactions import (
+    count_forwarded,
+    merge_counts,
+    project_report,
+    rank_order,
+    report_addresses,
+    top_k,
+)
 from callscope.operators.labels import with_custom_labels
 from callscope.operators.protocols import top_protocols
 from callscope.operators.symbols import NOT_A_TOKEN, with_token_symbols

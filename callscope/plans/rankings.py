@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 from callscope.errors import SettingError
 from callscope.operators import transactions as tx
 from callscope.operators.interactions import DESTINATION_CONTRACT, contract_stats, rank_order, top_k
+from callscope.operators.joins import spread
 from callscope.operators.trends import rolling_rankings
 from callscope.plans.inputs import recent_executions
 from callscope.session import materialize_measured
-from callscope.settings import AS_OF, RANKING_MOMENTS, RECENT_DAYS, TOP_CONTRACTS, Lookback, Moment, at_least, utc_moment
+from callscope.settings import (
+    AS_OF,
+    RANKING_MOMENTS,
+    RECENT_DAYS,
+    TOP_CONTRACTS,
+    Lookback,
+    Moment,
+    at_least,
+    utc_moment,
+)
 from callscope.sources.csv_files import read_csv
 from callscope.sources.outputs import Output
 from callscope.sources.periods import replace_periods
@@ -128,7 +138,7 @@ def backfill_rolling_rankings(
     )
     rankings, covered = materialize_measured(rankings, first=F.min("report_date"), last=F.max("report_date"))
     replace_periods(
-        rankings.repartition(spark.sparkContext.defaultParallelism, "report_date").sortWithinPartitions("report_date", "rank"),
+        spread(rankings, "report_date").sortWithinPartitions("report_date", "rank"),
         Output(spark, output).path("rolling_rankings"),
         "report_date",
         first=covered["first"] or date.max,

@@ -19,7 +19,8 @@ WITH RECURSIVE planned AS (
     FROM records GROUP BY ALL
 )
 SELECT batch_id, call_count, if(packed IS NULL, 'invalid', 'ok') AS status,
-       printf('0x8d80ff0a%064x%064x', 32, length(packed) // 2) || packed || repeat('0', -length(packed) & 63) AS payload,
+       printf('0x8d80ff0a%064x%064x', 32, length(packed) // 2) || packed
+           || repeat('0', -length(packed) & 63) AS payload,
        '0x6a761202' || repeat('0', 24)
            || (SELECT lower(min(hex(address))) FROM address_registry WHERE list_kind = 'batch')
            || printf('%064x%064x%064x', 0, 320, 1) || repeat('0', 5 * 64)

@@ -23,7 +23,7 @@ from callscope.sources.outputs import Output
 from callscope.sources.periods import replace_periods
 from callscope.sources.registry import AddressRegistry
 from callscope.sources.schemas import SOURCE_TABLES
-from callscope.sources.stored_tables import AppendTable, KeyedTable
+from callscope.sources.stored_tables import AppendTable, KeyedTable, months_of
 from callscope.sources.tables import Tables
 
 _LOAD_NAME = "until-%Y%m%dT%H%M%S.%fZ"
@@ -63,7 +63,7 @@ def build_call_table(
         f"{month_of('block_date')} AS month",
     )
     path = Output(spark, output).path("call_table")
-    replace_periods(rows.hint("rebalance", "kind", "month"), path, "kind", "month", first=first, last=last)
+    replace_periods(rows, path, "kind", "month", first=first, last=last)
     stored = spark.read.schema(rows.schema).parquet(path).where(f"month BETWEEN DATE'{first}' AND DATE'{last}'")
     return bytes_as_hex(stored.where("kind = 'calls'").drop("rejection", "kind", "month"))
 
@@ -100,7 +100,9 @@ def merge_transaction_exports(spark: SparkSession, source: str, output: str | No
 
     lines = materialize(imports.validated_lines(tables.read("transaction_exports")))
     out.write_report("rejected_lines", imports.rejected_lines(lines))
-    candidates = lines.where("reject_reason IS NULL").groupBy(F.expr(imports.TRANSACTION_FINGERPRINT).alias("fingerprint"))
+    candidates = lines.where("reject_reason IS NULL").groupBy(
+        F.expr(imports.TRANSACTION_FINGERPRINT).alias("fingerprint")
+    )
     winners, _ = stage(
         candidates.agg(F.min_by(F.struct(*imports.CELLS), "line_id").alias("line")).select("fingerprint", "line.*")
     )
@@ -129,6 +131,7 @@ class DailyContractStats:
             out.path("daily_contract_stats"),
             "block_date date, target binary, direct_calls bigint, batched_calls bigint, unique_wallets bigint",
             key=["block_date", "target"],
+            dated_by="block_date",
         )
         self._counted = AppendTable(
             spark, out.path("daily_contract_wallets"), "block_date date, target binary, wallet binary", "block_date"
@@ -141,14 +144,16 @@ class DailyContractStats:
         visit = self._counted.columns
         visits, measured = stage(
             calls(executions(transactions), registry).groupBy(*visit).agg(F.expr(DIRECT_CALLS), F.expr(BATCHED_CALLS)),
-            months=F.expr(f"collect_set({month_of('block_date')})"),
+            months=months_of("block_date"),
         )
         # The list's loads are named by position, so whatever a stopped load left there is replaced.
         position = f"load-{len(self.table.loads)}"
         counted = self._counted.read(measured["months"], without=position)
         first_visits = self._counted.replace(position, unseen(visits, counted, visit))
         changes = visits.unionByName(derive(first_visits, unique_wallets="1L"), allowMissingColumns=True)
-        sums = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("direct_calls", "batched_calls", "unique_wallets")}
+        sums = {
+            name: F.expr(f"coalesce(sum({name}), 0)") for name in ("direct_calls", "batched_calls", "unique_wallets")
+        }
         self.table.accumulate(load, changes, **sums)
 
 

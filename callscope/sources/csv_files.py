@@ -1,6 +1,7 @@
 """CSV at the edges: reports that people open, and downloads that come in."""
 
 import csv
+import operator
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -49,7 +50,9 @@ def read_report(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     return read_csv(spark, path, columns, line_end=None if first_line.value.endswith("\r") else "\n")
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]], line_end: str | None = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Sequence[tuple[str, str]], line_end: str | None = "\n"
+) -> DataFrame:
     """What `write_csv` saved of rows with these (name, type) columns. Bytes stay hex text.
 
     With `line_end` None the parser detects it, and then also rewrites the line breaks inside cells.
@@ -59,19 +62,21 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]],
     return cells.selectExpr(*[f"CAST({_quoted(name)} AS {kind.replace('binary', 'string')})" for name, kind in columns])
 
 
-def read_downloads(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_downloads(spark: SparkSession, path: str, columns: Sequence[str], place: str | None = None) -> DataFrame:
     """The named columns of CSV files from elsewhere, as text. Empty cells are null.
 
     Each file may order its columns differently and may have further ones, so files are grouped by their
     header and each group is read on its own. Cells can hold line breaks, which makes a file the unit of
-    parallel work.
+    parallel work. `place` names a further column that sorts the lines by file name and position.
     """
     folders.require(spark, path, "CSV input")
+    numbering = [F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias(place)] if place else []
     groups = []
     for header, files in _files_by_header(spark, path, columns).items():
         schema = _all_text(_column_names(header, columns, f"CSV file {files[0]}"))
         not_as_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-        groups.append(spark.read.options(**_DIALECT, multiLine=True).csv(not_as_patterns, schema).select(*columns))
+        lines = spark.read.options(**_DIALECT, multiLine=True).csv(not_as_patterns, schema)
+        groups.append(lines.select(*columns, *numbering))
     if not groups:
         raise MissingInputError(f"CSV input at {path} holds no file with a header")
     return reduce(DataFrame.unionByName, groups)
@@ -80,7 +85,8 @@ def read_downloads(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
 def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, list[str]]:
     """The names of the files under `path`, by their first line. One row per file is collected."""
     # Lines that name none of the columns are blanked, so that the search does not sort the files' content.
-    header = F.when(F.col("value").rlike("|".join(map(re.escape, columns))), F.col("value")).otherwise("")
+    names_a_column = reduce(operator.or_, [F.col("value").contains(name) for name in columns])
+    header = F.when(names_a_column, F.col("value")).otherwise("")
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
     numbered = lines.select("_metadata.file_path", header.alias("header"), F.monotonically_increasing_id().alias("n"))
     files = {}

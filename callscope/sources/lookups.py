@@ -10,7 +10,7 @@ from typing import Any
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.errors import SettingError
@@ -23,6 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SECONDS_PER_SAVE = 60
 UNPACED_ADDRESSES_PER_SAVE = 1_000_000
 
+_FETCHED_SCHEMAS = {
+    "explorer_responses": "address string, lookup_round int, body string, request_error string",
+    "symbol_responses": "address string, return_data binary, request_error string",
+}
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -60,6 +65,11 @@ class Pace:
         return self.save_every or paced
 
 
+def fetched_answers(spark: SparkSession, folder: str, log: str) -> AppendTable:
+    """The answers saved in a folder in place of the log `explorer_responses` or `symbol_responses`."""
+    return AppendTable(spark, f"{folder}/{log}", _FETCHED_SCHEMAS[log])
+
+
 def recorded_lookup(recorded: DataFrame, answer_column: str) -> Lookup:
     """A lookup that replays earlier answers, one row per address, for runs without the service."""
 
@@ -94,9 +104,9 @@ def _chunks(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """`pending` in parts of about `size` rows, stored so that each part reads only its own."""
     pending, measured = materialize_measured(pending, rows=F.count("*"))
     count = math.ceil(measured["rows"] / size)
-    if count == 1:
+    if count <= 1:
         yield pending
-    elif count > 1:
+    else:
         numbered, _ = stage(pending.withColumn("chunk", F.pmod(F.xxhash64("address"), count)).orderBy("chunk"))
         yield from (numbered.where(f"chunk = {chunk}").drop("chunk") for chunk in range(count))
 

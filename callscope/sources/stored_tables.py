@@ -2,10 +2,11 @@
 
 A load is written to a folder of its own under `data/` and counts only once an empty marker of the same
 name exists under `loads/`. A stopped write therefore leaves the table as it was, and the markers are the
-record of finished loads. A load costs what it changes, not what the table holds. Nothing is ever
-removed. A table takes one writer at a time.
+record of finished loads. A load writes only what it changes, and nothing is ever removed. A table takes
+one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -24,7 +25,7 @@ _CHANGES, _WHOLE = "changes", "whole"
 
 
 class _Part(NamedTuple):
-    """One finished load. Joined by dots, the fields are its folder name; names sort in load order."""
+    """One finished write. Joined by dots, the fields are its folder name; names sort in the order of writing."""
 
     number: str
     kind: str
@@ -33,11 +34,12 @@ class _Part(NamedTuple):
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, extra_columns: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None, hidden_columns: str):
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, {extra_columns}"
+        self._dated_by = dated_by
+        self._stored_schema = f"{schema}, {hidden_columns}" + (", month date" if dated_by else "")
         markers = folders.matching(spark, f"{path}/loads/[0-9]*")
         self._parts = [_Part(*marker.rpartition("/")[2].split(".", 3)) for marker in markers]
 
@@ -46,17 +48,20 @@ class _StoredTable:
         """The names of the finished loads, in the order in which they were applied."""
         return [part.load for part in self._parts]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part], months: Sequence[date] | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema)
         if not parts:
             return reader.parquet().where("false")
-        return reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, parts))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, parts))
+        return rows if months is None else rows.where(F.col("month").isin(*months))
 
-    def _commit(self, load: str, kind: str, rows: DataFrame, *partition_by: str) -> None:
-        if not load.isascii() or not load.replace("-", "").replace("_", "").replace(".", "").isalnum():
+    def _commit(self, load: str, kind: str, rows: DataFrame) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9._-]+", load):
             raise SettingError(f"a load's name may hold only letters, digits, '.', '-' and '_': {load!r}")
         part = _Part(f"{len(self._parts):010d}", kind, uuid.uuid4().hex[:12], load)
-        rows.write.partitionBy(*partition_by).parquet(self._folder(part))
+        if self._dated_by:
+            rows = rows.withColumn("month", F.expr(month_of(self._dated_by)))
+        rows.write.parquet(self._folder(part), partitionBy=["month"] if self._dated_by else None)
         folders.write_text(self.spark, f"{self.path}/loads/{'.'.join(part)}")
         self._parts.append(part)
 
@@ -71,18 +76,12 @@ class AppendTable(_StoredTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
-        super().__init__(spark, path, schema, "part string" + (", month date" if dated_by else ""))
-        self._dated_by = dated_by
+        super().__init__(spark, path, schema, dated_by, hidden_columns="part string")
 
     def read(self, months: Sequence[date] | None = None, without: str | None = None) -> DataFrame:
         """All rows, or those of the months that start on the given dates, leaving out the load `without`."""
-        rows = self._scan([part for load, part in self._part_of_load().items() if load != without])
-        return (rows if months is None else rows.where(F.col("month").isin(*months))).select(*self.columns)
-
-    def read_between(self, first: date | None, last: date | None) -> DataFrame:
-        """The rows of the months from that of `first` to that of `last`; none if either is None."""
-        rows = self._scan(list(self._part_of_load().values()))
-        return rows.where(F.col("month").between(first and first.replace(day=1), last)).select(*self.columns)
+        parts = [part for load, part in self._part_of_load().items() if load != without]
+        return self._scan(parts, months).select(*self.columns)
 
     def append(self, load: str, rows: DataFrame) -> DataFrame:
         """Add `rows` unless the load is already there, and return the load's rows as they are stored."""
@@ -90,12 +89,7 @@ class AppendTable(_StoredTable):
 
     def replace(self, load: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of the load, whether or not it is there, and return them as stored."""
-        rows = rows.select(*self.columns)
-        if self._dated_by:
-            dated = rows.withColumn("month", F.expr(month_of(self._dated_by)))
-            self._commit(load, _CHANGES, dated.hint("rebalance", "month"), "month")
-        else:
-            self._commit(load, _CHANGES, rows)
+        self._commit(load, _CHANGES, rows.select(*self.columns))
         return self._rows_of(load)
 
     def _rows_of(self, load: str) -> DataFrame:
@@ -109,25 +103,33 @@ class KeyedTable(_StoredTable):
     """A table with one row per key, which must not be null. Loads hold changed rows; the latest wins.
 
     Every `compact_after` loads the whole table is written instead, so a read never meets more than that
-    many versions of a row.
+    many versions of a row. `dated_by` is as for `AppendTable`, and must depend on the key alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path, schema, "removed boolean, part string")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        dated_by: str | None = None,
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, path, schema, dated_by, hidden_columns="removed boolean, part string")
         self.key = list(key)
         self._compact_after = compact_after
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of `matching`, which has key columns only."""
+    def read(self, months: Sequence[date] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of some months, or those that agree with `matching` in its key columns."""
         parts = self._live_parts()
-        versions = self._scan(parts)
+        versions = self._scan(parts, months)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
         current = self._latest(versions) if len(parts) > 1 else versions
         return current.where("NOT removed").select(*self.columns)
 
     def upsert(self, load: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace `rows` and drop the keys in `removed`, unless the load is already there."""
+        """Insert or replace `rows` and drop the other keys in `removed`, unless the load is already there."""
         if load in self.loads:
             return
         changes = rows.select(*self.columns, F.lit(False).alias("removed"))
@@ -138,7 +140,8 @@ class KeyedTable(_StoredTable):
         if len(parts) < self._compact_after:
             self._commit(load, _CHANGES, changes)
         else:
-            versions = self._scan(parts).unionByName(changes.withColumn("part", F.lit("newest")))
+            newest = changes.withColumn("part", F.lit(f"{len(self._parts):010d}"))
+            versions = self._scan(parts).select(*newest.columns).union(newest)
             self._commit(load, _WHOLE, self._latest(versions).where("NOT removed").drop("part"))
 
     def accumulate(self, load: str, rows: DataFrame, **combine: Column) -> None:
@@ -154,8 +157,8 @@ class KeyedTable(_StoredTable):
 
         changes = folded(rows)
         if self._parts:
-            changes, _ = stage(changes)
-            changes = folded(changes.unionByName(self.read(matching=changes.select(*self.key))))
+            changes, touched = stage(changes, **({"months": months_of(self._dated_by)} if self._dated_by else {}))
+            changes = folded(changes.unionByName(self.read(touched.get("months"), changes.select(*self.key))))
         self.upsert(load, changes)
 
     def superseded_folders(self) -> list[str]:
@@ -169,3 +172,16 @@ class KeyedTable(_StoredTable):
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("part")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def months_of(day: str) -> Column:
+    """Aggregate: the months in which some dates lie, as `read` takes them."""
+    return F.expr(f"collect_set({month_of(day)})")
+
+
+def months_between(first: date | None, last: date | None) -> list[date]:
+    """The months from that of `first` to that of `last`, as `read` takes them; none if either is None."""
+    if first is None or last is None:
+        return []
+    numbers = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    return [date(number // 12, number % 12 + 1, 1) for number in numbers]

@@ -11,6 +11,7 @@ from callscope.sources.registry import AddressRegistry
 from callscope.sources.schemas import SOURCE_TABLES
 
 CATALOG_PREFIX = "catalog:"
+LABEL_LISTS = ("account_labels", "token_labels")
 
 
 class Tables:
@@ -72,8 +73,8 @@ class Tables:
         return self.read_spread("explorer_responses")
 
     @cached_property
-    def label_lists(self) -> tuple[DataFrame, DataFrame]:
-        return self.read("account_labels"), self.read("token_labels")
+    def label_lists(self) -> list[DataFrame]:
+        return [self.read(name) for name in LABEL_LISTS]
 
     @property
     def _in_catalog(self) -> bool:

@@ -9,7 +9,7 @@ from callscope.operators.joins import lookup_join, unseen
 from callscope.operators.transactions import executions
 from callscope.session import stage
 from callscope.sources.outputs import Output
-from callscope.sources.stored_tables import AppendTable, KeyedTable
+from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
 from callscope.sources.tables import Tables
 from callscope.streaming.runner import Schedule, arrivals, run_loads
 
@@ -51,7 +51,7 @@ def stream_wallet_activation(
         new = unseen(counted.select(*activation.key).dropna(), known, activation.key)
         changes = (
             derive(new, transactions="0L", first_time="NULL")
-            .unionByName(_matches(new, activity.read_between(dates["first"], dates["last"])))
+            .unionByName(_matches(new, activity.read(months_between(**dates))))
             .unionByName(_matches(known, fresh))
         )
         activation.accumulate(load, changes, transactions=F.sum("transactions"), first_time=F.min("first_time"))

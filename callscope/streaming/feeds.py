@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.functions.dates import month_of
 from callscope.operators.calls import calls
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.imports import CELLS, ROW_FINGERPRINT
-from callscope.operators.joins import unseen
+from callscope.operators.joins import lookup_join
 from callscope.operators.transactions import executions, select_multisend
 from callscope.session import stage
 from callscope.sources.outputs import Output
 from callscope.sources.schemas import SOURCE_TABLES
-from callscope.sources.stored_tables import AppendTable
+from callscope.sources.stored_tables import AppendTable, months_of
 from callscope.sources.tables import Tables
 from callscope.streaming.runner import Schedule, arrivals, run, run_loads
 
@@ -47,7 +46,7 @@ def stream_dedupe_transactions(
     """Turn a feed that delivers some transactions again into a table that holds each once.
 
     The table is its own memory, so copies are recognised however far apart they arrive. Copies share
-    their date, and an increment reads only the fingerprints of the months that it touches.
+    their hash and date, so an increment reads only the months that it touches, and never their calldata.
     """
     table = AppendTable(
         spark,
@@ -57,9 +56,11 @@ def stream_dedupe_transactions(
     )
 
     def apply(load: str, rows: DataFrame) -> None:
-        distinct = derive(rows.groupBy(*CELLS).agg(F.min("loaded_at").alias("loaded_at")), fingerprint=ROW_FINGERPRINT)
-        distinct, measured = stage(distinct, months=F.expr(f"collect_set({month_of('block_date')})"))
-        table.append(load, unseen(distinct, table.read(measured["months"]), ["fingerprint"]))
+        arrived, measured = stage(rows.select("tx_hash", "block_date").distinct(), months=months_of("block_date"))
+        alike = lookup_join(table.read(measured["months"]), arrived, arrived.columns, "left_semi")
+        known, _ = stage(alike.select("fingerprint"))
+        distinct = rows.groupBy(*CELLS).agg(F.min("loaded_at").alias("loaded_at"))
+        table.append(load, derive(distinct, fingerprint=ROW_FINGERPRINT).join(known, "fingerprint", "left_anti"))
 
     run_loads(arrivals(Tables(spark, source), schedule), apply, table.path, schedule)
     listed = derive(table.read().select(*CELLS), input_bytes="bigint(length(input))")

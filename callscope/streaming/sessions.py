@@ -14,7 +14,7 @@ from callscope.operators.joins import lookup_join
 from callscope.operators.transactions import executions
 from callscope.session import stage
 from callscope.sources.outputs import Output
-from callscope.sources.stored_tables import AppendTable, KeyedTable
+from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
 from callscope.sources.tables import Tables
 from callscope.streaming.runner import Schedule, arrivals, run_loads
 
@@ -49,7 +49,7 @@ def stream_wallet_sessions(
         )
         grown = _spans(merged, "wallet", "session_start").drop("session_start")
         absorbed = merged.where("NOT is_new AND first_time > session_start")
-        counted = _with_destinations(grown, activity.read_between(changed["first"], changed["last"]))
+        counted = _with_destinations(grown, activity.read(months_between(**changed)))
         sessions.upsert(load, counted, removed=absorbed)
 
     arriving = executions(arrivals(Tables(spark, source), schedule)).selectExpr(

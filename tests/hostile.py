@@ -14,7 +14,16 @@ CONTRACTS = [build.address((7 * n << 152) + 0xABCDEF00 + n) for n in range(1, 36
 AMOUNTS = (0, 0, 0, 1, 10**18, 2**64 - 1, 2**64, 2**120 - 1, 2**120, 10**38 - 1, 10**38, 3**150, build.MAX_UINT)
 ODD_TEXTS = (
     *("", " ", " padded ", "N/A", "null", "a,b", 'say "hi"', '""', '"', "back\\slash\\", '\\"', "#hash", "tab\t"),
-    *("two\nlines", "dos\r\nlines", "bare\rreturn", "\n", "nul\0byte", "\N{BOM}mark", "trésor", "tre\N{COMBINING ACUTE ACCENT}sor"),
+    *(
+        "two\nlines",
+        "dos\r\nlines",
+        "bare\rreturn",
+        "\n",
+        "nul\0byte",
+        "\N{BOM}mark",
+        "trésor",
+        "tre\N{COMBINING ACUTE ACCENT}sor",
+    ),
     *("🦊", "～"),
 )
 EDGES = (
@@ -29,10 +38,18 @@ NUDGES = tuple(
 def damage(rng: random.Random, call: bytes) -> bytes:
     """One cut, extension, changed byte or wild word."""
     at = rng.randrange(len(call) + 1)
-    wild = rng.choice((0, 1, 31, 32, 33, 64, 96, 288, 320, len(call), 2**29, 2**31 - 1, 2**32 - 1, 2**64, build.MAX_UINT))
+    wild = rng.choice(
+        (0, 1, 31, 32, 33, 64, 96, 288, 320, len(call), 2**29, 2**31 - 1, 2**32 - 1, 2**64, build.MAX_UINT)
+    )
     word_at = 4 + 32 * rng.choice((0, 1, 2, 3, 7, 9, 10))
     return rng.choice(
-        (call[:at], call[:-1], call + rng.randbytes(5), call[:at] + b"\x01" + call[at + 1 :], build.with_word(call, word_at, wild))
+        (
+            call[:at],
+            call[:-1],
+            call + rng.randbytes(5),
+            call[:at] + b"\x01" + call[at + 1 :],
+            build.with_word(call, word_at, wild),
+        )
     )
 
 
@@ -74,7 +91,11 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     return labels | {
         "wallet_transactions": transactions,
         "wallets": [
-            {"address": rng.choice(WALLETS[:11] + CONTRACTS[-2:]), "created_at": _moment(rng), "wallet_version": version}
+            {
+                "address": rng.choice(WALLETS[:11] + CONTRACTS[-2:]),
+                "created_at": _moment(rng),
+                "wallet_version": version,
+            }
             for version in rng.choices((None, "", "r1", "R1"), k=25)
         ],
         "transaction_exports": [_export(rng, line, rng.choice(transactions)) for line in range(200)],
@@ -107,7 +128,9 @@ def _data(rng, depth):
     if kind < 0.15 and depth < 4:
         return rng.choice((payload, calldata))(rng, depth)
     if kind < 0.6:
-        call = rng.choice((build.TRANSFER, build.APPROVE)) + build.word(rng.choice(WALLETS[:3])) + build.word(rng.choice(AMOUNTS))
+        call = rng.choice(
+            (build.TRANSFER, build.APPROVE)
+        ) + build.word(rng.choice(WALLETS[:3])) + build.word(rng.choice(AMOUNTS))
         return damage(rng, call) if rng.random() < 0.2 else call
     return rng.choice((b"", b"\x01", b"abc", b"abcd", b"\xff" * 33))
 
@@ -128,7 +151,9 @@ def _transactions(rng):
         wallet = WALLETS[0] if rng.random() < 1 / 3 else rng.choice(WALLETS)
         row = build.transaction(wallet, calldata(rng), at, loaded_at=at + rng.choice((*NUDGES, timedelta(days=1))))
         rows.append(row | (rng.choice(oddities) if rng.random() < 0.2 else {}))
-    again = [row | {"loaded_at": row["loaded_at"] + timedelta(days=rng.choice((0, 20)))} for row in rng.sample(rows, 30)]
+    again = [
+        row | {"loaded_at": row["loaded_at"] + timedelta(days=rng.choice((0, 20)))} for row in rng.sample(rows, 30)
+    ]
     copied = build.transaction(WALLETS[1], build.batch_input(*map(build.record, CONTRACTS[:4])))
     rows += again + [copied] * 200
     rng.shuffle(rows)
@@ -138,7 +163,9 @@ def _transactions(rng):
 def _export(rng, line, row):
     day = row["block_time"].date().isoformat()
     bad_days = (None, "", "2025-02-29", "2025-6-1", f"{day} ", f"{day}\n", "２０２５-06-01")
-    bad_times = (None, f"{day} 24:00:00.000 UTC", f"{day} 23:59:60.000 UTC", f"{day} 09:30:00 UTC", f"{day} 09:30:00.000")
+    bad_times = (
+        None, f"{day} 24:00:00.000 UTC", f"{day} 23:59:60.000 UTC", f"{day} 09:30:00 UTC", f"{day} 09:30:00.000"
+    )
     return {
         "line_id": line,
         "address": _spelled(rng, row["address"]),
@@ -169,7 +196,9 @@ def _planned_calls(rng):
 
 def _explorer_log(rng):
     abis = (build.TOKEN_ABI,) * 5 + (build.abi(["swap"]), build.abi(build.TOKEN_FUNCTIONS), "[]", "", None, 5, "[1]")
-    abis += ("[null]", "{}", "[{}]", '[{"type": "event", "name": 1}]', "[] x", "[]]", "Contract source code not verified")
+    abis += (
+        "[null]", "{}", "[{}]", '[{"type": "event", "name": 1}]', "[] x", "[]]", "Contract source code not verified"
+    )
     broken = (None, "", "<html>", "[]", "null", "{}", '{"status": "0"}', '{"status": "0", "result": ["no"]}')
     broken += ('{"status": "1", "result": []}', '{"status": "1", "result": [3]}', '{"status": "2", "result": "x"}')
     broken += (build.reply()[:-1], build.reply() + "}", build.reply() + "," + build.reply(), build.reply(status=1))
@@ -177,7 +206,9 @@ def _explorer_log(rng):
     for _ in range(190):
         implementation = _spelled(rng, _target(rng)) if rng.random() < 0.45 else ""
         body = build.reply(rng.choice((None, 7, *ODD_TEXTS)), rng.choice(abis), implementation, rng.choice("1111112"))
-        body = rng.choices((body, rng.choice(broken), json.dumps({"status": "0", "result": rng.choice(ODD_TEXTS)})), (16, 3, 1))[0]
+        body = rng.choices(
+            (body, rng.choice(broken), json.dumps({"status": "0", "result": rng.choice(ODD_TEXTS)})), (16, 3, 1)
+        )[0]
         error = "timeout" if rng.random() < 0.04 else None
         rows.append(build.lookup(_spelled(rng, _target(rng)) or "?", _moment(rng), body=body, request_error=error))
     chain = [build.address(0xC0000 + link) for link in range(12)]
@@ -188,7 +219,9 @@ def _explorer_log(rng):
 
 
 def _symbol_lookup(rng):
-    data = build.word(32) + build.byte_string(rng.choice((b"\xff\xfe", b"\xed\xa0\x80", b"W" * 70, *map(str.encode, ODD_TEXTS))))
+    data = build.word(32) + build.byte_string(
+        rng.choice((b"\xff\xfe", b"\xed\xa0\x80", b"W" * 70, *map(str.encode, ODD_TEXTS)))
+    )
     data = rng.choices((data, damage(rng, b"four" + data)[4:], None, b"", b"MKR".ljust(32, b"\0")), (14, 3, 1, 1, 1))[0]
     error = "timeout" if rng.random() < 0.05 else None
     return build.lookup(_spelled(rng, _target(rng)) or "?", return_data=data, request_error=error)

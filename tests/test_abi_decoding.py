@@ -11,7 +11,9 @@ from tests.builders import MAX_UINT, address, byte_string, text, word
 from tests.comparing import rows_of
 
 MARKET, PROXY, UNVERIFIED, PAYEE = address(0xA), address(0xB), address(0xC), address(0xD)
-ORDER = {"type": "tuple[]", "name": "orders", "components": [{"type": "int8"}, {"type": "string"}, {"type": "bytes2[2]"}]}
+ORDER = {
+    "type": "tuple[]", "name": "orders", "components": [{"type": "int8"}, {"type": "string"}, {"type": "bytes2[2]"}]
+}
 MARKET_ABI = [
     {"type": "event", "name": "ping", "inputs": [{"type": "bool"}]},
     {"type": "function", "name": "ping"},
@@ -27,15 +29,23 @@ def call(signature: str, *arguments: bytes) -> bytes:
 
 def test_calls_are_decoded_by_the_abi_that_applies(spark, tmp_path):
     pay, fill = "pay(address,uint256)", "fill((int8,string,bytes2[2])[],bytes)"
-    order = word(MAX_UINT - 127) + word(128) + b"ab".ljust(32, b"\0") + b"cd".ljust(32, b"\0") + byte_string("é".encode())
+    order = word(MAX_UINT - 127) + word(128) + b"ab".ljust(32, b"\0") + b"cd".ljust(32, b"\0") + byte_string(
+        "é".encode()
+    )
     orders = word(1) + word(32) + order
     paid = [["to", "address", text(PAYEE)], ["arg1", "uint256", str(MAX_UINT)]]
-    filled = [["orders", "(int8,string,bytes2[2])[]", '[["-128", "é", ["0x6162", "0x6364"]]]'], ["memo", "bytes", "0x01"]]
+    filled = [
+        ["orders", "(int8,string,bytes2[2])[]", '[["-128", "é", ["0x6162", "0x6364"]]]'], ["memo", "bytes", "0x01"]
+    ]
     cases = [
         (MARKET, call(pay, word(PAYEE), word(MAX_UINT)), ("decoded", "own", pay, paid)),
         (PROXY, call(pay, word(PAYEE), word(MAX_UINT), b"more"), ("decoded", "implementation", pay, paid)),
         (MARKET, call("ping()"), ("decoded", "own", "ping()", [])),
-        (MARKET, call(fill, word(64), word(64 + len(orders)), orders, byte_string(b"\x01")), ("decoded", "own", fill, filled)),
+        (
+            MARKET,
+            call(fill, word(64), word(64 + len(orders)), orders, byte_string(b"\x01")),
+            ("decoded", "own", fill, filled),
+        ),
         (MARKET, call(fill, word(64), word(64), word(MAX_UINT)), ("bad_arguments", "own", fill, None)),
         (MARKET, call(pay, word(PAYEE)), ("bad_arguments", "own", pay, None)),
         (MARKET, call(pay, word(2**160), word(1)), ("bad_arguments", "own", pay, None)),
@@ -53,7 +63,9 @@ def test_calls_are_decoded_by_the_abi_that_applies(spark, tmp_path):
             build.lookup(UNVERIFIED, body=build.reply(abi_text="Contract source code not verified")),
         ],
     )
-    decoded = rows_of(decode_calls_by_abi(spark, source), "call_number", "status", "abi_source", "signature", "arguments")
+    decoded = rows_of(
+        decode_calls_by_abi(spark, source), "call_number", "status", "abi_source", "signature", "arguments"
+    )
     found = [(*row[1:4], row[4] and [list(argument.values()) for argument in json.loads(row[4])]) for row in decoded]
     assert found == [expected for _, _, expected in cases] + [("damaged", None, None, None)]
 

@@ -18,7 +18,9 @@ REQUEST_ERROR, PARSE_ERROR = ("API Request Error",) * 2, ("Response Parse Error"
 # The replies are made up, and the broken ones are broken on purpose.
 CLASSIFIED = {
     "token": (reply("Coin", TOKEN_ABI), ("Coin", "ERC20 Token")),
-    "spaced": (' \n{"result" : [ {"ABI": " [ ] ", "ContractName": "A\\u00e9"}, 5], "status": "1"}\n', ("Aé", "Other Contract")),
+    "spaced": (
+        ' \n{"result" : [ {"ABI": " [ ] ", "ContractName": "A\\u00e9"}, 5], "status": "1"}\n', ("Aé", "Other Contract")
+    ),
     "no_event": (reply("Near", abi(TOKEN_FUNCTIONS, ["Transfer"])), ("Near", "Other Contract")),
     "event_as_function": (reply("Near", abi([*TOKEN_FUNCTIONS, "Transfer"], ["Approval"])), ("Near", "Other Contract")),
     "wrong_case": (reply("Near", TOKEN_ABI.replace("approve", "Approve")), ("Near", "Other Contract")),
@@ -42,7 +44,18 @@ CLASSIFIED = {
     "proxy_to_no_status": (reply("Front", "[]", "no_status"), PARSE_ERROR),
     "proxy_to_no_abi": (reply("Front", "[]", "no_texts"), PARSE_ERROR),
 }
-BAD_BODIES = (None, "", "<html>", "[]", reply()[:-1], reply() + " x", reply() + "]", reply() + ",1", "{'status': '1'}", '{"a": NaN}')
+BAD_BODIES = (
+    None,
+    "",
+    "<html>",
+    "[]",
+    reply()[:-1],
+    reply() + " x",
+    reply() + "]",
+    reply() + ",1",
+    "{'status': '1'}",
+    '{"a": NaN}',
+)
 BAD_ABIS = (" ", "{}", "[1]", "[null]", "[[]]", "[] x", "[]]", "[],[]", "[{},]", "[{'type': 'event'}]", TOKEN_ABI[:-1])
 CLASSIFIED |= {f"bad_body_{n}": (body, REQUEST_ERROR) for n, body in enumerate(BAD_BODIES)}
 CLASSIFIED |= {f"bad_abi_{n}": (reply(abi_text=text), ("Vault", "ABI Parse Error")) for n, text in enumerate(BAD_ABIS)}
@@ -75,7 +88,9 @@ def test_only_the_first_entry_of_each_list_counts(spark):
     accounts += [(6, "0xd", "N/A"), (7, " 0xe", "padded"), (8, None, "nobody")]
     tokens = [(1, "0xa", "token a"), (2, "0xB", "token b"), (3, "0xc", ""), (4, "0xc", "hidden")]
     report = spark.createDataFrame([(f"0x{letter}",) for letter in "ABCDE"], "destination_contract string")
-    labelled = with_custom_labels(report, table(spark, "account_labels", accounts), table(spark, "token_labels", tokens))
+    labelled = with_custom_labels(
+        report, table(spark, "account_labels", accounts), table(spark, "token_labels", tokens)
+    )
     assert rows_of(labelled) == [("0xA", "first"), ("0xB", "token b"), ("0xC", None), ("0xD", "N/A"), ("0xE", None)]
 
 
@@ -83,20 +98,38 @@ def test_a_symbol_is_one_sound_string_from_the_latest_lookup(spark):
     def encoded(symbol: bytes) -> bytes:
         return word(32) + byte_string(symbol)
 
-    found = {"plain": (encoded(b" A B "), " A B "), "empty": (encoded(b""), ""), "longer": (encoded("é".encode() * 20) + b"x", "é" * 20)}
-    unreadable = (None, b"", b"MKR".ljust(32, b"\0"), encoded(b"\xff"), encoded(b"A")[:-1], encoded(b"A")[:-1] + b"\x01", bytes(64))
+    found = {
+        "plain": (encoded(b" A B "), " A B "),
+        "empty": (encoded(b""), ""),
+        "longer": (encoded("é".encode() * 20) + b"x", "é" * 20),
+    }
+    unreadable = (
+        None,
+        b"",
+        b"MKR".ljust(32, b"\0"),
+        encoded(b"\xff"),
+        encoded(b"A")[:-1],
+        encoded(b"A")[:-1] + b"\x01",
+        bytes(64),
+    )
     cases = found | {f"unreadable_{n}": (data, "Symbol not found") for n, data in enumerate(unreadable)}
     log = [lookup(name, return_data=encoded(b"OLD")) for name in (*cases, "failed", "vault")]
     log += [lookup(name.upper(), return_data=data) for name, (data, _) in cases.items()]
     log.append(lookup("failed", return_data=encoded(b"NEW"), request_error="timeout"))
-    expected = {name: symbol for name, (_, symbol) in cases.items()} | dict.fromkeys(("failed", "unasked"), "Symbol not found")
+    expected = {name: symbol for name, (_, symbol) in cases.items()} | dict.fromkeys(
+        ("failed", "unasked"), "Symbol not found"
+    )
     report = [(name, "ERC20 Token") for name in expected] + [("vault", "Other Contract"), ("untyped", None)]
-    shown = with_token_symbols(spark.createDataFrame(report, "address string, contract_type string"), table(spark, "symbol_responses", log))
+    shown = with_token_symbols(
+        spark.createDataFrame(report, "address string, contract_type string"), table(spark, "symbol_responses", log)
+    )
     assert dict(rows_of(shown, "address", "token_symbol")) == expected | {"vault": "N/A", "untyped": "N/A"}
 
 
 def test_the_token_filter_keeps_null_and_error_types(spark):
-    report = spark.createDataFrame([("ERC20 Token",), ("erc20 token",), ("API Error",), (None,)], "contract_type string")
+    report = spark.createDataFrame(
+        [("ERC20 Token",), ("erc20 token",), ("API Error",), (None,)], "contract_type string"
+    )
     assert rows_of(exclude_tokens(report)) == [(None,), ("API Error",), ("erc20 token",)]
 
 

@@ -29,7 +29,9 @@ def assert_heavy_bounds(reported, counts: Counter):
 
 def test_wallets_per_destination(spark, any_source):
     expected = exact(any_source, "outside_stats", "destination_contract", "interaction_count", "unique_safe_wallets")
-    assert rows_of(estimates.approx_unique_wallets(spark, any_source)) == [(*row[:2], close_to(row[2])) for row in expected]
+    assert rows_of(estimates.approx_unique_wallets(spark, any_source)) == [
+        (*row[:2], close_to(row[2])) for row in expected
+    ]
 
 
 def test_a_large_audience_is_estimated_alike_in_any_order_and_with_repeats(spark):
@@ -69,11 +71,15 @@ def test_heavy_targets_among_far_more_targets_than_counters(spark):
 
 def test_batch_size_quantiles(spark, any_source):
     sizes = defaultdict(list)
-    for batched, day, records, digits in exact(any_source, "sound_batches", "batched", "block_date", "records", "digits"):
+    for batched, day, records, digits in exact(
+        any_source, "sound_batches", "batched", "block_date", "records", "digits"
+    ):
         if batched:
             sizes[day.replace(day=1)].append((records, len(digits) // 2))
     estimated = rows_of(estimates.approx_batch_quantiles(spark, any_source))
-    assert [row[:3] for row in estimated] == [(month, p, len(sizes[month])) for month in sorted(sizes) for p in (50, 90, 99)]
+    assert [row[:3] for row in estimated] == [
+        (month, p, len(sizes[month])) for month in sorted(sizes) for p in (50, 90, 99)
+    ]
     for month, percent, count, *values in estimated:
         for value, occurring in zip(values, zip(*sizes[month]), strict=True):
             places = [place for place, size in enumerate(sorted(occurring), start=1) if size == value]

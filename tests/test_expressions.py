@@ -9,6 +9,7 @@ from callscope.functions.call_trees import call_tree
 from callscope.functions.dates import utc_date
 from callscope.functions.fingerprints import fingerprint
 from callscope.functions.hextext import address_key, from_hex, from_sized_hex, to_hex
+from callscope.functions.sqltext import zeros
 from callscope.functions.words import has_selector
 from callscope.operators.calls import opening
 from callscope.operators.columns import with_steps
@@ -37,24 +38,31 @@ def test_hex_text_is_read_strictly(evaluate):
     cases = {"0xaB01": b"\xab\x01", "aB01": b"\xab\x01", "0x": b"", "": b""}
     cases |= dict.fromkeys((None, "0xabc", "0Xab", " 0xab", "0xab \n", "0x0xab", "0xzz", "0xé"))
     assert evaluate(from_hex("x"), cases, "string") == list(cases.values())
-    assert evaluate(from_sized_hex("x", 2), ["0xab01", "ab01", "0xab", "ab0102"], "string") == [b"\xab\x01"] * 2 + [None] * 2
+    assert evaluate(
+        from_sized_hex("x", 2), ["0xab01", "ab01", "0xab", "ab0102"], "string"
+    ) == [b"\xab\x01"] * 2 + [None] * 2
     assert evaluate(address_key("x"), ["0XAB", "0xab", "ab", "0xab "], "string") == [b"\xab", b"\xab", None, None]
     assert evaluate(f"array({to_hex('x')}, {to_hex('x', upper=True)})", [b"\xab"]) == [["0xab", "0xAB"]]
 
 
 def test_words_and_digits_convert_exactly_both_ways(evaluate):
     rng = random.Random(1)
-    numbers = [edge + step for edge in (1, 10**18, 2**63, 2**64, 2**120, 10**38, 10**77, MAX_UINT - 1) for step in (-1, 0, 1)]
+    numbers = [
+        edge + step for edge in (1, 10**18, 2**63, 2**64, 2**120, 10**38, 10**77, MAX_UINT - 1) for step in (-1, 0, 1)
+    ]
     numbers += [rng.getrandbits(bits) for bits in range(1, 257)]
     assert evaluate(uint256.to_digits("x"), [*map(word, numbers), None]) == [*map(str, numbers), None]
-    assert evaluate(uint256.from_digits("x"), [f"00{number}" for number in numbers], "string") == list(map(word, numbers))
+    assert evaluate(
+        uint256.from_digits("x"), [f"00{number}" for number in numbers], "string"
+    ) == list(map(word, numbers))
     invalid = [None, "", "-1", "+1", "1.0", "1e3", " 1", "1\n", "٣", str(2**256), "1" + "0" * 80]
     assert evaluate(uint256.from_digits("x"), invalid, "string") == [None] * len(invalid)
 
 
-@pytest.mark.parametrize("numbers", [[], [0], [10**20 - 1, 1], [MAX_UINT] * 1500 + [12345], [10**100 - 1] * 3])
+@pytest.mark.parametrize("numbers", [[], [0], [10**20 - 1, 1], [MAX_UINT] * 1500 + [12345], [10**78 - 1] * 999])
 def test_sums_are_exact_beyond_256_bits(evaluate, numbers):
-    assert evaluate(uint256.sum_digits("x"), [*map(str, numbers), None], "string") == [str(sum(numbers))]
+    total = uint256.total_of_runs([f"sum({run})" for run in uint256.digit_runs("x")])
+    assert evaluate(total, [*map(str, numbers), None], "string") == [str(sum(numbers))]
 
 
 @pytest.mark.parametrize(
@@ -75,7 +83,9 @@ def test_a_damaged_last_record_voids_counts_or_is_skipped(evaluate, tail, strict
 
 def test_every_rejection_has_its_code_and_wording(evaluate):
     sound = batch_input(record(A))
-    not_exec, undecodable = ("not_exec", "Input is not a valid execTransaction call."), ("decode_error", "A decoding error occurred")
+    not_exec, undecodable = ("not_exec", "Input is not a valid execTransaction call."), (
+        "decode_error", "A decoding error occurred"
+    )
     other_call = "Nested call is not a multiSend. Actual selector: 0x"
     cases = [
         (None, not_exec),
@@ -99,7 +109,8 @@ def test_every_rejection_has_its_code_and_wording(evaluate):
 
 
 def test_three_empty_calls_have_the_standard_layout(evaluate):
-    packed = f"concat({', '.join(multisend.encode_record('0', 'x', 'unhex(repeat(0, 64))', 'left(x, 0)') for _ in range(3))})"
+    empty_call = multisend.encode_record("0", "x", zeros(32), zeros(0))
+    packed = f"concat({empty_call}, {empty_call}, {empty_call})"
     (payload,) = evaluate(multisend.encode_multisend(packed), [A])
     assert (len(payload), payload[:68]) == (324, build.MULTISEND + word(32) + word(255))
     shuffled = build.EXEC + b"".join(map(word, (B, 0, 352, 1, 0, 0, 0, 0, 0, 320, 0))) + build.byte_string(payload)

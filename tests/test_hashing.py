@@ -35,7 +35,9 @@ def test_well_known_selectors(spark):
     }
     known |= {"é" * size: brute_force.selector("é" * size) for size in (67, 68, 69, 500)}
     rows = spark.createDataFrame([(signature,) for signature in known], "signature string")
-    assert [row[0] and row[0].hex() for row in rows.select(function_selector("signature")).collect()] == list(known.values())
+    assert [
+        row[0] and row[0].hex() for row in rows.select(function_selector("signature")).collect()
+    ] == list(known.values())
 
 
 def test_the_examples_of_eip_55(spark):
@@ -96,13 +98,19 @@ def test_named_inner_calls(spark, any_source):
         for number, call in enumerate(brute_force.lenient_calls(row["payload"]), start=1):
             if len(call.data or b"") >= 4:
                 matches = names[call.data[:4].hex()]
-                expected.append((row["payload_id"], number, call.data[:4].hex(), next(iter(matches), None), len(matches)))
+                expected.append(
+                    (row["payload_id"], number, call.data[:4].hex(), next(iter(matches), None), len(matches))
+                )
     assert_same_rows(rows_of(calldata.name_inner_calls(spark, any_source)), expected)
 
 
 def test_function_usage(spark, any_source):
     names = directory(any_source)
-    used = [(call.target, call.data[:4].hex()) for _, call in brute_force.source_calls(any_source) if len(call.data or b"") >= 4]
+    used = [
+        (call.target, call.data[:4].hex())
+        for _, call in brute_force.source_calls(any_source)
+        if len(call.data or b"") >= 4
+    ]
     totals = Counter(target for target, _ in used)
     expected = [
         (text(target), selector, next(iter(names[selector]), None), calls, calls / totals[target])

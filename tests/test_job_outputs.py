@@ -6,7 +6,7 @@ import pytest
 
 from callscope.crosscheck import duckdb_sql
 from callscope.errors import MissingInputError, SettingError
-from callscope.plans import adhoc, calldata, combining, enrichment, protocol_reports, rankings, warehouse
+from callscope.plans import adhoc, calldata, combining, enrichment, preparation, protocol_reports, rankings, warehouse
 from callscope.sources.outputs import Output
 from callscope.sources.snapshots import snapshot_moments
 from callscope.sources.stored_tables import AppendTable, KeyedTable
@@ -55,7 +55,9 @@ def test_the_main_job_saves_its_ranking_and_the_skipped_batches(spark, source, t
     ]
     (skipped,) = saved_lines(tmp_path / "skipped_batches")
     assert (skipped["hash"], skipped["reason_code"]) == ("0x" + "bb" * 32, "decode_error")
-    assert json.loads((tmp_path / "combined_totals.json").read_text()) == {"addresses": 3, "calls": 5, "skipped_batches": 1}
+    assert json.loads((tmp_path / "combined_totals.json").read_text()) == {
+        "addresses": 3, "calls": 5, "skipped_batches": 1
+    }
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -84,10 +86,14 @@ def test_jobs_chain_through_their_files(spark, source, tmp_path):
         [text(VAULT), "1", 'the "old",\nvault', "Vault", "Other Contract", "N/A"],
         [text(POOL), "1", "", "API Request Error", "API Request Error", "N/A"],
     ]
-    assert json.loads((tmp_path / "token_filter.json").read_text()) == {"initial_rows": 3, "removed_rows": 1, "final_rows": 2}
+    assert json.loads((tmp_path / "token_filter.json").read_text()) == {
+        "initial_rows": 3, "removed_rows": 1, "final_rows": 2
+    }
 
 
-@pytest.mark.parametrize("job", [enrichment.enrich_contract_info, enrichment.enrich_token_symbols, enrichment.exclude_token_contracts])
+@pytest.mark.parametrize(
+    "job", [enrichment.enrich_contract_info, enrichment.enrich_token_symbols, enrichment.exclude_token_contracts]
+)
 def test_a_missing_report_stops_the_job(spark, source, tmp_path, job):
     with pytest.raises(MissingInputError, match="report not found"):
         job(spark, source, report=str(tmp_path / "absent"))
@@ -104,7 +110,9 @@ def test_unusable_settings_stop_the_export_before_it_saves_anything(spark, sourc
 
 def test_an_export_replaces_only_its_own_moment(spark, source, tmp_path):
     name, moments = "multisend_transactions_recent", [moment("2025-06-30"), moment("2026-01-01")]
-    summaries = [rankings.export_recent_reports(spark, source, tmp_path, as_of, reports=[name]).first() for as_of in moments * 2]
+    summaries = [
+        rankings.export_recent_reports(spark, source, tmp_path, as_of, reports=[name]).first() for as_of in moments * 2
+    ]
     assert [summary.row_count for summary in summaries] == [2, 0, 2, 0]
     assert snapshot_moments(spark, str(tmp_path / name)) == moments
 
@@ -147,6 +155,18 @@ def test_a_report_names_all_missing_tables_before_it_starts(spark, tmp_path):
         protocol_reports.protocol_report_recent(spark, str(tmp_path))
 
 
+def test_a_source_can_be_given_its_registry_and_label_lists(spark, tmp_path):
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "a.csv").write_text("address,label\n0xb,first\n0xa,second\n")
+    (tmp_path / "lists" / "b.csv").write_text("chain,label,address\n" + "1,later,0xB\n" * 3)
+    preparation.import_label_list(spark, str(tmp_path / "lists"), "token_labels", tmp_path)
+    preparation.write_mainnet_registry(spark, tmp_path)
+    tables = Tables(spark, str(tmp_path))
+    later = [(ordinal, "0xB", "later") for ordinal in (3, 4, 5)]
+    assert rows_of(tables.read("token_labels")) == [(1, "0xb", "first"), (2, "0xa", "second"), *later]
+    assert tables.read("address_registry").count() == 19
+
+
 def test_any_query_can_be_asked_of_the_source(spark, source, tmp_path):
     adhoc.run_adhoc_sql(spark, source, tmp_path, "SELECT address, count(*) FROM wallet_transactions GROUP BY address")
     assert saved_lines(tmp_path / "answer") == [{"address": text(WALLET), "count(1)": "7"}]
@@ -160,10 +180,14 @@ def test_rebuilding_a_month_of_calls_replaces_it_and_its_quarantine(spark, sourc
     warehouse.build_call_table(spark, source, tmp_path)
     assert ("quarantine", 6, None, "decode_error") in stored()
     corrected = build.write_source(
-        tmp_path, wallet_transactions=[transaction(WALLET, exec_input(VAULT), at) for at in ("2025-06-01", "2025-06-30", "2025-07-01")]
+        tmp_path, wallet_transactions=[
+            transaction(WALLET, exec_input(VAULT), at) for at in ("2025-06-01", "2025-06-30", "2025-07-01")
+        ]
     )
     assert warehouse.build_call_table(spark, corrected, tmp_path, "2025-06-15", "2025-06-15").count() == 2
-    assert stored() == [("calls", month, target, None) for month, target in ((5, POOL), (5, POOL), (6, VAULT), (6, VAULT), (7, COIN))]
+    assert stored() == [
+        ("calls", month, target, None) for month, target in ((5, POOL), (5, POOL), (6, VAULT), (6, VAULT), (7, COIN))
+    ]
 
 
 def test_loading_downloads_types_good_lines_and_quarantines_bad_ones(spark, tmp_path):
@@ -175,7 +199,9 @@ def test_loading_downloads_types_good_lines_and_quarantines_bad_ones(spark, tmp_
     )
     for _ in range(2):
         lines = warehouse.load_transaction_files(spark, str(tmp_path / "download.csv"), tmp_path)
-    assert rows_of(lines, "line_id", "reject_reason", "address") == [(1, None, "0x" + "ab" * 20), (2, "block_date", None)]
+    assert rows_of(lines, "line_id", "reject_reason", "address") == [
+        (1, None, "0x" + "ab" * 20), (2, "block_date", None)
+    ]
     day, at = moment("2024-02-29").date(), moment("2025-03-09 02:30:00.250").replace(tzinfo=None)
     typed = rows_of(spark.read.parquet(str(tmp_path / "loaded_transactions")))
     assert typed == [(1, b"\xab" * 20, b"\xcd" * 32, day, at, "a,b", True, b"\x0a")]
@@ -212,11 +238,15 @@ def test_upserts_survive_stops_replays_and_later_arrivals(spark, hostile_source,
         job(spark, source, tmp_path, load_ends=["2025-06-01"])
     build.add_file(source, table, [row for row in rows if row[arrival] >= cut])
     for _ in range(2):
-        assert_matches_sql(job(spark, source, tmp_path, load_ends=["2025-06-01", "2025-07-01"]), source, duckdb_sql(job.__name__))
+        assert_matches_sql(
+            job(spark, source, tmp_path, load_ends=["2025-06-01", "2025-07-01"]), source, duckdb_sql(job.__name__)
+        )
 
 
 def test_the_directory_does_not_depend_on_the_order_of_its_loads(spark, hostile_source, tmp_path):
-    responses, directory = Tables(spark, hostile_source).explorer_responses, warehouse.ContractDirectory(spark, tmp_path)
+    responses, directory = Tables(spark, hostile_source).explorer_responses, warehouse.ContractDirectory(
+        spark, tmp_path
+    )
     for part in (1, 0, 1):
         directory.apply(f"part-{part}", responses.where(f"lookup_id % 2 = {part}"))
     assert_matches_sql(directory.read(), hostile_source, duckdb_sql("upsert_contract_directory"))

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from callscope.errors import SettingError
+from callscope.errors import MissingInputError, SettingError
+from callscope.plans.enrichment import enrich_contract_info, enrich_token_symbols
 from callscope.plans.fetching import fetch_contract_responses, fetch_symbol_responses
 from callscope.sources.lookups import Lookup, Pace
 from callscope.sources.stored_tables import AppendTable
@@ -56,7 +57,12 @@ def test_a_resumed_fetch_asks_about_each_address_once_and_saves_no_secret(spark,
     fetch()
     asked = [*CALLED, "0xlogic"]
     assert rows_of(fetch()) == [
-        (contract, 1 if contract in CALLED else 2, answers.get(contract), None if contract in answers else "ConnectionError")
+        (
+            contract,
+            1 if contract in CALLED else 2,
+            answers.get(contract),
+            None if contract in answers else "ConnectionError",
+        )
         for contract in asked
     ]
     assert sorted(contract for _, contract in requests(log)) == asked
@@ -74,6 +80,22 @@ def test_only_tokens_are_asked_for_a_symbol(spark, source, tmp_path):
     assert rows_of(fetched) == [(CALLED[0], "0x", None), (CALLED[1], None, "ConnectionError")]
 
 
+def test_fetched_answers_feed_the_enrichment_jobs(spark, source, tmp_path):
+    log, folder, classified = tmp_path / "requests", str(tmp_path), str(tmp_path / "classified")
+    with pytest.raises(MissingInputError, match="no explorer_responses have been fetched"):
+        enrich_contract_info(spark, source, folder, fetched=folder)
+    fetch_contract_responses(
+        spark, source, folder, lookup=service(log, {CALLED[5]: build.reply("New", build.TOKEN_ABI)})
+    )
+    enrich_contract_info(spark, source, folder, fetched=folder)
+    symbols = {CALLED[5]: build.word(32) + build.byte_string(b"NEW")}
+    fetch_symbol_responses(spark, source, folder, report=classified, lookup=service(log, symbols))
+    enriched = enrich_token_symbols(spark, source, folder, report=classified, fetched=folder)
+    assert rows_of(enriched.where("token_symbol <> 'N/A'"), "address", "label", "token_symbol") == [
+        (CALLED[5], "New", "NEW")
+    ]
+
+
 def test_a_rate_must_be_positive():
     with pytest.raises(SettingError, match="must be positive"):
         Pace(rate=0)

@@ -40,7 +40,8 @@ def area_under_roc(rows):
 
 def protocol_usage(source):
     """Each wallet's protocols before the cut, and those from it on."""
-    sql = f"FROM ({duckdb_sql('calls')}) JOIN ({duckdb_sql('memberships')}) USING (target) SELECT DISTINCT wallet, protocol, block_date"
+    sql = f"""SELECT DISTINCT wallet, protocol, block_date
+              FROM ({duckdb_sql("calls")}) JOIN ({duckdb_sql("memberships")}) USING (target)"""
     early, late = defaultdict(set), defaultdict(set)
     for wallet, protocol, day in rows_of(query_duckdb(source, sql)):
         (early if day < CUT else late)[wallet].add(protocol)
@@ -107,7 +108,9 @@ def test_segments_explain_most_of_the_variation(spark, large, tmp_path):
 def test_each_transaction_has_the_first_kind_that_applies(spark, tmp_path):
     wallet, other = address(1), address(2)
     inputs = [exec_input(build.BATCHER), exec_input(wallet, build.TRANSFER), exec_input(build.ZERO), exec_input(other)]
-    inputs += [exec_input(other, build.APPROVE), exec_input(other, b"abc"), exec_input(other)[:99], exec_input(other, b"abcd")]
+    inputs += [
+        exec_input(other, build.APPROVE), exec_input(other, b"abc"), exec_input(other)[:99], exec_input(other, b"abcd")
+    ]
     source = build.write_source(tmp_path, wallet_transactions=[transaction(wallet, calldata) for calldata in inputs])
     assert rows_of(cluster_wallets(spark, source)) == [(text(wallet), 1 / 8, 1 / 8, 2 / 8, 1 / 8, 3 / 8, 0)]
 
@@ -119,9 +122,27 @@ def is_held_out(row):
 @pytest.mark.parametrize(
     ("job", "table", "is_unseen", "change", "learned"),
     [
-        (learn_protocol_assignment, "protocol_contracts", is_held_out, {"protocol": "leak"}, ("address", "suggested_protocol", "confidence")),
-        (predict_transaction_failure, "wallet_transactions", lambda row: row["block_date"] >= CUT and row["success"], {"success": False}, ("tx_hash", "destination", "score")),
-        (recommend_protocols, "wallet_transactions", lambda row: row["block_date"] >= CUT, {"address": address(1)}, ("wallet", "rank", "protocol", "score")),
+        (
+            learn_protocol_assignment,
+            "protocol_contracts",
+            is_held_out,
+            {"protocol": "leak"},
+            ("address", "suggested_protocol", "confidence"),
+        ),
+        (
+            predict_transaction_failure,
+            "wallet_transactions",
+            lambda row: row["block_date"] >= CUT and row["success"],
+            {"success": False},
+            ("tx_hash", "destination", "score"),
+        ),
+        (
+            recommend_protocols,
+            "wallet_transactions",
+            lambda row: row["block_date"] >= CUT,
+            {"address": address(1)},
+            ("wallet", "rank", "protocol", "score"),
+        ),
     ],
 )
 def test_held_out_rows_do_not_change_what_is_learned(spark, data_dir, tmp_path, job, table, is_unseen, change, learned):
@@ -137,9 +158,17 @@ def test_held_out_verdicts_do_not_reach_the_token_classifier(spark, tmp_path):
     for number in range(16, 400):
         held_out, gets_transfers = number % 16 < 4, number % 2 == 0
         if held_out or number < 32:
-            calls.append(transaction(address(1), exec_input(address(number), build.TRANSFER if gets_transfers else b"swap")))
-            verdicts.append(build.lookup(address(number), body=build.reply(abi_text=build.TOKEN_ABI if gets_transfers != held_out else "[]")))
-    scored = learn_token_classifier(spark, build.write_source(tmp_path, wallet_transactions=calls, explorer_responses=verdicts))
+            calls.append(
+                transaction(address(1), exec_input(address(number), build.TRANSFER if gets_transfers else b"swap"))
+            )
+            verdicts.append(
+                build.lookup(
+                    address(number), body=build.reply(abi_text=build.TOKEN_ABI if gets_transfers != held_out else "[]")
+                )
+            )
+    scored = learn_token_classifier(
+        spark, build.write_source(tmp_path, wallet_transactions=calls, explorer_responses=verdicts)
+    )
     assert area_under_roc(rows_of(scored.where("NOT held_out"), "is_token", "score")) == 1
     assert area_under_roc(rows_of(scored.where("held_out"), "is_token", "score")) == 0
 
@@ -154,15 +183,21 @@ def test_only_broken_habits_are_flagged(spark, tmp_path):
     planted = {
         "odd_amount": transaction(payroll, exec_input(payee, value=10**22), "2025-06-02 10:00"),
         "new_target": transaction(payroll, exec_input(address(0x666)), "2025-06-03 10:00"),
-        "unexpected_delegate_call": transaction(payroll, build.batch_input(build.record(payee, operation=1)), "2025-06-04 10:00"),
+        "unexpected_delegate_call": transaction(
+            payroll, build.batch_input(build.record(payee, operation=1)), "2025-06-04 10:00"
+        ),
         "odd_hour": transaction(payroll, exec_input(payee, value=10**17), "2025-06-05 03:00"),
     }
     routine = [
         transaction(payroll, exec_input(payee, value=10**18), "2025-06-06 10:00"),
         transaction(explorer, exec_input(address(0x777)), "2025-06-06 10:00"),
     ]
-    flagged = detect_unusual_wallet_activity(spark, build.write_source(tmp_path, wallet_transactions=[*rows, *planted.values(), *routine]))
-    assert rows_of(flagged, "reasons", "tx_hash") == sorted((reason, text(row["tx_hash"])) for reason, row in planted.items())
+    flagged = detect_unusual_wallet_activity(
+        spark, build.write_source(tmp_path, wallet_transactions=[*rows, *planted.values(), *routine])
+    )
+    assert rows_of(flagged, "reasons", "tx_hash") == sorted(
+        (reason, text(row["tx_hash"])) for reason, row in planted.items()
+    )
 
 
 @pytest.mark.parametrize(

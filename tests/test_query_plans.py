@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from callscope.operators.trends import rolling_rankings
 from callscope.operators.transactions import executions
+from callscope.operators.trends import rolling_rankings
 from callscope.plans import audits, calldata, contract_analytics, inputs, rankings
 from callscope.settings import Lookback
 from callscope.sources.tables import Tables
@@ -28,7 +28,9 @@ def tables(spark, hostile_source):
 def test_the_main_count_is_one_pruned_scan_and_one_shuffle_of_counts(tables):
     plan = plan_of(inputs.recent_totals(tables, Lookback.of()))
     (scan,), (shuffle,) = steps(plan, "Scan"), steps(plan, "Exchange")
-    assert all(pushed in scan for pushed in ("EqualTo(method,", "EqualTo(success,true)", "GreaterThanOrEqual(block_time,"))
+    assert all(
+        pushed in scan for pushed in ("EqualTo(method,", "EqualTo(success,true)", "GreaterThanOrEqual(block_time,")
+    )
     assert "ReadSchema: struct<block_time:timestamp,method:string,success:boolean,input:binary>" in scan
     assert re.search(r"Input \[2\]: \[target#\d+, count#\d+L\]", shuffle)
     assert "Python" not in plan

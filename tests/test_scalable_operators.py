@@ -25,11 +25,15 @@ def many_slices(configure):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(600).selectExpr("id", "if(id % 3 > 0, 5, id % 11) AS key", "nullif(pmod(hash(id), 9), 0) AS value")
+    return spark.range(600).selectExpr(
+        "id", "if(id % 3 > 0, 5, id % 11) AS key", "nullif(pmod(hash(id), 9), 0) AS value"
+    )
 
 
 def members(spark, sets):
-    return spark.createDataFrame([(name, item) for name, items in sets.items() for item in items], "set_id int, item int")
+    return spark.createDataFrame(
+        [(name, item) for name, items in sets.items() for item in items], "set_id int, item int"
+    )
 
 
 def test_running_values_cross_slice_boundaries(skewed, many_slices):
@@ -91,7 +95,9 @@ def test_links_are_followed_to_any_length_and_cycles_are_spotted(spark):
             node = links[node]
         return (start, None, None) if node in passed else (start, node, len(passed))
 
-    assert rows_of(follow_links(spark.createDataFrame(links.items(), "node int, next int"))) == in_order(map(walk, links))
+    assert rows_of(
+        follow_links(spark.createDataFrame(links.items(), "node int, next int"))
+    ) == in_order(map(walk, links))
 
 
 def test_components_of_long_paths_hubs_and_loose_edges(spark):
@@ -118,7 +124,9 @@ def test_pagerank_equals_the_dense_iteration(spark):
         for (source, target), weight in edges.items():
             received[target] += scores[source] * weight / sent[source]
         scores = {node: 0.2 / len(nodes) + 0.8 * received[node] for node in nodes}
-    table = spark.createDataFrame([(*edge, weight) for edge, weight in edges.items()], "source int, target int, weight bigint")
+    table = spark.createDataFrame(
+        [(*edge, weight) for edge, weight in edges.items()], "source int, target int, weight bigint"
+    )
     assert_same_rows(rows_of(pagerank(table, iterations=5, damping=0.8)), scores.items())
 
 
@@ -127,14 +135,19 @@ def test_overlaps_are_exact_with_an_item_in_every_set(spark, min_shared):
     rng = random.Random(7)
     sets = {name: set(rng.sample(range(1, 40), rng.randint(1, 7))) | ({0} if name else set()) for name in range(60)}
     pairs = [(a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
-    assert rows_of(overlapping_sets(members(spark, sets), min_shared)) == [pair for pair in pairs if pair[4] >= min_shared]
+    assert rows_of(overlapping_sets(members(spark, sets), min_shared)) == [
+        pair for pair in pairs if pair[4] >= min_shared
+    ]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(1)])
 def test_no_similar_pair_is_missed(spark, many_slices, threshold):
     rng = random.Random(8)
     families = [rng.sample(range(400), rng.choice((10, 14, 17, 30, 300))) for _ in range(12)]
-    sets = {name: set(rng.choice(families)[rng.randint(0, 4) :] + rng.sample(range(6), rng.randint(0, 3))) for name in range(150)}
+    sets = {
+        name: set(rng.choice(families)[rng.randint(0, 4) :] + rng.sample(range(6), rng.randint(0, 3)))
+        for name in range(150)
+    }
     sets |= {150: set(range(14)), 151: set(range(20)), 152: set(range(9)), 153: set(range(9))}
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -149,7 +162,9 @@ def test_no_similar_pair_is_missed(spark, many_slices, threshold):
 def test_frequent_sets_stop_at_triples_even_for_copies_of_a_large_basket(spark, min_support, needed):
     rng = random.Random(9)
     baskets = [rng.choices(range(25), k=rng.randint(1, 8)) for _ in range(400)] + [list(range(10, 55))] * 5
-    counts = Counter(found for basket in baskets for size in (2, 3) for found in combinations(sorted(set(basket)), size))
+    counts = Counter(
+        found for basket in baskets for size in (2, 3) for found in combinations(sorted(set(basket)), size)
+    )
     table = spark.createDataFrame([(basket,) for basket in [*baskets, []]], "items array<int>")
     expected = [(list(found), count, count / len(baskets)) for found, count in counts.items() if count >= needed]
     assert_same_rows(rows_of(frequent_sets(table, 5, min_support)), expected)

@@ -15,7 +15,7 @@ from callscope.sources.csv_files import read_downloads, read_report, write_csv
 from callscope.sources.periods import replace_periods
 from callscope.sources.registry import BATCH, INFRASTRUCTURE, AddressRegistry, mainnet_entries
 from callscope.sources.snapshots import latest_snapshot, save_snapshot, snapshot_moments
-from callscope.sources.stored_tables import AppendTable, KeyedTable
+from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
 from callscope.sources.tables import Tables
 from tests.builders import moment
 from tests.comparing import in_order, rows_of, saved_lines
@@ -57,7 +57,9 @@ def test_downloads_are_read_by_each_files_own_header(spark, tmp_path):
     for name, lines in files.items():
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig" if lines else "utf-8") as file:
             csv.writer(file).writerows(lines)
-    assert rows_of(read_downloads(spark, str(tmp_path), ["a", "b"])) == [(None, " 2 "), ("1", "two\nlines"), ("4", 'say "3"')]
+    assert rows_of(read_downloads(spark, str(tmp_path), ["a", "b"])) == [
+        (None, " 2 "), ("1", "two\nlines"), ("4", 'say "3"')
+    ]
     with pytest.raises(MissingInputError, match="first one.csv lacks the column extra"):
         read_downloads(spark, str(tmp_path), ["a", "extra"])
 
@@ -96,7 +98,9 @@ def test_a_load_is_appended_once_and_whole_or_not_at_all(spark, tmp_path):
     assert (reopened().loads, rows_of(reopened().read())) == (["first"], rows_of(rows))
     reopened().append("second", rows)
     assert rows_of(reopened().read([date(2025, 2, 1)]), "id") == [(1,), (1,)]
-    assert rows_of(reopened().read_between(date(2025, 2, 20), date(2025, 3, 1)), "id") == [(1,), (1,), (2,), (2,)]
+    assert rows_of(
+        reopened().read(months_between(date(2025, 2, 20), date(2025, 3, 1))), "id"
+    ) == [(1,), (1,), (2,), (2,)]
     with pytest.raises(SettingError, match="load's name"):
         reopened().append("../elsewhere", rows)
 
@@ -106,7 +110,11 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path)
     for load in range(8):
         table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=3)
         changed, removed = {load % 4: load, 9: load}, (load + 2) % 4
-        table.upsert(f"load-{load}", spark.createDataFrame(changed.items(), schema), spark.createDataFrame([(removed, 0)], schema))
+        table.upsert(
+            f"load-{load}",
+            spark.createDataFrame(changed.items(), schema),
+            spark.createDataFrame([(removed, 0)], schema),
+        )
         table.upsert(f"load-{load}", spark.createDataFrame([(9, -1)], schema))
         expected = {key: value for key, value in (expected | changed).items() if key != removed}
         assert dict(rows_of(table.read())) == expected
@@ -124,7 +132,9 @@ def test_a_registry_too_long_to_inline_gives_the_same_calls(spark, hostile_sourc
 
 def test_the_mainnet_lists_overlap_in_four_addresses(spark):
     entries = rows_of(mainnet_entries(spark), "address", "list_kind")
-    batch, infrastructure = ({address for address, kind in entries if kind == wanted} for wanted in (BATCH, INFRASTRUCTURE))
+    batch, infrastructure = (
+        {address for address, kind in entries if kind == wanted} for wanted in (BATCH, INFRASTRUCTURE)
+    )
     assert (len(batch), len(infrastructure), len(batch & infrastructure)) == (5, 14, 4)
 
 
