@@ -9,7 +9,7 @@ from callscope.operators.columns import derive
 from callscope.operators.interactions import join_by_address
 from callscope.operators.joins import lookup_join
 from callscope.operators.ordering import last_per_key
-from callscope.session import materialize
+from callscope.session import materialize, stage
 
 IS_DESCRIBED = "failure IS NULL"
 IS_TOKEN = f"contract_type <=> '{replies.TOKEN}'"
@@ -119,7 +119,8 @@ def responses_about(addresses: DataFrame, responses: DataFrame) -> DataFrame:
         return responses.join(wanted.toDF("wanted"), F.expr("lower(address) = wanted"), "left_semi")
 
     implementations = lookups(about(addresses)).select("implementation").dropna().distinct()
-    return about(materialize(addresses.union(implementations)))
+    needed, _ = stage(addresses.union(implementations))
+    return about(needed)
 
 
 def exclude_tokens(report: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.joins import lookup_join
-from callscope.session import materialize, materialize_measured, stage
+from callscope.session import materialize, stage
+
+HOPS_PER_PASS = 5
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -64,32 +66,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `node` for distinct edges (`source`, `target`, `weight`), after `iterations`.
 
-    A node without outgoing edges spreads its score evenly. Most nodes of a call graph are like that, and
-    all that the next iteration needs of them is their total, which is 1 minus the senders' total. So the
-    loop runs on the edges between senders alone, and the full graph is read only for the last iteration.
+    In each iteration every node gets the same floor: the random jump, plus an even share of what the nodes
+    without outgoing edges hold. The rest of its score is earlier floors that have travelled to it. How a
+    floor travels does not depend on its size, so that is worked out once, on the edges between senders
+    alone. Most nodes of a call graph send nothing, and the full graph is read only for the last step.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes, counted = stage(
         ends.groupBy("node").agg(F.sum("weight").alias("sent")), nodes=F.count("*"), senders=F.count("sent")
     )
-    even_share = 1 / max(counted["nodes"], 1)
-    senders = nodes.where("sent IS NOT NULL").selectExpr("node AS source", "sent")
-
-    # An edge of share 0 to itself keeps a sender in the result when nothing points to it.
-    weighted = lookup_join(edges, senders, "source").selectExpr("source", "target", "weight / sent AS share")
-    shares = weighted.unionByName(senders.selectExpr("source", "source AS target", "0D AS share"))
+    senders = nodes.where("sent IS NOT NULL").toDF("source", "sent")
+    shares = lookup_join(edges, senders, "source").selectExpr(
+        "source", "target", f"{damping!r}D * weight / sent AS share"
+    )
     between_senders, _ = stage(lookup_join(shares, senders.selectExpr("source AS target"), "target", "left_semi"))
+    start = senders.selectExpr("source", "0 AS hops", "1D AS amount")
+    travelled, totals = _travel(start, counted["senders"], between_senders, iterations - 1)
 
-    def next_scores(along: DataFrame, scores: DataFrame, senders_total: float) -> DataFrame:
-        floor = (1 - damping * senders_total) * even_share
-        arriving = along.join(scores.withColumnRenamed("node", "source"), "source")
-        score = F.expr(f"{floor!r}D + {damping!r}D * sum(score * share) AS score")
-        return arriving.groupBy(F.col("target").alias("node")).agg(score)
-
-    scores = senders.selectExpr("source AS node", f"{even_share!r}D AS score")
-    total = counted["senders"] * even_share
-    for _ in range(iterations - 1):
-        scores, summed = materialize_measured(next_scores(between_senders, scores, total), total=F.sum("score"))
-        total = summed["total"] or 0.0
-    return next_scores(shares, scores, total)
+    floors = [1 / max(counted["nodes"], 1)]
+    for _ in range(iterations):
+        held_by_senders = sum(floor * total for floor, total in zip(reversed(floors), totals))
+        floors.append((1 - damping * held_by_senders) * floors[0])
+    last_floor, *floor_by_hops = reversed(floors)
+
+    scores = travelled.groupBy("source").agg(
+        F.sum(F.col("amount") * F.get(F.lit(floor_by_hops), "hops")).alias("score")
+    )
+    received = lookup_join(shares, scores, "source").selectExpr("target AS node", "score * share AS score")
+    everywhere = nodes.select("node", F.lit(last_floor))
+    return received.union(everywhere).groupBy("node").agg(F.sum("score").alias("score"))
+
+
+def _travel(start: DataFrame, total: float, shares: DataFrame, max_hops: int) -> tuple[DataFrame, list[float]]:
+    """The `amount` at each `source` after every number of `hops` along `shares`, and its total per number.
+
+    Several hops are saved together, and the walk ends early once nothing is left on the move.
+    """
+    saved, totals, moving = [start], [total], start
+    while len(totals) <= max_hops and totals[-1]:
+        distances = range(len(totals), min(len(totals) + HOPS_PER_PASS, max_hops + 1))
+        reached = []
+        for hops in distances:
+            arriving = lookup_join(shares, moving, "source", "inner").groupBy("target")
+            moving = arriving.agg(F.lit(hops), F.expr("sum(amount * share)")).toDF(*start.columns)
+            reached.append(moving)
+        sums = {f"after_{hops}": F.expr(f"sum(if(hops = {hops}, amount, 0))") for hops in distances}
+        amounts, summed = stage(reduce(DataFrame.union, reached), **sums)
+        saved.append(amounts)
+        totals += [summed[name] or 0.0 for name in sums]
+        moving = amounts.where(f"hops = {distances[-1]}")
+    return reduce(DataFrame.union, saved), totals

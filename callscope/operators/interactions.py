@@ -70,9 +70,10 @@ def project_report(report: DataFrame) -> DataFrame:
 
 
 def join_by_address(report: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of `facts`, whose `address` is lower-case. The report keeps its own spelling."""
-    keyed = report.withColumn("_address", F.lower(address_column(report)))
-    return keyed.join(facts.withColumnRenamed("address", "_address"), "_address", how).drop("_address")
+    """Add or refresh the columns of `facts`, whose `address` is lower-case. The report keeps its own spelling."""
+    facts = facts.withColumnRenamed("address", "_address")
+    keyed = report.drop(*facts.columns).withColumn("_address", F.lower(address_column(report)))
+    return keyed.join(facts, "_address", how).drop("_address")
 
 
 def report_addresses(report: DataFrame) -> DataFrame:

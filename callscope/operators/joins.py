@@ -63,5 +63,5 @@ def unseen(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     A plain anti-join would shuffle all of `stored`. Narrowing it to the keys at hand first lets Spark
     just scan it whenever those are few enough to broadcast. `rows` is read twice.
     """
-    known = stored.select(*key).join(rows.select(*key), key, "left_semi").distinct()
+    known = lookup_join(stored.select(*key), rows.select(*key), key, "left_semi").distinct()
     return rows.join(known, key, "left_anti")

@@ -70,7 +70,8 @@ def implementation_usage(calls: DataFrame, responses: DataFrame) -> DataFrame:
         sightings, allowMissingColumns=True
     )
     # A lookup has no wallet, which sorts it ahead of the calls of the same moment.
-    credited = SortedSlices(timeline, ["target"], ["block_time", "wallet"]).max_before("known", "sighting").rows
+    in_order = SortedSlices(timeline, ["target"], ["block_time", "wallet", "sighting.lookup_id"])
+    credited = in_order.max_before("known", "sighting").rows
     return (
         credited.where("calls IS NOT NULL AND known.implementation IS NOT NULL")
         .groupBy("known.implementation")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from callscope.errors import SettingError
 from callscope.operators import transactions as tx
+from callscope.operators.columns import bytes_as_hex
 from callscope.operators.interactions import DESTINATION_CONTRACT, contract_stats, rank_order, top_k
 from callscope.operators.joins import spread
 from callscope.operators.trends import rolling_rankings
@@ -89,7 +90,7 @@ def export_recent_reports(
     tables, out, lookback = Tables(spark, source), Output(spark, output), Lookback.of(as_of, days)
     summary = None
     for name in dict.fromkeys(reports):
-        saved = save_snapshot(builders[name](tables, lookback), out.path(name), lookback.as_of)
+        saved = save_snapshot(bytes_as_hex(builders[name](tables, lookback)), out.path(name), lookback.as_of)
         per_row = "interaction_count" if "interaction_count" in saved.columns else "1"
         described = saved.select(
             F.lit(name).alias("report_name"),

@@ -65,8 +65,8 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 def stage(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Write `rows` as a table in the shared folder and read it back, with the named aggregates.
 
-    Loops that join a result to itself use this in place of `materialize`: a table has a true size,
-    whereas a checkpoint inherits an estimate that such a loop would square on every pass.
+    Unlike a checkpoint, which inherits an estimate, a table has a true size. Spark can then broadcast it
+    if it is small, and a loop that joins a result to itself does not square the estimate on every pass.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.functions.dates import MICROS_PER_DAY, time_slot, utc_date
+from callscope.functions.dates import MICROS_PER_DAY, utc_date
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import lookup_join, unseen
+from callscope.operators.ordering import SortedSlices
 from callscope.operators.transactions import executions
 from callscope.session import stage
 from callscope.sources.outputs import Output
@@ -49,11 +50,13 @@ def stream_wallet_activation(
         fresh = activity.append(load, counted.where("block_time IS NOT NULL"))
         known = activation.read(matching=counted.select("wallet").distinct()).select(*activation.key)
         new = unseen(counted.select(*activation.key).dropna(), known, activation.key)
-        changes = (
-            derive(new, transactions="0L", first_time="NULL")
-            .unionByName(_matches(new, activity.read(months_between(**dates))))
-            .unionByName(_matches(known, fresh))
-        )
+        all_activity = activity.read(months_between(**dates))
+        changes = _first_weeks(
+            derive(new, is_new="true").union(derive(known, is_new="false")),
+            derive(lookup_join(all_activity, new, "wallet", "left_semi"), is_new="true").union(
+                derive(fresh, is_new="false")
+            ),
+        ).where("is_new OR transactions > 0")
         activation.accumulate(load, changes, transactions=F.sum("transactions"), first_time=F.min("first_time"))
 
     set_ups = arrivals(tables, schedule, "wallets").selectExpr("address AS wallet", "created_at")
@@ -62,14 +65,22 @@ def stream_wallet_activation(
     return bytes_as_hex(activation.read())
 
 
-def _matches(set_ups: DataFrame, activity: DataFrame) -> DataFrame:
-    """The activity within the first week of each set-up.
+def _first_weeks(set_ups: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each set-up's `transactions` and `first_time` in its first week, from activity of the same `is_new`.
 
-    That week overlaps two week-long slots, and joining on the slot keeps a wallet's other activity from
-    being compared with its set-ups at all.
+    A range join would pair every set-up of a wallet with all its activity nearby. Instead, the two ends of
+    each week go into the wallet's timeline, which is read backwards: the week's transactions are those
+    from its start on, less those from its end on.
     """
-    slot = time_slot("created_at", _WEEK)
-    by_slot = set_ups.selectExpr("*", f"explode(array({slot}, {slot} + 1)) AS slot")
-    near = lookup_join(derive(activity, slot=time_slot("block_time", _WEEK)), by_slot, ["wallet", "slot"], "inner")
-    within = near.where(f"unix_micros(block_time) - unix_micros(created_at) BETWEEN 0 AND {_WEEK - 1}")
-    return within.selectExpr("wallet", "created_at", "transactions", "block_time AS first_time")
+    start = "unix_micros(created_at)"
+    ends = set_ups.selectExpr("*", f"stack(2, {start}, true, {start} + {_WEEK}, false) AS (at, opens)")
+    timeline = derive(activity, at="unix_micros(block_time)").unionByName(ends, allowMissingColumns=True)
+    # Activity has no `opens`, which sorts it ahead of the week ends of the same moment.
+    backwards = SortedSlices(timeline, ["wallet", "is_new"], [F.desc("at"), "opens"])
+    marked = backwards.sum_before("onwards", "transactions").max_before("nearest", "-unix_micros(block_time)").rows
+    weeks = (
+        marked.where("opens IS NOT NULL")
+        .groupBy(*set_ups.columns)
+        .agg(F.expr("sum(if(opens, onwards, -onwards)) AS transactions"), F.max("nearest").alias("nearest"))
+    )
+    return derive(weeks, first_time="if(transactions > 0, timestamp_micros(-nearest), NULL)")

@@ -113,13 +113,14 @@ def test_components_of_long_paths_hubs_and_loose_edges(spark):
     assert rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))) == in_order(expected)
 
 
-def test_pagerank_equals_the_dense_iteration(spark):
+@pytest.mark.parametrize("iterations", [1, 5, 8])
+def test_pagerank_equals_the_dense_iteration(spark, iterations):
     rng = random.Random(6)
     edges = {(rng.randrange(12), rng.randrange(3, 30)): rng.randint(1, 9) for _ in range(70)}
     sent = Counter(source for (source, _), weight in edges.items() for _ in range(weight))
     nodes = {node for edge in edges for node in edge}
     scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(5):
+    for _ in range(iterations):
         received = dict.fromkeys(nodes, sum(scores[node] for node in nodes - sent.keys()) / len(nodes))
         for (source, target), weight in edges.items():
             received[target] += scores[source] * weight / sent[source]
@@ -127,7 +128,7 @@ def test_pagerank_equals_the_dense_iteration(spark):
     table = spark.createDataFrame(
         [(*edge, weight) for edge, weight in edges.items()], "source int, target int, weight bigint"
     )
-    assert_same_rows(rows_of(pagerank(table, iterations=5, damping=0.8)), scores.items())
+    assert_same_rows(rows_of(pagerank(table, iterations, damping=0.8)), scores.items())
 
 
 @pytest.mark.parametrize("min_shared", [2, 3])
