@@ -103,6 +103,8 @@ def _travel(start: DataFrame, total: float, shares: DataFrame, max_hops: int) ->
 
     Several hops are saved together, and the walk ends early once nothing is left on the move.
     """
+    # The join of the next hop adds this filter. Having it here too lets both readers of a hop share its shuffle.
+    shares = shares.where("target IS NOT NULL")
     saved, totals, moving = [start], [total], start
     while len(totals) <= max_hops and totals[-1]:
         distances = range(len(totals), min(len(totals) + HOPS_PER_PASS, max_hops + 1))

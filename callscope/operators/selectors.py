@@ -10,7 +10,7 @@ from callscope.session import materialize
 
 def selector_table(signatures: DataFrame) -> DataFrame:
     """Each distinct `signature`, its `selector`, and how many `candidates` share that selector."""
-    hashed = materialize(_hashed(signatures))
+    hashed = _hashed(signatures)
     sharing = hashed.groupBy("selector").agg(F.count("*").alias("candidates"))
     return lookup_join(hashed, sharing, "selector").select("signature", "selector", "candidates")
 
@@ -30,5 +30,6 @@ def with_signatures(rows: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def _hashed(signatures: DataFrame) -> DataFrame:
+    """The distinct signatures with their selectors, materialized so that a filter cannot hash them again."""
     distinct = signatures.groupBy("signature").agg(F.min("signature_id").alias("signature_id"))
-    return distinct.withColumn("selector", F.lower(F.hex(function_selector("signature"))))
+    return materialize(distinct.withColumn("selector", F.lower(F.hex(function_selector("signature")))))

@@ -17,8 +17,8 @@ LABEL_LISTS = ("account_labels", "token_labels")
 class Tables:
     """The tables of one source.
 
-    A source is a folder that holds `<table>.parquet` for each table, as a file or as a folder of files,
-    or else `catalog:<namespace>` for tables in the session's catalog.
+    A source is a folder that holds `<table>.parquet` for each table, as a file or as a folder that may be
+    partitioned, or else `catalog:<namespace>` for tables in the session's catalog.
     """
 
     def __init__(self, spark: SparkSession, source: str):
@@ -43,8 +43,8 @@ class Tables:
         """The table as it stands."""
         self.require(name)
         if self._in_catalog:
-            return self.spark.table(self._location(name)).to(StructType.fromDDL(SOURCE_TABLES[name]))
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._location(name))
+            return _as_declared(self.spark.table(self._location(name)), name)
+        return _as_declared(self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._location(name)), name)
 
     def read_spread(self, name: str) -> DataFrame:
         """The table for costly per-row work: dealt out over all cores if its files would occupy only a few."""
@@ -54,11 +54,13 @@ class Tables:
     def read_stream(self, name: str, **options: str) -> DataFrame:
         """The table's files as they arrive."""
         self.require(name)
-        reader = self.spark.readStream.options(**options)
+        reader, location = self.spark.readStream.options(**options), self._location(name)
         if self._in_catalog:
-            return reader.table(self._location(name)).to(StructType.fromDDL(SOURCE_TABLES[name]))
-        # A file stream takes a single file only through a pattern; the braces make the name one.
-        return reader.schema(SOURCE_TABLES[name]).parquet(f"{self.source}/{name}.{{parquet}}")
+            return _as_declared(reader.table(location), name)
+        if not folders.is_folder(self.spark, location):
+            # A file stream takes a single file only through a pattern; the braces make the name one.
+            location = f"{self.source}/{name}.{{parquet}}"
+        return _as_declared(reader.schema(SOURCE_TABLES[name]).parquet(location), name)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -84,3 +86,9 @@ class Tables:
         if self._in_catalog:
             return f"{self.source.removeprefix(CATALOG_PREFIX)}.{name}"
         return f"{self.source}/{name}.parquet"
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns in their declared order, wherever a catalog or partition folders put them."""
+    columns = (column.split() for column in SOURCE_TABLES[name].split(", "))
+    return rows.selectExpr(*[f"CAST({column} AS {kind})" for column, kind in columns])

@@ -11,6 +11,7 @@ from callscope.sources.outputs import Output
 from callscope.sources.snapshots import snapshot_moments
 from callscope.sources.stored_tables import AppendTable, KeyedTable
 from callscope.sources.tables import Tables
+from callscope.streaming import feeds
 from tests import builders as build
 from tests.builders import address, batch_input, exec_input, moment, record, text, transaction
 from tests.comparing import assert_matches_sql, rows_of, saved_lines
@@ -167,6 +168,14 @@ def test_a_source_can_be_given_its_registry_and_label_lists(spark, tmp_path):
     assert tables.read("address_registry").count() == 19
 
 
+@pytest.mark.parametrize("job", [rankings.multisend_transactions_recent, feeds.stream_dedupe_transactions])
+def test_a_source_table_may_be_partitioned(spark, source, tmp_path, job):
+    build.add_file(tmp_path, "address_registry", build.REGISTRY)
+    transactions = Tables(spark, source).transactions
+    transactions.write.partitionBy("block_date").parquet(str(tmp_path / "wallet_transactions.parquet"))
+    assert_matches_sql(job(spark, str(tmp_path)), source, duckdb_sql(job.__name__))
+
+
 def test_any_query_can_be_asked_of_the_source(spark, source, tmp_path):
     adhoc.run_adhoc_sql(spark, source, tmp_path, "SELECT address, count(*) FROM wallet_transactions GROUP BY address")
     assert saved_lines(tmp_path / "answer") == [{"address": text(WALLET), "count(1)": "7"}]
