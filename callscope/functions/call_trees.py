@@ -12,12 +12,8 @@ def call_tree(target: str, data: str) -> str:
     The tree lies within one row, so it is walked there, one depth per step, and costs no shuffle however
     deep it is. Every depth takes up more of the data than a record header, which bounds the steps.
     """
-
-    def described(path: str, depth: str, call_target: str, is_leaf: str) -> str:
-        return record(path=path, depth=depth, target=call_target, is_leaf=is_leaf)
-
     child = record(path="concat(_call.path, '.', string(_place + 1))", target="_child.target", data="_child.data")
-    visited = described("_call.path", "_depth", "_call.target", "size(_below[_number]) = 0")
+    visited = record(path="_call.path", depth="_depth", target="_call.target", is_leaf="size(_below[_number]) = 0")
     descend = let(
         _below=f"""transform(_walk.level, _call -> coalesce(
                        transform({_children("_call.data")}, (_child, _place) -> {child}), array()))""",
@@ -26,15 +22,15 @@ def call_tree(target: str, data: str) -> str:
             found=f"concat(_walk.found, transform(_walk.level, (_call, _number) -> {visited}))",
         ),
     )
-    lone_root = f"""array({described("'0'", "0", target, "true")})"""
-    start = record(
-        level=f"""array({record(path="'0'", target=target, data=data)})""", found=f"slice({lone_root}, 1, 0)"
-    )
+    root = record(path="'0'", target=target, data=data)
+    lone_root = record(path="'0'", depth="0", target=target, is_leaf="true")
+    # The slice is an empty array that already has the type of the calls to be found.
+    start = record(level=f"array({root})", found=f"slice(array({lone_root}), 1, 0)")
     return f"""
         CASE WHEN {has_selector(data, MULTISEND_SELECTOR, EXEC_SELECTOR)}
              THEN aggregate(sequence(0, int(length({data}) DIV {DATA_AT})), {start},
                             (_walk, _depth) -> if(size(_walk.level) = 0, _walk, {descend})).found
-             WHEN {data} IS NOT NULL THEN {lone_root} END"""
+             WHEN {data} IS NOT NULL THEN array({lone_root}) END"""
 
 
 def _children(data: str) -> str:

@@ -10,7 +10,7 @@ from callscope.models.logistic import area_under_roc, fit_logistic
 from callscope.operators.columns import bytes_as_hex, with_steps
 from callscope.operators.joins import lookup_join
 from callscope.operators.transactions import HAS_DESTINATION, IS_EXEC_METHOD, extract_destination
-from callscope.session import materialize, stage
+from callscope.session import materialize, stage_measured
 from callscope.settings import TRAIN_BEFORE, Day, calendar_day
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
@@ -50,7 +50,7 @@ def predict_transaction_failure(
             THEN pmod(hash(tx_hash), {FOLDS}) END AS fold""",
         *[f"{how} AS {name}" for name, how in _CALLDATA_FEATURES.items()],
     )
-    described, counted = stage(
+    described, counted = stage_measured(
         described, rows=F.count("fold"), positives=F.expr("count_if(failed AND fold IS NOT NULL)")
     )
     base_rate = (counted["positives"] + 1) / (counted["rows"] + 2)
@@ -76,7 +76,8 @@ def _with_risk(rows: DataFrame, training: DataFrame, key: str, base_rate: float)
     """
 
     def per_fold(test: str) -> str:
-        return f"array({', '.join(f'count_if({test} AND fold <> {fold})' for fold in range(FOLDS))}, count_if({test}))"
+        outside_each_fold = [f"count_if({test} AND fold <> {fold})" for fold in range(FOLDS)]
+        return f"array({', '.join(outside_each_fold)}, count_if({test}))"
 
     history = training.groupBy(key).agg(
         F.expr(per_fold("failed")).alias("failures"), F.expr(per_fold("true")).alias("tries")

@@ -50,7 +50,7 @@ def detect_unusual_wallet_activity(
     One row per flagged transaction, with its most surprising call, that call's `score` in bits and the
     `reasons` for it. Wallets with fewer than ten earlier calls have no habits yet and are not judged.
     """
-    described, _ = stage(_described_calls(all_calls_with_data(Tables(spark, source))))
+    described = stage(_described_calls(all_calls_with_data(Tables(spark, source))))
     is_early = F.col("block_date") < calendar_day(train_before, "train_before")
     judged = _with_habits(described.where(~is_early), described.where(is_early))
     scored = derive(
@@ -109,9 +109,9 @@ def _with_habits(later: DataFrame, earlier: DataFrame) -> DataFrame:
         F.expr(f"{' + '.join(part_sums)} AS transactions"),
     )
     by_asset = earlier.groupBy("wallet", "asset").agg(
-        F.count("magnitude").alias("amounts"), F.avg("magnitude").alias("usual_magnitude"), F.stddev(
-            "magnitude"
-        ).alias("spread")
+        F.count("magnitude").alias("amounts"),
+        F.avg("magnitude").alias("usual_magnitude"),
+        F.stddev("magnitude").alias("spread"),
     )
     judged = lookup_join(later, by_wallet.where(f"history >= {MIN_HISTORY}"), "wallet", "inner")
     judged = lookup_join(

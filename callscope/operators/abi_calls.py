@@ -9,32 +9,35 @@ from callscope.functions.keccak import function_selector
 from callscope.functions.replies import strict_json
 from callscope.functions.words import selector
 from callscope.operators.columns import derive
-from callscope.operators.contracts import applicable_abis
+from callscope.operators.contracts import current_lookups
 from callscope.operators.joins import lookup_join
 from callscope.session import stage
 
 
 def declared_functions(responses: DataFrame) -> DataFrame:
-    """Per contract (`target`) and `selector`: the function that the applicable ABI declares first."""
+    """Per contract (`target`) and `selector`: the function that answers it, and its `abi_source`.
+
+    A proxy answers its own functions and hands all others to its implementation. Each ABI is parsed once,
+    however many proxies share it.
+    """
     entries = strict_json("abi", "array<struct<type: string, name: string, inputs: string>>")
-    declared = (
-        applicable_abis(responses)
-        .selectExpr(f"{address_key('address')} AS target", "abi_source", f"posexplode({entries}) AS (place, entry)")
-        .where("target IS NOT NULL AND entry.type = 'function'")
-        .withColumn("inputs", F.expr("coalesce(entry.inputs, '[]')"))
-        .withColumn("types", abi.canonical_types("inputs"))
-        .withColumn("signature", F.expr("concat(entry.name, '(', array_join(types, ','), ')')"))
-        .withColumn("selector", function_selector("signature"))
+    contracts = stage(current_lookups(responses, f"filter({entries}, entry -> entry.type = 'function') AS entries"))
+    own = stage(_functions(contracts))
+    proxies = contracts.select("address", "implementation").dropna()
+    inherited = lookup_join(proxies, own.withColumnRenamed("address", "implementation"), "implementation", "inner")
+    offered = derive(own, inherited="false").unionByName(derive(inherited.drop("implementation"), inherited="true"))
+    answering = offered.groupBy("address", "selector").agg(
+        F.expr("min(struct(inherited, place, function_name, signature, inputs, types)) AS first")
     )
-    function = F.expr("min_by(struct(entry.name AS function_name, signature, inputs, types), place) AS function")
-    first = declared.groupBy("target", "abi_source", "selector").agg(function).where("function.signature IS NOT NULL")
-    return first.selectExpr(
-        "target",
+    return answering.selectExpr(
+        f"{address_key('address')} AS target",
         "selector",
-        "abi_source",
-        "function.*",
-        "from_json(function.inputs, 'array<struct<name: string>>').name AS names",
-        f"{abi.all_words('function.types')} AS all_words",
+        "if(first.inherited, 'implementation', 'own') AS abi_source",
+        "first.function_name",
+        "first.signature",
+        "first.types",
+        "from_json(first.inputs, 'array<struct<name: string>>').name AS names",
+        f"if({abi.all_words('first.types')}, NULL, first.inputs) AS nested_inputs",
     )
 
 
@@ -44,12 +47,11 @@ def decoded_calls(calls_with_data: DataFrame, responses: DataFrame) -> DataFrame
     `status` is 'decoded', 'bad_arguments', 'unknown_function' (no ABI, or none that declares the
     selector), 'no_function' (under four bytes of data) or 'damaged' (no readable data).
     """
-    functions, _ = stage(declared_functions(responses))
+    functions = stage(declared_functions(responses))
     matched = lookup_join(derive(calls_with_data, selector=selector("data")), functions, ["target", "selector"])
-    nested = abi.nested_values(F.expr("if(all_words = false, data, NULL)"), F.expr("if(all_words, NULL, inputs)"))
-    read = matched.withColumn(
-        "texts", F.when(F.col("all_words"), F.expr(abi.word_values("data", "types"))).otherwise(nested)
-    )
+    is_nested = F.col("nested_inputs").isNotNull()
+    nested = abi.nested_values(F.when(is_nested, F.col("data")), "nested_inputs")
+    read = matched.withColumn("texts", F.when(is_nested, nested).otherwise(F.expr(abi.word_values("data", "types"))))
     argument = "struct(coalesce(nullif(get(names, i), ''), concat('arg', i)) AS name, types[i] AS type, text AS value)"
     return read.selectExpr(
         "wallet",
@@ -67,3 +69,14 @@ def decoded_calls(calls_with_data: DataFrame, responses: DataFrame) -> DataFrame
         "signature",
         f"to_json(transform(texts, (text, i) -> {argument})) AS arguments",
     )
+
+
+def _functions(contracts: DataFrame) -> DataFrame:
+    """One row per entry of each contract's ABI, with a null `selector` if the entry is malformed."""
+    return (
+        contracts.selectExpr("address", "posexplode(entries) AS (place, entry)")
+        .selectExpr("address", "place", "entry.name AS function_name", "coalesce(entry.inputs, '[]') AS inputs")
+        .withColumn("types", abi.canonical_types("inputs"))
+        .withColumn("signature", F.expr("concat(function_name, '(', array_join(types, ','), ')')"))
+        .withColumn("selector", function_selector("signature"))
+    )

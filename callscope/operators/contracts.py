@@ -116,10 +116,10 @@ def responses_about(addresses: DataFrame, responses: DataFrame) -> DataFrame:
     """
 
     def about(wanted: DataFrame) -> DataFrame:
-        return responses.join(wanted.toDF("wanted"), F.expr("lower(address) = wanted"), "left_semi")
+        return lookup_join(derive(responses, address="lower(address)"), wanted, "address", "left_semi")
 
     implementations = lookups(about(addresses)).select("implementation").dropna().distinct()
-    needed, _ = stage(addresses.union(implementations))
+    needed = stage(addresses.union(implementations))
     return about(needed)
 
 

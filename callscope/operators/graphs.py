@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.joins import lookup_join
-from callscope.session import materialize, stage
+from callscope.session import materialize, stage, stage_measured
 
 HOPS_PER_PASS = 5
 
@@ -28,7 +28,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.finished, true) AS finished",
         )
-        advanced, counted = stage(advanced, nodes=F.count("*"), finished=F.count_if("finished"))
+        advanced, counted = stage_measured(advanced, nodes=F.count("*"), finished=F.count_if("finished"))
         finished.append(advanced.where("finished"))
         pending = advanced.where("NOT finished")
         if counted["finished"] in (0, counted["nodes"]):
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     edges = edges.where(f"{one} <> {other}")
-    edges, _ = stage(edges.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").distinct())
+    edges = stage(edges.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").distinct())
     while True:
         lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
         lowered = lookup_join(edges, lowest, "low").selectExpr(
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
         )
         distinct = starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, counted = stage(distinct, moved=F.count_if("moved"))
+        edges, counted = stage_measured(distinct, moved=F.count_if("moved"))
         edges = edges.drop("moved")
         if not counted["moved"]:
             return edges.toDF("node", "root")
@@ -73,14 +73,13 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    nodes, counted = stage(
+    nodes, counted = stage_measured(
         ends.groupBy("node").agg(F.sum("weight").alias("sent")), nodes=F.count("*"), senders=F.count("sent")
     )
     senders = nodes.where("sent IS NOT NULL").toDF("source", "sent")
-    shares = lookup_join(edges, senders, "source").selectExpr(
-        "source", "target", f"{damping!r}D * weight / sent AS share"
-    )
-    between_senders, _ = stage(lookup_join(shares, senders.selectExpr("source AS target"), "target", "left_semi"))
+    share = f"{damping!r}D * weight / sent"
+    shares = lookup_join(edges, senders, "source").selectExpr("source", "target", f"{share} AS share")
+    between_senders = stage(lookup_join(shares, senders.selectExpr("source AS target"), "target", "left_semi"))
     start = senders.selectExpr("source", "0 AS hops", "1D AS amount")
     travelled, totals = _travel(start, counted["senders"], between_senders, iterations - 1)
 
@@ -90,10 +89,10 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         floors.append((1 - damping * held_by_senders) * floors[0])
     last_floor, *floor_by_hops = reversed(floors)
 
-    scores = travelled.groupBy("source").agg(
-        F.sum(F.col("amount") * F.get(F.lit(floor_by_hops), "hops")).alias("score")
+    scores = travelled.groupBy("source").agg(F.sum(F.col("amount") * F.get(F.lit(floor_by_hops), "hops")))
+    received = lookup_join(edges, scores.toDF("source", "score").join(senders, "source"), "source").selectExpr(
+        "target AS node", f"score * {share} AS score"
     )
-    received = lookup_join(shares, scores, "source").selectExpr("target AS node", "score * share AS score")
     everywhere = nodes.select("node", F.lit(last_floor))
     return received.union(everywhere).groupBy("node").agg(F.sum("score").alias("score"))
 
@@ -114,7 +113,7 @@ def _travel(start: DataFrame, total: float, shares: DataFrame, max_hops: int) ->
             moving = arriving.agg(F.lit(hops), F.expr("sum(amount * share)")).toDF(*start.columns)
             reached.append(moving)
         sums = {f"after_{hops}": F.expr(f"sum(if(hops = {hops}, amount, 0))") for hops in distances}
-        amounts, summed = stage(reduce(DataFrame.union, reached), **sums)
+        amounts, summed = stage_measured(reduce(DataFrame.union, reached), **sums)
         saved.append(amounts)
         totals += [summed[name] or 0.0 for name in sums]
         moving = amounts.where(f"hops = {distances[-1]}")

@@ -29,11 +29,11 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, min_support: Fraction) -
         return occurrences.groupBy(*members).agg(F.sum("weight").alias("baskets")).where(f"baskets >= {needed}")
 
     held_items = weighted.selectExpr("basket", "weight", "explode(items) AS item")
-    items, _ = stage(_numbered(frequent(held_items, "item").select("item"), "id"))
+    items = stage(_numbered(frequent(held_items, "item").select("item"), "id"))
     reduced = materialize(_gathered(lookup_join(held_items, items, "item", "inner"), "id", "basket", "weight"))
 
     held_pairs = _ascending_pairs(reduced, "a", "b")
-    pairs, _ = stage(frequent(held_pairs, "a", "b"))
+    pairs = stage(frequent(held_pairs, "a", "b"))
 
     partners = _gathered(lookup_join(held_pairs, pairs, ["a", "b"], "left_semi"), "b", "basket", "weight", "a")
     closing = pairs.selectExpr("a AS b", "b AS c")

@@ -1,4 +1,8 @@
-"""From raw transactions to the final reports: the most called contracts that are not tokens."""
+"""From raw transactions to the final reports: the most called contracts that are not tokens.
+
+The staged jobs save each stage in a folder named after the job, ending with `protocol_report`. From the cut
+onwards, `top_k` only puts a stage's rows back in rank order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,17 +51,17 @@ def protocol_report_recent(
     The cut to `top` comes before the token filter, so fewer rows may remain. Every stage saves its
     report, and a stopped run continues after the last one that was finished.
     """
-    tables, out, lookback = Tables(spark, source), Output(spark, output), Lookback.of(as_of, days)
-    run = _start(tables, out, top, job="protocol_report_recent", lookback=lookback)
+    tables, lookback = Tables(spark, source), Lookback.of(as_of, days)
+    run = _start(tables, Output(spark, output).path("protocol_report_recent"), top, lookback=lookback)
     batches = run.stage("multisend_transactions", lambda: batch_transactions(tables, lookback))
     direct = run.stage("direct_contracts", lambda: direct_stats(tables, lookback))
-    forwarded = run.stage("forwarded_calls", lambda: decode_export(batches.select("tx_hash", "input"), out))
+    forwarded = run.stage("forwarded_calls", lambda: decode_export(batches.select("tx_hash", "input"), run.out))
     totals = project_report(merge_counts(direct, count_forwarded(forwarded)))
     combined = run.stage("combined_interactions", lambda: totals.orderBy(*rank_order(totals)))
     labelled = run.stage("labelled", lambda: top_k(with_custom_labels(top_k(combined, top), *tables.label_lists), top))
     classified = run.stage("classified", lambda: top_k(_classified(labelled, tables), top))
     with_symbols = run.stage("with_symbols", lambda: top_k(_with_symbols(classified, tables), top))
-    return _finish(run, out, with_symbols, top)
+    return _finish(run, with_symbols, top)
 
 
 def protocol_report_all_time(
@@ -67,13 +71,13 @@ def protocol_report_all_time(
 
     Every stage saves its report, and a stopped run continues after the last one that was finished.
     """
-    tables, out = Tables(spark, source), Output(spark, output)
-    run = _start(tables, out, top, job="protocol_report_all_time")
+    tables = Tables(spark, source)
+    run = _start(tables, Output(spark, output).path("protocol_report_all_time"), top)
     ranked = run.stage("top_contracts_all_time", lambda: all_time_ranking(tables, top))
     classified = run.stage("classified", lambda: top_k(_classified(ranked, tables), top))
     with_symbols = run.stage("with_symbols", lambda: top_k(_with_symbols(classified, tables), top))
     labelled = run.stage("labelled", lambda: top_k(with_custom_labels(with_symbols, *tables.label_lists), top))
-    return _finish(run, out, labelled, top)
+    return _finish(run, labelled, top)
 
 
 def rank_protocols(
@@ -92,9 +96,10 @@ def rank_protocols(
     return Output(spark, output).publish("protocol_ranking", ranking, "rank")
 
 
-def _start(tables: Tables, out: Output, top: int, **settings: object) -> StagedRun:
+def _start(tables: Tables, folder: str, top: int, **settings: object) -> StagedRun:
     tables.require(*_INPUTS)
-    return StagedRun(out, {"source": tables.source, "top": at_least(top, 1, "top"), **settings})
+    settings |= {"source": tables.source, "top": at_least(top, 1, "top")}
+    return StagedRun(Output(tables.spark, folder), settings)
 
 
 def _classified(top_list: DataFrame, tables: Tables) -> DataFrame:
@@ -106,11 +111,11 @@ def _with_symbols(classified: DataFrame, tables: Tables) -> DataFrame:
     return with_token_symbols(classified, tables.read("symbol_responses"))
 
 
-def _finish(run: StagedRun, out: Output, enriched: DataFrame, top: int) -> DataFrame:
+def _finish(run: StagedRun, enriched: DataFrame, top: int) -> DataFrame:
     """Save the report without its tokens, where the symbol column is left empty, and end the run."""
 
     def without_tokens() -> DataFrame:
-        kept, _ = filter_tokens(enriched, out)
+        kept, _ = filter_tokens(enriched, run.out)
         return top_k(derive(kept, token_symbol=f"nullif(token_symbol, '{NOT_A_TOKEN}')"), top)
 
     report = run.stage("protocol_report", without_tokens)

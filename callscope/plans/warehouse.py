@@ -16,7 +16,7 @@ from callscope.operators.calls import BATCHED_CALLS, DIRECT_CALLS, ORIGIN, calls
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import unseen
 from callscope.operators.transactions import between, executions
-from callscope.session import materialize, stage
+from callscope.session import materialize, stage, stage_measured
 from callscope.settings import LOOKUP_LOAD_ENDS, TRANSACTION_LOAD_ENDS, Day, Moment, calendar_day, utc_moment
 from callscope.sources.csv_files import read_downloads
 from callscope.sources.outputs import Output
@@ -74,7 +74,7 @@ def load_transaction_files(spark: SparkSession, files: str, output: str | None =
     Returns every line with its typed values or the column for which it was rejected.
     """
     out = Output(spark, output)
-    lines, _ = stage(imports.validated_lines(read_downloads(spark, files, ["line_id", *imports.CELLS])))
+    lines = stage(imports.validated_lines(read_downloads(spark, files, ["line_id", *imports.CELLS])))
     out.write_table("loaded_transactions", lines.where("reject_reason IS NULL").select("line_id", *imports.CELLS))
     out.write_report("rejected_lines", imports.rejected_lines(lines))
     return bytes_as_hex(lines.drop("cells"))
@@ -100,12 +100,9 @@ def merge_transaction_exports(spark: SparkSession, source: str, output: str | No
 
     lines = materialize(imports.validated_lines(tables.read("transaction_exports")))
     out.write_report("rejected_lines", imports.rejected_lines(lines))
-    candidates = lines.where("reject_reason IS NULL").groupBy(
-        F.expr(imports.TRANSACTION_FINGERPRINT).alias("fingerprint")
-    )
-    winners, _ = stage(
-        candidates.agg(F.min_by(F.struct(*imports.CELLS), "line_id").alias("line")).select("fingerprint", "line.*")
-    )
+    candidates = derive(lines.where("reject_reason IS NULL"), fingerprint=imports.TRANSACTION_FINGERPRINT)
+    first_lines = candidates.groupBy("fingerprint").agg(F.min_by(F.struct(*imports.CELLS), "line_id").alias("line"))
+    winners = stage(first_lines.select("fingerprint", "line.*"))
     new = unseen(winners, existing, ["fingerprint"]).withColumn("loaded_at", F.current_timestamp())
     inserted = table.append(f"merge-{uuid.uuid4().hex}", new)
 
@@ -142,7 +139,7 @@ class DailyContractStats:
         if load in self.table.loads:
             return
         visit = self._counted.columns
-        visits, measured = stage(
+        visits, measured = stage_measured(
             calls(executions(transactions), registry).groupBy(*visit).agg(F.expr(DIRECT_CALLS), F.expr(BATCHED_CALLS)),
             months=months_of("block_date"),
         )
@@ -229,7 +226,8 @@ def _pending_loads(
     """The rows that `table` has not seen, cut into named loads by their `arrival` time.
 
     A load is named for the moment at which it ends, so the table's last load says where to go on. The
-    final load ends just after the latest row, which leaves later arrivals to the next run.
+    final load ends just after the latest row, which leaves later arrivals to the next run. Rows must
+    therefore reach the source in the order of that time; a feed that cannot promise it calls `apply` itself.
     """
     ends = {utc_moment(end, "load_ends") for end in load_ends}
     latest = rows.selectExpr(f"unix_micros(max({arrival}))").first()[0]

@@ -62,17 +62,21 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
-def stage(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """Write `rows` as a table in the shared folder and read it back, with the named aggregates.
+def stage(rows: DataFrame) -> DataFrame:
+    """Write `rows` as a table in the shared folder and read it back.
 
     Unlike a checkpoint, which inherits an estimate, a table has a true size. Spark can then broadcast it
     if it is small, and a loop that joins a result to itself does not square the estimate on every pass.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    observed, observation = observe(rows, **measures) if measures else (rows, None)
-    observed.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get if observation else {}
+    path = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage `rows` and evaluate the named aggregates in the same pass."""
+    observed, observation = observe(rows, **measures)
+    return stage(observed), observation.get
 
 
 def observe(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:

@@ -107,7 +107,7 @@ def _chunks(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     if count <= 1:
         yield pending
     else:
-        numbered, _ = stage(pending.withColumn("chunk", F.pmod(F.xxhash64("address"), count)).orderBy("chunk"))
+        numbered = stage(pending.withColumn("chunk", F.pmod(F.xxhash64("address"), count)).orderBy("chunk"))
         yield from (numbered.where(f"chunk = {chunk}").drop("chunk") for chunk in range(count))
 
 

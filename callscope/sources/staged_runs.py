@@ -12,14 +12,14 @@ from callscope.sources.outputs import Output, log
 
 
 class StagedRun:
-    """One run of a staged job in an output folder.
+    """One run of a staged job in a folder of its own.
 
     If the run before it there was stopped and had the same `settings`, this one takes over its finished
     stages. After a complete run, or with other settings, every stage is computed anew.
     """
 
     def __init__(self, out: Output, settings: dict):
-        self._out = out
+        self.out = out
         record = out.path("_progress/current_run")
         described = json.dumps(settings, default=str, sort_keys=True)
         earlier = folders.read_text(out.spark, record) if folders.exists(out.spark, record) else ""
@@ -30,18 +30,18 @@ class StagedRun:
 
     def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stage's saved report, which is computed first unless this run already has it."""
-        spark, path = self._out.spark, self._out.path(name)
+        spark, path = self.out.spark, self.out.path(name)
         if folders.exists(spark, self._marker(name)) and folders.exists(spark, path):
             log.info("continuing after the finished stage %s", name)
             return read_report(spark, path)
         report = compute()
-        self._out.write_report(name, report)
+        self.out.write_report(name, report)
         folders.write_text(spark, self._marker(name))
         return read_csv(spark, path, report.dtypes)
 
     def complete(self) -> None:
         """Record that nothing is left to continue."""
-        folders.write_text(self._out.spark, self._marker("complete"))
+        folders.write_text(self.out.spark, self._marker("complete"))
 
     def _marker(self, step: str) -> str:
-        return self._out.path(f"_progress/{self._id}.{step}")
+        return self.out.path(f"_progress/{self._id}.{step}")

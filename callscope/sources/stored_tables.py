@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from callscope.errors import SettingError
 from callscope.functions.dates import month_of
-from callscope.session import stage
+from callscope.session import stage_measured
 from callscope.sources import folders
 
 _CHANGES, _WHOLE = "changes", "whole"
@@ -157,8 +157,9 @@ class KeyedTable(_StoredTable):
 
         changes = folded(rows)
         if self._parts:
-            changes, touched = stage(changes, **({"months": months_of(self._dated_by)} if self._dated_by else {}))
-            changes = folded(changes.unionByName(self.read(touched.get("months"), changes.select(*self.key))))
+            months = months_of(self._dated_by) if self._dated_by else F.lit(None)
+            changes, touched = stage_measured(changes, months=months)
+            changes = folded(changes.unionByName(self.read(touched["months"], changes.select(*self.key))))
         self.upsert(load, changes)
 
     def superseded_folders(self) -> list[str]:

@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from callscope.errors import MissingInputError, SettingError
 from callscope.sources import folders

@@ -8,7 +8,7 @@ from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import lookup_join, unseen
 from callscope.operators.ordering import SortedSlices
 from callscope.operators.transactions import executions
-from callscope.session import stage
+from callscope.session import stage_measured
 from callscope.sources.outputs import Output
 from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
 from callscope.sources.tables import Tables
@@ -42,7 +42,7 @@ def stream_wallet_activation(
 
     def apply(load: str, rows: DataFrame) -> None:
         created = F.expr(utc_date("created_at"))
-        counted, dates = stage(
+        counted, dates = stage_measured(
             rows.groupBy(*rows.columns).agg(F.count("*").alias("transactions")),
             first=F.min(created),
             last=F.max(F.date_add(created, FIRST_DAYS)),
@@ -50,13 +50,12 @@ def stream_wallet_activation(
         fresh = activity.append(load, counted.where("block_time IS NOT NULL"))
         known = activation.read(matching=counted.select("wallet").distinct()).select(*activation.key)
         new = unseen(counted.select(*activation.key).dropna(), known, activation.key)
-        all_activity = activity.read(months_between(**dates))
-        changes = _first_weeks(
+        all_of_new = lookup_join(activity.read(months_between(**dates)), new.select("wallet"), "wallet", "left_semi")
+        weeks = _first_weeks(
             derive(new, is_new="true").union(derive(known, is_new="false")),
-            derive(lookup_join(all_activity, new, "wallet", "left_semi"), is_new="true").union(
-                derive(fresh, is_new="false")
-            ),
-        ).where("is_new OR transactions > 0")
+            derive(all_of_new, is_new="true").union(derive(fresh, is_new="false")),
+        )
+        changes = weeks.where("is_new OR transactions > 0")
         activation.accumulate(load, changes, transactions=F.sum("transactions"), first_time=F.min("first_time"))
 
     set_ups = arrivals(tables, schedule, "wallets").selectExpr("address AS wallet", "created_at")

@@ -8,9 +8,15 @@ from callscope.functions.sqltext import binary
 from callscope.functions.words import ZERO_ADDRESS
 from callscope.operators.calls import calls, count_calls
 from callscope.operators.columns import bytes_as_hex, derive
-from callscope.operators.interactions import DESTINATION_CONTRACT, STATS_MEASURES, TOTAL, interaction_totals
+from callscope.operators.interactions import (
+    DESTINATION_CONTRACT,
+    STATS_MEASURES,
+    TOTAL,
+    interaction_totals,
+    join_by_address,
+)
 from callscope.operators.joins import unseen
-from callscope.operators.labels import with_custom_labels
+from callscope.operators.labels import custom_labels
 from callscope.operators.protocols import protocol_calls
 from callscope.operators.transactions import executions, outside_calls
 from callscope.session import stage
@@ -40,7 +46,7 @@ def stream_contract_stats(
     )
 
     def apply(load: str, rows: DataFrame) -> None:
-        pairs, _ = stage(
+        pairs = stage(
             rows.groupBy(*counted.columns).agg(
                 F.count("*").alias("interaction_count"),
                 F.min("block_date").alias("first_interaction_date"),
@@ -67,7 +73,7 @@ def stream_combined_interactions(
 ) -> DataFrame:
     """Keep the labelled report of direct plus batched calls per address current."""
     tables = Tables(spark, source)
-    label_lists = tables.label_lists
+    labels = stage(custom_labels(*tables.label_lists))
     report = KeyedTable(
         spark,
         Output(spark, output).path("labelled_interactions"),
@@ -75,7 +81,7 @@ def stream_combined_interactions(
         key=["address"],
     )
     totals = interaction_totals(count_calls(_arriving_calls(tables, schedule), "target"))
-    run_upserts(totals, report, schedule, finish=lambda changed: with_custom_labels(changed, *label_lists))
+    run_upserts(totals, report, schedule, finish=lambda changed: join_by_address(changed, labels))
     return report.read()
 
 
@@ -84,7 +90,7 @@ def stream_new_contracts(
 ) -> DataFrame:
     """Queue each called address that has never been looked up, with when and by whom it was first called."""
     tables = Tables(spark, source)
-    looked_up = tables.read("explorer_responses").selectExpr("lower(address) AS target")
+    looked_up = stage(tables.read("explorer_responses").selectExpr("lower(address) AS target").distinct())
     queue = KeyedTable(
         spark,
         Output(spark, output).path("lookup_queue"),

@@ -8,7 +8,7 @@ from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.imports import CELLS, ROW_FINGERPRINT
 from callscope.operators.joins import lookup_join
 from callscope.operators.transactions import executions, select_multisend
-from callscope.session import stage
+from callscope.session import stage, stage_measured
 from callscope.sources.outputs import Output
 from callscope.sources.schemas import SOURCE_TABLES
 from callscope.sources.stored_tables import AppendTable, months_of
@@ -56,9 +56,11 @@ def stream_dedupe_transactions(
     )
 
     def apply(load: str, rows: DataFrame) -> None:
-        arrived, measured = stage(rows.select("tx_hash", "block_date").distinct(), months=months_of("block_date"))
+        arrived, measured = stage_measured(
+            rows.select("tx_hash", "block_date").distinct(), months=months_of("block_date")
+        )
         alike = lookup_join(table.read(measured["months"]), arrived, arrived.columns, "left_semi")
-        known, _ = stage(alike.select("fingerprint"))
+        known = stage(alike.select("fingerprint"))
         distinct = rows.groupBy(*CELLS).agg(F.min("loaded_at").alias("loaded_at"))
         table.append(load, derive(distinct, fingerprint=ROW_FINGERPRINT).join(known, "fingerprint", "left_anti"))
 

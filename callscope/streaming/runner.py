@@ -61,7 +61,7 @@ def run_upserts(
 
     def upsert(load: str, changed: DataFrame) -> None:
         # Staging comes first even on a replay, since the state store commits only if the rows are computed.
-        changed, _ = stage(changed)
+        changed = stage(changed)
         table.upsert(load, finish(changed))
 
     run_loads(aggregate, upsert, table.path, schedule)

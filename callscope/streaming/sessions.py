@@ -12,7 +12,7 @@ from callscope.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import lookup_join
 from callscope.operators.transactions import executions
-from callscope.session import stage
+from callscope.session import stage_measured
 from callscope.sources.outputs import Output
 from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
 from callscope.sources.tables import Tables
@@ -44,7 +44,7 @@ def stream_wallet_sessions(
         fresh = activity.append(load, _spans(rows, "wallet", "slot", "destination"))
         stored = sessions.read(matching=fresh.select("wallet").distinct())
         merged = _merge(stored, _spans(fresh, "wallet", "slot"))
-        merged, changed = stage(
+        merged, changed = stage_measured(
             merged, first=F.expr(f"min({utc_date('first_time')})"), last=F.expr(f"max({utc_date('last_time')})")
         )
         grown = _spans(merged, "wallet", "session_start").drop("session_start")

@@ -97,9 +97,8 @@ def reply(name="Vault", abi_text="[]", implementation="", status="1") -> str:
 
 def lookup(contract: bytes | str, at: str | datetime = "2025-01-15", **answer) -> dict:
     spelled = contract if isinstance(contract, str) else text(contract)
-    return {
-        "lookup_id": next(_serial), "address": spelled, "fetched_at": moment(at) if isinstance(at, str) else at
-    } | answer
+    at = moment(at) if isinstance(at, str) else at
+    return {"lookup_id": next(_serial), "address": spelled, "fetched_at": at} | answer
 
 
 def add_file(source: Path | str, table: str, rows: list[dict]) -> None:

@@ -128,9 +128,8 @@ def _data(rng, depth):
     if kind < 0.15 and depth < 4:
         return rng.choice((payload, calldata))(rng, depth)
     if kind < 0.6:
-        call = rng.choice(
-            (build.TRANSFER, build.APPROVE)
-        ) + build.word(rng.choice(WALLETS[:3])) + build.word(rng.choice(AMOUNTS))
+        arguments = build.word(rng.choice(WALLETS[:3])) + build.word(rng.choice(AMOUNTS))
+        call = rng.choice((build.TRANSFER, build.APPROVE)) + arguments
         return damage(rng, call) if rng.random() < 0.2 else call
     return rng.choice((b"", b"\x01", b"abc", b"abcd", b"\xff" * 33))
 
@@ -206,9 +205,8 @@ def _explorer_log(rng):
     for _ in range(190):
         implementation = _spelled(rng, _target(rng)) if rng.random() < 0.45 else ""
         body = build.reply(rng.choice((None, 7, *ODD_TEXTS)), rng.choice(abis), implementation, rng.choice("1111112"))
-        body = rng.choices(
-            (body, rng.choice(broken), json.dumps({"status": "0", "result": rng.choice(ODD_TEXTS)})), (16, 3, 1)
-        )[0]
+        refusal = json.dumps({"status": "0", "result": rng.choice(ODD_TEXTS)})
+        body = rng.choices((body, rng.choice(broken), refusal), (16, 3, 1))[0]
         error = "timeout" if rng.random() < 0.04 else None
         rows.append(build.lookup(_spelled(rng, _target(rng)) or "?", _moment(rng), body=body, request_error=error))
     chain = [build.address(0xC0000 + link) for link in range(12)]

@@ -41,6 +41,7 @@ def test_calls_are_decoded_by_the_abi_that_applies(spark, tmp_path):
         (MARKET, call(pay, word(PAYEE), word(MAX_UINT)), ("decoded", "own", pay, paid)),
         (PROXY, call(pay, word(PAYEE), word(MAX_UINT), b"more"), ("decoded", "implementation", pay, paid)),
         (MARKET, call("ping()"), ("decoded", "own", "ping()", [])),
+        (PROXY, call("ping()"), ("decoded", "own", "ping()", [])),
         (
             MARKET,
             call(fill, word(64), word(64 + len(orders)), orders, byte_string(b"\x01")),
@@ -59,7 +60,7 @@ def test_calls_are_decoded_by_the_abi_that_applies(spark, tmp_path):
         wallet_transactions=[build.transaction(PAYEE, build.batch_input(*records))],
         explorer_responses=[
             build.lookup(MARKET, body=build.reply(abi_text=json.dumps(MARKET_ABI * 2))),
-            build.lookup(PROXY, body=build.reply(implementation=text(MARKET))),
+            build.lookup(PROXY, body=build.reply("Front", build.abi(["ping"]), text(MARKET))),
             build.lookup(UNVERIFIED, body=build.reply(abi_text="Contract source code not verified")),
         ],
     )

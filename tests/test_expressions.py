@@ -38,9 +38,8 @@ def test_hex_text_is_read_strictly(evaluate):
     cases = {"0xaB01": b"\xab\x01", "aB01": b"\xab\x01", "0x": b"", "": b""}
     cases |= dict.fromkeys((None, "0xabc", "0Xab", " 0xab", "0xab \n", "0x0xab", "0xzz", "0xé"))
     assert evaluate(from_hex("x"), cases, "string") == list(cases.values())
-    assert evaluate(
-        from_sized_hex("x", 2), ["0xab01", "ab01", "0xab", "ab0102"], "string"
-    ) == [b"\xab\x01"] * 2 + [None] * 2
+    sized = evaluate(from_sized_hex("x", 2), ["0xab01", "ab01", "0xab", "ab0102"], "string")
+    assert sized == [b"\xab\x01", b"\xab\x01", None, None]
     assert evaluate(address_key("x"), ["0XAB", "0xab", "ab", "0xab "], "string") == [b"\xab", b"\xab", None, None]
     assert evaluate(f"array({to_hex('x')}, {to_hex('x', upper=True)})", [b"\xab"]) == [["0xab", "0xAB"]]
 
@@ -52,9 +51,8 @@ def test_words_and_digits_convert_exactly_both_ways(evaluate):
     ]
     numbers += [rng.getrandbits(bits) for bits in range(1, 257)]
     assert evaluate(uint256.to_digits("x"), [*map(word, numbers), None]) == [*map(str, numbers), None]
-    assert evaluate(
-        uint256.from_digits("x"), [f"00{number}" for number in numbers], "string"
-    ) == list(map(word, numbers))
+    padded = [f"00{number}" for number in numbers]
+    assert evaluate(uint256.from_digits("x"), padded, "string") == list(map(word, numbers))
     invalid = [None, "", "-1", "+1", "1.0", "1e3", " 1", "1\n", "٣", str(2**256), "1" + "0" * 80]
     assert evaluate(uint256.from_digits("x"), invalid, "string") == [None] * len(invalid)
 

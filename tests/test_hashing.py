@@ -35,9 +35,8 @@ def test_well_known_selectors(spark):
     }
     known |= {"é" * size: brute_force.selector("é" * size) for size in (67, 68, 69, 500)}
     rows = spark.createDataFrame([(signature,) for signature in known], "signature string")
-    assert [
-        row[0] and row[0].hex() for row in rows.select(function_selector("signature")).collect()
-    ] == list(known.values())
+    hashed = rows.select(function_selector("signature")).collect()
+    assert [selector and selector.hex() for (selector,) in hashed] == list(known.values())
 
 
 def test_the_examples_of_eip_55(spark):

@@ -129,16 +129,18 @@ def test_the_latest_ranking_is_served_from_storage_alone(spark, source, tmp_path
 
 @pytest.mark.parametrize("job", [protocol_reports.protocol_report_recent, protocol_reports.protocol_report_all_time])
 def test_a_stopped_report_continues_and_a_finished_one_starts_over(spark, source, tmp_path, job):
+    stages = tmp_path / job.__name__
+
     def files_of(stage):
-        return sorted((tmp_path / stage).iterdir())
+        return sorted((stages / stage).iterdir())
 
     with stopping(Output, "write_report", when=lambda out, name, *_: name == "with_symbols"), pytest.raises(Stopped):
         job(spark, source, tmp_path)
     finished = files_of("classified")
     assert_matches_sql(job(spark, source, tmp_path), source, duckdb_sql(job.__name__))
     assert files_of("classified") == finished
-    assert "CN" in column(tmp_path / "with_symbols", "token_symbol")
-    assert json.loads((tmp_path / "token_filter.json").read_text())["removed_rows"] == 1
+    assert "CN" in column(stages / "with_symbols", "token_symbol")
+    assert json.loads((stages / "token_filter.json").read_text())["removed_rows"] == 1
     job(spark, source, tmp_path)
     assert files_of("classified") != finished
 
@@ -147,7 +149,7 @@ def test_other_settings_do_not_continue_a_stopped_report(spark, source, tmp_path
     with stopping(Output, "write_report", when=lambda out, name, *_: name == "classified"), pytest.raises(Stopped):
         protocol_reports.protocol_report_all_time(spark, source, tmp_path, top=1)
     protocol_reports.protocol_report_all_time(spark, source, tmp_path, top=2)
-    assert len(saved_lines(tmp_path / "classified")) == 2
+    assert len(saved_lines(tmp_path / "protocol_report_all_time" / "classified")) == 2
 
 
 def test_a_report_names_all_missing_tables_before_it_starts(spark, tmp_path):

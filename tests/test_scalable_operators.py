@@ -95,9 +95,8 @@ def test_links_are_followed_to_any_length_and_cycles_are_spotted(spark):
             node = links[node]
         return (start, None, None) if node in passed else (start, node, len(passed))
 
-    assert rows_of(
-        follow_links(spark.createDataFrame(links.items(), "node int, next int"))
-    ) == in_order(map(walk, links))
+    followed = follow_links(spark.createDataFrame(links.items(), "node int, next int"))
+    assert rows_of(followed) == in_order(map(walk, links))
 
 
 def test_components_of_long_paths_hubs_and_loose_edges(spark):

@@ -98,9 +98,8 @@ def test_a_load_is_appended_once_and_whole_or_not_at_all(spark, tmp_path):
     assert (reopened().loads, rows_of(reopened().read())) == (["first"], rows_of(rows))
     reopened().append("second", rows)
     assert rows_of(reopened().read([date(2025, 2, 1)]), "id") == [(1,), (1,)]
-    assert rows_of(
-        reopened().read(months_between(date(2025, 2, 20), date(2025, 3, 1))), "id"
-    ) == [(1,), (1,), (2,), (2,)]
+    months = months_between(date(2025, 2, 20), date(2025, 3, 1))
+    assert rows_of(reopened().read(months), "id") == [(1,), (1,), (2,), (2,)]
     with pytest.raises(SettingError, match="load's name"):
         reopened().append("../elsewhere", rows)
 
