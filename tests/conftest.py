@@ -11,7 +11,7 @@ from tests.builders import write_source
 def pytest_addoption(parser):
     parser.addoption(
         "--sources",
-        default="hostile,sf0.001",
+        default="hostile",
         help="the sources that whole jobs are checked on: hostile, empty, or folders in TEST_DATA_DIR",
     )
 

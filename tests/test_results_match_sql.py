@@ -10,3 +10,20 @@ from tests.comparing import assert_matches_sql
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & statement_names()))
 def test_job_matches_its_statement(spark, any_source, name):
     assert_matches_sql(JOBS[name](spark, any_source), any_source, duckdb_sql(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "combined_interactions",
+        "enrich_token_symbols",
+        "protocol_report_recent",
+        "protocol_report_all_time",
+        "rank_protocols",
+        "build_call_table",
+        "similar_wallets",
+    ],
+)
+def test_main_jobs_match_on_a_source_large_enough_for_the_top_lists_to_cut(spark, data_dir, name):
+    source = str(data_dir / "sf0.01")
+    assert_matches_sql(JOBS[name](spark, source), source, duckdb_sql(name))
