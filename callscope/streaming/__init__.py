@@ -2,7 +2,7 @@
 
 Each takes `(spark, source, output, schedule)`. By default it works through the files that are there and
 returns the table; run it again with the same `output` to take in later ones. None sets a watermark, so a
-row counts however late it is.
+row counts however late it is. The tables that do not stream are read when a run starts.
 
 Counters with one small row per address live in Spark's state store. What grows with the number of
 transactions (seen rows, seen wallets, past activity) lives in Parquet tables, of which an increment reads

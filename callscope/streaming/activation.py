@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.functions.dates import MICROS_PER_DAY, utc_date
+from callscope.functions.dates import MICROS_PER_DAY, time_slot, utc_date
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import lookup_join, unseen
 from callscope.operators.ordering import SortedSlices
@@ -50,10 +50,9 @@ def stream_wallet_activation(
         fresh = activity.append(load, counted.where("block_time IS NOT NULL"))
         known = activation.read(matching=counted.select("wallet").distinct()).select(*activation.key)
         new = unseen(counted.select(*activation.key).dropna(), known, activation.key)
-        all_of_new = lookup_join(activity.read(months_between(**dates)), new.select("wallet"), "wallet", "left_semi")
         weeks = _first_weeks(
             derive(new, is_new="true").union(derive(known, is_new="false")),
-            derive(all_of_new, is_new="true").union(derive(fresh, is_new="false")),
+            derive(activity.read(months_between(**dates)), is_new="true").union(derive(fresh, is_new="false")),
         )
         changes = weeks.where("is_new OR transactions > 0")
         activation.accumulate(load, changes, transactions=F.sum("transactions"), first_time=F.min("first_time"))
@@ -71,9 +70,13 @@ def _first_weeks(set_ups: DataFrame, activity: DataFrame) -> DataFrame:
     each week go into the wallet's timeline, which is read backwards: the week's transactions are those
     from its start on, less those from its end on.
     """
+    slot = time_slot("created_at", _WEEK)
+    slots = set_ups.selectExpr("wallet", f"explode(array({slot}, {slot} + 1)) AS slot").distinct()
+    nearby = lookup_join(derive(activity, slot=time_slot("block_time", _WEEK)), slots, ["wallet", "slot"], "left_semi")
+
     start = "unix_micros(created_at)"
     ends = set_ups.selectExpr("*", f"stack(2, {start}, true, {start} + {_WEEK}, false) AS (at, opens)")
-    timeline = derive(activity, at="unix_micros(block_time)").unionByName(ends, allowMissingColumns=True)
+    timeline = derive(nearby, at="unix_micros(block_time)").unionByName(ends, allowMissingColumns=True)
     # Activity has no `opens`, which sorts it ahead of the week ends of the same moment.
     backwards = SortedSlices(timeline, ["wallet", "is_new"], [F.desc("at"), "opens"])
     marked = backwards.sum_before("onwards", "transactions").max_before("nearest", "-unix_micros(block_time)").rows

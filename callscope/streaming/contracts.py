@@ -72,11 +72,11 @@ def stream_combined_interactions(
     spark: SparkSession, source: str, output: str | None = None, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Keep the labelled report of direct plus batched calls per address current."""
-    tables = Tables(spark, source)
-    labels = stage(custom_labels(*tables.label_lists))
+    tables, out = Tables(spark, source), Output(spark, output)
+    labels = out.write_table("custom_labels", custom_labels(*tables.label_lists))
     report = KeyedTable(
         spark,
-        Output(spark, output).path("labelled_interactions"),
+        out.path("labelled_interactions"),
         f"address string, {TOTAL} bigint, custom_label string",
         key=["address"],
     )
@@ -89,11 +89,12 @@ def stream_new_contracts(
     spark: SparkSession, source: str, output: str | None = None, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Queue each called address that has never been looked up, with when and by whom it was first called."""
-    tables = Tables(spark, source)
-    looked_up = stage(tables.read("explorer_responses").selectExpr("lower(address) AS target").distinct())
+    tables, out = Tables(spark, source), Output(spark, output)
+    in_log = tables.read("explorer_responses").selectExpr("lower(address) AS target")
+    looked_up = out.write_table("looked_up_addresses", in_log.distinct())
     queue = KeyedTable(
         spark,
-        Output(spark, output).path("lookup_queue"),
+        out.path("lookup_queue"),
         "target string, first_seen timestamp, first_wallet string",
         key=["target"],
     )

@@ -107,7 +107,9 @@ def add_file(source: Path | str, table: str, rows: list[dict]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"file-{next(_serial):08d}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"file-{next(_serial):08d}.parquet")
 
 
 def write_source(folder: Path, **tables: list[dict]) -> str:

@@ -1,6 +1,9 @@
 """A stream's final table does not depend on arrival order, the split into increments, or restarts."""
 
+import time
+
 import pytest
+from pyspark import InheritableThread
 from pyspark.errors import StreamingQueryException
 
 from callscope.crosscheck import duckdb_sql
@@ -65,6 +68,26 @@ def test_every_arriving_batch_is_unpacked_or_quarantined_once(spark, deliveries,
     assert quarantined.count() == sum(rows for outcome, rows in funnel if outcome in ("bad_batch", "empty_batch"))
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, deliveries, tmp_path):
+    source, deliver_rest = deliveries
+    running = InheritableThread(lambda: contracts.stream_contract_stats(spark, source, tmp_path, Schedule("1 second")))
+    running.start()
+    while running.is_alive() and not spark.streams.active:
+        time.sleep(0.1)
+    (query,) = spark.streams.active
+    try:
+        query.processAllAvailable()
+        deliver_rest()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+        running.join()
+    loads = sorted((tmp_path / "contract_stats" / "loads").iterdir())
+    caught_up = contracts.stream_contract_stats(spark, source, tmp_path)
+    assert sorted((tmp_path / "contract_stats" / "loads").iterdir()) == loads
+    assert_matches_sql(caught_up, source, duckdb_sql("stream_contract_stats"))
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     def acting(*times):
         return [transaction(address(1), exec_input(address(n % 2)), f"2025-05-31 {at}") for n, at in enumerate(times)]
