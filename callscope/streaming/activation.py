@@ -71,7 +71,7 @@ def _first_weeks(set_ups: DataFrame, activity: DataFrame) -> DataFrame:
     from its start on, less those from its end on.
     """
     slot = time_slot("created_at", _WEEK)
-    slots = set_ups.selectExpr("wallet", f"explode(array({slot}, {slot} + 1)) AS slot").distinct()
+    slots = stage(set_ups.selectExpr("wallet", f"explode(array({slot}, {slot} + 1)) AS slot").distinct())
     nearby = lookup_join(derive(activity, slot=time_slot("block_time", _WEEK)), slots, ["wallet", "slot"], "left_semi")
 
     start = "unix_micros(created_at)"
