@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from callscope.errors import SettingError
+from callscope.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results do not depend on these, so the jobs also run in a session that someone else has built.
 SESSION_SETTINGS = {
@@ -21,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Leave `master` out under `spark-submit`."""
@@ -62,15 +69,42 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Write `rows` as a table in the shared folder and read it back.
 
     Unlike a checkpoint, which inherits an estimate, a table has a true size. Spark can then broadcast it
     if it is small, and a loop that joins a result to itself does not square the estimate on every pass.
+    The shuffle files that led to it are freed at once. A `lasting` table outlives `temporary_stages`.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, temporary = rows.sparkSession, None if lasting else _temporary_folder.get()
+    path = f"{temporary or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """A block whose staged tables go into a new folder of their own, which is removed when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        file_system, location = folders.locate(spark, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A block in which a session setting has the given value."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
 
 
 def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

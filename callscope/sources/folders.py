@@ -7,13 +7,13 @@ from callscope.errors import MissingInputError
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether what lies at `path` is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
@@ -26,30 +26,41 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small file. An empty one appears all at once, which makes it a safe marker."""
-    file_system, location = _locate(spark, path)
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small binary file."""
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small binary file."""
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and its own form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
