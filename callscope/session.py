@@ -26,7 +26,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_temporary_folders: ContextVar[tuple[str, ...]] = ContextVar("temporary_folders", default=())
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -74,10 +74,11 @@ def stage(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
 
     Unlike a checkpoint, which inherits an estimate, a table has a true size. Spark can then broadcast it
     if it is small, and a loop that joins a result to itself does not square the estimate on every pass.
-    The shuffle files that led to it are freed at once. A `lasting` table outlives `temporary_stages`.
+    The shuffle files that led to it are freed at once. A `lasting` table outlives the innermost
+    `temporary_stages` block.
     """
-    spark, temporary = rows.sparkSession, None if lasting else _temporary_folder.get()
-    path = f"{temporary or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    spark, temporary = rows.sparkSession, _temporary_folders.get()[: -1 if lasting else None]
+    path = f"{temporary[-1] if temporary else shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
@@ -87,11 +88,11 @@ def stage(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """A block whose staged tables go into a new folder of their own, which is removed when the block ends."""
     folder = scratch_folder(spark, "temporary")
-    outer = _temporary_folder.set(folder)
+    outer = _temporary_folders.set((*_temporary_folders.get(), folder))
     try:
         yield
     finally:
-        _temporary_folder.reset(outer)
+        _temporary_folders.reset(outer)
         file_system, location = folders.locate(spark, folder)
         file_system.delete(location, True)
 
