@@ -1,11 +1,13 @@
 """The corpus tables, what identifies a document in them, and how work on them is dealt out."""
 
 import pickle
+from contextlib import AbstractContextManager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.session import setting
 from callscope.sources import folders
 
 TABLES = {
@@ -46,6 +48,11 @@ def group_count(spark: SparkSession, amount: int, per_group: int) -> int:
     return max(-(-amount // per_group), 2 * spark.sparkContext.defaultParallelism)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block in which texts reach Python a few MB at a time, as a batch is held several times on each side."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))

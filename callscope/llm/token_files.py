@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from callscope.errors import JobError, SettingError
 from callscope.llm.arrays import bounds_of, run_bounds
-from callscope.llm.corpus import draw, text_bytes
+from callscope.llm.corpus import draw, small_batches, text_bytes
 from callscope.llm.parcels import pack
 from callscope.llm.tokenizing import Encoder
 from callscope.llm.words import chunks
@@ -44,7 +44,7 @@ TEXT_BYTES_PER_FILE = 256 << 20
 COMPRESSION_LEVEL = 3
 
 _ENCODED_AT_ONCE = 6 << 20
-_IDS_PER_READ = 2 << 20
+_IDS_PER_READ = 1 << 19
 _IDS_PER_TASK = 64 << 20
 _INDEX = "doc_id BIGINT, file STRING, offset BIGINT, length BIGINT, start_in_file BIGINT, n_tokens BIGINT"
 
@@ -81,6 +81,7 @@ def write_token_files(
             encoder = encoder or Encoder(shared.value, dtype, special_tokens_as_text)
             for rows in chunks(batch["text"], _ENCODED_AT_ONCE):
                 yield batch["doc_id"][rows], [np.concatenate([ids, end]) for ids in encoder.encode(batch["text"][rows])]
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     is_short = text_bytes().between(1, SAMPLE_DOCUMENT_BYTES)
@@ -91,7 +92,9 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id")
     files = max(-(-(size or 0) // text_bytes_per_file), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(files, order).sortWithinPartitions(order, "text")
-    ordered.mapInArrow(partial(_write_part, folder, dictionary, serialize), _INDEX).write.parquet(f"{folder}/index")
+    index = ordered.mapInArrow(partial(_write_part, folder, dictionary, serialize), _INDEX)
+    with small_batches(spark):
+        index.write.parquet(f"{folder}/index")
     folders.write_bytes(spark, f"{folder}/dictionary.zdict", dictionary)
     manifest = {
         "dtype": dtype,
