@@ -25,6 +25,9 @@ MULTISEND_SELECTOR = bytes.fromhex("8d80ff0a")
 # Where the fields of a record start.
 TARGET_AT, VALUE_AT, LENGTH_AT, DATA_AT = 1, 21, 53, 85
 
+# How many records the walk lists before it starts a new list.
+_RECORDS_PER_BLOCK = 32
+
 # The wording of the reasons for which a batch gives no call.
 NOT_EXEC_REASON = "Input is not a valid execTransaction call."
 NOT_MULTISEND_REASON = "Nested call is not a multiSend. Actual selector: 0x"
@@ -142,14 +145,25 @@ def _map_records(packed: str, per_record: str, skip_stub: bool) -> str:
     """`per_record` for each record, which starts at `_start` and ends at `_bounds[_index + 1]`.
 
     A record's place depends on the length of the one before it, so a fold finds the boundaries. Only
-    the last record can be shorter than a header, which bounds the number of steps.
+    the last record can be shorter than a header, which bounds the number of steps. Each step copies the
+    list that it extends, so an inner fold fills a short block, and an outer one collects the blocks.
     """
-    next_start = f"_found[0] + {DATA_AT} + {size_at('_packed', f'_found[0] + {LENGTH_AT}')}"
+
+    def after(start: str) -> str:
+        return f"{start} + {DATA_AT} + {size_at('_packed', f'{start} + {LENGTH_AT}')}"
+
+    block_bytes = DATA_AT * _RECORDS_PER_BLOCK
+    block = f"""
+        aggregate(
+            array_repeat(0, int(least(length(_packed) - _blocks[0][0], {block_bytes}) DIV {DATA_AT})),
+            array({after("_blocks[0][0]")}),
+            (_found, _step) -> if(_found[0] < length(_packed), concat(array({after("_found[0]")}), _found), _found)
+        )"""
     boundaries = f"""
-        reverse(aggregate(
-            sequence(0, length(_packed), {DATA_AT}), array(0),
-            (_found, _step) -> if(_found[0] < length(_packed), array_prepend(_found, {next_start}), _found)
-        ))"""
+        reverse(flatten(aggregate(
+            sequence(0, length(_packed), {block_bytes}), array(array(0)),
+            (_blocks, _block) -> if(_blocks[0][0] < length(_packed), concat(array({block}), _blocks), _blocks)
+        )))"""
     ends_in_stub = f"length(_packed) - get(_bounds, size(_bounds) - 2) < {VALUE_AT}"
     count = f"size(_bounds) - if({ends_in_stub}, {2 if skip_stub else 'NULL'}, 1)"
     mapped = f"transform(slice(_bounds, 1, {count}), (_start, _index) -> {per_record})"

@@ -19,8 +19,8 @@ def encode_batches(planned_calls: DataFrame, batch_contract: bytes) -> DataFrame
     """Per `batch_id`: `call_count`, `status`, the `multiSend` `payload` and the whole wallet `input`.
 
     One invalid address or value makes the batch 'invalid' and leaves it unencoded. A batch has to meet in
-    one task because it becomes one value, so copies and invalid batches are weeded out beforehand, and a
-    batch too large to be a value stops the job before its calls are gathered.
+    one task because it becomes one value, so copies and invalid batches are weeded out beforehand. One of
+    512 MB or more, whose hex no Spark row could hold, is 'too_large' and likewise left unencoded.
     """
     packed_call = multisend.encode_record(
         operation=str(CALL),
@@ -32,14 +32,13 @@ def encode_batches(planned_calls: DataFrame, batch_contract: bytes) -> DataFrame
     status = f"""
         CASE WHEN count(record) < count(*) THEN 'invalid'
              WHEN sum(length(record)) < {OUT_OF_RANGE} THEN 'ok'
-             ELSE raise_error(concat('batch ', string(batch_id), ' is too large for one transaction')) END"""
+             ELSE 'too_large' END"""
     batches = records.groupBy("batch_id").agg(F.count("*").alias("call_count"), F.expr(status).alias("status"))
 
-    in_order = "sort_array(collect_list(struct(call_number, hex(record) AS digits))).digits"
     packed = (
         lookup_join(records, batches.where("status = 'ok'"), "batch_id", "left_semi")
         .groupBy("batch_id")
-        .agg(F.expr(f"unhex(array_join({in_order}, '')) AS packed"))
+        .agg(F.expr("listagg(record) WITHIN GROUP (ORDER BY call_number) AS packed"))
     )
     steps = {
         "payload": multisend.encode_multisend("packed"),
