@@ -23,3 +23,9 @@ def utc_midnight(day: str) -> str:
 def month_of(day: str) -> str:
     """The first day of a date's month."""
     return f"trunc({day}, 'month')"
+
+
+def months_spanned(first: str, last: str) -> str:
+    """The first days of all UTC months from that of one timestamp to that of a later one."""
+    start, end = month_of(utc_date(first)), month_of(utc_date(last))
+    return f"transform(sequence(0, int(months_between({end}, {start}))), _later -> add_months({start}, _later))"

@@ -1,8 +1,8 @@
 """Jobs that build and maintain stored tables for other reports to share."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +15,18 @@ from callscope.operators import contracts, imports
 from callscope.operators.calls import BATCHED_CALLS, DIRECT_CALLS, ORIGIN, calls, calls_with_data
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import unseen
-from callscope.operators.transactions import between, executions
+from callscope.operators.transactions import executions
 from callscope.session import materialize, stage, stage_measured
-from callscope.settings import LOOKUP_LOAD_ENDS, TRANSACTION_LOAD_ENDS, Day, Moment, calendar_day, utc_moment
+from callscope.settings import LOOKUP_LOAD_ENDS, TRANSACTION_LOAD_ENDS, Day, Moment, calendar_day
 from callscope.sources.csv_files import read_downloads
+from callscope.sources.deliveries import pending_loads
 from callscope.sources.outputs import Output
 from callscope.sources.periods import replace_periods
 from callscope.sources.registry import AddressRegistry
 from callscope.sources.schemas import SOURCE_TABLES
-from callscope.sources.stored_tables import AppendTable, KeyedTable, months_of
+from callscope.sources.stored_tables import AppendTable, KeyedTable, Sections
 from callscope.sources.tables import Tables
 
-_LOAD_NAME = "until-%Y%m%dT%H%M%S.%fZ"
-
 
 def build_call_table(
     spark: SparkSession,
@@ -122,16 +121,16 @@ class DailyContractStats:
     """
 
     def __init__(self, spark: SparkSession, output: str | None):
-        out = Output(spark, output)
+        out, by_month = Output(spark, output), Sections.by_month("block_date")
         self.table = KeyedTable(
             spark,
             out.path("daily_contract_stats"),
             "block_date date, target binary, direct_calls bigint, batched_calls bigint, unique_wallets bigint",
             key=["block_date", "target"],
-            dated_by="block_date",
+            sections=by_month,
         )
         self._counted = AppendTable(
-            spark, out.path("daily_contract_wallets"), "block_date date, target binary, wallet binary", "block_date"
+            spark, out.path("daily_contract_wallets"), "block_date date, target binary, wallet binary", by_month
         )
 
     def apply(self, load: str, transactions: DataFrame, registry: AddressRegistry) -> None:
@@ -141,7 +140,7 @@ class DailyContractStats:
         visit = self._counted.columns
         visits, measured = stage_measured(
             calls(executions(transactions), registry).groupBy(*visit).agg(F.expr(DIRECT_CALLS), F.expr(BATCHED_CALLS)),
-            months=months_of("block_date"),
+            months=self._counted.sections.touched(),
         )
         # The list's loads are named by position, so whatever a stopped load left there is replaced.
         position = f"load-{len(self.table.loads)}"
@@ -157,12 +156,12 @@ class DailyContractStats:
 def upsert_daily_contract_stats(
     spark: SparkSession, source: str, output: str | None = None, load_ends: Sequence[Moment] = TRANSACTION_LOAD_ENDS
 ) -> DataFrame:
-    """Bring the daily statistics per contract up to date with the rows that arrived since the last load.
+    """Bring the daily statistics per contract up to date with the transaction files added since the last run.
 
-    Those rows are applied in loads that end at `load_ends`, and one more for the rest.
+    Their rows are applied in loads by `loaded_at` that end at `load_ends`, and one more for the rest.
     """
     tables, stats = Tables(spark, source), DailyContractStats(spark, output)
-    for load, rows in _pending_loads(tables.transactions, "loaded_at", load_ends, stats.table):
+    for load, rows in pending_loads(tables.transactions, "loaded_at", load_ends, stats.table):
         stats.apply(load, rows, tables.registry)
     return bytes_as_hex(stats.table.read())
 
@@ -180,6 +179,7 @@ class ContractDirectory:
             "address string, lookups bigint, good_lookup_id bigint, contract_name string, "
             "implementation string, last_lookup_id bigint",
             key=["address"],
+            sections=Sections.by_hash("address"),
         )
 
     def apply(self, load: str, responses: DataFrame) -> None:
@@ -210,32 +210,11 @@ class ContractDirectory:
 def upsert_contract_directory(
     spark: SparkSession, source: str, output: str | None = None, load_ends: Sequence[Moment] = LOOKUP_LOAD_ENDS
 ) -> DataFrame:
-    """Bring the contract directory up to date with the lookups made since the last load.
+    """Bring the contract directory up to date with the lookup files added since the last run.
 
-    Those lookups are applied in loads that end at `load_ends`, and one more for the rest.
+    Their rows are applied in loads by `fetched_at` that end at `load_ends`, and one more for the rest.
     """
     responses, directory = Tables(spark, source).read("explorer_responses"), ContractDirectory(spark, output)
-    for load, rows in _pending_loads(responses, "fetched_at", load_ends, directory.table):
+    for load, rows in pending_loads(responses, "fetched_at", load_ends, directory.table):
         directory.apply(load, rows)
     return directory.read()
-
-
-def _pending_loads(
-    rows: DataFrame, arrival: str, load_ends: Sequence[Moment], table: KeyedTable
-) -> Iterator[tuple[str, DataFrame]]:
-    """The rows that `table` has not seen, cut into named loads by their `arrival` time.
-
-    A load is named for the moment at which it ends, so the table's last load says where to go on. The
-    final load ends just after the latest row, which leaves later arrivals to the next run. Rows must
-    therefore reach the source in the order of that time; a feed that cannot promise it calls `apply` itself.
-    """
-    ends = {utc_moment(end, "load_ends") for end in load_ends}
-    latest = rows.selectExpr(f"unix_micros(max({arrival}))").first()[0]
-    if latest is None:
-        return
-    final_end = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=latest + 1)
-    start = datetime.strptime(table.loads[-1], _LOAD_NAME).replace(tzinfo=UTC) if table.loads else None
-    for end in sorted(ends | {final_end}):
-        if end <= final_end and (start is None or start < end):
-            yield f"{end:{_LOAD_NAME}}", between(rows, arrival, start, end)
-            start = end

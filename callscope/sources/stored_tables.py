@@ -4,12 +4,17 @@ A load is written to a folder of its own under `data/` and counts only once an e
 name exists under `loads/`. A stopped write therefore leaves the table as it was, and the markers are the
 record of finished loads. A load writes only what it changes, and nothing is ever removed. A table takes
 one writer at a time.
+
+A table can be cut into sections, by month or by hash, so that a load reads only those that it touches. Within
+a section, every `compact_after` parts of one level are merged into one of the next. A row is thus rewritten,
+and a read meets parts, only logarithmically often in the number of loads.
 """
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from datetime import date
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,94 +22,160 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callscope.errors import SettingError
-from callscope.functions.dates import month_of
+from callscope.functions.dates import month_of, utc_date
 from callscope.session import stage_measured
 from callscope.sources import folders
 
-_CHANGES, _WHOLE = "changes", "whole"
+BUCKETS = 16
+COMPACT_AFTER = 16
+
+
+class Sections(NamedTuple):
+    """How a table is cut into folders: the name and type of a section, and the expression for a row's own."""
+
+    name: str
+    kind: str
+    of_row: str
+
+    @classmethod
+    def by_month(cls, day: str) -> "Sections":
+        return cls("month", "date", month_of(day))
+
+    @classmethod
+    def by_hash(cls, *columns: str) -> "Sections":
+        return cls("bucket", "int", f"pmod(hash({', '.join(columns)}), {BUCKETS})")
+
+    def touched(self) -> Column:
+        """Aggregate: the sections in which some rows lie, as `read` takes them."""
+        return F.expr(f"collect_set({self.of_row})")
+
+
+ONE_SECTION = Sections("bucket", "int", "0")
 
 
 class _Part(NamedTuple):
     """One finished write. Joined by dots, the fields are its folder name; names sort in the order of writing."""
 
     number: str
-    kind: str
+    level: str
     attempt: str
     load: str
 
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None, hidden_columns: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, sections: Sections, compact_after: int):
         self.spark = spark
         self.path = path
-        self.columns = StructType.fromDDL(schema).names
-        self._dated_by = dated_by
-        self._stored_schema = f"{schema}, {hidden_columns}" + (", month date" if dated_by else "")
+        self.sections = sections
+        self._schema = schema
+        self._compact_after = compact_after
         markers = folders.matching(spark, f"{path}/loads/[0-9]*")
         self._parts = [_Part(*marker.rpartition("/")[2].split(".", 3)) for marker in markers]
+        self._live: dict[str, list[_Part]] = defaultdict(list)
+        self._note_sections(f"{path}/data/part=*")
 
     @property
     def loads(self) -> list[str]:
         """The names of the finished loads, in the order in which they were applied."""
-        return [part.load for part in self._parts]
+        return list(dict.fromkeys(part.load for part in self._parts if part.level == "0"))
 
-    def _scan(self, parts: Sequence[_Part], months: Sequence[date] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema)
-        if not parts:
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for a retention policy to expire."""
+        needed = {part for parts in self._live.values() for part in parts} | set(self._parts[-1:])
+        return [self._folder(part) for part in self._parts if part not in needed]
+
+    def _note_sections(self, pattern: str) -> None:
+        """Take in the sections of the parts that match. A merged part stands for those of lower levels before it."""
+        counting = {f"part={'.'.join(part)}": part for part in {part.load: part for part in self._parts}.values()}
+        for found in folders.matching(self.spark, f"{pattern}/{self.sections.name}=*"):
+            *_, folder, section = found.split("/")
+            if part := counting.get(folder):
+                live = self._live[section.partition("=")[2]]
+                live[:] = [*(other for other in live if int(other.level) >= int(part.level)), part]
+
+    def _pieces(self, sections: Sequence | None) -> list[tuple[_Part, str]]:
+        names = list(self._live) if sections is None else set(map(str, sections))
+        return [(part, name) for name in names for part in self._live[name]]
+
+    def _scan(self, pieces: Sequence[tuple[_Part, str]]) -> DataFrame:
+        return self._scan_folders([f"{self._folder(part)}/{self.sections.name}={name}" for part, name in pieces])
+
+    def _scan_folders(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._schema}, part string, {self.sections.name} {self.sections.kind}")
+        if not paths:
             return reader.parquet().where("false")
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, parts))
-        return rows if months is None else rows.where(F.col("month").isin(*months))
+        return reader.option("basePath", f"{self.path}/data").parquet(*paths)
 
-    def _commit(self, load: str, kind: str, rows: DataFrame) -> None:
+    def _add(self, load: str, rows: DataFrame) -> None:
+        """Commit a load. The earlier ones are final once a new one comes, and only then are they merged."""
         if not re.fullmatch(r"[A-Za-z0-9._-]+", load):
             raise SettingError(f"a load's name may hold only letters, digits, '.', '-' and '_': {load!r}")
-        part = _Part(f"{len(self._parts):010d}", kind, uuid.uuid4().hex[:12], load)
-        if self._dated_by:
-            rows = rows.withColumn("month", F.expr(month_of(self._dated_by)))
-        rows.write.parquet(self._folder(part), partitionBy=["month"] if self._dated_by else None)
+        if load not in self.loads:
+            self._compact()
+        self._commit(load, 0, rows)
+
+    def _compact(self) -> None:
+        for level in count():
+            peers = {name: [part for part in parts if part.level == str(level)] for name, parts in self._live.items()}
+            due = [(part, name) for name, parts in peers.items() if len(parts) >= self._compact_after for part in parts]
+            if not due:
+                return
+            self._commit(f"merge~{len(self._parts)}", level + 1, self._merged(self._scan(due)).drop("part"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _commit(self, load: str, level: int, rows: DataFrame) -> None:
+        part = _Part(f"{len(self._parts):010d}", str(level), uuid.uuid4().hex[:12], load)
+        placed = rows.withColumn(self.sections.name, F.expr(self.sections.of_row))
+        placed.write.parquet(self._folder(part), partitionBy=self.sections.name)
         folders.write_text(self.spark, f"{self.path}/loads/{'.'.join(part)}")
         self._parts.append(part)
+        for live in self._live.values():
+            live[:] = [other for other in live if other.load != load]
+        self._note_sections(self._folder(part))
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/data/part={'.'.join(part)}"
 
 
 class AppendTable(_StoredTable):
-    """A table that is the rows of all its loads.
+    """A table that is the rows of all its loads."""
 
-    With `dated_by`, a date column or expression, each load has a folder per month, for reads by period.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
-        super().__init__(spark, path, schema, dated_by, hidden_columns="part string")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sections: Sections = ONE_SECTION,
+        compact_after: int = COMPACT_AFTER,
+    ):
+        super().__init__(spark, path, schema, sections, compact_after)
+        self.columns = StructType.fromDDL(schema).names
 
-    def read(self, months: Sequence[date] | None = None, without: str | None = None) -> DataFrame:
-        """All rows, or those of the months that start on the given dates, leaving out the load `without`."""
-        parts = [part for load, part in self._part_of_load().items() if load != without]
-        return self._scan(parts, months).select(*self.columns)
+    def read(self, sections: Sequence | None = None, without: str | None = None) -> DataFrame:
+        """All rows, or those of some sections, leaving out the latest load if it is named by `without`."""
+        return self._scan([piece for piece in self._pieces(sections) if piece[0].load != without]).select(*self.columns)
 
     def append(self, load: str, rows: DataFrame) -> DataFrame:
         """Add `rows` unless the load is already there, and return the load's rows as they are stored."""
-        return self._rows_of(load) if load in self.loads else self.replace(load, rows)
+        return self.rows_of(load) if load in self.loads else self.replace(load, rows)
 
     def replace(self, load: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the content of the load, whether or not it is there, and return them as stored."""
-        self._commit(load, _CHANGES, rows.select(*self.columns))
-        return self._rows_of(load)
+        """Make `rows` the content of a new load or of the latest one, and return them as stored."""
+        if load in self.loads[:-1]:
+            raise SettingError(f"only the latest load can be replaced, not {load!r}")
+        self._add(load, rows.select(*self.columns))
+        return self.rows_of(load)
 
-    def _rows_of(self, load: str) -> DataFrame:
-        return self._scan([self._part_of_load()[load]]).select(*self.columns)
-
-    def _part_of_load(self) -> dict[str, _Part]:
-        return {part.load: part for part in self._parts}
+    def rows_of(self, load: str) -> DataFrame:
+        """The rows of one finished load."""
+        part = next(part for part in reversed(self._parts) if part.load == load)
+        return self._scan_folders([self._folder(part)]).select(*self.columns)
 
 
 class KeyedTable(_StoredTable):
-    """A table with one row per key, which must not be null. Loads hold changed rows; the latest wins.
-
-    Every `compact_after` loads the whole table is written instead, so a read never meets more than that
-    many versions of a row. `dated_by` is as for `AppendTable`, and must depend on the key alone.
-    """
+    """A table with one row per key, which must not be null and must decide the section. The latest row wins."""
 
     def __init__(
         self,
@@ -112,21 +183,21 @@ class KeyedTable(_StoredTable):
         path: str,
         schema: str,
         key: Sequence[str],
-        dated_by: str | None = None,
-        compact_after: int = 16,
+        sections: Sections = ONE_SECTION,
+        compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, path, schema, dated_by, hidden_columns="removed boolean, part string")
+        super().__init__(spark, path, f"{schema}, removed boolean", sections, compact_after)
+        self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
-        self._compact_after = compact_after
 
-    def read(self, months: Sequence[date] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of some months, or those that agree with `matching` in its key columns."""
-        parts = self._live_parts()
-        versions = self._scan(parts, months)
+    def read(self, sections: Sequence | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of some sections, or those that agree with `matching` in its key columns."""
+        pieces = self._pieces(sections)
+        versions = self._scan(pieces)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
-        current = self._latest(versions) if len(parts) > 1 else versions
-        return current.where("NOT removed").select(*self.columns)
+        has_versions = len(pieces) > len({section for _, section in pieces})
+        return (self._merged(versions) if has_versions else versions).where("NOT removed").select(*self.columns)
 
     def upsert(self, load: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and drop the other keys in `removed`, unless the load is already there."""
@@ -136,13 +207,7 @@ class KeyedTable(_StoredTable):
         if removed is not None:
             tombstones = removed.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        parts = self._live_parts()
-        if len(parts) < self._compact_after:
-            self._commit(load, _CHANGES, changes)
-        else:
-            newest = changes.withColumn("part", F.lit(f"{len(self._parts):010d}"))
-            versions = self._scan(parts).select(*newest.columns).union(newest)
-            self._commit(load, _WHOLE, self._latest(versions).where("NOT removed").drop("part"))
+        self._add(load, changes)
 
     def accumulate(self, load: str, rows: DataFrame, **combine: Column) -> None:
         """Fold `rows` into the stored rows of the same keys, unless the load is already there.
@@ -157,32 +222,16 @@ class KeyedTable(_StoredTable):
 
         changes = folded(rows)
         if self._parts:
-            months = months_of(self._dated_by) if self._dated_by else F.lit(None)
-            changes, touched = stage_measured(changes, months=months)
-            changes = folded(changes.unionByName(self.read(touched["months"], changes.select(*self.key))))
+            changes, touched = stage_measured(changes, sections=self.sections.touched())
+            changes = folded(changes.unionByName(self.read(touched["sections"], changes.select(*self.key))))
         self.upsert(load, changes)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new reader needs, for a retention policy to expire."""
-        return [self._folder(part) for part in self._parts[: len(self._parts) - len(self._live_parts())]]
-
-    def _live_parts(self) -> list[_Part]:
-        wholes = [index for index, part in enumerate(self._parts) if part.kind == _WHOLE]
-        return self._parts[max(wholes, default=0) :]
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _merged(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("part")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def months_of(day: str) -> Column:
-    """Aggregate: the months in which some dates lie, as `read` takes them."""
-    return F.expr(f"collect_set({month_of(day)})")
-
-
-def months_between(first: date | None, last: date | None) -> list[date]:
-    """The months from that of `first` to that of `last`, as `read` takes them; none if either is None."""
-    if first is None or last is None:
-        return []
-    numbers = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
-    return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+def months_near(moment: str, *micros: int) -> Column:
+    """Aggregate: the UTC months that some timestamps lie in when they are shifted by each of `micros`."""
+    shifted = [utc_date(f"timestamp_micros(unix_micros({moment}) + {shift})") for shift in micros]
+    return F.concat(*[Sections.by_month(day).touched() for day in shifted])

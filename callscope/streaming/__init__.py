@@ -6,5 +6,5 @@ row counts however late it is. The tables that do not stream are read when a run
 
 Counters with one small row per address live in Spark's state store. What grows with the number of
 transactions (seen rows, seen wallets, past activity) lives in Parquet tables, of which an increment reads
-only the columns and months that it needs.
+only the columns, and the months or hash buckets, that it needs.
 """

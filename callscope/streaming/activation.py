@@ -10,7 +10,7 @@ from callscope.operators.ordering import SortedSlices
 from callscope.operators.transactions import executions
 from callscope.session import stage, stage_measured
 from callscope.sources.outputs import Output
-from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
+from callscope.sources.stored_tables import AppendTable, KeyedTable, Sections, months_near
 from callscope.sources.tables import Tables
 from callscope.streaming.runner import Schedule, arrivals, run_loads
 
@@ -31,28 +31,29 @@ def stream_wallet_activation(
         spark,
         out.path("activation_activity"),
         "wallet binary, block_time timestamp, transactions bigint",
-        dated_by=utc_date("block_time"),
+        Sections.by_month(utc_date("block_time")),
     )
     activation = KeyedTable(
         spark,
         out.path("wallet_activation"),
         "wallet binary, created_at timestamp, transactions bigint, first_time timestamp",
         key=["wallet", "created_at"],
+        sections=Sections.by_month(utc_date("created_at")),
     )
 
     def apply(load: str, rows: DataFrame) -> None:
-        created = F.expr(utc_date("created_at"))
-        counted, dates = stage_measured(
+        counted, months = stage_measured(
             rows.groupBy(*rows.columns).agg(F.count("*").alias("transactions")),
-            first=F.min(created),
-            last=F.max(F.date_add(created, FIRST_DAYS)),
+            first_weeks=months_near("created_at", 0, _WEEK),
+            weeks_before=months_near("block_time", -_WEEK, 0),
         )
         fresh = activity.append(load, counted.where("block_time IS NOT NULL"))
-        known = activation.read(matching=counted.select("wallet").distinct()).select(*activation.key)
+        near = activation.read(months["first_weeks"] + months["weeks_before"], counted.select("wallet").distinct())
+        known = near.select(*activation.key)
         new = unseen(counted.select(*activation.key).dropna(), known, activation.key)
         weeks = _first_weeks(
             derive(new, is_new="true").union(derive(known, is_new="false")),
-            derive(activity.read(months_between(**dates)), is_new="true").union(derive(fresh, is_new="false")),
+            derive(activity.read(months["first_weeks"]), is_new="true").union(derive(fresh, is_new="false")),
         )
         changes = weeks.where("is_new OR transactions > 0")
         activation.accumulate(load, changes, transactions=F.sum("transactions"), first_time=F.min("first_time"))

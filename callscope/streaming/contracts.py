@@ -19,10 +19,10 @@ from callscope.operators.joins import unseen
 from callscope.operators.labels import custom_labels
 from callscope.operators.protocols import protocol_calls
 from callscope.operators.transactions import executions, outside_calls
-from callscope.session import stage
+from callscope.session import stage_measured
 from callscope.settings import RECENT_DAYS, at_least
 from callscope.sources.outputs import Output
-from callscope.sources.stored_tables import AppendTable, KeyedTable
+from callscope.sources.stored_tables import AppendTable, KeyedTable, Sections
 from callscope.sources.tables import Tables
 from callscope.streaming.runner import Schedule, arrivals, run_loads, run_upserts
 
@@ -36,24 +36,27 @@ def stream_contract_stats(
     destination and wallet once, and an increment adds the number of its pairs that are new.
     """
     tables, out = Tables(spark, source), Output(spark, output)
-    counted = AppendTable(spark, out.path("contract_wallets"), "destination binary, wallet binary")
+    by_pair = Sections.by_hash("destination", "wallet")
+    counted = AppendTable(spark, out.path("contract_wallets"), "destination binary, wallet binary", by_pair)
     stats = KeyedTable(
         spark,
         out.path("contract_stats"),
         "destination binary, interaction_count bigint, unique_safe_wallets bigint, "
         "first_interaction_date date, last_interaction_date date",
         key=["destination"],
+        sections=Sections.by_hash("destination"),
     )
 
     def apply(load: str, rows: DataFrame) -> None:
-        pairs = stage(
+        pairs, touched = stage_measured(
             rows.groupBy(*counted.columns).agg(
                 F.count("*").alias("interaction_count"),
                 F.min("block_date").alias("first_interaction_date"),
                 F.max("block_date").alias("last_interaction_date"),
-            )
+            ),
+            buckets=by_pair.touched(),
         )
-        new_pairs = counted.append(load, unseen(pairs, counted.read(), counted.columns))
+        new_pairs = counted.append(load, unseen(pairs, counted.read(touched["buckets"]), counted.columns))
         stats.accumulate(
             load,
             pairs.unionByName(derive(new_pairs, unique_safe_wallets="1L"), allowMissingColumns=True),
@@ -79,6 +82,7 @@ def stream_combined_interactions(
         out.path("labelled_interactions"),
         f"address string, {TOTAL} bigint, custom_label string",
         key=["address"],
+        sections=Sections.by_hash("address"),
     )
     totals = interaction_totals(count_calls(_arriving_calls(tables, schedule), "target"))
     run_upserts(totals, report, schedule, finish=lambda changed: join_by_address(changed, labels))
@@ -97,6 +101,7 @@ def stream_new_contracts(
         out.path("lookup_queue"),
         "target string, first_seen timestamp, first_wallet string",
         key=["target"],
+        sections=Sections.by_hash("target"),
     )
     first_calls = (
         _arriving_calls(tables, schedule)
@@ -128,6 +133,7 @@ def stream_protocol_windows(
         Output(spark, output).path(f"protocol_windows_{days}_days"),
         "window_start timestamp, window_end timestamp, protocol string, calls bigint, batched_calls bigint",
         key=["window_start", "window_end", "protocol"],
+        sections=Sections.by_month(utc_date("window_start")),
     )
 
     def apply(load: str, rows: DataFrame) -> None:

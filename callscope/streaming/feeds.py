@@ -11,7 +11,7 @@ from callscope.operators.transactions import executions, select_multisend
 from callscope.session import stage, stage_measured
 from callscope.sources.outputs import Output
 from callscope.sources.schemas import SOURCE_TABLES
-from callscope.sources.stored_tables import AppendTable, months_of
+from callscope.sources.stored_tables import AppendTable, Sections
 from callscope.sources.tables import Tables
 from callscope.streaming.runner import Schedule, arrivals, run, run_loads
 
@@ -52,12 +52,12 @@ def stream_dedupe_transactions(
         spark,
         Output(spark, output).path("distinct_transactions"),
         f"{SOURCE_TABLES['wallet_transactions']}, fingerprint binary",
-        dated_by="block_date",
+        Sections.by_month("block_date"),
     )
 
     def apply(load: str, rows: DataFrame) -> None:
         arrived, measured = stage_measured(
-            rows.select("tx_hash", "block_date").distinct(), months=months_of("block_date")
+            rows.select("tx_hash", "block_date").distinct(), months=table.sections.touched()
         )
         alike = lookup_join(table.read(measured["months"]), arrived, arrived.columns, "left_semi")
         known = stage(alike.select("fingerprint"))

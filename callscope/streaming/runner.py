@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from callscope.session import stage
+from callscope.session import stage, temporary_stages
 from callscope.sources.stored_tables import KeyedTable
 from callscope.sources.tables import Tables
 
@@ -45,10 +45,14 @@ def run_loads(stream: DataFrame, apply: Callable[[str, DataFrame], None], table_
     """Hand each increment to `apply(load, rows)`.
 
     After a stop, Spark replays the unfinished increment under the same name, and the stored tables that
-    already have a load of that name skip it.
+    already have a load of that name skip it. What an increment stages is released when it ends.
     """
-    writer = stream.writeStream.outputMode("update")
-    run(writer.foreachBatch(lambda rows, number: apply(f"increment-{number}", rows)), table_path, schedule)
+
+    def apply_increment(rows: DataFrame, number: int) -> None:
+        with temporary_stages(rows.sparkSession):
+            apply(f"increment-{number}", rows)
+
+    run(stream.writeStream.outputMode("update").foreachBatch(apply_increment), table_path, schedule)
 
 
 def run_upserts(

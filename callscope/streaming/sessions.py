@@ -1,25 +1,28 @@
 """Working sessions: runs of a wallet's transactions with no pause of more than 30 minutes.
 
 Time is cut into slots as long as that pause. The rows of a wallet within one slot always belong to the
-same session, so they are aggregated before anything is ordered, and the calendar bounds what a window
-sees of even the busiest wallet.
+same session, so they are aggregated before anything is ordered. A session is stored under every month that
+it reaches into, so an increment reads only the months of its own rows, and those bound what a window sees of
+even the busiest wallet.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
+from callscope.functions.dates import MICROS_PER_MINUTE, month_of, months_spanned, time_slot, utc_date
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import lookup_join
 from callscope.operators.transactions import executions
 from callscope.session import stage_measured
 from callscope.sources.outputs import Output
-from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
+from callscope.sources.stored_tables import AppendTable, KeyedTable, Sections, months_near
 from callscope.sources.tables import Tables
 from callscope.streaming.runner import Schedule, arrivals, run_loads
 
 MAX_PAUSE = 30 * MICROS_PER_MINUTE
 
+_MONTHS = months_spanned("first_time", "last_time")
+
 
 def stream_wallet_sessions(
     spark: SparkSession, source: str, output: str | None = None, schedule: Schedule = Schedule()
@@ -31,26 +34,28 @@ def stream_wallet_sessions(
         out.path("session_activity"),
         "wallet binary, slot bigint, destination binary, first_time timestamp, last_time timestamp, "
         "transactions bigint",
-        dated_by=utc_date("first_time"),
+        Sections.by_month(utc_date("first_time")),
     )
     sessions = KeyedTable(
         spark,
         out.path("wallet_sessions"),
-        "wallet binary, first_time timestamp, last_time timestamp, transactions bigint, destinations bigint",
-        key=["wallet", "first_time"],
+        "wallet binary, first_time timestamp, last_time timestamp, transactions bigint, destinations bigint, "
+        "filed_under date",
+        key=["wallet", "first_time", "filed_under"],
+        sections=Sections.by_month("filed_under"),
     )
 
     def apply(load: str, rows: DataFrame) -> None:
         fresh = activity.append(load, _spans(rows, "wallet", "slot", "destination"))
-        stored = sessions.read(matching=fresh.select("wallet").distinct())
-        merged = _merge(stored, _spans(fresh, "wallet", "slot"))
-        merged, changed = stage_measured(
-            merged, first=F.expr(f"min({utc_date('first_time')})"), last=F.expr(f"max({utc_date('last_time')})")
-        )
+        reach = months_near("first_time", -MAX_PAUSE, 2 * MAX_PAUSE)
+        spans, touched = stage_measured(_spans(fresh, "wallet", "slot"), months=reach)
+        stored = sessions.read(touched["months"], spans.select("wallet").distinct()).drop("filed_under").distinct()
+        merged, changed = stage_measured(_merge(stored, spans), months=F.expr(f"flatten(collect_set({_MONTHS}))"))
         grown = _spans(merged, "wallet", "session_start").drop("session_start")
         absorbed = merged.where("NOT is_new AND first_time > session_start")
-        counted = _with_destinations(grown, activity.read(months_between(**changed)))
-        sessions.upsert(load, counted, removed=absorbed)
+        counted = _with_destinations(grown, activity.read(changed["months"]))
+        filed = f"explode({_MONTHS}) AS filed_under"
+        sessions.upsert(load, counted.selectExpr("*", filed), removed=absorbed.selectExpr("*", filed))
 
     arriving = executions(arrivals(Tables(spark, source), schedule)).selectExpr(
         "wallet",
@@ -61,7 +66,8 @@ def stream_wallet_sessions(
         "1L AS transactions",
     )
     run_loads(arriving, apply, sessions.path, schedule)
-    return bytes_as_hex(sessions.read())
+    once_each = sessions.read().where(f"filed_under = {month_of(utc_date('first_time'))}")
+    return bytes_as_hex(once_each.drop("filed_under"))
 
 
 def _spans(rows: DataFrame, *key: str) -> DataFrame:

@@ -81,6 +81,10 @@ def transaction(wallet: bytes, calldata: bytes | None, at: str | datetime = "202
     return row | {"method": "execTransaction", "success": True, "input": calldata, "loaded_at": at} | changes
 
 
+def call(wallet: bytes, target: bytes, at: str | datetime = "2025-06-15", **changes) -> dict:
+    return transaction(wallet, exec_input(target), at, **changes)
+
+
 def abi(functions=(), events=()) -> str:
     entries = [("function", name) for name in functions] + [("event", name) for name in events]
     return json.dumps([{"type": kind, "name": name, "inputs": []} for kind, name in entries])

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from callscope.errors import MissingInputError, SettingError
 from callscope.operators.calls import calls
 from callscope.operators.transactions import executions
-from callscope.session import CHECKPOINT_SETTING, scratch_folder
+from callscope.session import CHECKPOINT_SETTING, scratch_folder, stage, temporary_stages
+from callscope.sources import folders
 from callscope.sources.csv_files import read_downloads, read_report, write_csv
 from callscope.sources.periods import replace_periods
 from callscope.sources.registry import BATCH, INFRASTRUCTURE, AddressRegistry, mainnet_entries
 from callscope.sources.snapshots import latest_snapshot, save_snapshot, snapshot_moments
-from callscope.sources.stored_tables import AppendTable, KeyedTable, months_between
+from callscope.sources.stored_tables import AppendTable, KeyedTable, Sections
 from callscope.sources.tables import Tables
 from tests.builders import moment
 from tests.comparing import in_order, rows_of, saved_lines
@@ -87,7 +88,7 @@ def test_rebuilding_periods_empties_those_left_without_rows_and_spares_the_rest(
 
 def test_a_load_is_appended_once_and_whole_or_not_at_all(spark, tmp_path):
     def reopened():
-        return AppendTable(spark, str(tmp_path), "id bigint, day date", dated_by="day")
+        return AppendTable(spark, str(tmp_path), "id bigint, day date", Sections.by_month("day"))
 
     rows = spark.range(3).selectExpr("id", "make_date(2025, id + 1, 9) AS day")
     assert rows_of(reopened().read()) == []
@@ -98,7 +99,7 @@ def test_a_load_is_appended_once_and_whole_or_not_at_all(spark, tmp_path):
     assert (reopened().loads, rows_of(reopened().read())) == (["first"], rows_of(rows))
     reopened().append("second", rows)
     assert rows_of(reopened().read([date(2025, 2, 1)]), "id") == [(1,), (1,)]
-    months = months_between(date(2025, 2, 20), date(2025, 3, 1))
+    months = [date(2025, 2, 1), date(2025, 3, 1), date(2025, 3, 1)]
     assert rows_of(reopened().read(months), "id") == [(1,), (1,), (2,), (2,)]
     with pytest.raises(SettingError, match="load's name"):
         reopened().append("../elsewhere", rows)
@@ -121,6 +122,32 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path)
     assert rows_of(table.read(matching=spark.createDataFrame([(9,), (9,), (5,)], "key int"))) == [(9, 7)]
 
 
+def test_only_a_busy_section_is_compacted_and_old_rows_are_seldom_rewritten(spark, tmp_path):
+    def reopened():
+        return AppendTable(spark, str(tmp_path), "id int, day date", Sections.by_month("day"), compact_after=2)
+
+    quiet, busy = date(2024, 1, 1), date(2025, 6, 1)
+    reopened().append("old", spark.createDataFrame([(-1, quiet)], "id int, day date"))
+    untouched = reopened().read([quiet]).inputFiles()
+    for load in range(7):
+        reopened().append(f"load-{load}", spark.createDataFrame([(load, busy)], "id int, day date"))
+    reopened().replace("load-6", spark.createDataFrame([(60, busy)], "id int, day date"))
+    assert rows_of(reopened().read(), "id") == [(number,) for number in (-1, 0, 1, 2, 3, 4, 5, 60)]
+    assert reopened().read([quiet]).inputFiles() == untouched
+    parts = {file.split("/")[-3] for file in reopened().read([busy]).inputFiles()}
+    assert sorted(part.split(".")[1] for part in parts) == ["0", "1", "2"]
+    assert rows_of(reopened().rows_of("load-0"), "id") == [(0,)]
+    with pytest.raises(SettingError, match="only the latest"):
+        reopened().replace("load-0", spark.range(0))
+
+
+def test_temporary_stages_go_when_their_block_ends(spark):
+    with temporary_stages(spark):
+        passing = stage(spark.range(3))
+        (file, *_), lasting = passing.inputFiles(), stage(passing, lasting=True)
+    assert lasting.count() == 3 and not folders.exists(spark, file)
+
+
 def test_a_registry_too_long_to_inline_gives_the_same_calls(spark, hostile_source):
     tables = Tables(spark, hostile_source)
     entries = tables.read("address_registry")

@@ -1,12 +1,17 @@
 """A stream's final table does not depend on arrival order, the split into increments, or restarts."""
 
 import time
+from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark import InheritableThread
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from callscope.crosscheck import duckdb_sql
+from callscope.session import shared_folder
+from callscope.sources import folders
 from callscope.sources.stored_tables import AppendTable, KeyedTable
 from callscope.streaming import activation, contracts, feeds, sessions
 from callscope.streaming.runner import Schedule
@@ -100,3 +105,43 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert listed() == [("10:00", "10:00", 1, 1), ("11:00", "11:00", 1, 1), ("11:30", "11:30", 1, 1)]
     build.add_file(source, "wallet_transactions", acting("10:30", "09:45"))
     assert listed() == [("09:45", "11:00", 4, 2), ("11:30", "11:30", 1, 1)]
+
+
+def test_a_session_is_found_from_every_month_that_it_reaches_into(spark, tmp_path):
+    start = build.moment("2025-01-31 20:00")
+    steady = [build.call(address(1), address(2), start + timedelta(minutes=30 * step)) for step in range(1_500)]
+    source = build.write_source(tmp_path, wallet_transactions=steady[1:-1])
+    sessions.stream_wallet_sessions(spark, source, tmp_path)
+    for row in (steady[-1], steady[0]):
+        build.add_file(source, "wallet_transactions", [row])
+    found = sessions.stream_wallet_sessions(spark, source, tmp_path, FILE_BY_FILE)
+    assert [(f"{first:%m-%d}", f"{last:%m-%d}", count) for _, first, last, count, _ in rows_of(found)] == [
+        ("01-31", "03-04", 1_500)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (contracts.stream_contract_stats, 2),
+        (sessions.stream_wallet_sessions, 2),
+        (activation.stream_wallet_activation, 1),
+    ],
+)
+def test_one_late_row_reads_one_section_of_each_table_and_leaves_no_scratch(spark, tmp_path, job, tables):
+    days = [f"2024-{month:02d}-15" for month in range(1, 13)]
+    source = build.write_source(
+        tmp_path,
+        wallet_transactions=[build.call(address(1), address(100 + number), day) for number, day in enumerate(days)],
+        wallets=[{"address": address(1), "created_at": build.moment(day)} for day in days],
+    )
+    job(spark, source, tmp_path)
+    build.add_file(source, "wallet_transactions", [build.call(address(1), address(103), "2024-04-15 00:10")])
+    staged = folders.matching(spark, f"{shared_folder(spark)}/{{stage,temporary}}-*")
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+        result = job(spark, source, tmp_path)
+    paths = [path.split("/") for call in read.call_args_list[:-1] for path in call.args[1:]]
+    sections = {(path[-4], path[-1]) for path in paths if path[-1].startswith(("month=", "bucket="))}
+    assert len(sections) == len(dict(sections)) == tables
+    assert folders.matching(spark, f"{shared_folder(spark)}/{{stage,temporary}}-*") == staged
+    assert_matches_sql(result, source, duckdb_sql(job.__name__))
