@@ -9,8 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Scores are compared at this resolution, which bounds the rows that `area_under_roc` collects.
-SCORE_STEPS = 10_000
+from callscope.operators.ordering import SortedSlices
 
 
 def held_out(address: str) -> str:
@@ -43,11 +42,11 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str, rows:
 
 
 def area_under_roc(scored: DataFrame, label: str) -> dict:
-    """The `positives`, `negatives` and `auc` of the column `score`. `auc` is None without both classes."""
-    steps = scored.groupBy(F.floor(F.col("score") * SCORE_STEPS)).agg(F.count_if(label), F.count_if(~F.col(label)))
-    positives = negatives = wins = 0
-    for _, more_positives, more_negatives in sorted(steps.collect()):
-        wins += more_positives * (negatives + more_negatives / 2)
-        positives, negatives = positives + more_positives, negatives + more_negatives
-    auc = wins / (positives * negatives) if positives and negatives else None
-    return {"positives": positives, "negatives": negatives, "auc": auc}
+    """The `positives`, `negatives` and exact `auc` of the column `score`. `auc` is None without both classes."""
+    tied = scored.groupBy("score").agg(F.count_if(label).alias("ones"), F.count_if(~F.col(label)).alias("zeros"))
+    ranked = SortedSlices(tied, [], ["score"]).sum_before("beaten", "zeros").rows
+    return ranked.selectExpr(
+        "coalesce(sum(ones), 0) AS positives",
+        "coalesce(sum(zeros), 0) AS negatives",
+        "try_divide(sum(ones * (beaten + zeros / 2)), double(sum(ones)) * sum(zeros)) AS auc",
+    ).first().asDict()

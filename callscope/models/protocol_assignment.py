@@ -4,7 +4,7 @@ The model is a table of rules, each from one trait of a contract to a protocol.
 and applied by a join, so it holds up with any number of protocols and traits.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.replies import abi_entries
@@ -12,13 +12,15 @@ from callscope.models.logistic import held_out
 from callscope.operators.contracts import IS_DESCRIBED, current_lookups, with_logic_lookup
 from callscope.operators.joins import lookup_join
 from callscope.operators.protocols import memberships
-from callscope.session import materialize, materialize_measured
+from callscope.session import materialize, materialize_measured, stage
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
 
-# A rule must be right this often. The rules of a trait exclude each other, so it has at most ten.
-MIN_RULE_PRECISION = 0.1
+# The rules of a trait exclude each other, so at most ten of them are right this often.
+STRONG_PRECISION = 0.1
 
+# The fourth power lets one telling trait outvote the many that contracts of all protocols have.
+_VOTE = "pow(precision, 4)"
 _IN_TRAINING = "known_protocol IS NOT NULL AND NOT held_out"
 
 
@@ -33,12 +35,7 @@ def learn_protocol_assignment(spark: SparkSession, source: str, output: str | No
         training=F.expr(f"count_if({_IN_TRAINING})"),
     )
     traits = contracts.selectExpr("address", "known_protocol", "held_out", "explode(traits) AS trait")
-    votes = lookup_join(traits.select("address", "trait"), _rules(traits.where(_IN_TRAINING)), "trait", "inner")
-    # The fourth power lets one telling trait outvote the many that contracts of all protocols have.
-    backed = votes.groupBy("address", "protocol").agg(
-        F.expr("round(sum(pow(precision, 4)), 9) AS backing"), F.max("precision").alias("precision")
-    )
-    best = backed.groupBy("address").agg(F.max(F.struct("backing", "precision", "protocol")).alias("best"))
+    best = most_backed(traits.select("address", "trait"), stage(_rules(traits.where(_IN_TRAINING))))
 
     sizes = contracts.where(_IN_TRAINING).groupBy("known_protocol").count()
     commonest, size = sizes.orderBy(F.desc("count"), "known_protocol").first() or (None, 0)
@@ -58,6 +55,31 @@ def learn_protocol_assignment(spark: SparkSession, source: str, output: str | No
     return suggested
 
 
+def most_backed(traits: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each `address`, as `best`, the protocol that all rules of its traits together back most.
+
+    A common trait has a weak rule for nearly every protocol. The strong rules vote first, and the weak ones are
+    joined only for the contracts whose winner they could still change, so the winner is always that of all rules.
+    """
+    is_strong = F.col("precision") >= STRONG_PRECISION
+    in_order = Window.partitionBy("address").orderBy(F.desc("best"))
+    leaders = _backing(traits, rules.where(is_strong)).withColumns(
+        {"place": F.row_number().over(in_order), "next": F.lead("best").over(in_order)}
+    )
+    weak = rules.where(~is_strong).groupBy("trait").agg(F.expr(f"max({_VOTE}) AS vote"))
+    slack = lookup_join(traits, weak, "trait").groupBy("address").agg(F.expr("coalesce(sum(vote), 0) AS slack"))
+    settled = leaders.where("place = 1").join(slack, "address")
+    settled = stage(settled.where("best.backing - coalesce(next.backing, 0) > slack + 1e-12").select("address", "best"))
+    contested = _backing(traits.join(settled, "address", "left_anti"), rules)
+    return settled.union(contested.groupBy("address").agg(F.max("best")))
+
+
+def _backing(traits: DataFrame, rules: DataFrame) -> DataFrame:
+    votes = lookup_join(traits, rules, "trait", "inner").groupBy("address", "protocol")
+    backed = votes.agg(F.expr(f"round(sum({_VOTE}), 14) AS backing"), F.max("precision").alias("precision"))
+    return backed.select("address", F.struct("backing", "precision", "protocol").alias("best"))
+
+
 def _described_contracts(responses: DataFrame, protocol_contracts: DataFrame) -> DataFrame:
     """Each described contract with its `traits` and, if it belongs to exactly one, its `known_protocol`.
 
@@ -82,5 +104,4 @@ def _rules(training_traits: DataFrame) -> DataFrame:
     """Each `trait` with the protocols that it points to. The added 1 marks down rules seen only once."""
     together = materialize(training_traits.groupBy("trait", F.col("known_protocol").alias("protocol")).count())
     totals = together.groupBy("trait").agg(F.sum("count").alias("total"))
-    rated = lookup_join(together, totals, "trait").selectExpr("trait", "protocol", "count / (total + 1) AS precision")
-    return rated.where(f"precision >= {MIN_RULE_PRECISION}")
+    return lookup_join(together, totals, "trait").selectExpr("trait", "protocol", "count / (total + 1) AS precision")

@@ -1,29 +1,30 @@
-"""Which protocols a wallet will take up next, from what wallets with the same favourites use.
+"""Which protocols a wallet will take up next, from what the other users of its protocols use.
 
-This is a nearest-neighbour model. A wallet is described by its few most called protocols, and each
-protocol by the others that its fans use most. The work is linear in the number of wallet and protocol
-pairs: no wallet's protocols are all paired up, and no wallet is scored against every protocol.
+This is a neighbour model over every pair of wallet and protocol. A protocol's neighbours are the others that its
+users call, and a wallet's score for one is the sum over all its own protocols, weighted by its use of them. The
+best scores are exact, but are found without scoring every wallet against every protocol (Fagin and others, 2003).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callscope.operators.columns import bytes_as_hex, derive
-from callscope.operators.joins import lookup_join, spread
+from callscope.operators.joins import lookup_join, spread, tiled_join
 from callscope.operators.ordering import with_position
 from callscope.operators.protocols import protocol_calls
 from callscope.plans.inputs import all_calls
-from callscope.session import materialize
+from callscope.session import stage, stage_measured
 from callscope.settings import TRAIN_BEFORE, Day, at_least, calendar_day
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
 
-FAVOURITES = 8
-NEIGHBOURS = 25
-
-# Evidence that a protocol's fans must gather before its neighbours count in full.
-SHRINKAGE = 5.0
+# Evidence that a protocol's users must gather before its neighbours count in full.
+SHRINKAGE = 1.0
 
+# The search reads this many of each protocol's neighbours at first, and this many times more on each further pass.
+_DEPTH = 20
 _PLACES_PER_ROW = 1_000
 
 
@@ -36,37 +37,60 @@ def recommend_protocols(
     """
     tables, count = Tables(spark, source), at_least(count, 1, "count")
     dated = derive(all_calls(tables), early=f"block_date < DATE'{calendar_day(train_before, 'train_before')}'")
-    usage = materialize(
+    usage = stage(
         protocol_calls(dated, tables.read("protocol_contracts"), "wallet", "early")
         .groupBy("wallet", "protocol")
         .agg(F.expr("sum(if(early, calls, 0)) AS calls"))
     )
     training, taken_up = usage.where("calls > 0"), usage.where("calls = 0")
-    breadth = materialize(training.groupBy("wallet").agg(F.count("*").alias("protocols")))
+    breadth = stage(training.groupBy("wallet").agg(F.count("*").alias("protocols"), F.expr("sum(sqrt(calls)) AS use")))
 
-    popular = materialize(_best_unused(_most_used(training, breadth, count), training, count))
-    # Popularity only breaks ties, and fills the lists of wallets whose neighbours are all used up.
-    candidates = _from_neighbours(training, breadth).union(popular.selectExpr("wallet", "protocol", "1e-6 * score"))
-    recommended = materialize(_best_unused(candidates, training, count))
+    unused = _most_used(training, breadth, count).join(training, ["wallet", "protocol"], "left_anti")
+    popular = stage(_best(unused, count))
+    seeds = stage(derive(lookup_join(training, breadth, "wallet"), weight="sqrt(calls) / use"))
+    recommended = _best_neighbours(seeds, _neighbours(seeds), popular, count)
     Output(spark, output).note("recommendations", _hit_rates(taken_up, breadth, recommended, popular))
     return bytes_as_hex(recommended)
 
 
-def _from_neighbours(training: DataFrame, breadth: DataFrame) -> DataFrame:
-    """Candidate scores from the neighbours of each wallet's favourites. Wallets that use everything weigh less."""
-    favourites = _best(training, "wallet", F.desc("calls"), FAVOURITES).selectExpr("wallet", "protocol AS favourite")
-    favourites = materialize(favourites.join(breadth, "wallet"))
-    together = materialize(
-        lookup_join(training, favourites, "wallet", "inner")
-        .where("protocol <> favourite")
-        .groupBy("favourite", "protocol")
-        .agg(F.expr("round(sum(1 / sqrt(protocols)), 9) AS evidence"))
-    )
-    totals = together.groupBy("favourite").agg(F.sum("evidence").alias("total"))
-    neighbours = _best(together, "favourite", F.desc("evidence"), NEIGHBOURS).join(totals, "favourite")
-    return lookup_join(favourites, neighbours, "favourite", "inner").selectExpr(
-        "wallet", "protocol", f"evidence / (total + {SHRINKAGE}) AS score"
-    )
+def _neighbours(seeds: DataFrame) -> DataFrame:
+    """For each protocol (`seed`): every other `protocol` that shares a user, with its `strength` and `place`.
+
+    Wallets that use everything weigh less, and their pairs are cut into tiles.
+    """
+    votes = seeds.selectExpr("wallet", "protocol AS seed", "weight / sqrt(protocols) AS vote")
+    pairs = tiled_join(votes, seeds.select("wallet", "protocol"), "wallet").where("seed <> protocol")
+    together = stage(pairs.groupBy("seed", "protocol").agg(F.expr("round(sum(vote), 12) AS evidence")))
+    totals = together.groupBy("seed").agg(F.sum("evidence").alias("total"))
+    rated = derive(lookup_join(together, totals, "seed"), strength=f"evidence / (total + {SHRINKAGE})")
+    return stage(with_position(rated.drop("evidence", "total"), "place", [F.desc("strength"), "protocol"], ["seed"]))
+
+
+def _best_neighbours(seeds: DataFrame, neighbours: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Each wallet's best `count` new protocols. Popularity only breaks ties and fills lists that stay short.
+
+    A pass scores, in full, the protocols among the strongest neighbours of the wallet's own. Any other scores at
+    most what the next strongest would add up to. Only the wallets whose list that could change go on.
+    """
+    seeds, settled, depth = seeds.selectExpr("wallet", "protocol AS seed", "weight"), [], _DEPTH
+    while True:
+        used = seeds.selectExpr("wallet", "seed AS protocol")
+        near = lookup_join(seeds, neighbours.where(f"place <= {depth}"), "seed", "inner")
+        offered = near.selectExpr("wallet", "protocol", "0D AS bonus").union(
+            popular.selectExpr("wallet", "protocol", "1e-6 * score")
+        )
+        candidates = offered.groupBy("wallet", "protocol").agg(F.max("bonus").alias("bonus"))
+        pairs = tiled_join(stage(candidates.join(used, used.columns, "left_anti")), seeds, "wallet")
+        scored = lookup_join(pairs, neighbours, ["seed", "protocol"]).groupBy("wallet", "protocol")
+        scored = scored.agg(F.expr("round(coalesce(sum(weight * strength), 0) + max(bonus), 12) AS score"))
+        beyond = lookup_join(seeds, neighbours.where(f"place = {depth + 1}"), "seed", "inner").groupBy("wallet")
+        best = _best(scored, count).join(beyond.agg(F.expr("sum(weight * strength) AS bound")), "wallet", "left")
+        is_open = f"bound IS NOT NULL AND count_if(score > bound) OVER (PARTITION BY wallet) < {count}"
+        best, counted = stage_measured(derive(best, is_open=is_open), open=F.count_if("is_open"))
+        settled.append(best.where("NOT is_open").drop("bound", "is_open"))
+        if not counted["open"]:
+            return reduce(DataFrame.union, settled)
+        seeds, depth = stage(lookup_join(seeds, best.where("is_open"), "wallet", "left_semi")), depth * _DEPTH
 
 
 def _most_used(training: DataFrame, breadth: DataFrame, count: int) -> DataFrame:
@@ -80,16 +104,10 @@ def _most_used(training: DataFrame, breadth: DataFrame, count: int) -> DataFrame
     return lookup_join(places, ranking, "place", "inner").selectExpr("wallet", "protocol", "1 / place AS score")
 
 
-def _best_unused(candidates: DataFrame, training: DataFrame, count: int) -> DataFrame:
-    scored = candidates.groupBy("wallet", "protocol").agg(F.expr("round(sum(score), 14) AS score"))
-    unused = scored.join(training, ["wallet", "protocol"], "left_anti")
-    return _best(unused, "wallet", F.desc("score"), count).select("wallet", "rank", "protocol", "score")
-
-
-def _best(rows: DataFrame, key: str, order: Column, count: int) -> DataFrame:
-    """Each key's best `count` protocols with their `rank`. Spark trims every task's rows before the shuffle."""
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(order, "protocol")))
-    return ranked.where(F.col("rank") <= count)
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    """Each wallet's best `count` protocols with their `rank`. Spark trims every task's rows before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("wallet").orderBy(F.desc("score"), "protocol"))
+    return scored.select("wallet", rank.alias("rank"), "protocol", "score").where(F.col("rank") <= count)
 
 
 def _hit_rates(taken_up: DataFrame, trained_wallets: DataFrame, recommended: DataFrame, popular: DataFrame) -> dict:

@@ -1,40 +1,50 @@
 """Transactions that break the habits of their wallet.
 
 Each broken habit scores its surprise in bits: minus the binary logarithm of how often the wallet did such
-a thing before. A wallet that always calls new addresses is therefore not flagged for one more.
+a thing before. A wallet that always calls new addresses is therefore not flagged for one more. A short
+history is filled up with what all wallets do, so every wallet is judged, even on its first transaction.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions import tokens, uint256
 from callscope.functions.dates import MICROS_PER_HOUR, time_slot
 from callscope.functions.sqltext import zeros
 from callscope.functions.words import WORD_BYTES
+from callscope.operators.calls import calls_with_data
 from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.joins import lookup_join
-from callscope.plans.inputs import all_calls_with_data
-from callscope.session import materialize, materialize_measured, stage
+from callscope.operators.transactions import executions
+from callscope.session import materialize, materialize_measured, stage, stage_measured
 from callscope.settings import TRAIN_BEFORE, Day, calendar_day
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
 
-MIN_HISTORY = 10
-MIN_AMOUNTS = 5
-MAX_BITS = 30
 DAY_PARTS = 6
 
+# What all wallets do weighs as much as this many calls of a wallet's own.
+PRIOR_CALLS = 2
+
 # Amounts are compared by order of magnitude, and never held to a narrower spread than this.
 MIN_SPREAD = 0.5
 
-_AMOUNT_DEVIATION = f"(magnitude - usual_magnitude) / greatest(spread, {MIN_SPREAD})"
+
+def _shrunk(own_total: str, own_count: str, usual: str) -> str:
+    return f"((coalesce({own_total}, 0) + {PRIOR_CALLS} * {usual}) / (coalesce({own_count}, 0) + {PRIOR_CALLS}))"
+
+
+_SPREAD = f"greatest(sqrt({_shrunk('amounts * own_variance', 'amounts', 'usual_variance')}), {MIN_SPREAD})"
+_DEVIATION = f"(magnitude - {_shrunk('amounts * own_magnitude', 'amounts', 'usual_magnitude')}) / {_SPREAD}"
 _SURPRISES = {
-    "new_target": "CASE WHEN to_target IS NULL THEN -log2((targets_called_once + 1) / (history + 2)) END",
-    "odd_amount": f"CASE WHEN {_AMOUNT_DEVIATION} > 2 THEN pow({_AMOUNT_DEVIATION}, 2) / 2 / ln(2) END",
-    "unexpected_delegate_call": """
+    "new_target": f"CASE WHEN is_new_target THEN -log2({_shrunk('targets_called_once', 'history', 'usually_new')}) END",
+    "odd_amount": f"CASE WHEN {_DEVIATION} > 2 THEN pow({_DEVIATION}, 2) / 2 / ln(2) END",
+    "unexpected_delegate_call": f"""
         CASE WHEN delegates AND coalesce(delegated_to_target, 0) = 0
-        THEN -log2((delegate_targets + 0.1) / (history + 1)) END""",
-    "odd_hour": "CASE WHEN by_day_part[day_part] = 0 THEN log2(transactions + 1) END",
+        THEN -log2({_shrunk("delegate_targets", "history", "usually_delegates")}) END""",
+    "odd_hour": f"""
+        CASE WHEN coalesce(by_day_part[day_part] = 0, usual_day_parts[day_part] < 1 / {DAY_PARTS})
+        THEN -log2({_shrunk("0", "transactions", "usual_day_parts[day_part]")}) END""",
 }
 
 
@@ -45,30 +55,32 @@ def detect_unusual_wallet_activity(
     train_before: Day = TRAIN_BEFORE,
     min_bits: float = 7.0,
 ) -> DataFrame:
-    """Learn each wallet's habits before `train_before` and flag the later transactions that break them.
+    """Learn each wallet's habits before `train_before` and score every later transaction against them.
 
-    One row per flagged transaction, with its most surprising call, that call's `score` in bits and the
-    `reasons` for it. Wallets with fewer than ten earlier calls have no habits yet and are not judged.
+    One row per transaction, with its most surprising call, that call's `score` in bits and the `reasons` for it.
+    It is `flagged` from `min_bits` on, and always for a delegate call by a wallet that had never made one.
     """
-    described = stage(_described_calls(all_calls_with_data(Tables(spark, source))))
+    tables = Tables(spark, source)
+    made = calls_with_data(executions(tables.transactions), tables.registry, keep_rejects=True)
+    described = stage(_described_calls(made))
     is_early = F.col("block_date") < calendar_day(train_before, "train_before")
-    judged = _with_habits(described.where(~is_early), described.where(is_early))
+    judged = _with_habits(described.where(~is_early), described.where(is_early).where("target IS NOT NULL"))
     scored = derive(
         derive(judged, **_SURPRISES),
-        score="round(" + " + ".join(f"least(coalesce({habit}, 0), {MAX_BITS})" for habit in _SURPRISES) + ", 3)",
+        score="round(" + " + ".join(f"coalesce({habit}, 0)" for habit in _SURPRISES) + ", 3)",
         reasons="concat_ws(',', " + ", ".join(f"if({habit} > 0, '{habit}', NULL)" for habit in _SURPRISES) + ")",
     )
-    worst = F.max(F.struct("score", "call_number", "target", "reasons")).alias("worst")
-    flagged = scored.where(F.col("score") >= min_bits).groupBy("wallet", "tx_hash", "block_time").agg(worst)
-    flagged, figures = materialize_measured(
-        flagged.select(
-            "wallet", "tx_hash", "block_time", "worst.call_number", "worst.target", "worst.reasons", "worst.score"
-        ),
-        flagged_transactions=F.count("*"),
-        **{habit: F.count_if(F.col("reasons").contains(habit)) for habit in _SURPRISES},
+    flagged = (F.col("score") >= min_bits) | F.expr("delegates AND coalesce(delegate_targets, 0) = 0")
+    worst = F.max(F.struct(flagged.alias("flagged"), "score", "call_number", "target", "reasons")).alias("worst")
+    transactions = scored.groupBy("wallet", "tx_hash", "block_time").agg(worst).select("*", "worst.*")
+    transactions, figures = materialize_measured(
+        transactions.select("wallet", "tx_hash", "block_time", "call_number", "target", "reasons", "score", "flagged"),
+        scored_transactions=F.count("*"),
+        flagged_transactions=F.count_if("flagged"),
+        **{habit: F.count_if(F.col("flagged") & F.col("reasons").contains(habit)) for habit in _SURPRISES},
     )
     Output(spark, output).note("unusual_activity", figures)
-    return bytes_as_hex(flagged)
+    return bytes_as_hex(transactions)
 
 
 def _described_calls(calls: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ def _described_calls(calls: DataFrame) -> DataFrame:
 
 
 def _with_habits(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The later calls of wallets with enough history, each beside what its wallet did earlier."""
+    """Every later call beside what its wallet, and what all wallets, did earlier."""
     by_target = materialize(
         earlier.groupBy("wallet", "target").agg(
             F.count("*").alias("to_target"),
@@ -108,13 +120,34 @@ def _with_habits(later: DataFrame, earlier: DataFrame) -> DataFrame:
         F.expr(f"array({', '.join(part_sums)}) AS by_day_part"),
         F.expr(f"{' + '.join(part_sums)} AS transactions"),
     )
-    by_asset = earlier.groupBy("wallet", "asset").agg(
-        F.count("magnitude").alias("amounts"),
-        F.avg("magnitude").alias("usual_magnitude"),
-        F.stddev("magnitude").alias("spread"),
+    day_parts = [_overall_share(f"by_day_part[{part}]", "transactions", DAY_PARTS) for part in range(DAY_PARTS)]
+    by_wallet, overall = stage_measured(
+        by_wallet,
+        usually_new=_overall_share("targets_called_once", "history", 2),
+        usually_delegates=_overall_share("delegate_targets", "history", 2),
+        usual_day_parts=F.array(*day_parts),
     )
-    judged = lookup_join(later, by_wallet.where(f"history >= {MIN_HISTORY}"), "wallet", "inner")
+    amounts = earlier.where("magnitude IS NOT NULL")
+    moments = F.avg("magnitude"), F.var_pop("magnitude")
+    own = amounts.groupBy("wallet", "asset").agg(F.count("*"), *moments)
+    usual = amounts.groupBy("asset").agg(*moments).toDF("asset", "usual_magnitude", "usual_variance")
+    any_magnitude, any_variance = amounts.agg(*moments).first()
+
+    judged = lookup_join(later, by_wallet, "wallet")
     judged = lookup_join(
         judged, by_target.select("wallet", "target", "to_target", "delegated_to_target"), ["wallet", "target"]
     )
-    return lookup_join(judged, by_asset.where(f"amounts >= {MIN_AMOUNTS}"), ["wallet", "asset"])
+    own = own.toDF("wallet", "asset", "amounts", "own_magnitude", "own_variance")
+    return lookup_join(lookup_join(judged, own, ["wallet", "asset"]), usual, "asset").withColumns(
+        {
+            "is_new_target": F.expr("target IS NOT NULL AND to_target IS NULL"),
+            "usual_magnitude": F.coalesce("usual_magnitude", F.lit(any_magnitude)),
+            "usual_variance": F.coalesce("usual_variance", F.lit(any_variance)),
+            **{name: F.lit(share) for name, share in overall.items()},
+        }
+    )
+
+
+def _overall_share(part: str, whole: str, outcomes: int) -> Column:
+    """Aggregate: a share over all wallets, smoothed so that it is never 0."""
+    return F.expr(f"(coalesce(sum({part}), 0) + 1) / (coalesce(sum({whole}), 0) + {outcomes})")

@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from callscope.crosscheck import duckdb_sql
+from callscope.models import recommender
 from callscope.models.failure_risk import predict_transaction_failure
-from callscope.models.protocol_assignment import learn_protocol_assignment
+from callscope.models.protocol_assignment import learn_protocol_assignment, most_backed
 from callscope.models.recommender import recommend_protocols
 from callscope.models.segments import SHARES, cluster_wallets
 from callscope.models.token_classifier import learn_token_classifier
@@ -52,7 +54,7 @@ def test_tokens_are_recognised_from_their_calls(spark, large, tmp_path):
     scored = learn_token_classifier(spark, large, tmp_path).where("held_out AND is_token IS NOT NULL")
     quality = area_under_roc(rows_of(scored, "is_token", "score"))
     assert quality >= 0.8
-    assert noted(tmp_path, "token_classifier")["held_out"]["auc"] == pytest.approx(quality, abs=0.01)
+    assert noted(tmp_path, "token_classifier")["held_out"]["auc"] == pytest.approx(quality)
 
 
 def test_protocols_are_suggested_for_held_out_contracts(spark, large, tmp_path):
@@ -62,10 +64,37 @@ def test_protocols_are_suggested_for_held_out_contracts(spark, large, tmp_path):
     assert noted(tmp_path, "protocol_assignment")["held_out"]["accuracy"] == pytest.approx(sum(right) / len(right))
 
 
+def test_weak_rules_vote_too(spark):
+    rules = [("name", "A", 0.11), ("other", "C", 0.9), ("rare", "D", 0.01)] + [(word, "B", 0.09) for word in "xyz"]
+    held = {"outvoted": ["name", "x", "y", "z"], "settled": ["other", "x"], "faint": ["rare"], "narrow": ["name", "x"]}
+    traits = spark.createDataFrame([(name, trait) for name in held for trait in held[name]], ["address", "trait"])
+    best = most_backed(traits, spark.createDataFrame(rules, ["trait", "protocol", "precision"]))
+    assert rows_of(best.select("address", "best.protocol")) == [
+        ("faint", "D"), ("narrow", "A"), ("outvoted", "B"), ("settled", "C")
+    ]
+
+
+def test_recommendations_are_the_best_of_all_pairs_however_shallow_the_first_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommender, "_DEPTH", 4)
+    calls = np.random.default_rng(12).poisson(np.outer(np.linspace(0.2, 3, 40), np.linspace(0.1, 0.6, 45)))
+    uses = [(wallet, target) for (wallet, target), times in np.ndenumerate(calls) for _ in range(times)]
+    source = build.write_source(
+        tmp_path,
+        wallet_transactions=[build.call(address(wallet), address(100 + to), "2025-01-01") for wallet, to in uses],
+        protocol_contracts=[{"address": text(address(100 + number)), "protocol": str(number)} for number in range(45)],
+    )
+    used = calls > 0
+    weights = np.sqrt(calls) / np.sqrt(calls).sum(axis=1, keepdims=True)
+    evidence = weights.T @ (used / np.sqrt(used.sum(axis=1, keepdims=True))) * (1 - np.eye(45))
+    scores = weights @ (evidence / (evidence.sum(axis=1, keepdims=True) + recommender.SHRINKAGE))
+    expected = [score for own, taken in zip(scores, used) for score in sorted(own[~taken], reverse=True)[:5]]
+    assert [row[-1] for row in rows_of(recommend_protocols(spark, source))] == pytest.approx(expected, abs=2e-6)
+
+
 def test_later_failures_are_ranked_above_successes(spark, large, tmp_path):
     quality = area_under_roc(rows_of(predict_transaction_failure(spark, large, tmp_path), "failed", "score"))
     assert quality >= 0.62
-    assert noted(tmp_path, "failure_model")["later_rows"]["auc"] == pytest.approx(quality, abs=0.01)
+    assert noted(tmp_path, "failure_model")["later_rows"]["auc"] == pytest.approx(quality)
 
 
 def test_recommendations_beat_the_most_used_protocols(spark, large, tmp_path):
@@ -175,7 +204,7 @@ def test_held_out_verdicts_do_not_reach_the_token_classifier(spark, tmp_path):
 
 def test_only_broken_habits_are_flagged(spark, tmp_path):
     rng, (payroll, explorer, newcomer), payee = random.Random(10), map(address, (1, 2, 3)), address(0x100)
-    rows = [transaction(newcomer, exec_input(payee, operation=1))]
+    rows = []
     for day in range(300):
         at = build.moment("2024-08-01 10:00") + timedelta(days=day)
         rows.append(transaction(payroll, exec_input(payee, value=rng.randrange(10**17, 10**18)), at))
@@ -186,16 +215,20 @@ def test_only_broken_habits_are_flagged(spark, tmp_path):
         "unexpected_delegate_call": transaction(
             payroll, build.batch_input(build.record(payee, operation=1)), "2025-06-04 10:00"
         ),
+        "new_target,unexpected_delegate_call": transaction(newcomer, exec_input(payee, operation=1), "2025-06-04 10"),
         "odd_hour": transaction(payroll, exec_input(payee, value=10**17), "2025-06-05 03:00"),
     }
     routine = [
         transaction(payroll, exec_input(payee, value=10**18), "2025-06-06 10:00"),
         transaction(explorer, exec_input(address(0x777)), "2025-06-06 10:00"),
+        transaction(address(4), exec_input(payee, value=10**18), "2025-06-06 10:00"),
+        transaction(payroll, build.batch_input(b"stub"), "2025-06-06 10:00"),
     ]
-    flagged = detect_unusual_wallet_activity(
+    scored = detect_unusual_wallet_activity(
         spark, build.write_source(tmp_path, wallet_transactions=[*rows, *planted.values(), *routine])
     )
-    assert rows_of(flagged, "reasons", "tx_hash") == sorted(
+    assert rows_of(scored, "tx_hash") == sorted((text(row["tx_hash"]),) for row in [*planted.values(), *routine])
+    assert rows_of(scored.where("flagged"), "reasons", "tx_hash") == sorted(
         (reason, text(row["tx_hash"])) for reason, row in planted.items()
     )
 
@@ -207,7 +240,7 @@ def test_only_broken_habits_are_flagged(spark, tmp_path):
         (learn_protocol_assignment, "confidence BETWEEN 0 AND 1 AND suggested_protocol IS NOT NULL"),
         (predict_transaction_failure, "score BETWEEN 0 AND 1"),
         (cluster_wallets, "segment BETWEEN 0 AND 4"),
-        (detect_unusual_wallet_activity, "score >= 7 AND reasons <> ''"),
+        (detect_unusual_wallet_activity, "score >= 0 AND if(flagged, reasons <> '', score < 7)"),
     ],
 )
 def test_odd_rows_and_empty_tables_are_no_obstacle(spark, hostile_source, empty_source, job, is_valid):
