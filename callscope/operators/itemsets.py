@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.joins import lookup_join, spread
-from callscope.session import materialize, materialize_measured, stage
+from callscope.session import materialize_measured, stage
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, min_support: Fraction) -> DataFrame:
@@ -30,9 +30,9 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, min_support: Fraction) -
 
     held_items = weighted.selectExpr("basket", "weight", "explode(items) AS item")
     items = stage(_numbered(frequent(held_items, "item").select("item"), "id"))
-    reduced = materialize(_gathered(lookup_join(held_items, items, "item", "inner"), "id", "basket", "weight"))
+    reduced = _gathered(lookup_join(held_items, items, "item", "inner"), "id", "basket", "weight")
 
-    held_pairs = _ascending_pairs(reduced, "a", "b")
+    held_pairs = stage(_ascending_pairs(reduced, "a", "b"))
     pairs = stage(frequent(held_pairs, "a", "b"))
 
     partners = _gathered(lookup_join(held_pairs, pairs, ["a", "b"], "left_semi"), "b", "basket", "weight", "a")
@@ -62,5 +62,8 @@ def _gathered(rows: DataFrame, member: str, *key: str) -> DataFrame:
 
 
 def _ascending_pairs(rows: DataFrame, first: str, second: str) -> DataFrame:
-    heads = rows.selectExpr("*", f"posexplode(ids) AS (place, {first})")
-    return heads.selectExpr("*", f"explode(slice(ids, place + 2, size(ids))) AS {second}").drop("ids", "place")
+    """The pairs of each row's `ids`. Rows are spread by their first id, so many tasks share a large basket."""
+    key = [*rows.drop("ids").columns, first]
+    heads = rows.selectExpr("*", f"posexplode(ids) AS (place, {first})").where("place + 1 < size(ids)")
+    tails = heads.selectExpr(*key, "slice(ids, place + 2, size(ids)) AS later")
+    return spread(tails, *key).selectExpr(*key, f"explode(later) AS {second}")

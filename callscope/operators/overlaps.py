@@ -1,5 +1,6 @@
-"""Exact searches for sets that overlap, which prune candidates instead of comparing all pairs."""
+"""Searches for sets that overlap, which prune candidates instead of comparing all pairs."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,16 @@ from pyspark.sql import functions as F
 
 from callscope.operators.joins import lookup_join, tiled_join
 from callscope.operators.ordering import with_position
-from callscope.session import materialize
+from callscope.session import materialize, stage
 from callscope.settings import at_least
 
+CROWD = 500
+MISS_CHANCE = 0.002
+
 _PARITY_WORDS = 4
+# A pair that just reaches the threshold agrees on one MinHash band about this often.
+_BAND_CHANCE = 0.1
+_MAX_BAND_HASHES = 12
 
 
 def overlapping_sets(members: DataFrame, min_shared: int = 2) -> DataFrame:
@@ -45,9 +52,11 @@ def overlapping_sets(members: DataFrame, min_shared: int = 2) -> DataFrame:
     return counted.where(f"shared >= {min_shared}")
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """For distinct (`set_id`, `item`) rows: every `set_a` < `set_b` whose `jaccard` reaches `threshold`.
+def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, crowd: int = CROWD) -> DataFrame:
+    """For distinct (`set_id`, `item`) rows: the `set_a` < `set_b` whose `jaccard` reaches `threshold`.
 
+    Every pair is checked exactly. One can be missed, with a chance under `MISS_CHANCE`, only if the sets differ
+    and the rarest item that they share is among the rarest of over `crowd` sets.
     Equal sets are searched for once, through one representative, and multiplied out at the end.
     """
     members = materialize(members)
@@ -57,7 +66,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     )
     represented = materialize(lookup_join(members, kinds.select("set_id", "size"), "set_id", "inner"))
 
-    candidates = _similarity_candidates(represented, kinds.select("set_id", "parity"), threshold)
+    candidates = _plausible(_meetings(represented, kinds.select("set_id", "parity"), threshold, crowd), threshold)
     items_of_a = lookup_join(represented.selectExpr("set_id AS kind_a", "item"), candidates, "kind_a", "inner")
     similar = (
         items_of_a.join(represented.selectExpr("set_id AS kind_b", "item"), ["kind_b", "item"], "left_semi")
@@ -97,12 +106,12 @@ def _profiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _similarity_candidates(members: DataFrame, parities: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that may reach the threshold, with the sum of their `sizes`. None that does is missed.
+def _meetings(members: DataFrame, parities: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """The pairs of sets that have to be looked at, each with its `kind`, `size` and `parity`.
 
     With every set ordered from its rarest item on, two similar sets share one of their first few, so the
-    popular items at the end never cause a comparison (the prefix filter of Xiao and others, 2008). Sizes,
-    and parity bitmaps that differ in more bits than the sets may differ in items, rule out most of the rest.
+    popular items at the end never cause a comparison (the prefix filter of Xiao and others, 2008). Sets that
+    have nothing but popular items would still all meet, so those in a crowd meet by MinHash bands instead.
     """
     ordered = with_position(_with_item_frequency(members), "position", ["frequency", "item"], ["set_id"])
 
@@ -111,12 +120,33 @@ def _similarity_candidates(members: DataFrame, parities: DataFrame, threshold: F
 
     leading = ordered.where(f"frequency > 1 AND {leaves_room_for(threshold)}")
     leading = materialize(lookup_join(leading, parities, "set_id"))
-    smaller = leading.where(leaves_room_for(2 * threshold / (1 + threshold)))
-    meetings = tiled_join(
-        smaller.selectExpr("item", "set_id AS kind_a", "size AS size_a", "parity AS parity_a"),
-        leading.selectExpr("item", "set_id AS kind_b", "size AS size_b", "parity AS parity_b"),
-        "item",
-    )
+    crowded = stage(leading.groupBy("item").count().where(f"count > {crowd}").select("item"))
+    quiet = lookup_join(leading, crowded, "item", "left_anti")
+    in_crowds = lookup_join(leading, crowded, "item", "left_semi").select("set_id", "parity").distinct()
+    bands = stage(_bands(lookup_join(members, in_crowds, "set_id", "inner"), threshold))
+    smaller = quiet.where(leaves_room_for(2 * threshold / (1 + threshold)))
+    return _meet(smaller, quiet, "item").union(_meet(bands, bands, "band"))
+
+
+def _bands(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's MinHash `band` values: enough that sets at the threshold share none with under `MISS_CHANCE`."""
+    width = max((n for n in range(1, _MAX_BAND_HASHES + 1) if threshold**n >= _BAND_CHANCE), default=1)
+    count = math.ceil(math.log(MISS_CHANCE) / math.log(max(1 - threshold**width, MISS_CHANCE)))
+    minima = ", ".join(f"min(xxhash64(number, {place}, item))" for place in range(width))
+    numbered = members.selectExpr("*", f"explode(sequence(1, {count})) AS number")
+    return numbered.groupBy("set_id", "size", "parity", "number").agg(F.expr(f"xxhash64({minima}) AS band"))
+
+
+def _meet(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return tiled_join(
+        left.selectExpr(key, "set_id AS kind_a", "size AS size_a", "parity AS parity_a"),
+        right.selectExpr(key, "set_id AS kind_b", "size AS size_b", "parity AS parity_b"),
+        key,
+    ).drop(key)
+
+
+def _plausible(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs, with the sum of their `sizes`, that neither sizes nor parity bitmaps rule out."""
     differing_bits = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(_PARITY_WORDS))
     slack = (1 - threshold) / (1 + threshold)
     return (

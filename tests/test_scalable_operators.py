@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from callscope.crosscheck import duckdb_sql
+from callscope.operators import overlaps
 from callscope.operators.graphs import connected_components, follow_links, pagerank
 from callscope.operators.itemsets import frequent_sets
 from callscope.operators.joins import lookup_join, tiled_join
@@ -158,6 +160,17 @@ def test_no_similar_pair_is_missed(spark, many_slices, threshold):
     assert_same_rows(rows_of(similar_sets(members(spark, sets), threshold, min_size=10)), expected)
 
 
+def test_a_fleet_with_only_popular_items_is_not_compared_pair_by_pair(spark):
+    rng = random.Random(11)
+    sets = {name: set(rng.sample(range(50), 12)) for name in range(1_000)}
+    sets |= {1_000 + name: set(sorted(sets[name])[1:]) | {rng.randrange(50)} for name in range(100)}
+    expected = {(a, b) for a, b in combinations(sets, 2) if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])}
+    with mock.patch.object(overlaps, "_plausible", wraps=overlaps._plausible) as plausible:
+        found = set(rows_of(similar_sets(members(spark, sets), Fraction(7, 10), 10, crowd=20), "set_a", "set_b"))
+    assert found <= expected and len(found) >= 0.99 * len(expected) >= 99
+    assert plausible.call_args.args[0].where("kind_a < kind_b").count() < 0.01 * len(sets) ** 2 / 2
+
+
 @pytest.mark.parametrize(("min_support", "needed"), [(Fraction(1, 2000), 5), (Fraction(1, 50), 9)])
 def test_frequent_sets_stop_at_triples_even_for_copies_of_a_large_basket(spark, min_support, needed):
     rng = random.Random(9)
