@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.errors import SettingError
+from callscope.sources.csv_files import with_distinct_names
 from callscope.sources.outputs import Output
 from callscope.sources.schemas import SOURCE_TABLES
 from callscope.sources.tables import Tables
@@ -29,10 +30,13 @@ def wallet_count_export(spark: SparkSession, source: str, output: str | None = N
 def run_adhoc_sql(
     spark: SparkSession, source: str, output: str | None = None, sql: str = WALLETS_BY_VERSION
 ) -> DataFrame:
-    """Run a Spark SQL query over the source tables, offered as views by name, and save the answer."""
+    """Run a Spark SQL query over the source tables, offered as views by name, and save the answer.
+
+    Columns of any type are saved, and one whose name is taken gets a numbered suffix.
+    """
     if not sql or not sql.strip():
         raise SettingError("sql must hold a query")
     tables = Tables(spark, source)
     for name in filter(tables.has, SOURCE_TABLES):
         tables.read(name).createOrReplaceTempView(name)
-    return Output(spark, output).publish("answer", spark.sql(sql))
+    return Output(spark, output).publish("answer", with_distinct_names(spark.sql(sql)))

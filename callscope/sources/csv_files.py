@@ -5,6 +5,7 @@ import operator
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Sorted rows stay sorted: the part files, taken in the order of their names, are one ordered report.
     """
+    rows = with_distinct_names(rows)
     cells = [f"{_cell(_quoted(name), kind)} AS {_quoted(name)}" for name, kind in rows.dtypes]
     rows.selectExpr(*cells).write.mode("overwrite").options(**_DIALECT, **_TIME_FORMAT).csv(path)
 
 
+def with_distinct_names(rows: DataFrame) -> DataFrame:
+    """The same columns, with `_2`, `_3` and so on after a name that an earlier one has, in any case."""
+    given, names = {name.lower() for name in rows.columns}, {}
+    for name in rows.columns:
+        if name.lower() in names:
+            suffixed = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in suffixed if other.lower() not in given | names.keys())
+        names[name.lower()] = name
+    return rows.toDF(*names.values())
+
+
 def read_report(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """A saved report, whatever columns it has. They are bound by name and given their declared types."""
     folders.require(spark, path, "report")
@@ -70,7 +83,8 @@ def read_downloads(spark: SparkSession, path: str, columns: Sequence[str], place
     parallel work. `place` names a further column that sorts the lines by file name and position.
     """
     folders.require(spark, path, "CSV input")
-    numbering = [F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias(place)] if place else []
+    file_name = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    numbering = [F.struct(file_name, F.monotonically_increasing_id()).alias(place)] if place else []
     groups = []
     for header, files in _files_by_header(spark, path, columns).items():
         schema = _all_text(_column_names(header, columns, f"CSV file {files[0]}"))
@@ -83,7 +97,7 @@ def read_downloads(spark: SparkSession, path: str, columns: Sequence[str], place
 
 
 def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The names of the files under `path`, by their first line. One row per file is collected."""
+    """The names of the files under `path`, by their first line. They are as many as Spark itself lists."""
     # Lines that name none of the columns are blanked, so that the search does not sort the files' content.
     names_a_column = reduce(operator.or_, [F.col("value").contains(name) for name in columns])
     header = F.when(names_a_column, F.col("value")).otherwise("")
@@ -110,7 +124,9 @@ def _all_text(names: Iterable[str]) -> StructType:
 def _cell(column: str, kind: str) -> str:
     if kind == "binary":
         return to_hex(column)
-    return f"to_json({column})" if kind.startswith(("array", "map", "struct", "variant")) else column
+    if kind.startswith(("array", "map", "struct", "variant")):
+        return f"to_json({column})"
+    return column if kind == "timestamp" else f"CAST({column} AS STRING)"
 
 
 def _quoted(name: str) -> str:
