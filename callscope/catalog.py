@@ -54,8 +54,10 @@ _JOBS = (
     protocol_reports.protocol_report_recent,
     protocol_reports.protocol_report_all_time,
     protocol_reports.rank_protocols,
+    protocol_reports.publish_reports_from_lookups,
     fetching.fetch_contract_responses,
     fetching.fetch_symbol_responses,
+    fetching.retry_failed_lookups,
     adhoc.wallet_count_export,
     adhoc.run_adhoc_sql,
     calldata.decode_forwarded_calls,
@@ -72,6 +74,7 @@ _JOBS = (
     calldata.build_selector_table,
     calldata.expand_nested_calls,
     calldata.decode_calls_by_abi,
+    calldata.decode_app_calls,
     metadata.checksum_addresses,
     metadata.dedupe_labels,
     metadata.parse_contract_responses,

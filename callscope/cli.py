@@ -70,8 +70,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--source", required=True, help="a folder of tables, or catalog:<namespace>")
         elif name == "as_of":
             command.add_argument("--as-of", required=True, type=_moment, help="a moment in UTC, or 'now'")
-        elif name == "lookup":
-            command.add_argument("--lookup", type=_lookup, help="module:function that asks about one address")
+        elif Lookup in get_args(parameter.annotation):
+            command.add_argument(f"--{name}", type=_lookup, help="module:function that asks about one address")
         elif name == "schedule":
             command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
             command.add_argument("--max-files", type=int, help="the most files in one increment")

@@ -1,5 +1,7 @@
 """Replies of a block explorer, and the ABI text inside them."""
 
+from pyspark.sql import SparkSession
+
 from callscope.functions.sqltext import let, record
 
 # The contract types and stand-in labels of the reports.
@@ -22,6 +24,14 @@ TOKEN_FUNCTIONS = ("totalSupply", "balanceOf", "transfer", "transferFrom", "appr
 TOKEN_EVENTS = ("Transfer", "Approval")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object repeat a key, with its last value counting, as the expressions below expect.
+
+    Spark has only a session setting for that, and reads it when a plan runs, so it has to stay on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_json(text: str, shape: str) -> str:
     """The text as a value of type `shape`; null unless it is exactly one JSON value of that shape.
 

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from callscope.functions import abi
 from callscope.functions.hextext import address_key, hex_digits
 from callscope.functions.keccak import function_selector
-from callscope.functions.replies import strict_json
+from callscope.functions.replies import json_text, strict_json
+from callscope.functions.sqltext import let, record
 from callscope.functions.words import selector
 from callscope.operators.columns import derive
 from callscope.operators.contracts import current_lookups
 from callscope.operators.joins import lookup_join
 from callscope.session import stage
 
+# The bit set that tells which calls may have a known function has this many 64-bit lanes.
+_SIEVE_LANES = 1 << 20
+_LANE = f"pmod(xxhash64(target, selector), {_SIEVE_LANES})"
+_BIT = "shiftleft(1L, pmod(hash(target, selector), 64))"
+
 
 def declared_functions(responses: DataFrame) -> DataFrame:
     """Per contract (`target`) and `selector`: the function that answers it, and its `abi_source`.
@@ -20,8 +26,11 @@ def declared_functions(responses: DataFrame) -> DataFrame:
     A proxy answers its own functions and hands all others to its implementation. Each ABI is parsed once,
     however many proxies share it.
     """
-    entries = strict_json("abi", "array<struct<type: string, name: string, inputs: string>>")
-    contracts = stage(current_lookups(responses, f"filter({entries}, entry -> entry.type = 'function') AS entries"))
+    entries = strict_json("abi", "array<struct<type: string, name: variant, inputs: string>>")
+    functions = f"""transform(filter(_entries, entry -> entry.type = 'function'),
+                              entry -> {record(name=json_text("entry.name"), inputs="entry.inputs")})"""
+    readable = let(_entries=entries, result=f"if(forall(_entries, entry -> entry IS NOT NULL), {functions}, NULL)")
+    contracts = stage(current_lookups(responses, f"{readable} AS entries"))
     own = stage(_functions(contracts))
     proxies = contracts.select("address", "implementation").dropna()
     inherited = lookup_join(proxies, own.withColumnRenamed("address", "implementation"), "implementation", "inner")
@@ -44,14 +53,15 @@ def declared_functions(responses: DataFrame) -> DataFrame:
 def decoded_calls(calls_with_data: DataFrame, responses: DataFrame) -> DataFrame:
     """Every call with a `status` and, where known, its function and its `arguments` as JSON.
 
-    `status` is 'decoded', 'bad_arguments', 'unknown_function' (no ABI, or none that declares the
-    selector), 'no_function' (under four bytes of data) or 'damaged' (no readable data).
+    `status` is 'decoded', 'bad_arguments', 'too_large' (sound, but its text would not fit a row),
+    'unknown_function' (no ABI, or none that declares the selector), 'no_function' (under four bytes of data)
+    or 'damaged' (no readable data). Only calls with nested arguments pass through Python.
     """
     functions = stage(declared_functions(responses))
-    matched = lookup_join(derive(calls_with_data, selector=selector("data")), functions, ["target", "selector"])
-    is_nested = F.col("nested_inputs").isNotNull()
-    nested = abi.nested_values(F.when(is_nested, F.col("data")), "nested_inputs")
-    read = matched.withColumn("texts", F.when(is_nested, nested).otherwise(F.expr(abi.word_values("data", "types"))))
+    matched = stage(lookup_join(_sieved(calls_with_data, functions), functions, ["target", "selector"]))
+    flat = derive(matched.where("nested_inputs IS NULL"), texts=abi.word_values("data", "types"))
+    nested = matched.where("nested_inputs IS NOT NULL").withColumn("texts", abi.nested_values("data", "nested_inputs"))
+    read = derive(flat.union(nested), is_spelled="forall(texts, text -> text IS NOT NULL)")
     argument = "struct(coalesce(nullif(get(names, i), ''), concat('arg', i)) AS name, types[i] AS type, text AS value)"
     return read.selectExpr(
         "wallet",
@@ -59,15 +69,34 @@ def decoded_calls(calls_with_data: DataFrame, responses: DataFrame) -> DataFrame
         "call_number",
         "target",
         f"{hex_digits('selector')} AS selector",
-        """CASE WHEN data IS NULL THEN 'damaged'
+        """CASE WHEN is_damaged THEN 'damaged'
                 WHEN selector IS NULL THEN 'no_function'
                 WHEN signature IS NULL THEN 'unknown_function'
                 WHEN texts IS NULL THEN 'bad_arguments'
-                ELSE 'decoded' END AS status""",
+                WHEN is_spelled THEN 'decoded'
+                ELSE 'too_large' END AS status""",
         "abi_source",
         "function_name",
         "signature",
-        f"to_json(transform(texts, (text, i) -> {argument})) AS arguments",
+        f"CASE WHEN is_spelled THEN to_json(transform(texts, (text, i) -> {argument})) END AS arguments",
+    )
+
+
+def _sieved(calls: DataFrame, functions: DataFrame) -> DataFrame:
+    """The calls with their `selector`, and without the data that no function could decode.
+
+    That keeps such data out of the shuffle once the functions are too many to broadcast. Their bit set never is.
+    """
+    sieve = functions.groupBy(F.expr(f"{_LANE} AS lane")).agg(F.expr(f"bit_or({_BIT}) AS bits"))
+    placed = derive(derive(calls, selector=selector("data")), lane=_LANE).join(F.broadcast(sieve), "lane", "left")
+    return placed.selectExpr(
+        "wallet",
+        "tx_hash",
+        "call_number",
+        "target",
+        "selector",
+        "data IS NULL AS is_damaged",
+        f"CASE WHEN bits & {_BIT} <> 0 THEN data END AS data",
     )
 
 

@@ -33,6 +33,12 @@ def with_targets(executions: DataFrame, registry: AddressRegistry) -> DataFrame:
     return with_steps(flag_batches(executions, registry), opening(only_if="batched") | {"targets": targets})
 
 
+def with_rejection(opened: DataFrame, made: str = "targets") -> DataFrame:
+    """Add `rejection` to the result of `with_targets`: why a batch gives no call, and null for any other row."""
+    why = multisend.rejection(has_selector("input", exec_calls.EXEC_SELECTOR), "input", "sent", "packed", made)
+    return with_steps(opened, {"rejection": f"CASE WHEN batched THEN {why} END"})
+
+
 def calls(executions: DataFrame, registry: AddressRegistry, keep_rejects: bool = False) -> DataFrame:
     """One row per call: its `ORIGIN`, `batched`, `call_number` (0 if direct) and `target`.
 
@@ -85,8 +91,7 @@ def _explode(opened: DataFrame, made: str, shown: str, keep_rejects: bool) -> Da
     """
     carried = [*ORIGIN, "batched"]
     if keep_rejects:
-        why = multisend.rejection(has_selector("input", exec_calls.EXEC_SELECTOR), "input", "sent", "packed", made)
-        opened = with_steps(opened, {"rejection": f"CASE WHEN batched THEN {why} END"})
+        opened = with_rejection(opened, made)
         carried.append("rejection")
     exploded = opened.selectExpr(*carried, f"posexplode_outer({made}) AS (position, call)")
     kept = exploded if keep_rejects else exploded.where("position IS NOT NULL")

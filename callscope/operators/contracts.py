@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callscope.functions import replies
 from callscope.functions.sqltext import fields_of
 from callscope.operators.columns import derive
-from callscope.operators.interactions import join_by_address
+from callscope.operators.interactions import join_by_address, report_addresses
 from callscope.operators.joins import lookup_join
 from callscope.operators.ordering import last_per_key
 from callscope.session import materialize, stage
@@ -23,6 +23,7 @@ TOKEN_FILTER_TOTALS = {
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` and `request_error` by the fields of the reply, and lower-case the `address`."""
+    replies.allow_repeated_keys(responses.sparkSession)
     parsed = responses.selectExpr("*", fields_of(replies.parse_reply("body", "request_error")))
     return parsed.withColumn("address", F.lower("address")).drop("body", "request_error")
 
@@ -32,13 +33,22 @@ def lookups(responses: DataFrame) -> DataFrame:
     return derive(parse_responses(responses), implementation="nullif(implementation, '')")
 
 
-def current_lookups(responses: DataFrame, *fields: str) -> DataFrame:
-    """The `failure`, `implementation` and further `fields` of each address's latest lookup.
+def current_rows(log: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
+    """Each address's latest row in a log, or only those of the given lower-case `addresses`.
 
-    Replies are parsed where they are read, so only the fields asked for are shuffled.
+    They are chosen by the two narrow columns, so no superseded or unwanted reply is ever parsed.
     """
-    parsed = lookups(responses).selectExpr("address", "lookup_id", "failure", "implementation", *fields)
-    return last_per_key(parsed, "address", by="lookup_id").drop("lookup_id")
+    log = derive(log, address="lower(address)")
+    keys = log.select("address", "lookup_id")
+    if addresses is not None:
+        keys = lookup_join(keys, addresses, "address", "left_semi")
+    latest = stage(keys.groupBy("address").agg(F.max("lookup_id").alias("lookup_id")))
+    return log.join(latest, latest.columns, "left_semi")
+
+
+def current_lookups(responses: DataFrame, *fields: str, addresses: DataFrame | None = None) -> DataFrame:
+    """The `failure`, `implementation` and further `fields` of the lookups that `current_rows` chooses."""
+    return lookups(current_rows(responses, addresses)).selectExpr("address", "failure", "implementation", *fields)
 
 
 def current_answers(log: DataFrame, answer_column: str) -> DataFrame:
@@ -72,19 +82,19 @@ def applicable_abis(responses: DataFrame) -> DataFrame:
     )
 
 
-def contract_info(responses: DataFrame) -> DataFrame:
-    """The `label` and `contract_type` of every address in the log. Bad replies become values.
+def contract_info(responses: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
+    """The `label` and `contract_type` of every address in the log, or of those among `addresses`.
 
-    A proxy keeps its own name and takes the type of its implementation, one hop away.
+    Bad replies become values. A proxy keeps its own name and takes the type of its implementation, one hop
+    away. Only the current replies about the wanted addresses and their implementations are parsed.
     """
-    current = current_lookups(
-        responses,
-        "status",
-        "error_text",
-        "contract_name",
-        "abi IS NOT NULL AS has_abi",
-        f"{replies.abi_type('abi')} AS abi_type",
-    )
+    fields = ("status", "abi IS NOT NULL AS has_abi", f"{replies.abi_type('abi')} AS abi_type")
+    own = stage(current_lookups(responses, *fields, "error_text", "contract_name", addresses=addresses))
+    logic = own.drop("error_text", "contract_name")
+    if addresses is not None:
+        further = own.selectExpr("implementation AS address").dropna().distinct().join(own, "address", "left_anti")
+        logic = logic.union(current_lookups(responses, *fields, addresses=further))
+    logic = logic.selectExpr("address AS implementation", "struct(failure, status, has_abi, abi_type) AS logic")
     contract_type = f"""
         CASE WHEN failure = 'request_error' THEN '{replies.API_REQUEST_ERROR}'
              WHEN failure = 'api_error' THEN '{replies.API_ERROR}'
@@ -99,28 +109,17 @@ def contract_info(responses: DataFrame) -> DataFrame:
              THEN contract_type
              WHEN failure = 'api_error' THEN coalesce(error_text, '{replies.NO_RESULT_LABEL}')
              ELSE coalesce(nullif(contract_name, ''), '{replies.NO_NAME_LABEL}') END"""
-    typed = derive(with_logic_lookup(current), contract_type=contract_type)
+    typed = derive(lookup_join(own, logic, "implementation"), contract_type=contract_type)
     return typed.selectExpr("address", f"{label} AS label", "contract_type")
 
 
 def with_contract_info(report: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add `label` and `contract_type`. An address that was never looked up counts as a failed request."""
-    joined = join_by_address(report, contract_info(responses))
-    return joined.fillna(replies.API_REQUEST_ERROR, ["label", "contract_type"])
+    """Add `label` and `contract_type`. An address that was never looked up counts as a failed request.
 
-
-def responses_about(addresses: DataFrame, responses: DataFrame) -> DataFrame:
-    """The part of the log that `contract_info` needs for some addresses: theirs and their implementations'.
-
-    A short report is classified from this, so that the rest of the log is never parsed.
+    `report` is read twice.
     """
-
-    def about(wanted: DataFrame) -> DataFrame:
-        return lookup_join(derive(responses, address="lower(address)"), wanted, "address", "left_semi")
-
-    implementations = lookups(about(addresses)).select("implementation").dropna().distinct()
-    needed = stage(addresses.union(implementations))
-    return about(needed)
+    joined = join_by_address(report, contract_info(responses, report_addresses(report)))
+    return joined.fillna(replies.API_REQUEST_ERROR, ["label", "contract_type"])
 
 
 def exclude_tokens(report: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from callscope.functions.words import ZERO_ADDRESS
 from callscope.settings import Lookback
 from callscope.sources.registry import BATCH, INFRASTRUCTURE, AddressRegistry
 
+# A session setting by which a source's owner promises that `block_date` is the UTC date of `block_time`.
+DATES_FOLLOW_TIMES = "spark.callscope.datesFollowTimes"
+
 IS_EXEC_METHOD = f"method = '{EXEC_METHOD}'"
 HAS_DESTINATION = f"length(input) >= {DESTINATION_END}"
 IS_ZERO_DESTINATION = f"destination = {binary(ZERO_ADDRESS)}"
@@ -46,7 +49,12 @@ def recent_by_date(rows: DataFrame, lookback: Lookback) -> DataFrame:
 
 
 def recent_by_time(rows: DataFrame, lookback: Lookback) -> DataFrame:
-    """The rows from the very moment at which the period starts onwards."""
+    """The rows from the very moment at which the period starts onwards.
+
+    If `DATES_FOLLOW_TIMES` is set, the date is bounded too, so that a table partitioned by it is pruned.
+    """
+    if rows.sparkSession.conf.get(DATES_FOLLOW_TIMES, "false").lower() == "true":
+        rows = recent_by_date(rows, lookback)
     return between(rows, "block_time", lookback.start, None)
 
 

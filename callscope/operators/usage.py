@@ -12,7 +12,7 @@ from callscope.operators.interactions import count_column, join_by_address
 from callscope.operators.ordering import SortedSlices, with_position, with_share
 from callscope.operators.protocols import memberships
 from callscope.operators.selectors import with_signatures
-from callscope.session import materialize, materialize_measured
+from callscope.session import materialize, materialize_measured, stage
 
 
 def reach(calls: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def mapping_needs(calls: DataFrame, responses: DataFrame, protocol_contracts: Da
     `coverage_once_mapped` is the share of all calls to non-tokens that the map would cover with this target
     and all before it.
     """
-    used = count_calls(calls, "target").selectExpr(f"{to_hex('target')} AS address", "calls")
+    used = stage(count_calls(calls, "target").selectExpr(f"{to_hex('target')} AS address", "calls"))
     used, totals = materialize_measured(
         join_by_address(exclude_tokens(with_contract_info(used, responses)), _mapped(protocol_contracts)),
         all=F.expr("coalesce(sum(calls), 1)"),

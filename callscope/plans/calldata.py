@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from callscope.errors import MissingInputError
 from callscope.operators import decoding, selectors
 from callscope.operators.abi_calls import decoded_calls
-from callscope.operators.calls import nested_calls
-from callscope.operators.columns import bytes_as_hex
+from callscope.operators.calls import calls_with_data, nested_calls
+from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.encoding import encode_batches
 from callscope.operators.transactions import executions
 from callscope.plans.inputs import all_calls_with_data
@@ -27,16 +27,11 @@ def decode_forwarded_calls(
     totals of the run are saved beside the result.
     """
     out = Output(spark, output)
-    return out.publish("forwarded_calls", decode_export(_export_lines(spark, source, export), out))
-
-
-def decode_export(lines: DataFrame, out: Output) -> DataFrame:
-    """The forwarded addresses of some export lines, after reporting the skipped lines and the totals."""
     totals = {name: F.expr(total) for name, total in decoding.DECODE_TOTALS.items()}
-    unpacked, figures = materialize_measured(decoding.unpack_exports(lines), **totals)
+    unpacked, figures = materialize_measured(decoding.unpack_exports(_export_lines(spark, source, export)), **totals)
     out.write_report("skipped_lines", decoding.skipped_lines(unpacked))
     out.note("decode_totals", figures)
-    return decoding.forwarded_addresses(unpacked)
+    return out.publish("forwarded_calls", decoding.forwarded_addresses(unpacked))
 
 
 def decode_rejects(spark: SparkSession, source: str, export: str | None = None) -> DataFrame:
@@ -56,12 +51,12 @@ def verify_roundtrip(spark: SparkSession, source: str, export: str | None = None
 
 def decode_exec_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Split the calldata of every wallet transaction into its ten arguments."""
-    return bytes_as_hex(decoding.exec_arguments(Tables(spark, source).read_spread("wallet_transactions")))
+    return bytes_as_hex(decoding.exec_arguments(Tables(spark, source).read("wallet_transactions")))
 
 
 def encode_exec_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild canonical calldata from the ten arguments of every decodable transaction."""
-    return bytes_as_hex(decoding.canonical_inputs(Tables(spark, source).read_spread("wallet_transactions")))
+    return bytes_as_hex(decoding.canonical_inputs(Tables(spark, source).read("wallet_transactions")))
 
 
 def encode_batch_transactions(spark: SparkSession, source: str) -> DataFrame:
@@ -102,7 +97,7 @@ def build_selector_table(spark: SparkSession, source: str) -> DataFrame:
 
 def expand_nested_calls(spark: SparkSession, source: str) -> DataFrame:
     """Follow batches within batches, and wallets that operate wallets, down to the contracts called."""
-    return bytes_as_hex(nested_calls(executions(Tables(spark, source).read_spread("wallet_transactions"))))
+    return bytes_as_hex(nested_calls(executions(Tables(spark, source).read("wallet_transactions"))))
 
 
 def decode_calls_by_abi(spark: SparkSession, source: str) -> DataFrame:
@@ -111,6 +106,17 @@ def decode_calls_by_abi(spark: SparkSession, source: str) -> DataFrame:
     return bytes_as_hex(decoded_calls(all_calls_with_data(tables), tables.explorer_responses))
 
 
+def decode_app_calls(spark: SparkSession, source: str) -> DataFrame:
+    """Decode the calls of the application feed, whose arguments hold strings, arrays and tuples.
+
+    An address is described by the feed's own log of lookups, or by the main log if that has nothing about it.
+    """
+    tables = Tables(spark, source)
+    logs = derive(tables.read("app_explorer_responses"), own="1").union(derive(tables.explorer_responses, own="0"))
+    made = calls_with_data(executions(tables.read("app_transactions")), tables.registry)
+    return bytes_as_hex(decoded_calls(made, derive(logs, lookup_id="struct(own, lookup_id)")))
+
+
 def _export_lines(spark: SparkSession, source: str, export: str | None) -> DataFrame:
     if export:
         return read_downloads(spark, export, ["tx_hash", "input"])

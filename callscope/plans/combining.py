@@ -9,7 +9,7 @@ from callscope.operators.columns import derive
 from callscope.operators.decoding import forwarded_addresses
 from callscope.plans.inputs import recent_executions
 from callscope.plans.rankings import direct_stats
-from callscope.session import materialize_measured
+from callscope.session import materialize, materialize_measured
 from callscope.settings import AS_OF, RECENT_DAYS, Lookback, Moment
 from callscope.sources.csv_files import read_report
 from callscope.sources.outputs import Output
@@ -36,7 +36,7 @@ def combined_interactions(
     skipped = counts.where("hash IS NOT NULL").selectExpr("hash", "rejection.*", "calls AS transactions")
     out.write_report("skipped_batches", skipped)
     report = interactions.interaction_totals(counts.where("target IS NOT NULL"))
-    out.write_report("combined_interactions", report, *interactions.rank_order(report), size=figures["addresses"])
+    out.write_report("combined_interactions", report, *interactions.rank_order(report))
     out.note("combined_totals", figures)
     return report
 
@@ -59,7 +59,7 @@ def merge_report_files(spark: SparkSession, direct: str, forwarded: str, output:
     """Merge a saved direct-call report with a saved list of forwarded addresses, in any address case."""
     stats = read_report(spark, direct, interactions.STATS_COLUMNS).select(*interactions.STATS_COLUMNS)
     counts = interactions.count_forwarded(read_report(spark, forwarded, ["forwarded_to_address"]))
-    merged, measured = materialize_measured(interactions.merge_counts(stats, counts), size=F.count("*"))
+    merged = materialize(interactions.merge_counts(stats, counts))
     totals = interactions.project_report(merged)
-    Output(spark, output).write_report("combined_interactions", totals, *interactions.rank_order(totals), **measured)
+    Output(spark, output).write_report("combined_interactions", totals, *interactions.rank_order(totals))
     return merged

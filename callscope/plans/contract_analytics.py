@@ -41,7 +41,7 @@ def unmapped_contract_backlog(spark: SparkSession, source: str) -> DataFrame:
 
 def final_target_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the calls that end at each address once batches and operated wallets are opened to any depth."""
-    transactions = Tables(spark, source).read_spread("wallet_transactions")
+    transactions = Tables(spark, source).read("wallet_transactions")
     return bytes_as_hex(usage.final_targets(nested_calls(executions(transactions))))
 
 

@@ -8,17 +8,16 @@ source's logs, or from `fetched`, the output folder of a fetching job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.errors import MissingInputError
 from callscope.operators import contracts
 from callscope.operators.interactions import rank_order
 from callscope.operators.labels import with_custom_labels
 from callscope.operators.symbols import with_token_symbols
 from callscope.operators.usage import type_coverage
 from callscope.plans.inputs import recent_totals
-from callscope.session import materialize_measured
+from callscope.session import materialize_measured, stage
 from callscope.settings import AS_OF, RECENT_DAYS, Lookback, Moment
 from callscope.sources.csv_files import read_report
-from callscope.sources.lookups import fetched_answers
+from callscope.sources.lookups import SavedAnswers
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
 
@@ -48,8 +47,8 @@ def enrich_contract_info(
 ) -> DataFrame:
     """Give every address of a report its contract name and type, looking through proxies."""
     tables = Tables(spark, source)
-    rows = plain_report(tables, Lookback.of(as_of, days), report)
-    classified = contracts.with_contract_info(rows, _lookup_log(tables, "explorer_responses", fetched))
+    rows = stage(plain_report(tables, Lookback.of(as_of, days), report))
+    classified = contracts.with_contract_info(rows, lookup_log(tables, "explorer_responses", fetched))
     return Output(spark, output).publish("classified", classified, *rank_order(classified))
 
 
@@ -64,8 +63,8 @@ def enrich_token_symbols(
 ) -> DataFrame:
     """Add the symbol of every token in a classified report."""
     tables = Tables(spark, source)
-    classified = classified_report(tables, Lookback.of(as_of, days), report)
-    with_symbols = with_token_symbols(classified, _lookup_log(tables, "symbol_responses", fetched))
+    classified = classified_report(tables, Lookback.of(as_of, days), report, fetched)
+    with_symbols = with_token_symbols(classified, lookup_log(tables, "symbol_responses", fetched))
     return Output(spark, output).publish("with_symbols", with_symbols, *rank_order(with_symbols))
 
 
@@ -76,14 +75,15 @@ def exclude_token_contracts(
     as_of: Moment = AS_OF,
     days: int = RECENT_DAYS,
     report: str | None = None,
+    fetched: str | None = None,
 ) -> DataFrame:
     """Remove the tokens from a saved classified report, leaving the protocol contracts."""
     out = Output(spark, output)
     if report is None:
-        enrich_contract_info(spark, source, out.folder, as_of, days)
+        enrich_contract_info(spark, source, out.folder, as_of, days, fetched=fetched)
     classified = read_report(spark, report or out.path("classified"), ["contract_type"])
-    kept, size = filter_tokens(classified, out)
-    out.write_report("without_tokens", kept, *rank_order(kept), size=size)
+    kept = filter_tokens(classified, out)
+    out.write_report("without_tokens", kept, *rank_order(kept))
     return kept
 
 
@@ -103,12 +103,12 @@ def contract_type_coverage(
     return type_coverage(labelled, tables.read("protocol_contracts"))
 
 
-def filter_tokens(classified: DataFrame, out: Output) -> tuple[DataFrame, int]:
-    """A report without its tokens and its size, after noting how many rows came in, went and stayed."""
+def filter_tokens(classified: DataFrame, out: Output) -> DataFrame:
+    """A report without its tokens, after noting how many rows came in, went and stayed."""
     totals = {name: F.expr(total) for name, total in contracts.TOKEN_FILTER_TOTALS.items()}
     classified, figures = materialize_measured(classified, **totals)
     out.note("token_filter", figures)
-    return contracts.exclude_tokens(classified), figures["final_rows"]
+    return contracts.exclude_tokens(classified)
 
 
 def plain_report(tables: Tables, lookback: Lookback, path: str | None) -> DataFrame:
@@ -116,18 +116,14 @@ def plain_report(tables: Tables, lookback: Lookback, path: str | None) -> DataFr
     return read_report(tables.spark, path) if path else recent_totals(tables, lookback)
 
 
-def classified_report(tables: Tables, lookback: Lookback, path: str | None) -> DataFrame:
+def classified_report(tables: Tables, lookback: Lookback, path: str | None, fetched: str | None = None) -> DataFrame:
     """The classified report saved at `path`, or else the source's recent one, classified now."""
     if path:
         return read_report(tables.spark, path, ["contract_type"])
-    return contracts.with_contract_info(recent_totals(tables, lookback), tables.explorer_responses)
+    responses = lookup_log(tables, "explorer_responses", fetched)
+    return contracts.with_contract_info(stage(recent_totals(tables, lookback)), responses)
 
 
-def _lookup_log(tables: Tables, name: str, fetched: str | None) -> DataFrame:
-    if fetched is None:
-        return tables.read_spread(name)
-    answers = fetched_answers(tables.spark, fetched, name)
-    if not answers.loads:
-        raise MissingInputError(f"no {name} have been fetched into {fetched}")
-    # Each address is saved once, so any id makes its answer the current one.
-    return answers.read().withColumn("lookup_id", F.lit(0))
+def lookup_log(tables: Tables, name: str, fetched: str | None) -> DataFrame:
+    """The source's log of that name, or the answers that were fetched in its place."""
+    return tables.read(name) if fetched is None else SavedAnswers(tables.spark, fetched, name).as_log()

@@ -3,18 +3,21 @@
 The caller supplies the `lookup`, so no client or credential lives here. Without one, the job replays the
 source's log of earlier answers, and at full speed, since no service is called. Answers are saved as they
 arrive, and a run in the same output folder asks only about addresses that are not saved yet. The
-enrichment jobs take that folder as `fetched`.
+enrichment and report jobs take that folder as `fetched`. A saved failure stays until `retry_failed_lookups` is run.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from callscope.errors import SettingError
 from callscope.operators import contracts
-from callscope.operators.columns import bytes_as_hex
+from callscope.operators.columns import bytes_as_hex, derive
 from callscope.operators.interactions import report_addresses
 from callscope.plans.enrichment import classified_report, plain_report
 from callscope.session import materialize
 from callscope.settings import AS_OF, EXPLORER_RATE, NODE_RATE, RECENT_DAYS, Lookback, Moment
-from callscope.sources.lookups import Lookup, Pace, fetch_missing, fetched_answers, recorded_lookup
+from callscope.sources.lookups import Lookup, Pace, SavedAnswers, recorded_lookup
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
 
@@ -31,17 +34,9 @@ def fetch_contract_responses(
     save_every: int | None = None,
 ) -> DataFrame:
     """Look up each reported address in the explorer, and then each proxy's implementation."""
-    tables = Tables(spark, source)
-    pace = Pace(rate if lookup else None, save_every=save_every)
-    lookup = lookup or recorded_lookup(contracts.current_answers(tables.read("explorer_responses"), "body"), "body")
-    saved = fetched_answers(spark, Output(spark, output).folder, "explorer_responses")
+    tables, folder = Tables(spark, source), Output(spark, output).folder
     reported = materialize(report_addresses(plain_report(tables, Lookback.of(as_of, days), report)))
-    fetch_missing(reported, saved, "body", lookup, pace, lookup_round=1)
-
-    answered = contracts.lookups(saved.read().join(reported, "address", "left_semi"))
-    implementations = answered.selectExpr("implementation AS address").dropna()
-    fetch_missing(implementations, saved, "body", lookup, pace, lookup_round=2)
-    return saved.read()
+    return ask_explorer(tables, folder, reported, lookup, Pace(rate, save_every=save_every)).latest().drop("attempts")
 
 
 def fetch_symbol_responses(
@@ -54,14 +49,87 @@ def fetch_symbol_responses(
     lookup: Lookup | None = None,
     rate: float | None = NODE_RATE,
     save_every: int | None = None,
+    fetched: str | None = None,
 ) -> DataFrame:
-    """Ask the node for the symbol of each token in a classified report."""
-    tables = Tables(spark, source)
-    pace = Pace(rate if lookup else None, save_every=save_every)
-    lookup = lookup or recorded_lookup(
-        contracts.current_answers(tables.read("symbol_responses"), "return_data"), "return_data"
+    """Ask the node for the symbol of each token in a classified report.
+
+    Without `report`, the source's recent one is classified first, from the explorer's answers in `fetched` if given.
+    """
+    tables, folder = Tables(spark, source), Output(spark, output).folder
+    classified = classified_report(tables, Lookback.of(as_of, days), report, fetched)
+    saved = ask_node(tables, folder, classified, lookup, Pace(rate, save_every=save_every))
+    return bytes_as_hex(saved.latest().drop("attempts"))
+
+
+def retry_failed_lookups(
+    spark: SparkSession,
+    output: str,
+    explorer: Lookup | None = None,
+    node: Lookup | None = None,
+    explorer_rate: float | None = EXPLORER_RATE,
+    node_rate: float | None = NODE_RATE,
+    save_every: int | None = None,
+) -> DataFrame:
+    """Ask once more about each address whose latest saved answer is bad, of the services that are given.
+
+    An explorer's answer is bad if it describes no contract, and a node's if the request failed. If a new answer
+    reveals a proxy, its implementation is asked about too, unless it is saved already. A stopped run is continued
+    by the next. Returns every saved address with its `attempts`, its latest answer and whether that is `still_bad`.
+    """
+    if not (explorer or node):
+        raise SettingError("give the explorer or the node that is to be asked again")
+    folder, states = Output(spark, output).folder, []
+    if explorer:
+        saved, pace = SavedAnswers(spark, folder, "explorer_responses"), Pace(explorer_rate, save_every=save_every)
+        saved.require()
+        with saved.retry_run() as run:
+            bad = materialize(_explorer_state(saved.latest(run)).where("still_bad").select("address"))
+            saved.fetch_again(bad, explorer, pace, run, lookup_round=1)
+            saved.fetch_missing(_implementations(saved, bad), explorer, pace, run, lookup_round=2)
+        states.append(_explorer_state(saved.latest()))
+    if node:
+        saved, pace = SavedAnswers(spark, folder, "symbol_responses"), Pace(node_rate, save_every=save_every)
+        saved.require()
+        with saved.retry_run() as run:
+            saved.fetch_again(_node_state(saved.latest(run)).where("still_bad"), node, pace, run)
+        states.append(_node_state(saved.latest()))
+    return reduce(DataFrame.union, states)
+
+
+def ask_explorer(tables: Tables, folder: str, addresses: DataFrame, lookup: Lookup | None, pace: Pace) -> SavedAnswers:
+    """Save an answer about each address and its implementation, unless the folder has one."""
+    saved = SavedAnswers(tables.spark, folder, "explorer_responses")
+    service = (lookup, pace) if lookup else _replay(tables.read("explorer_responses"), saved, pace)
+    saved.fetch_missing(addresses, *service, lookup_round=1)
+    saved.fetch_missing(_implementations(saved, addresses), *service, lookup_round=2)
+    return saved
+
+
+def ask_node(tables: Tables, folder: str, classified: DataFrame, lookup: Lookup | None, pace: Pace) -> SavedAnswers:
+    """Save an answer about each token of a classified report, unless the folder has one."""
+    saved = SavedAnswers(tables.spark, folder, "symbol_responses")
+    service = (lookup, pace) if lookup else _replay(tables.read("symbol_responses"), saved, pace)
+    saved.fetch_missing(report_addresses(classified.where(contracts.IS_TOKEN)), *service)
+    return saved
+
+
+def _replay(log: DataFrame, saved: SavedAnswers, pace: Pace) -> tuple[Lookup, Pace]:
+    recorded = contracts.current_answers(log, saved.answer_column)
+    return recorded_lookup(recorded, saved.answer_column), Pace(None, save_every=pace.save_every)
+
+
+def _implementations(saved: SavedAnswers, addresses: DataFrame) -> DataFrame:
+    current = contracts.current_lookups(saved.as_log(), addresses=addresses)
+    return current.selectExpr("implementation AS address").dropna()
+
+
+def _explorer_state(latest: DataFrame) -> DataFrame:
+    return contracts.lookups(derive(latest, saved="struct(body AS answer, request_error)")).selectExpr(
+        "'explorer' AS service", "address", "attempts", "saved.*", "failure IS NOT NULL AS still_bad"
+    )
+
+
+def _node_state(latest: DataFrame) -> DataFrame:
+    return bytes_as_hex(derive(latest, answer="return_data")).selectExpr(
+        "'node' AS service", "address", "attempts", "answer", "request_error", "request_error IS NOT NULL AS still_bad"
     )
-    saved = fetched_answers(spark, Output(spark, output).folder, "symbol_responses")
-    tokens = classified_report(tables, Lookback.of(as_of, days), report).where(contracts.IS_TOKEN)
-    fetch_missing(report_addresses(tokens), saved, "return_data", lookup, pace)
-    return bytes_as_hex(saved.read())

@@ -1,8 +1,11 @@
 """Jobs that add the small tables to a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.errors import SettingError
+from callscope.operators.columns import derive
+from callscope.operators.joins import lookup_join
 from callscope.operators.ordering import with_position
 from callscope.session import materialize
 from callscope.sources.csv_files import read_downloads
@@ -10,6 +13,8 @@ from callscope.sources.outputs import Output
 from callscope.sources.registry import mainnet_entries
 from callscope.sources.tables import LABEL_LISTS
 
+LIST_NAMES = dict(zip(LABEL_LISTS, ("accounts", "tokens")))
+
 
 def write_mainnet_registry(spark: SparkSession, output: str) -> DataFrame:
     """Write the `address_registry` table for Ethereum mainnet into a source folder."""
@@ -20,9 +25,14 @@ def import_label_list(spark: SparkSession, files: str, table: str, output: str)
     """Turn CSV files of `address` and `label` into the `account_labels` or `token_labels` table of a source folder.
 
     The first entry of an address is the one that counts, so lines are numbered by file name and position.
+    Returns every record with its `list_name`, and whether it `wins` as the first of its address in any case.
     """
     if table not in LABEL_LISTS:
         raise SettingError(f"table must be {' or '.join(LABEL_LISTS)}, not {table!r}")
     lines = materialize(read_downloads(spark, files, ["address", "label"], place="place"))
     numbered = with_position(lines, "ordinal", ["place"]).select("ordinal", "address", "label")
-    return Output(spark, output).write_table(f"{table}.parquet", numbered)
+    saved = derive(Output(spark, output).write_table(f"{table}.parquet", numbered), key="lower(address)")
+    firsts = saved.groupBy("key").agg(F.min("ordinal").alias("first"))
+    return lookup_join(saved, firsts, "key").selectExpr(
+        f"'{LIST_NAMES[table]}' AS list_name", "ordinal", "address", "label", "ordinal <=> first AS wins"
+    )

@@ -1,41 +1,47 @@
 """From raw transactions to the final reports: the most called contracts that are not tokens.
 
-The staged jobs save each stage in a folder named after the job, ending with `protocol_report`. From the cut
-onwards, `top_k` only puts a stage's rows back in rank order.
+The staged jobs work in a folder named after the job. Each stage leaves a CSV report there, ending with
+`protocol_report`, and hands its rows to the next as Parquet. Lookups come from the source's logs, or from
+`fetched`, the output folder of the fetching jobs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callscope.operators import contracts
-from callscope.operators.columns import derive
-from callscope.operators.interactions import (
-    count_forwarded,
-    merge_counts,
-    project_report,
-    rank_order,
-    report_addresses,
-    top_k,
-)
+from callscope.operators import contracts, decoding, interactions
+from callscope.operators.calls import count_calls, with_rejection, with_targets
+from callscope.operators.columns import bytes_as_hex, derive
+from callscope.operators.interactions import join_by_address, rank_order, report_addresses, top_k
 from callscope.operators.labels import with_custom_labels
-from callscope.operators.protocols import top_protocols
+from callscope.operators.ordering import top_ranked
+from callscope.operators.protocols import memberships, top_protocols
 from callscope.operators.symbols import NOT_A_TOKEN, with_token_symbols
-from callscope.plans.calldata import decode_export
-from callscope.plans.enrichment import filter_tokens
-from callscope.plans.rankings import all_time_ranking, batch_transactions, direct_stats
-from callscope.session import materialize
-from callscope.settings import AS_OF, RECENT_DAYS, TOP_CONTRACTS, TOP_PROTOCOLS, Lookback, Moment, at_least
+from callscope.operators.transactions import drop_zero_destination
+from callscope.plans.enrichment import lookup_log
+from callscope.plans.fetching import ask_explorer, ask_node
+from callscope.plans.inputs import recent_executions
+from callscope.plans.rankings import all_time_ranking
+from callscope.session import stage
+from callscope.settings import (
+    AS_OF,
+    EXPLORER_RATE,
+    NODE_RATE,
+    RECENT_DAYS,
+    TOP_CONTRACTS,
+    TOP_PROTOCOLS,
+    Lookback,
+    Moment,
+    at_least,
+)
+from callscope.sources.lookups import Lookup, Pace
 from callscope.sources.outputs import Output
 from callscope.sources.staged_runs import StagedRun
-from callscope.sources.tables import Tables
-
-_INPUTS = (
-    "wallet_transactions",
-    "address_registry",
-    "account_labels",
-    "token_labels",
-    "explorer_responses",
-    "symbol_responses",
-)
+from callscope.sources.tables import LABEL_LISTS, Tables
+
+_INPUTS = ("wallet_transactions", "address_registry", *LABEL_LISTS)
+_LOGS = ("explorer_responses", "symbol_responses")
 
 
 def protocol_report_recent(
@@ -45,39 +51,30 @@ def protocol_report_recent(
     as_of: Moment = AS_OF,
     days: int = RECENT_DAYS,
     top: int = TOP_CONTRACTS,
+    fetched: str | None = None,
 ) -> DataFrame:
     """Export, decode, combine, label and classify the recent calls, then drop the tokens from the top.
 
     The cut to `top` comes before the token filter, so fewer rows may remain. Every stage saves its
     report, and a stopped run continues after the last one that was finished.
     """
-    tables, lookback = Tables(spark, source), Lookback.of(as_of, days)
-    run = _start(tables, Output(spark, output).path("protocol_report_recent"), top, lookback=lookback)
-    batches = run.stage("multisend_transactions", lambda: batch_transactions(tables, lookback))
-    direct = run.stage("direct_contracts", lambda: direct_stats(tables, lookback))
-    forwarded = run.stage("forwarded_calls", lambda: decode_export(batches.select("tx_hash", "input"), run.out))
-    totals = project_report(merge_counts(direct, count_forwarded(forwarded)))
-    combined = run.stage("combined_interactions", lambda: totals.orderBy(*rank_order(totals)))
-    labelled = run.stage("labelled", lambda: top_k(with_custom_labels(top_k(combined, top), *tables.label_lists), top))
-    classified = run.stage("classified", lambda: top_k(_classified(labelled, tables), top))
-    with_symbols = run.stage("with_symbols", lambda: top_k(_with_symbols(classified, tables), top))
-    return _finish(run, with_symbols, top)
+    report = _RecentReport(Tables(spark, source), Output(spark, output), top, fetched, Lookback.of(as_of, days))
+    final = report.without_tokens(report.described(report.ranked()))
+    report.run.complete()
+    return final
 
 
 def protocol_report_all_time(
-    spark: SparkSession, source: str, output: str | None = None, top: int = TOP_CONTRACTS
+    spark: SparkSession, source: str, output: str | None = None, top: int = TOP_CONTRACTS, fetched: str | None = None
 ) -> DataFrame:
     """Rank, classify and label the most called contracts of all time, then drop the tokens.
 
     Every stage saves its report, and a stopped run continues after the last one that was finished.
     """
-    tables = Tables(spark, source)
-    run = _start(tables, Output(spark, output).path("protocol_report_all_time"), top)
-    ranked = run.stage("top_contracts_all_time", lambda: all_time_ranking(tables, top))
-    classified = run.stage("classified", lambda: top_k(_classified(ranked, tables), top))
-    with_symbols = run.stage("with_symbols", lambda: top_k(_with_symbols(classified, tables), top))
-    labelled = run.stage("labelled", lambda: top_k(with_custom_labels(with_symbols, *tables.label_lists), top))
-    return _finish(run, labelled, top)
+    report = _AllTimeReport(Tables(spark, source), Output(spark, output), top, fetched)
+    final = report.without_tokens(report.described(report.ranked()))
+    report.run.complete()
+    return final
 
 
 def rank_protocols(
@@ -86,38 +83,147 @@ def rank_protocols(
     output: str | None = None,
     top: int = TOP_CONTRACTS,
     protocols: int = TOP_PROTOCOLS,
+    fetched: str | None = None,
 ) -> DataFrame:
     """Publish the protocols behind the most called contracts that are not tokens, with those contracts."""
     tables = Tables(spark, source)
-    classified = _classified(materialize(all_time_ranking(tables, top)), tables)
-    ranking = top_protocols(
-        contracts.exclude_tokens(classified), tables.read("protocol_contracts"), at_least(protocols, 1, "protocols")
-    )
-    return Output(spark, output).publish("protocol_ranking", ranking, "rank")
-
-
-def _start(tables: Tables, folder: str, top: int, **settings: object) -> StagedRun:
-    tables.require(*_INPUTS)
-    settings |= {"source": tables.source, "top": at_least(top, 1, "top")}
-    return StagedRun(Output(tables.spark, folder), settings)
-
-
-def _classified(top_list: DataFrame, tables: Tables) -> DataFrame:
-    relevant = contracts.responses_about(report_addresses(top_list), tables.read("explorer_responses"))
-    return contracts.with_contract_info(top_list, relevant)
-
+    responses = lookup_log(tables, "explorer_responses", fetched)
+    classified = contracts.with_contract_info(stage(all_time_ranking(tables, top)), responses)
+    return _publish_ranking(contracts.exclude_tokens(classified), tables, Output(spark, output), protocols)
 
-def _with_symbols(classified: DataFrame, tables: Tables) -> DataFrame:
-    return with_token_symbols(classified, tables.read("symbol_responses"))
 
+def publish_reports_from_lookups(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: Moment = AS_OF,
+    days: int = RECENT_DAYS,
+    top: int = TOP_CONTRACTS,
+    protocols: int = TOP_PROTOCOLS,
+    explorer: Lookup | None = None,
+    node: Lookup | None = None,
+    explorer_rate: float | None = EXPLORER_RATE,
+    node_rate: float | None = NODE_RATE,
+    save_every: int | None = None,
+) -> DataFrame:
+    """Make both final reports and the protocol ranking, asking the explorer and the node on the way.
 
-def _finish(run: StagedRun, enriched: DataFrame, top: int) -> DataFrame:
-    """Save the report without its tokens, where the symbol column is left empty, and end the run."""
-
-    def without_tokens() -> DataFrame:
-        kept, _ = filter_tokens(enriched, run.out)
-        return top_k(derive(kept, token_symbol=f"nullif(token_symbol, '{NOT_A_TOKEN}')"), top)
-
-    report = run.stage("protocol_report", without_tokens)
-    run.complete()
-    return report
+    Only the two top lists, their implementations and their tokens are asked about, each once, and the answers
+    are saved in `output` as the fetching jobs save them. A service that is not given is replayed from the source's
+    log. Returns both top lists before the token filter, with whether each row is `kept` and its protocol's rank.
+    """
+    tables, out = Tables(spark, source), Output(spark, output)
+    tables.require(*_INPUTS, "protocol_contracts", *[log for log, given in zip(_LOGS, (explorer, node)) if not given])
+    at_least(protocols, 1, "protocols")
+    explorer_pace, node_pace = Pace(explorer_rate, save_every=save_every), Pace(node_rate, save_every=save_every)
+    recent = _RecentReport(tables, out, top, out.folder, Lookback.of(as_of, days))
+    all_time = _AllTimeReport(tables, out, top, out.folder)
+
+    recent_top, all_time_top = recent.ranked(), all_time.ranked()
+    wanted = stage(report_addresses(recent_top).union(report_addresses(all_time_top)))
+    responses = ask_explorer(tables, out.folder, wanted, explorer, explorer_pace).as_log()
+    ask_node(tables, out.folder, contracts.contract_info(responses, wanted), node, node_pace)
+
+    recent_top, all_time_top = recent.described(recent_top), all_time.described(all_time_top)
+    recent.without_tokens(recent_top)
+    ranking = _publish_ranking(all_time.without_tokens(all_time_top), tables, out, protocols)
+    recent.run.complete()
+    all_time.run.complete()
+
+    owners = memberships(tables.read("protocol_contracts")).join(ranking, "protocol")
+    best_ranks = owners.groupBy("address").agg(F.min("rank").alias("protocol_rank"))
+    both = join_by_address(recent.overview(recent_top).union(all_time.overview(all_time_top)), best_ranks)
+    return derive(both, protocol_rank="CASE WHEN kept AND report_name = 'all_time' THEN protocol_rank END")
+
+
+class _Report:
+    """The stages that the two reports share. From the cut onwards, `top_k` only puts rows back in rank order."""
+
+    def __init__(self, name: str, tables: Tables, out: Output, top: int, fetched: str | None, **settings: object):
+        tables.require(*_INPUTS, *(() if fetched else _LOGS))
+        self._name, self._tables, self._top, self._fetched = name, tables, at_least(top, 1, "top"), fetched
+        settings |= {"source": tables.source, "top": top, "fetched": fetched}
+        self.run = StagedRun(Output(tables.spark, out.path(f"protocol_report_{name}")), settings)
+
+    def without_tokens(self, described: DataFrame) -> DataFrame:
+        """The final report, in which the symbol column is left empty."""
+        self.run.out.note("token_filter", contracts.token_filter_totals(described).first().asDict())
+        kept = derive(contracts.exclude_tokens(described), token_symbol=f"nullif(token_symbol, '{NOT_A_TOKEN}')")
+        self.run.report("protocol_report", top_k(kept, self._top))
+        return kept
+
+    def overview(self, described: DataFrame) -> DataFrame:
+        """A described top list of either shape in common columns."""
+        return top_ranked(described, self._top, rank_order(described)).selectExpr(
+            f"'{self._name}' AS report_name",
+            f"lower({interactions.address_column(described)}) AS address",
+            "rank",
+            f"{interactions.count_column(described)} AS interactions",
+            "label",
+            "contract_type",
+            "token_symbol",
+            "custom_label",
+            f"NOT ({contracts.IS_TOKEN}) AS kept",
+        )
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return self._stage("labelled", lambda: with_custom_labels(rows, *self._tables.label_lists))
+
+    def _classified(self, rows: DataFrame) -> DataFrame:
+        responses = lookup_log(self._tables, "explorer_responses", self._fetched)
+        return self._stage("classified", lambda: contracts.with_contract_info(rows, responses))
+
+    def _with_symbols(self, rows: DataFrame) -> DataFrame:
+        responses = lookup_log(self._tables, "symbol_responses", self._fetched)
+        return self._stage("with_symbols", lambda: with_token_symbols(rows, responses))
+
+    def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        rows = self.run.table(name, compute)
+        self.run.report(name, top_k(rows, self._top))
+        return rows
+
+
+class _RecentReport(_Report):
+    def __init__(self, tables: Tables, out: Output, top: int, fetched: str | None, lookback: Lookback):
+        super().__init__("recent", tables, out, top, fetched, lookback=lookback)
+        self._lookback = lookback
+
+    def ranked(self) -> DataFrame:
+        """The top list. One scan opens the recent transactions, and the counts come from its binary targets."""
+        run, opened = self.run, self.run.table("recent_transactions", self._opened)
+        batches = opened.where("batched")
+        columns = self._tables.transactions.columns
+        run.report("multisend_transactions", batches.withColumnRenamed("wallet", "address").select(*columns))
+        forwarded = bytes_as_hex(batches.selectExpr("tx_hash", "explode(targets) AS forwarded_to_address"))
+        run.report("forwarded_calls", forwarded)
+        run.report("skipped_lines", decoding.skipped_lines(batches.select("tx_hash", "rejection")))
+        run.out.note("decode_totals", decoding.decode_totals(batches).first().asDict())
+        run.report("direct_contracts", interactions.contract_stats(drop_zero_destination(opened.where("NOT batched"))))
+
+        counts = count_calls(opened.selectExpr("explode(targets) AS target"), "target")
+        combined = run.table("combined_interactions", lambda: interactions.interaction_totals(counts))
+        run.report("combined_interactions", combined.orderBy(*rank_order(combined)))
+        return top_k(combined, self._top)
+
+    def described(self, ranked: DataFrame) -> DataFrame:
+        return self._with_symbols(self._classified(self._labelled(ranked)))
+
+    def _opened(self) -> DataFrame:
+        opened = with_rejection(with_targets(recent_executions(self._tables, self._lookback), self._tables.registry))
+        return derive(opened, input="CASE WHEN batched THEN input END").drop("sent", "packed")
+
+
+class _AllTimeReport(_Report):
+    def __init__(self, tables: Tables, out: Output, top: int, fetched: str | None):
+        super().__init__("all_time", tables, out, top, fetched)
+
+    def ranked(self) -> DataFrame:
+        return self._stage("top_contracts_all_time", lambda: all_time_ranking(self._tables, self._top))
+
+    def described(self, ranked: DataFrame) -> DataFrame:
+        return self._labelled(self._with_symbols(self._classified(ranked)))
+
+
+def _publish_ranking(without_tokens: DataFrame, tables: Tables, out: Output, protocols: int) -> DataFrame:
+    ranking = top_protocols(without_tokens, tables.read("protocol_contracts"), at_least(protocols, 1, "protocols"))
+    return out.publish("protocol_ranking", ranking, "rank")

@@ -5,6 +5,7 @@ import sys
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,8 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.errors import SettingError
+from callscope.errors import MissingInputError, SettingError
 from callscope.session import materialize_measured, stage
+from callscope.sources import folders
 from callscope.sources.stored_tables import AppendTable
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -23,9 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SECONDS_PER_SAVE = 60
 UNPACED_ADDRESSES_PER_SAVE = 1_000_000
 
-_FETCHED_SCHEMAS = {
-    "explorer_responses": "address string, lookup_round int, body string, request_error string",
-    "symbol_responses": "address string, return_data binary, request_error string",
+# For each log: the column of its answers, and the columns that are saved in its place.
+_ANSWERS = {
+    "explorer_responses": ("body", "address string, lookup_round int, body string, request_error string"),
+    "symbol_responses": ("return_data", "address string, return_data binary, request_error string"),
 }
 
 
@@ -65,9 +68,65 @@ class Pace:
         return self.save_every or paced
 
 
-def fetched_answers(spark: SparkSession, folder: str, log: str) -> AppendTable:
-    """The answers saved in a folder in place of the log `explorer_responses` or `symbol_responses`."""
-    return AppendTable(spark, f"{folder}/{log}", _FETCHED_SCHEMAS[log])
+class SavedAnswers:
+    """The answers saved in a folder in place of the log `explorer_responses` or `symbol_responses`.
+
+    An answer's `retry_run` is 0, or the number of the run that asked again. The greatest is an address's latest.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, log: str):
+        self.answer_column, schema = _ANSWERS[log]
+        self.table = AppendTable(spark, f"{folder}/{log}", f"{schema}, retry_run int")
+        self._folder, self._log = folder, log
+
+    def require(self) -> None:
+        """Stop unless a fetching job has run in the folder."""
+        if not self.table.loads:
+            raise MissingInputError(f"no {self._log} have been fetched into {self._folder}")
+
+    def as_log(self) -> DataFrame:
+        """All answers, with the `lookup_id` by which the classifying operators tell the current ones."""
+        self.require()
+        return self.table.read().withColumn("lookup_id", F.col("retry_run"))
+
+    def latest(self, before_run: int | None = None) -> DataFrame:
+        """Each address's latest answer and its number of `attempts`, now or as a retry run began."""
+        rows = self.table.read() if before_run is None else self.table.read().where(f"retry_run < {before_run}")
+        answer = F.max_by(F.struct(*rows.drop("address", "retry_run").columns), "retry_run").alias("answer")
+        counted = rows.groupBy("address").agg(answer, F.expr("int(count(*)) AS attempts"))
+        return counted.select("address", "answer.*", "attempts")
+
+    @contextmanager
+    def retry_run(self) -> Iterator[int]:
+        """A block with the number of a retry run: that of a stopped one, which it continues, or else the next."""
+        spark, markers = self.table.spark, f"{self.table.path}/retry_runs"
+        run = len(folders.matching(spark, f"{markers}/[0-9]*")) + 1
+        yield run
+        folders.write_text(spark, f"{markers}/{run}")
+
+    def fetch_missing(self, addresses: DataFrame, lookup: Lookup, pace: Pace, run: int = 0, **constants: Any) -> None:
+        """Ask about each `address` that has no saved answer. `constants` are further columns of the table."""
+        self._fetch(addresses, self.table.read(), lookup, pace, constants | {"retry_run": run})
+
+    def fetch_again(self, addresses: DataFrame, lookup: Lookup, pace: Pace, run: int, **constants: Any) -> None:
+        """Ask about each `address` that the given retry run has not asked about yet."""
+        answered = self.table.read().where(f"retry_run = {run}")
+        self._fetch(addresses, answered, lookup, pace, constants | {"retry_run": run})
+
+    def _fetch(self, addresses: DataFrame, answered: DataFrame, lookup: Lookup, pace: Pace, constants: dict) -> None:
+        """Append the answers chunk by chunk.
+
+        A chunk is saved whole or not at all. A lost task or a stopped run thus repeats some requests but
+        never a saved row.
+        """
+        pending = addresses.select("address").distinct().join(answered, "address", "left_anti")
+        if lookup.context is not None:
+            pending = pending.join(lookup.context, "address", "left")
+        schema = answered.select("address", self.answer_column, "request_error").schema
+        ask_all = _paced(lookup.ask, pace.tasks / pace.rate if pace.rate else 0, self.answer_column)
+        for chunk in _chunks(pending, pace.chunk_size):
+            answers = (chunk.repartition(pace.tasks) if pace.rate else chunk).mapInPandas(ask_all, schema)
+            self.table.append(uuid.uuid4().hex, answers.withColumns({name: F.lit(v) for name, v in constants.items()}))
 
 
 def recorded_lookup(recorded: DataFrame, answer_column: str) -> Lookup:
@@ -81,25 +140,6 @@ def recorded_lookup(recorded: DataFrame, answer_column: str) -> Lookup:
     )
 
 
-def fetch_missing(
-    addresses: DataFrame, saved: AppendTable, answer_column: str, lookup: Lookup, pace: Pace, **constants: Any
-) -> None:
-    """Ask about each `address` that `saved` lacks, and append the answers chunk by chunk.
-
-    A chunk is saved whole or not at all. A lost task or a stopped run thus repeats some requests but
-    never a saved row. `constants` are further columns of the table.
-    """
-    pending = addresses.select("address").distinct().join(saved.read(), "address", "left_anti")
-    if lookup.context is not None:
-        pending = pending.join(lookup.context, "address", "left")
-    answer_type = dict(saved.read().dtypes)[answer_column]
-    schema = f"address string, {answer_column} {answer_type}, request_error string"
-    ask_all = _paced(lookup.ask, pace.tasks / pace.rate if pace.rate else 0, answer_column)
-    for chunk in _chunks(pending, pace.chunk_size):
-        answers = (chunk.repartition(pace.tasks) if pace.rate else chunk).mapInPandas(ask_all, schema)
-        saved.append(uuid.uuid4().hex, answers.withColumns({name: F.lit(v) for name, v in constants.items()}))
-
-
 def _chunks(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """`pending` in parts of about `size` rows, stored so that each part reads only its own."""
     pending, measured = materialize_measured(pending, rows=F.count("*"))

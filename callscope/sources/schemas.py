@@ -26,6 +26,9 @@ SOURCE_TABLES = {
     "function_signatures": "signature_id bigint, signature string",
     "protocol_contracts": "address string, protocol string",
 }
+# A second feed of transactions, to applications, with its own log of lookups.
+SOURCE_TABLES["app_transactions"] = SOURCE_TABLES["wallet_transactions"]
+SOURCE_TABLES["app_explorer_responses"] = SOURCE_TABLES["explorer_responses"]
 
 # The type of every report column that is not text.
 REPORT_COLUMN_TYPES = {

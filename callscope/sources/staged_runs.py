@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from callscope.sources import folders
-from callscope.sources.csv_files import read_csv, read_report
 from callscope.sources.outputs import Output, log
 
 
@@ -28,16 +27,22 @@ class StagedRun:
             self._id = uuid.uuid4().hex
             folders.write_text(out.spark, record, f"{self._id}\n{described}")
 
-    def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The stage's saved report, which is computed first unless this run already has it."""
-        spark, path = self.out.spark, self.out.path(name)
-        if folders.exists(spark, self._marker(name)) and folders.exists(spark, path):
-            log.info("continuing after the finished stage %s", name)
-            return read_report(spark, path)
-        report = compute()
-        self.out.write_report(name, report)
-        folders.write_text(spark, self._marker(name))
-        return read_csv(spark, path, report.dtypes)
+    def step(self, name: str, act: Callable[[], object]) -> None:
+        """Do `act`, unless this run has already finished the step of that name."""
+        if folders.exists(self.out.spark, self._marker(name)):
+            log.info("continuing after the finished step %s", name)
+            return
+        act()
+        folders.write_text(self.out.spark, self._marker(name))
+
+    def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that later stages start from, kept as Parquet and computed unless this run already has them."""
+        self.step(f"{name}.table", lambda: compute().write.parquet(self.out.path(f"tables/{name}"), "overwrite"))
+        return self.out.spark.read.parquet(self.out.path(f"tables/{name}"))
+
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Save a stage's CSV report, unless this run already has. It is for people; no stage reads it."""
+        self.step(name, lambda: self.out.write_report(name, rows))
 
     def complete(self) -> None:
         """Record that nothing is left to continue."""

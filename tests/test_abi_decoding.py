@@ -1,10 +1,11 @@
 import json
 import random
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from callscope.functions import abi
-from callscope.plans.calldata import decode_calls_by_abi
+from callscope.plans.calldata import decode_app_calls, decode_calls_by_abi
 from tests import brute_force, hostile
 from tests import builders as build
 from tests.builders import MAX_UINT, address, byte_string, text, word
@@ -85,6 +86,52 @@ def test_both_readers_agree_on_one_word_arguments(spark):
     assert 50 < in_jvm.count(None) < 350
 
 
+def test_signed_numbers_and_short_byte_strings_are_read_in_the_jvm(spark):
+    numbers = (0, 1, -1, -16, 127, 128, -128, -129, -(2**64), 2**255 - 1, -(2**255))
+    words = [number.to_bytes(32, signed=True) for number in numbers] + [b"\xab".ljust(32, b"\0")]
+    cases = []
+    for data, size in product(words, (1, 2, 9, 32)):
+        number = int.from_bytes(data, signed=True)
+        cases.append((data, f"int{8 * size}", [str(number)] if -(256**size) <= 2 * number < 256**size else None))
+        cases.append((data, f"bytes{size}", None if any(data[size:]) else [text(data[:size])]))
+    rows = spark.createDataFrame([(b"four" + data, [kind]) for data, kind, _ in cases], ["data", "types"])
+    read = rows.selectExpr(abi.all_words("types"), abi.word_values("data", "types")).collect()
+    assert list(map(tuple, read)) == [(True, expected) for *_, expected in cases]
+
+
+def test_pointers_may_be_shared_but_must_be_sound(spark):
+    def fan(count):
+        return word(count) + word(32 * count) * count
+
+    value = bytes(range(256)) * 4
+    cases = [
+        ("bytes[]", word(32) + fan(40) + byte_string(value), [json.dumps([text(value)] * 40)]),
+        ("bytes", word(33) + b"?" + byte_string(b"a") + b"more", ["0x61"]),
+        ("bytes[][][]", word(32) + fan(900) * 3 + byte_string(value), [None]),
+        ("bytes", word(32) + byte_string(b"a")[:-1] + b"\x01", None),
+        ("bytes", word(32) + byte_string(b"a")[:-1], None),
+        ("bytes", word(0), None),
+        ("bytes[]", word(32) + word(1) + word(0), None),
+        ("string", word(32) + byte_string(b"\xff"), None),
+        ("uint8[]", word(32) + word(2**200), None),
+    ]
+    rows = [(b"four" + data, json.dumps([{"type": kind}])) for kind, data, _ in cases]
+    read = spark.createDataFrame(rows, "data binary, inputs string").select(abi.nested_values("data", "inputs"))
+    assert [row[0] for row in read.collect()] == [expected for *_, expected in cases]
+
+
+def test_the_application_feed_prefers_its_own_lookups(spark, tmp_path):
+    records = [build.record(target, call(name)) for target in (MARKET, PROXY) for name in ("own()", "main()")]
+    source = build.write_source(
+        tmp_path,
+        app_transactions=[build.transaction(PAYEE, build.batch_input(*records))],
+        app_explorer_responses=[build.lookup(MARKET, body=build.reply(abi_text=build.abi(["own"])))],
+        explorer_responses=[build.lookup(it, body=build.reply(abi_text=build.abi(["main"]))) for it in (MARKET, PROXY)],
+    )
+    decoded = rows_of(decode_app_calls(spark, source), "call_number", "signature")
+    assert decoded == [(1, "own()"), (2, None), (3, None), (4, "main()")]
+
+
 def test_every_call_gets_exactly_one_row(spark, any_source):
     expected = sorted((text(row["tx_hash"]), text(made.target)) for row, made in brute_force.source_calls(any_source))
     assert rows_of(decode_calls_by_abi(spark, any_source), "tx_hash", "target") == expected

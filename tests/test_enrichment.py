@@ -1,12 +1,13 @@
 """Labels, contract types and symbols, one hand-made case per rule."""
 
 import json
+from unittest import mock
 
 import pytest
 
 from callscope.errors import MissingInputError
-from callscope.operators.contracts import exclude_tokens, responses_about, with_contract_info
-from callscope.operators.interactions import report_addresses
+from callscope.operators import contracts
+from callscope.operators.contracts import exclude_tokens, with_contract_info
 from callscope.operators.labels import with_custom_labels
 from callscope.operators.symbols import with_token_symbols
 from callscope.sources.schemas import SOURCE_TABLES
@@ -34,6 +35,17 @@ CLASSIFIED = {
     "no_status": ('{"result": [{}]}', PARSE_ERROR),
     "numeric_status": (reply(status=1), PARSE_ERROR),
     "no_item": ('{"status": "1", "result": [[]]}', PARSE_ERROR),
+    "repeats_in_body": (
+        '{"status": "0", "message": 1, "message": 2, "result": "no", ' + reply("Coin", TOKEN_ABI)[1:],
+        ("Coin", "ERC20 Token"),
+    ),
+    "repeated_status": (reply()[:-1] + ', "status": "0"}', ("API Error: No result", "API Error")),
+    "repeats_in_item": (reply("First")[:-3] + ', "ContractName": "Last"}]}', ("Last", "Other Contract")),
+    "repeats_in_entry": (
+        reply("Coin", TOKEN_ABI.replace('{"type"', '{"name": "other", "x": {"y": 1, "y": 2}, "type"')),
+        ("Coin", "ERC20 Token"),
+    ),
+    "renamed_entries": (reply("Near", TOKEN_ABI.replace("[]}", '[], "name": "x"}')), ("Near", "Other Contract")),
     "proxy": (reply("Front", "[]", "TOKEN"), ("Front", "ERC20 Token")),
     "proxy_to_proxy": (reply("Front", TOKEN_ABI, "proxy"), ("Front", "Other Contract")),
     "proxy_to_itself": (reply("Front", TOKEN_ABI, "proxy_to_itself"), ("Front", "ERC20 Token")),
@@ -77,10 +89,13 @@ def test_every_rule_of_classification(spark, column):
     assert {name: tuple(verdict) for name, *verdict in rows_of(classified)} == expected
 
 
-def test_a_short_report_needs_only_its_own_and_its_implementations_lookups(spark):
-    log = table(spark, "explorer_responses", [lookup(name, body=body) for name, (body, _) in CLASSIFIED.items()])
+def test_only_the_current_replies_about_a_report_and_its_implementations_are_parsed(spark):
+    log = [lookup(name, body=body) for _ in range(2) for name, (body, _) in CLASSIFIED.items()]
     report = spark.createDataFrame([("PROXY",), ("refused",)], "address string")
-    assert rows_of(responses_about(report_addresses(report), log), "address") == [("proxy",), ("refused",), ("token",)]
+    with mock.patch.object(contracts, "parse_responses", wraps=contracts.parse_responses) as parse:
+        with_contract_info(report, table(spark, "explorer_responses", log))
+    parsed = [row for call in parse.call_args_list for row in rows_of(call.args[0], "address")]
+    assert parsed == [("proxy",), ("refused",), ("token",)]
 
 
 def test_only_the_first_entry_of_each_list_counts(spark):

@@ -3,9 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from callscope.crosscheck import duckdb_sql
-from callscope.errors import MissingInputError, SettingError
+from callscope.errors import JobError, MissingInputError, SettingError
 from callscope.plans import adhoc, calldata, combining, enrichment, preparation, protocol_reports, rankings, warehouse
 from callscope.sources.outputs import Output
 from callscope.sources.snapshots import snapshot_moments
@@ -145,6 +146,17 @@ def test_a_stopped_report_continues_and_a_finished_one_starts_over(spark, source
     assert files_of("classified") != finished
 
 
+def test_the_recent_report_reads_none_of_its_csv_files_back(spark, source, tmp_path):
+    with stopping(DataFrameReader, "csv", when=lambda *_: True):
+        protocol_reports.protocol_report_recent(spark, source, tmp_path)
+    stages = tmp_path / "protocol_report_recent"
+    assert sorted(column(stages / "forwarded_calls", "forwarded_to_address")) == [text(COIN), text(COIN), text(VAULT)]
+    assert column(stages / "skipped_lines", "hash") == ["0x" + "bb" * 32]
+    assert column(stages / "direct_contracts", "interaction_count") == ["1", "1"]
+    assert column(stages / "multisend_transactions", "address") == [text(WALLET)] * 2
+    assert column(stages / "protocol_report", "address") == [text(VAULT), text(POOL)]
+
+
 def test_other_settings_do_not_continue_a_stopped_report(spark, source, tmp_path):
     with stopping(Output, "write_report", when=lambda out, name, *_: name == "classified"), pytest.raises(Stopped):
         protocol_reports.protocol_report_all_time(spark, source, tmp_path, top=1)
@@ -170,6 +182,21 @@ def test_a_source_can_be_given_its_registry_and_label_lists(spark, tmp_path):
     assert tables.read("address_registry").count() == 19
 
 
+def test_label_files_count_in_the_order_of_their_names_and_cells_stay_as_they_are(spark, tmp_path):
+    files = {"a~.csv": "label,address\nlate,0XA\n,\n", "a b.csv": "label,address\n,0xa\n"}
+    files |= {"b.csv": 'label,address\n"dos\r\nN/A", 0xa\n', "a!.csv": "label,address\n0012,0xB\n"}
+    (tmp_path / "lists").mkdir()
+    for name, content in files.items():
+        (tmp_path / "lists" / name).write_bytes(content.encode())
+    assert rows_of(preparation.import_label_list(spark, str(tmp_path / "lists"), "account_labels", tmp_path)) == [
+        ("accounts", 1, "0xa", None, True),
+        ("accounts", 2, "0xB", "0012", True),
+        ("accounts", 3, "0XA", "late", False),
+        ("accounts", 4, None, None, False),
+        ("accounts", 5, " 0xa", "dos\r\nN/A", True),
+    ]
+
+
 @pytest.mark.parametrize("job", [rankings.multisend_transactions_recent, feeds.stream_dedupe_transactions])
 def test_a_source_table_may_be_partitioned(spark, source, tmp_path, job):
     build.add_file(tmp_path, "address_registry", build.REGISTRY)
@@ -183,6 +210,17 @@ def test_any_query_can_be_asked_of_the_source(spark, source, tmp_path):
     assert saved_lines(tmp_path / "answer") == [{"address": text(WALLET), "count(1)": "7"}]
 
 
+def test_repeated_names_nulls_and_intervals_are_saved(spark, source, tmp_path):
+    joined = "SELECT * FROM wallet_transactions a JOIN wallet_transactions b ON a.tx_hash = b.tx_hash"
+    assert adhoc.run_adhoc_sql(spark, source, tmp_path, joined).count() == 7
+    assert all(line["input"] == line["input_2"] != "" for line in saved_lines(tmp_path / "answer"))
+    odd = "SELECT NULL x, 1 X, 2 x_2, INTERVAL 36 HOURS span, make_interval(1, 2) period, array(NULL) a"
+    adhoc.run_adhoc_sql(spark, source, tmp_path, odd)
+    assert saved_lines(tmp_path / "answer") == [
+        {"x": "", "X_3": "1", "x_2": "2", "span": "INTERVAL '36' HOUR", "period": "1 years 2 months", "a": "[null]"}
+    ]
+
+
 def test_rebuilding_a_month_of_calls_replaces_it_and_its_quarantine(spark, source, tmp_path):
     def stored():
         table = spark.read.parquet(str(tmp_path / "call_table"))
@@ -254,6 +292,23 @@ def test_upserts_survive_stops_replays_and_later_arrivals(spark, hostile_source,
         )
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (warehouse.upsert_daily_contract_stats, "wallet_transactions", lambda to, at: build.call(WALLET, to, at)),
+        (warehouse.upsert_contract_directory, "explorer_responses", build.lookup),
+    ],
+)
+def test_a_new_file_counts_whatever_times_its_rows_carry(spark, tmp_path, job, table, row):
+    source = build.write_source(tmp_path, **{table: [row(COIN, "2025-06-15")]})
+    job(spark, source, tmp_path)
+    build.add_file(source, table, [row(VAULT, "2025-06-15"), row(POOL, "2024-01-01"), row(COIN, "2025-06-15")])
+    rerun = rows_of(job(spark, source, tmp_path))
+    assert len(rerun) == 3 and rerun == rows_of(job(spark, source))
+    with pytest.raises(JobError, match="changed or gone"):
+        job(spark, build.write_source(tmp_path / "rewritten", **{table: [row(COIN, "2025-06-15")]}), tmp_path)
+
+
 def test_the_directory_does_not_depend_on_the_order_of_its_loads(spark, hostile_source, tmp_path):
     responses, directory = Tables(spark, hostile_source).explorer_responses, warehouse.ContractDirectory(
         spark, tmp_path

@@ -7,12 +7,13 @@ import pytest
 
 from callscope.errors import MissingInputError, SettingError
 from callscope.plans.enrichment import enrich_contract_info, enrich_token_symbols
-from callscope.plans.fetching import fetch_contract_responses, fetch_symbol_responses
+from callscope.plans.fetching import fetch_contract_responses, fetch_symbol_responses, retry_failed_lookups
+from callscope.plans.protocol_reports import publish_reports_from_lookups, rank_protocols
 from callscope.sources.lookups import Lookup, Pace
 from callscope.sources.stored_tables import AppendTable
 from tests import builders as build
 from tests.builders import address, text
-from tests.comparing import rows_of
+from tests.comparing import rows_of, saved_lines
 from tests.stopping import Stopped, stopping
 
 CALLED = [text(address(n)) for n in range(1, 13)]
@@ -94,6 +95,60 @@ def test_fetched_answers_feed_the_enrichment_jobs(spark, source, tmp_path):
     assert rows_of(enriched.where("token_symbol <> 'N/A'"), "address", "label", "token_symbol") == [
         (CALLED[5], "New", "NEW")
     ]
+    assert rows_of(enrich_token_symbols(spark, source, fetched=folder)) == rows_of(enriched)
+
+
+def test_a_source_without_lookup_logs_reaches_the_protocol_ranking(spark, tmp_path):
+    coin, front, old, rare = map(address, (1, 2, 3, 4))
+    called = [coin] * 3 + [front] * 2 + [rare]
+    rows = [build.call(address(9), to) for to in called] + [build.call(address(9), old, "2024-01-01")] * 4
+    source, folder, log = str(tmp_path / "source"), tmp_path / "out", tmp_path / "requests"
+    owners = [{"address": text(contract), "protocol": "Maker"} for contract in (old, coin, front)]
+    build.add_file(source, "wallet_transactions", rows)
+    build.add_file(source, "address_registry", build.REGISTRY)
+    build.add_file(source, "protocol_contracts", owners)
+    build.add_file(source, "account_labels", [{"ordinal": 1, "address": text(old), "label": "vault"}])
+    build.add_file(source, "token_labels", [])
+    with pytest.raises(MissingInputError, match="explorer_responses, symbol_responses"):
+        publish_reports_from_lookups(spark, source, folder)
+
+    replies = {text(coin): build.reply("Coin", implementation="0xlogic"), text(old): build.reply("Old")}
+    explorer = service(log, replies | {"0xlogic": build.reply("Logic", build.TOKEN_ABI)})
+    node = service(log, {text(coin): build.word(32) + build.byte_string(b"CN")})
+    settings = {"top": 2, "explorer": explorer, "node": node, "explorer_rate": None, "node_rate": None}
+    with stopping(AppendTable, "append", when=lambda table, *_: "symbol" in table.path), pytest.raises(Stopped):
+        publish_reports_from_lookups(spark, source, folder, **settings)
+    assert rows_of(publish_reports_from_lookups(spark, source, folder, **settings)) == [
+        ("all_time", text(coin), 2, 3, "Coin", "ERC20 Token", "CN", None, False, None),
+        ("all_time", text(old), 1, 4, "Old", "Other Contract", "N/A", "vault", True, 1),
+        ("recent", text(coin), 1, 3, "Coin", "ERC20 Token", "CN", None, False, None),
+        ("recent", text(front), 2, 2, "API Request Error", "API Request Error", "N/A", None, True, None),
+    ]
+    assert sorted(asked for _, asked in requests(log)) == [text(coin), text(coin), text(front), text(old), "0xlogic"]
+    assert [line["protocol"] for line in saved_lines(folder / "protocol_ranking")] == ["Maker"]
+    assert rows_of(rank_protocols(spark, source, top=2, fetched=str(folder))) == [(1, "Maker", 4, "Old")]
+
+
+def test_a_retry_asks_once_about_bad_answers_only_and_later_reports_use_it(spark, source, tmp_path):
+    good, proxy, silent, log = CALLED[2:], CALLED[0], CALLED[1], tmp_path / "retries"
+    with pytest.raises(SettingError, match="explorer or the node"):
+        retry_failed_lookups(spark, tmp_path)
+    first = service(tmp_path / "requests", dict.fromkeys(good, build.reply()) | {proxy: "<html>"})
+    fetch_contract_responses(spark, source, tmp_path, lookup=first, rate=None)
+    answers = {proxy: build.reply("Front", implementation="0xLOGIC")}
+    answers["0xlogic"] = build.reply("Logic", build.TOKEN_ABI, "0xtoo_far")
+
+    def retry():
+        state = retry_failed_lookups(spark, tmp_path, service(log, answers), explorer_rate=None)
+        return rows_of(state.where(~state.address.isin(good)), "address", "attempts", "still_bad")
+
+    with stopping(AppendTable, "append", when=lambda *_: True, after=True), pytest.raises(Stopped):
+        retry()
+    assert retry() == [(proxy, 2, False), (silent, 2, True), ("0xlogic", 1, False)]
+    assert retry() == [(proxy, 2, False), (silent, 3, True), ("0xlogic", 1, False)]
+    assert sorted(asked for _, asked in requests(log)) == [proxy, silent, silent, "0xlogic"]
+    classified = enrich_contract_info(spark, source, fetched=str(tmp_path))
+    assert rows_of(classified.where("contract_type = 'ERC20 Token'"), "address") == [(proxy,)]
 
 
 def test_a_rate_must_be_positive():

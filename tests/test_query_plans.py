@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from callscope.operators.transactions import executions
+from callscope.functions import multisend
+from callscope.operators.transactions import DATES_FOLLOW_TIMES, executions
 from callscope.operators.trends import rolling_rankings
 from callscope.plans import audits, calldata, contract_analytics, inputs, rankings
 from callscope.settings import Lookback
 from callscope.sources.tables import Tables
+from tests.builders import address, record
 
 
 def plan_of(rows) -> str:
@@ -36,6 +40,32 @@ def test_the_main_count_is_one_pruned_scan_and_one_shuffle_of_counts(tables):
     assert "Python" not in plan
 
 
+def test_the_date_is_bounded_only_for_a_source_that_vouches_for_it(spark, tables):
+    assert "GreaterThanOrEqual(block_date," not in plan_of(inputs.recent_totals(tables, Lookback.of()))
+    session = spark.newSession()
+    session.conf.set(DATES_FOLLOW_TIMES, "true")
+    recent = inputs.recent_totals(Tables(session, tables.source), Lookback.of())
+    assert "GreaterThanOrEqual(block_date,2025-05-31)" in plan_of(recent)
+
+
+def test_only_calls_with_nested_arguments_reach_python(spark, hostile_source):
+    tree = calldata.decode_calls_by_abi(spark, hostile_source)._jdf.queryExecution().executedPlan().toString()
+    assert tree.count("ArrowEvalPython") == 1
+    assert re.search(r"ArrowEvalPython.*Filter isnotnull\(nested_inputs", tree, re.DOTALL)
+
+
+def test_a_large_batch_costs_about_as_much_per_call_as_a_small_one(spark):
+    def seconds(batch_size: int) -> float:
+        packed = F.lit(record(address(1)) * batch_size)
+        batches = spark.range(0, 80_000 // batch_size, 1, 1).select(F.when(F.col("id") >= 0, packed).alias("packed"))
+        started = time.perf_counter()
+        assert batches.selectExpr(f"sum(size({multisend.record_targets('packed')}))").first()[0] == 80_000
+        return time.perf_counter() - started
+
+    small, large = zip(*[(seconds(10), seconds(20_000)) for _ in range(3)])
+    assert min(large) < 3 * min(small)
+
+
 def test_a_top_list_needs_no_global_sort(tables):
     plan = plan_of(rankings.all_time_ranking(tables, 100))
     assert steps(plan, "TakeOrderedAndProject") and "rangepartitioning" not in plan
@@ -57,8 +87,7 @@ def test_daily_rankings_are_trimmed_before_their_shuffle(tables):
         calldata.decode_rejects,
     ],
 )
-def test_decoders_need_neither_python_nor_a_shuffle_given_enough_splits(spark, hostile_source, configure, job):
-    configure({"spark.sql.files.maxPartitionBytes": "256"})
+def test_decoders_need_neither_python_nor_a_shuffle(spark, hostile_source, job):
     plan = plan_of(job(spark, hostile_source))
     assert "Python" not in plan and not steps(plan, "Exchange")
 
