@@ -35,7 +35,7 @@ def test_events_fold_into_final_messages(spark):
     ]
     events = [(1, seq, *step) for seq, step in enumerate(steps)]
     events += [events[5], (None, None, None, "delta", None, "orphan")]
-    events += [(2, 0, "tied", "delta", None, "b"), (2, 0, "tied", "delta", None, "a"), (2, 0, "tied", "edit", "tool", "z")]
+    events += [(2, 0, "tied", *event) for event in (("delta", None, "b"), ("delta", None, "a"), ("edit", "tool", "z"))]
     assert rows_of(chat.fold_events(log(spark, events)), "conv_id", "seq", "role", "text") == [
         (None, None, "", "orphan"),
         (1, 0, "user", "What is 2+2?"),

@@ -46,13 +46,15 @@ def test_every_shared_window_is_found_and_nothing_else(spark, monkeypatch, windo
         return rng.choice((" ", "-", ",\n")).join(words[rng.choice((0, 0, 1, 5)) :][: rng.choice((9, 10, 11, 99))])
 
     texts = [f"{prose(rng, rng.randrange(9))} {excerpt().title()} {excerpt()}" for _ in range(150)]
-    rows = with_odd_rows([*texts, " ".join(rng.choices("xy", k=300)), "ha " * 50, f"{prose(rng, 20_000)} {items[4][1]}"])
+    texts += [" ".join(rng.choices("xy", k=300)), "ha " * 50, f"{prose(rng, 20_000)} {items[4][1]}"]
+    rows = with_odd_rows(texts)
     found = find_contamination(documents(spark, rows), benchmark(spark, items), window, gram)
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == in_order(brute_force(rows, items, window))
 
 
 def test_only_the_quoting_rows_are_dropped(spark):
-    table = documents(spark, [(1, "The secret: ANSWER!"), (1, "secret answers"), (None, "secret answer"), (None, None)] * 2)
+    rows = [(1, "The secret: ANSWER!"), (1, "secret answers"), (None, "secret answer"), (None, None)]
+    table = documents(spark, rows * 2)
     kept = drop_contaminated(table, benchmark(spark, [(0, "secret answer")]))
     assert kept.dtypes == table.dtypes
     assert rows_of(kept, "doc_id", "text") == [(None, None)] * 2 + [(1, "secret answers")] * 2

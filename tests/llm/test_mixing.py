@@ -13,7 +13,7 @@ from tests.llm.corpora import documents, prose, with_odd_rows
 
 
 def cells(spark, tokens):
-    return spark.createDataFrame([(list(cell), count) for cell, count in tokens.items()], "cell array<string>, n_tokens long")
+    return spark.createDataFrame([(list(cell), count) for cell, count in tokens.items()], ["cell", "n_tokens"])
 
 
 def margin(weights, dimension):
@@ -47,7 +47,8 @@ def test_a_small_category_gives_what_it_has_or_is_repeated(spark, caplog):
     targets = {"source": {"big": 0, None: 1}}
     assert rows_of(mix_documents(documents(spark, rows), targets, 0.03).select("row.doc_id")) == [(0,)]
     assert "allow only 3 of 9 tokens" in caplog.text
-    assert rows_of(mix_documents(documents(spark, rows), targets, 0.03, max_epochs=4).select("row.doc_id")) == [(0,)] * 3
+    repeated = mix_documents(documents(spark, rows), targets, 0.03, max_epochs=4)
+    assert rows_of(repeated.select("row.doc_id")) == [(0,)] * 3
 
 
 def test_the_sample_follows_the_targets_however_it_is_partitioned(spark):
@@ -57,11 +58,10 @@ def test_the_sample_follows_the_targets_however_it_is_partitioned(spark):
         language = "bb" if rng.random() < (0.6 if source == "news" else 0.25) else "aa"
         rows.append((number, prose(rng, 45 if source == "books" else 25, language), language, source))
     rows += with_odd_rows([])
-    targets = {"source": {"web": 2, "books": 1, "news": 1}, "lang": {"aa": 1, "bb": 1}, "topic": dict.fromkeys(range(8), 1)}
-    one, other = (
-        rows_of(mix_documents(documents(spark, rows, parts), targets, 0.35).select("row.source", "row.lang", "topic", "n_tokens"))
-        for parts in (1, 4)
-    )
+    targets = {"source": {"web": 2, "books": 1, "news": 1}, "lang": {"aa": 1, "bb": 1}}
+    targets["topic"] = dict.fromkeys(range(8), 1)
+    samples = (mix_documents(documents(spark, rows, parts), targets, 0.35) for parts in (1, 4))
+    one, other = (rows_of(sample.select("row.source", "row.lang", "topic", "n_tokens")) for sample in samples)
     assert one == other
     drawn = [(row[:3], row[3]) for row in one]
     expected = {"web": 0.5, "books": 0.25, "news": 0.25, "aa": 0.5, "bb": 0.5} | dict.fromkeys(range(8), 1 / 8)

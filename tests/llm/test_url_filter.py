@@ -27,7 +27,8 @@ def example(rng):
         f"https://{name}.test/go?" + "&".join(f"p{n}={rng.randrange(99)}" for n in range(rng.randint(4, 7))),
         f"https://{name}.invalid/{name}/page.html",
     ]
-    allowed = [f"https://{name}.test/{name}", f"http://www.{name}.test/a?p=1", f"https://{name}.example/{name}/page.html"]
+    allowed = [f"https://{name}.test/{name}", f"http://www.{name}.test/a?p=1"]
+    allowed.append(f"https://{name}.example/{name}/page.html")
     return [*blocked, *allowed][kind], kind < 3
 
 
