@@ -81,8 +81,8 @@ class _StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
-        needed = {part for parts in self._live.values() for part in parts} | set(self._parts[-1:])
-        return [self._folder(part) for part in self._parts if part not in needed]
+        needed, latest = {part for parts in self._live.values() for part in parts}, self.loads[-1:]
+        return [self._folder(part) for part in self._parts if part not in needed and part.load not in latest]
 
     def _note_sections(self, pattern: str) -> None:
         """Take in the sections of the parts that match. A merged part stands for those of lower levels before it."""
@@ -116,8 +116,13 @@ class _StoredTable:
 
     def _compact(self) -> None:
         for level in count():
-            peers = {name: [part for part in parts if part.level == str(level)] for name, parts in self._live.items()}
-            due = [(part, name) for name, parts in peers.items() if len(parts) >= self._compact_after for part in parts]
+            due = [
+                (part, name)
+                for name, parts in self._live.items()
+                if sum(int(part.level) == level for part in parts) >= self._compact_after
+                for part in parts
+                if int(part.level) <= level
+            ]
             if not due:
                 return
             self._commit(f"merge~{len(self._parts)}", level + 1, self._merged(self._scan(due)).drop("part"))
