@@ -89,7 +89,8 @@ def read_downloads(spark: SparkSession, path: str, columns: Sequence[str], place
     for header, files in _files_by_header(spark, path, columns).items():
         schema = _all_text(_column_names(header, columns, f"CSV file {files[0]}"))
         not_as_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-        lines = spark.read.options(**_DIALECT, multiLine=True).csv(not_as_patterns, schema)
+        line_end = header[len(header.rstrip("\r\n")) :]
+        lines = spark.read.options(**_DIALECT, multiLine=True).csv(not_as_patterns, schema, lineSep=line_end)
         groups.append(lines.select(*columns, *numbering))
     if not groups:
         raise MissingInputError(f"CSV input at {path} holds no file with a header")
@@ -97,11 +98,12 @@ def read_downloads(spark: SparkSession, path: str, columns: Sequence[str], place
 
 
 def _files_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The names of the files under `path`, by their first line. They are as many as Spark itself lists."""
+    """The names of the files under `path`, by their first line with its ending. Spark lists as many itself."""
     # Lines that name none of the columns are blanked, so that the search does not sort the files' content.
     names_a_column = reduce(operator.or_, [F.col("value").contains(name) for name in columns])
-    header = F.when(names_a_column, F.col("value")).otherwise("")
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    line = F.regexp_extract(F.concat("value", F.lit("\n")), r"^[^\r\n]*\r?\n?", 0)
+    header = F.when(names_a_column, line).otherwise("")
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
     numbered = lines.select("_metadata.file_path", header.alias("header"), F.monotonically_increasing_id().alias("n"))
     files = {}
     for file, first_line in sorted(numbered.groupBy("file_path").agg(F.min_by("header", "n")).collect()):

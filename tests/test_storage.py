@@ -21,6 +21,7 @@ from callscope.sources.tables import Tables
 from tests.builders import moment
 from tests.comparing import in_order, rows_of, saved_lines
 from tests.hostile import ODD_TEXTS
+from tests.stopping import Stopped, stopping
 
 
 def test_a_report_reads_back_exactly(spark, tmp_path):
@@ -65,6 +66,15 @@ def test_downloads_are_read_by_each_files_own_header(spark, tmp_path):
         read_downloads(spark, str(tmp_path), ["a", "extra"])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_line_breaks_inside_downloaded_cells_stay_as_they_are(spark, tmp_path, line_end):
+    lines = ["a,b", '"dos\r\nlines",1', '2,"two\nlines"', '"bare\rreturn",', ""]
+    (tmp_path / "file.csv").write_bytes(line_end.join(lines).encode())
+    assert rows_of(read_downloads(spark, str(tmp_path), ["a", "b"])) == [
+        ("2", "two\nlines"), ("bare\rreturn", None), ("dos\r\nlines", "1")
+    ]
+
+
 def test_the_latest_snapshot_is_the_greatest_finished_one(spark, tmp_path):
     path, (early, middle, late) = str(tmp_path), map(moment, ("2025-06-01", "2025-06-15 12:00:00.5", "2025-06-30"))
     with pytest.raises(MissingInputError, match="no result has been saved"):
@@ -141,6 +151,21 @@ def test_only_a_busy_section_is_compacted_and_old_rows_are_seldom_rewritten(spar
         reopened().replace("load-0", spark.range(0))
 
 
+def test_a_stop_between_two_merges_loses_nothing(spark, tmp_path):
+    def add(number, month):
+        table = AppendTable(spark, str(tmp_path), "id int, day date", Sections.by_month("day"), compact_after=2)
+        table.append(f"load-{number}", spark.createDataFrame([(number, date(2025, month, 1))], "id int, day date"))
+        return table
+
+    for number in range(4):
+        add(number, 1)
+    with stopping(AppendTable, "_commit", when=lambda table, load, level, rows: level == 2), pytest.raises(Stopped):
+        add(4, 1)
+    for number, month in ((4, 1), (5, 2), (6, 2), (7, 2)):
+        table = add(number, month)
+    assert rows_of(table.read(), "id") == [(number,) for number in range(8)]
+
+
 def test_temporary_stages_go_when_their_block_ends(spark):
     with temporary_stages(spark):
         passing = stage(spark.range(3))
