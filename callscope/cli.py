@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_origin
 
@@ -17,22 +17,22 @@ from callscope.sources.outputs import Output, log
 from callscope.streaming.runner import Schedule
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    settings = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    """Run one of the jobs and return the exit status."""
+    settings = vars(_parser(jobs).parse_args(argv))
     name = settings.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        _run(name, settings)
+        _run(name, jobs[name], settings)
     except JobError as error:
         print(f"callscope {name}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _run(name: str, settings: dict) -> None:
-    spark, job = build_session(), JOBS[name]
+def _run(name: str, job: Callable, settings: dict) -> None:
+    spark = build_session()
     accepted = inspect.signature(job).parameters
     if "schedule" in accepted:
         pacing = {option: settings.pop(option) for option in ("every", "max_files", "max_bytes") if option in settings}
@@ -48,10 +48,10 @@ def _run(name: str, settings: dict) -> None:
         out.write_table(name, result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="callscope", description="Which contracts do multisig wallets call?")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="callscope", description="Run one Spark job and save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS

@@ -33,7 +33,7 @@ def wallet_groups(spark: SparkSession, source: str) -> DataFrame:
 def similar_wallets(
     spark: SparkSession, source: str, min_jaccard: float = 0.7, min_targets: int = 10
 ) -> DataFrame:
-    """Find all pairs of wallets that call nearly the same contracts, such as scripted fleets."""
+    """Find the pairs of wallets that call nearly the same contracts, such as scripted fleets."""
     members = all_calls(Tables(spark, source)).selectExpr("wallet AS set_id", "target AS item").distinct()
     pairs = similar_sets(members, proportion(min_jaccard, "min_jaccard"), at_least(min_targets, 1, "min_targets"))
     return bytes_as_hex(pairs.toDF("wallet_a", "wallet_b", "shared_targets", "jaccard"))

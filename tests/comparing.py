@@ -9,8 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from callscope.sources.schemas import SOURCE_TABLES
-
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with moments as naive UTC."""
@@ -39,10 +37,8 @@ def saved_lines(report: Path) -> list[dict[str, str]]:
 
 def query_duckdb(source: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(source).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
