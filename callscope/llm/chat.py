@@ -113,7 +113,8 @@ def trained_text(text: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask, unescaped, with nothing between the spans."""
 
     def spans_of(content: Column) -> Column:
-        return F.transform(loss_spans, lambda at: unescape(F.substr(content, at.start + 1, at["length"]).cast("string")))
+        escaped = F.transform(loss_spans, lambda span: F.substr(content, span["start"] + 1, span["length"]))
+        return F.transform(escaped.cast("array<string>"), unescape)
 
     # The array binds the bytes once, instead of converting the text again for each span.
     return F.array_join(F.transform(F.array(text.cast("binary")), spans_of)[0], "")

@@ -99,9 +99,9 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def token_file_checksums(spark: SparkSession, source: str) -> DataFrame:
+def token_file_checksums(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write every document as token ids, and report each one's place and checksum as read from the files."""
-    return write_and_verify_tokens(read_table(spark, source, "documents"))
+    return write_and_verify_tokens(read_table(spark, source, "documents"), output)
 
 
 def write_and_verify_tokens(

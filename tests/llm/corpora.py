@@ -4,7 +4,6 @@ import random
 import re
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +62,3 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
-
-
-def query_corpus(source: Path | str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for path in (Path(source) / f"{name}.parquet" for name in TABLES):
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(path.stem)
-        return connection.sql(sql).to_arrow_table()

@@ -7,8 +7,8 @@ from callscope.crosscheck import duckdb_sql
 from callscope.llm import decontamination, queries
 from callscope.llm.corpus import TABLES
 from callscope.llm.decontamination import drop_contaminated, find_contamination
-from tests.comparing import in_order, rows_of
-from tests.llm.corpora import ascii_lower, documents, prose, query_corpus, with_clashes, with_odd_rows
+from tests.comparing import assert_matches_sql, in_order, rows_of
+from tests.llm.corpora import ascii_lower, documents, prose, with_clashes, with_odd_rows
 
 
 def words_of(text):
@@ -63,5 +63,4 @@ def test_only_the_quoting_rows_are_dropped(spark):
 
 def test_the_job_matches_its_statement(spark, data_dir):
     source = str(data_dir / "sf0.01")
-    expected = query_corpus(source, duckdb_sql("benchmark_overlap"))
-    assert rows_of(queries.benchmark_overlap(spark, source)) == rows_of(expected)
+    assert_matches_sql(queries.benchmark_overlap(spark, source), source, duckdb_sql("benchmark_overlap"))

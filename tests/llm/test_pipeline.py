@@ -1,9 +1,12 @@
 import random
+from unittest import mock
 
 import pytest
 
 import corpus_pipeline
+from callscope import cli
 from callscope.llm import queries
+from callscope.llm.__main__ import JOBS
 from callscope.session import stage
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, prose, write_tables
@@ -49,3 +52,10 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, documents=[], benchmark=[], pages=[])).count() == 0
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    source = write_tables(tmp_path, documents=[(1, "some text", "aa", "s0")])
+    with mock.patch.object(cli, "build_session", return_value=spark):
+        assert cli.main(["shard_assignment", "--source", source, "--output", str(tmp_path / "out")], JOBS) == 0
+    assert spark.read.parquet(str(tmp_path / "out" / "shard_assignment")).count() == 1

@@ -6,8 +6,8 @@ import pytest
 from callscope.crosscheck import duckdb_sql
 from callscope.llm import parcels, queries
 from callscope.llm.substring_dedup import level_lengths, remove_repeated_passages
-from tests.comparing import in_order, rows_of
-from tests.llm.corpora import documents, prose, query_corpus, split, with_odd_rows
+from tests.comparing import assert_matches_sql, in_order, rows_of
+from tests.llm.corpora import documents, prose, split, with_odd_rows
 
 
 def brute_force(rows, window):
@@ -57,5 +57,4 @@ def test_lengths_double_up_to_the_window():
 
 def test_the_job_matches_its_statement(spark, data_dir):
     source = str(data_dir / "sf0.001")
-    expected = query_corpus(source, duckdb_sql("repeated_passage_removal"))
-    assert rows_of(queries.repeated_passage_removal(spark, source)) == rows_of(expected)
+    assert_matches_sql(queries.repeated_passage_removal(spark, source), source, duckdb_sql("repeated_passage_removal"))
