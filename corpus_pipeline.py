@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs).select("row.*")
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the token files and return each row's place and checksum in them. A null text is only the end id."""
-    return write_and_verify_tokens(docs)
+    return write_and_verify_tokens(docs, output)
 
 
 STAGES = [
@@ -53,9 +53,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of the source folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the source's `documents`. The token files go to `output`, or to a new shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        settings = {"output": output} if apply is write_tokens else {}
+        docs = stage(apply(spark, docs, sf_dir, **settings))
     return docs
