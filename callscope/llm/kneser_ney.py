@@ -10,7 +10,7 @@ of a first word. A word is known by a hash of `64 // order` bits, and an n-gram'
 words' hashes, so the keys of its context and of its shorter form follow from it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,14 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from callscope.errors import SettingError
 from callscope.llm.arrays import ODD, bounds_of, find, owners, ranges, run_bounds
-from callscope.llm.corpus import group_count, text_bytes
+from callscope.llm.corpus import group_count, small_batches, text_bytes
 from callscope.llm.parcels import blocks, cell_lengths, home_group, keyed_texts, pack, parcels, replaced, unpack
 from callscope.llm.words import Words
 from callscope.session import stage, stage_measured, temporary_stages
 
 ORDER = 2
 MAX_ORDER = 4
-WAVES = 3
+WAVES = 4
 HEAD_ENTRIES = 2_000_000
 TEXT_BYTES_PER_SHARD = 16 << 20
 
@@ -119,28 +119,23 @@ def train_ngram_model(
 
     N-grams of the highest order that occur once enter all counts and discounts, but unless `keep_singletons` is
     set they pass their whole mass to the backoff. Otherwise a document that the model has seen would vouch for
-    itself. The shards are counted in `waves`, each a pass over the text, which divides the scratch space needed.
+    itself. Every step takes the shards in `waves`, which divides the scratch space at the price of more scans.
     """
     if not 2 <= order <= MAX_ORDER or waves < 1:
         raise SettingError(f"order must lie between 2 and {MAX_ORDER}, and waves must be positive")
     spark, size = documents.sparkSession, documents.agg(F.sum(text_bytes())).first()[0] or 0
     layout = _Layout(order, max(group_count(spark, size, TEXT_BYTES_PER_SHARD), waves), waves)
-    with temporary_stages(spark):
-        counted, census = {}, {}
-        sent = [_map(documents.select("text"), partial(_count, layout, wave), _MESSAGE) for wave in range(waves)]
-        for n in range(order, 0, -1):
-            tallied, census[n] = _tallied(sent, layout, n, pruned=n == order and not keep_singletons)
-            counted[n], sent = tallied.where(F.col("order") == n), [tallied.where(F.col("order") < n)]
+    with temporary_stages(spark), small_batches(spark):
+        counted, census = _counted(documents, layout, keep_singletons)
         discounts = {n: _discounts(census[n]) for n in census}
         if not keep_singletons:
             discounts[order] = np.array([1.0, *discounts[order][1:]])
         once, twice, *_, distinct, total = census[1]
         backoff = discounts[1] @ [once, twice, distinct - once - twice] / total if total else 1.0
         empty_gram = np.array([[1 / (distinct + 1), total, backoff]])
-        weighted = []
-        for n in range(1, order + 1):
-            weigh = partial(_weigh, layout, n, discounts)
-            weighted.append(stage(_weighted(counted[n], weighted, empty_gram, layout, weigh), lasting=True))
+        weighted = [_weighted_words(counted.where("order = 1"), empty_gram, partial(_weigh, layout, 1, discounts))]
+        for n in range(2, order + 1):
+            weighted.append(_weighted(counted.where(f"order = {n}"), weighted[-1], layout, n, discounts))
     return NgramModel(reduce(DataFrame.union, weighted).drop("values"), float(np.log(backoff / (distinct + 1))), layout)
 
 
@@ -155,20 +150,36 @@ def log_perplexities(documents: DataFrame, model: NgramModel, head_entries: int
     sums = []
     for wave in range(layout.waves):
         questions = _map(keyed_texts(documents), partial(_ask, layout, wave, head), _QUESTION)
-        shards = layout.shards_in(wave)
-        arrays = model.arrays.where(F.col("shard").between(shards[0], shards[-1])).select("shard", "keys", "weights")
+        arrays = _in_waves(model.arrays, layout)[wave].select("shard", "keys", "weights")
         answers = questions.groupBy("shard").cogroup(arrays.groupBy("shard")).applyInArrow(_answer, questions.schema)
         added = answers.groupBy("origin").applyInArrow(_add_up, "row_key STRING, n_tokens BIGINT, weight DOUBLE")
-        sums.append(stage(added.withColumn("wave", F.lit(wave))))
+        with small_batches(spark):
+            sums.append(stage(added.withColumn("wave", F.lit(wave))))
     weight = " + ".join(f"max(if(wave = {wave}, weight, NULL))" for wave in range(layout.waves))
     mean = F.expr(f"({weight}) / max(n_tokens)") + model.unknown
     return reduce(DataFrame.union, sums).groupBy("row_key").agg((-mean).alias("log_perplexity"))
 
 
-def _map(rows: DataFrame, function, schema: pa.Schema) -> DataFrame:
+def _map(rows: DataFrame, function: Callable, schema: pa.Schema) -> DataFrame:
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
+def _in_waves(rows: DataFrame, layout: _Layout) -> list[DataFrame]:
+    return [rows.where(F.col("shard").between(own[0], own[-1])) for own in map(layout.shards_in, range(layout.waves))]
+
+
+def _counted(documents: DataFrame, layout: _Layout, keep_singletons: bool) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    """The tallies of all orders, and the census of each. What one order sent to the next is released."""
+    own, census = [], {}
+    sent = [_map(documents.select("text"), partial(_count, layout, wave), _MESSAGE) for wave in range(layout.waves)]
+    with temporary_stages(documents.sparkSession):
+        for n in range(layout.order, 0, -1):
+            tallied, census[n] = _tallied(sent, layout, n, pruned=n == layout.order and not keep_singletons)
+            own.append(tallied.where(f"order = {n}").select("order", "shard", "keys", "values"))
+            sent = _in_waves(tallied.where(f"order < {n}"), layout)
+        return stage(reduce(DataFrame.union, own), lasting=True), census
+
+
 def _count(layout: _Layout, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of a task's longest n-grams, combined over as many blocks as fit in memory."""
     pending = []
@@ -240,20 +251,27 @@ def _discounts(census: np.ndarray) -> np.ndarray:
     return discounts if (discounts > 0).all() else _FALLBACK_DISCOUNTS
 
 
-def _weighted(counted: DataFrame, below: list[DataFrame], empty_gram: np.ndarray, layout: _Layout, weigh) -> DataFrame:
+def _weighted_words(counted: DataFrame, empty_gram: np.ndarray, weigh: Callable) -> DataFrame:
+    by_shard, empty_key = counted.groupBy("shard"), np.zeros(1, np.uint64)
+    weighted = by_shard.applyInArrow(lambda rows: weigh(rows, empty_key, empty_gram), from_arrow_schema(_WEIGHTED))
+    return stage(weighted, lasting=True)
+
+
+def _weighted(counted: DataFrame, below: DataFrame, layout: _Layout, order: int, discounts: dict) -> DataFrame:
     """Weigh one order. Each shard asks the order below once about each context and ending that it holds."""
-    own, schema = counted.select("shard", "keys", "values").groupBy("shard"), from_arrow_schema(_WEIGHTED)
-    if not below:
-        return own.applyInArrow(lambda rows: weigh(rows, np.zeros(1, np.uint64), empty_gram), schema)
 
-    def weigh_answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        return weigh(rows, unpack(answers["keys"], np.uint64), unpack(answers["values"], _ESTIMATE))
-
-    questions = _map(counted.select("shard", "keys"), partial(_ask_below, layout, len(below) + 1), _MESSAGE)
-    estimates = below[-1].select("shard", "keys", "values").groupBy("shard")
-    answers = questions.groupBy("shard").cogroup(estimates).applyInArrow(_tell_estimates, questions.schema)
-    return own.cogroup(answers.groupBy("origin")).applyInArrow(weigh_answered, schema)
+        shorter, estimates = unpack(answers["keys"], np.uint64), unpack(answers["values"], _ESTIMATE)
+        return _weigh(layout, order, discounts, rows, shorter, estimates)
+
+    parts, known = [], below.select("shard", "keys", "values").groupBy("shard")
+    for own in _in_waves(counted, layout):
+        questions = _map(own.select("shard", "keys"), partial(_ask_below, layout, order), _MESSAGE)
+        answers = questions.groupBy("shard").cogroup(known).applyInArrow(_tell_estimates, questions.schema)
+        answered = own.groupBy("shard").cogroup(answers.groupBy("origin"))
+        parts.append(stage(answered.applyInArrow(weigh, from_arrow_schema(_WEIGHTED)), lasting=True))
+    return reduce(DataFrame.union, parts)
 
 
 def _ask_below(layout: _Layout, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

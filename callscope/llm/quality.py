@@ -1,7 +1,7 @@
 """Quality rules: cheap counts that reject obvious junk, then a perplexity band for each language.
 
 The corpus is scored by an n-gram model of itself. Gibberish lies above its language's band, and boilerplate or
-mass-produced text below it.
+mass-produced text below it. Copies vouch for one another, so the bands are sharpest after deduplication.
 """
 
 import string
