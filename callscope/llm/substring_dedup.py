@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from callscope.errors import SettingError
 from callscope.llm.arrays import bounds_of, find, owners, repeats, run_bounds, scramble, window_hashes
-from callscope.llm.corpus import group_count, row_key, text_bytes
+from callscope.llm.corpus import group_count, row_key, small_batches, text_bytes
 from callscope.llm.parcels import blocks, cell_lengths, home_group, keyed_texts, pack, parcels, replaced, unpack
 from callscope.llm.words import Words, map_texts
 from callscope.operators.joins import lookup_join
@@ -84,7 +84,7 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     """`row_key` and sorted, disjoint `spans`, once for each document that has a repeated window."""
     spark, lengths, schema = documents.sparkSession, level_lengths(window_words), from_arrow_schema(_PARCEL)
     size = documents.agg(F.sum(text_bytes())).first()[0] or 0
-    with temporary_stages(spark):
+    with temporary_stages(spark), small_batches(spark):
         groups = group_count(spark, size // _BYTES_PER_WORD, WINDOWS_PER_GROUP)
         candidates = keyed_texts(documents).mapInArrow(partial(_first_windows, lengths[0], groups), schema)
         survivors, count = _keep_repeated(candidates)

@@ -55,14 +55,7 @@ def map_texts(
 
 def single_spaced(text: Column | str) -> Column:
     """The words of a text with one space between them, empty for null."""
-    return map_texts(_single_spaced, "string", text)
-
-
-def _single_spaced(texts: pa.Array) -> pa.Array:
-    words = Words(texts)
-    spaced, places = words.spaced()
-    offsets = pa.py_buffer(places[words.bounds].astype(np.int32))
-    return pc.ascii_rtrim(pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(spaced)), " ")
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
