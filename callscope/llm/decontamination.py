@@ -2,15 +2,18 @@
 
 Every window of words keeps the gram with the smallest hash as its fingerprint. The choice depends on the window
 alone, so a window that a document shares with an item has the same fingerprint in both. The fingerprints of
-the two sides are joined, and each hit is extended word by word to see whether it spans a whole window. No shared
-window is missed, and since the words themselves are compared, no hash collision is reported.
+the two sides are joined, and each hit is extended to the whole windows around it. No shared window is missed, and
+since the words themselves are compared, no hash collision is reported.
+
+The extensions are matched by equality too. A stock phrase in many items and many documents therefore does not
+pair them all.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.errors import SettingError
@@ -25,8 +28,8 @@ GRAM_WORDS = 6
 
 _MAX_SIEVE_BITS = 27
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_WINNOWED = """struct<n_words: long, fingerprints: array<struct<
-    hash: long, window: long, position: long, before: array<string>, gram: array<string>, after: array<string>>>>"""
+_WINNOWED = """struct<
+    n_words: long, fingerprints: array<struct<hash: long, window: long, first: long, surroundings: array<string>>>>"""
 
 
 def find_contamination(
@@ -36,7 +39,7 @@ def find_contamination(
 
     Words are compared with A to Z lower-cased and ASCII punctuation as a separator. A word is hit if it lies in
     `window_words` consecutive words of a benchmark item (`item_id`, `text`), or in the whole of a shorter item.
-    The spans are sorted half-open ranges of word numbers, and may overlap.
+    The spans are those windows, as sorted half-open ranges of word numbers.
 
     A null or empty text, on either side, has no words and matches nothing. An item id is listed once however
     many rows carry it; an item with a null id hits words but is not listed. Repeated documents stay repeated,
@@ -72,12 +75,12 @@ def drop_contaminated(
 
 
 def _search(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """The scanned documents, and the hits (`row_key`, `item_id`, `start`, `end`) that span a window."""
+    """The scanned documents, and the windows (`row_key`, `start`, `end`) that they share with each `item_id`."""
     if not 1 <= gram <= window:
         raise SettingError("a gram needs at least one word, and no more than a window has")
     winnowed = map_texts(lambda texts: _winnow_items(texts, window, gram), _WINNOWED, "text")
     items = benchmark.select("item_id", winnowed.alias("found")).selectExpr("item_id", "inline(found.fingerprints)")
-    items, seen = stage_measured(items.drop("position").distinct(), total=F.count("*"), windows=F.collect_set("window"))
+    items, seen = stage_measured(items, total=F.count("*"), windows=F.collect_set("window"))
     windows = sorted({window, *seen["windows"]})
     sieve = documents.sparkSession.sparkContext.broadcast(_sieve(items, seen["total"]))
 
@@ -87,17 +90,16 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, gram: int)
 
     scanned = documents.select("doc_id", row_key(), map_texts(winnow_documents, _WINNOWED, "text").alias("found"))
     scanned = stage(scanned.select("doc_id", "row_key", "found.*"))
-    items = items.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    joined = scanned.selectExpr("row_key", "inline(fingerprints)").join(items, ["hash", "window", "gram"])
-    start = F.col("position") - _common_words(F.reverse("before"), F.reverse("item_before"))
-    end = F.col("position") + F.size("gram") + _common_words(F.col("after"), F.col("item_after"))
-    extended = joined.select("row_key", "item_id", "window", start.alias("start"), end.alias("end"))
-    return scanned, extended.where(F.col("end") - F.col("start") >= F.col("window"))
+    hits = lookup_join(scanned.selectExpr("row_key", "inline(fingerprints)"), items.select("hash"), "hash", "left_semi")
+    quoted = _extended(items).select("hash", "words", "item_id").distinct()
+    matched = lookup_join(_extended(hits), quoted, ["hash", "words"], "inner")
+    return scanned, matched.selectExpr("row_key", "item_id", "start", "start + window AS end")
 
 
-def _common_words(one: Column, other: Column) -> Column:
-    """How many words two lists share at their start."""
-    return F.array_position(F.array_append(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False), False) - 1
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """One row for each whole window that holds the fingerprint's gram, with its `start` and its `words`."""
+    shifted = fingerprints.selectExpr("*", "explode(sequence(0, size(surroundings) - int(window))) AS shift")
+    return shifted.selectExpr("*", "first + shift AS start", "slice(surroundings, shift + 1, int(window)) AS words")
 
 
 def _sieve(items: DataFrame, total: int) -> np.ndarray:
@@ -141,16 +143,9 @@ def _winnow(words: Words, windows: list[int], gram: int, wanted: Callable[..., n
     found = np.hstack(found)
     position, hashes, window, size = found[:, np.argsort(found[0])]
     text = np.searchsorted(words.bounds, position, "right") - 1
-    before = np.minimum(window - size, position - words.bounds[text])
-    after = np.minimum(window - size, words.bounds[text + 1] - position - size)
-    fields = {
-        "hash": hashes,
-        "window": window,
-        "position": position - words.bounds[text],
-        "before": words.phrases(position - before, before),
-        "gram": words.phrases(position, size),
-        "after": words.phrases(position + size, after),
-    }
+    first = np.maximum(position + size - window, words.bounds[text])
+    surroundings = words.phrases(first, np.minimum(position + window, words.bounds[text + 1]) - first)
+    fields = {"hash": hashes, "window": window, "first": first - words.bounds[text], "surroundings": surroundings}
     per_text = np.searchsorted(position, words.bounds).astype(np.int32)
     fingerprints = pa.ListArray.from_arrays(per_text, pa.record_batch(fields).to_struct_array())
     return pa.record_batch({"n_words": words.counts, "fingerprints": fingerprints}).to_struct_array()
