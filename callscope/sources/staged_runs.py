@@ -27,26 +27,29 @@ class StagedRun:
             self._id = uuid.uuid4().hex
             folders.write_text(out.spark, record, f"{self._id}\n{described}")
 
-    def step(self, name: str, act: Callable[[], object]) -> None:
-        """Do `act`, unless this run has already finished the step of that name."""
-        if folders.exists(self.out.spark, self._marker(name)):
-            log.info("continuing after the finished step %s", name)
-            return
-        act()
-        folders.write_text(self.out.spark, self._marker(name))
-
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Rows that later stages start from, kept as Parquet and computed unless this run already has them."""
-        self.step(f"{name}.table", lambda: compute().write.parquet(self.out.path(f"tables/{name}"), "overwrite"))
-        return self.out.spark.read.parquet(self.out.path(f"tables/{name}"))
+        if self._is_finished(f"{name}.table", f"tables/{name}"):
+            return self.out.spark.read.parquet(self.out.path(f"tables/{name}"))
+        rows = self.out.write_table(f"tables/{name}", compute())
+        folders.write_text(self.out.spark, self._marker(f"{name}.table"))
+        return rows
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Save a stage's CSV report, unless this run already has. It is for people; no stage reads it."""
-        self.step(name, lambda: self.out.write_report(name, rows))
+        if not self._is_finished(name, name):
+            self.out.write_report(name, rows)
+            folders.write_text(self.out.spark, self._marker(name))
 
     def complete(self) -> None:
         """Record that nothing is left to continue."""
         folders.write_text(self.out.spark, self._marker("complete"))
 
+    def _is_finished(self, step: str, saved_as: str) -> bool:
+        finished = all(folders.exists(self.out.spark, path) for path in (self._marker(step), self.out.path(saved_as)))
+        if finished:
+            log.info("continuing after the finished stage %s", saved_as)
+        return finished
+
     def _marker(self, step: str) -> str:
         return self.out.path(f"_progress/{self._id}.{step}")
