@@ -17,14 +17,24 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from callscope.errors import SettingError
 from callscope.llm.arrays import ODD, bounds_of, find, owners, ranges, run_bounds
 from callscope.llm.corpus import group_count, small_batches, text_bytes
-from callscope.llm.parcels import blocks, cell_lengths, home_group, keyed_texts, pack, parcels, replaced, unpack
+from callscope.llm.parcels import (
+    blocks,
+    by_group,
+    cell_lengths,
+    home_group,
+    keyed_texts,
+    pack,
+    parcels,
+    replaced,
+    unpack,
+)
 from callscope.llm.words import Words
 from callscope.session import stage, stage_measured, temporary_stages
 
@@ -47,10 +57,10 @@ _TALLY = np.dtype((np.float32, 5))
 # What the next order needs of an n-gram: its probability, and as a context its followers' total and its backoff.
 _ESTIMATE = np.dtype((np.float32, 3))
 _CENSUS = ["once", "twice", "thrice", "four_times", "distinct", "total"]
-_ROUTED = {"shard": pa.int64(), "origin": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
+_ROUTED = {"shard": pa.int32(), "origin": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
 _MESSAGE = pa.schema(_ROUTED)
 _COUNTED = pa.schema(_ROUTED | {"order": pa.int32()} | dict.fromkeys(_CENSUS, pa.int64()))
-_WEIGHTED = pa.schema({"shard": pa.int64()} | dict.fromkeys(["keys", "weights", "ranks", "values"], pa.binary()))
+_WEIGHTED = pa.schema({"shard": pa.int32()} | dict.fromkeys(["keys", "weights", "ranks", "values"], pa.binary()))
 _QUESTION = pa.schema(
     _ROUTED | {"rows": pa.binary(), "row_keys": pa.list_(pa.string()), "sums": pa.binary(), "n_tokens": pa.binary()}
 )
@@ -133,7 +143,7 @@ def train_ngram_model(
         once, twice, *_, distinct, total = census[1]
         backoff = discounts[1] @ [once, twice, distinct - once - twice] / total if total else 1.0
         empty_gram = np.array([[1 / (distinct + 1), total, backoff]])
-        weighted = [_weighted_words(counted.where("order = 1"), empty_gram, partial(_weigh, layout, 1, discounts))]
+        weighted = [_weighted_words(counted.where("order = 1"), empty_gram, layout, discounts)]
         for n in range(2, order + 1):
             weighted.append(_weighted(counted.where(f"order = {n}"), weighted[-1], layout, n, discounts))
     return NgramModel(reduce(DataFrame.union, weighted).drop("values"), float(np.log(backoff / (distinct + 1))), layout)
@@ -151,7 +161,8 @@ def log_perplexities(documents: DataFrame, model: NgramModel, head_entries: int
     for wave in range(layout.waves):
         questions = _map(keyed_texts(documents), partial(_ask, layout, wave, head), _QUESTION)
         arrays = _in_waves(model.arrays, layout)[wave].select("shard", "keys", "weights")
-        answers = questions.groupBy("shard").cogroup(arrays.groupBy("shard")).applyInArrow(_answer, questions.schema)
+        asked = _by_shard(questions, layout).cogroup(_by_shard(arrays, layout))
+        answers = asked.applyInArrow(_answer, questions.schema)
         added = answers.groupBy("origin").applyInArrow(_add_up, "row_key STRING, n_tokens BIGINT, weight DOUBLE")
         with small_batches(spark):
             sums.append(stage(added.withColumn("wave", F.lit(wave))))
@@ -168,6 +179,10 @@ def _in_waves(rows: DataFrame, layout: _Layout) -> list[DataFrame]:
     return [rows.where(F.col("shard").between(own[0], own[-1])) for own in map(layout.shards_in, range(layout.waves))]
 
 
+def _by_shard(wave: DataFrame, layout: _Layout, column: str = "shard") -> GroupedData:
+    return by_group(wave, column, -(-layout.shards // layout.waves))
+
+
 def _counted(documents: DataFrame, layout: _Layout, keep_singletons: bool) -> tuple[DataFrame, dict[int, np.ndarray]]:
     """The tallies of all orders, and the census of each. What one order sent to the next is released."""
     own, census = [], {}
@@ -204,7 +219,7 @@ def _tallied(sent: list[DataFrame], layout: _Layout, order: int, pruned: bool) -
     """The tallies of one order with what they add to those of the order below, and the order's census."""
     tables, census = [], np.zeros(len(_CENSUS))
     for part in sent:
-        by_shard = part.select("shard", "keys", "values").groupBy("shard")
+        by_shard = _by_shard(part.select("shard", "keys", "values"), layout)
         tallied = by_shard.applyInArrow(lambda rows: _tally(layout, order, pruned, rows), from_arrow_schema(_COUNTED))
         tallied, measured = stage_measured(tallied, **{name: F.sum(name) for name in _CENSUS})
         tables.append(tallied)
@@ -251,9 +266,11 @@ def _discounts(census: np.ndarray) -> np.ndarray:
     return discounts if (discounts > 0).all() else _FALLBACK_DISCOUNTS
 
 
-def _weighted_words(counted: DataFrame, empty_gram: np.ndarray, weigh: Callable) -> DataFrame:
-    by_shard, empty_key = counted.groupBy("shard"), np.zeros(1, np.uint64)
-    weighted = by_shard.applyInArrow(lambda rows: weigh(rows, empty_key, empty_gram), from_arrow_schema(_WEIGHTED))
+def _weighted_words(counted: DataFrame, empty_gram: np.ndarray, layout: _Layout, discounts: dict) -> DataFrame:
+    def weigh(rows: pa.Table) -> pa.Table:
+        return _weigh(layout, 1, discounts, rows, np.zeros(1, np.uint64), empty_gram)
+
+    weighted = by_group(counted, "shard", layout.shards).applyInArrow(weigh, from_arrow_schema(_WEIGHTED))
     return stage(weighted, lasting=True)
 
 
@@ -265,11 +282,12 @@ def _weighted(counted: DataFrame, below: DataFrame, layout: _Layout, order: int,
         shorter, estimates = unpack(answers["keys"], np.uint64), unpack(answers["values"], _ESTIMATE)
         return _weigh(layout, order, discounts, rows, shorter, estimates)
 
-    parts, known = [], below.select("shard", "keys", "values").groupBy("shard")
+    parts, known = [], by_group(below.select("shard", "keys", "values"), "shard", layout.shards)
     for own in _in_waves(counted, layout):
         questions = _map(own.select("shard", "keys"), partial(_ask_below, layout, order), _MESSAGE)
-        answers = questions.groupBy("shard").cogroup(known).applyInArrow(_tell_estimates, questions.schema)
-        answered = own.groupBy("shard").cogroup(answers.groupBy("origin"))
+        asked = by_group(questions, "shard", layout.shards).cogroup(known)
+        answers = asked.applyInArrow(_tell_estimates, questions.schema)
+        answered = _by_shard(own, layout).cogroup(_by_shard(answers, layout, "origin"))
         parts.append(stage(answered.applyInArrow(weigh, from_arrow_schema(_WEIGHTED)), lasting=True))
     return reduce(DataFrame.union, parts)
 

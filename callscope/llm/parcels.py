@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from callscope.llm.arrays import scramble
 from callscope.llm.corpus import row_key
 from callscope.llm.words import chunks
 
 BLOCK_BYTES = 2 << 20
+MAX_TASKS = 200_000
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -30,6 +31,12 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBa
     return enumerate(pieces, TaskContext.get().partitionId() << 32)
 
 
+def by_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group rows by consecutive numbers, dealt to tasks in turn. Hashing so few keys would load tasks unevenly."""
+    numbered = rows.withColumn(number, rows[number].cast("int"))
+    return numbered.repartitionById(min(groups, MAX_TASKS), number).groupBy(number)
+
+
 def home_group(block: int, groups: int) -> int:
     """The group that carries those rows of a block which only have to come back."""
     return int(scramble(np.array([block], np.uint64))[0]) % groups
