@@ -66,7 +66,8 @@ def write_token_files(
     The dictionary is trained on the id arrays of at most `sample_documents` short documents; if they are too
     few to train one, it is empty. A null text is an empty one, null ids come last, equal ids are ordered by
     text, and repeated rows are written again. Other columns are ignored, and no rows give a folder without
-    parts. A text that spells out a special token gets that token, unless `special_tokens_as_text` is set.
+    parts. Invalid UTF-8 becomes replacement characters. A text that spells out a special token gets that token,
+    unless `special_tokens_as_text` is set.
     """
     spark = documents.sparkSession
     if folders.matching(spark, f"{folder}/*"):
@@ -83,7 +84,7 @@ def write_token_files(
                 yield batch["doc_id"][rows], [np.concatenate([ids, end]) for ids in encoder.encode(batch["text"][rows])]
             pa.default_memory_pool().release_unused()
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     is_short = text_bytes().between(1, SAMPLE_DOCUMENT_BYTES)
     size, short = texts.agg(F.sum(text_bytes()), F.count_if(is_short)).first()
     drawn = texts.where(is_short & (draw("doc_id", "text") * short < 1.2 * sample_documents))
@@ -91,7 +92,8 @@ def write_token_files(
 
     order = F.asc_nulls_last("doc_id")
     files = max(-(-(size or 0) // text_bytes_per_file), spark.sparkContext.defaultParallelism)
-    ordered = texts.repartitionByRange(files, order).sortWithinPartitions(order, "text")
+    # How a text begins is enough to deal the rows of a much repeated id out over several files.
+    ordered = texts.repartitionByRange(files, order, F.left("text", F.lit(64))).sortWithinPartitions(order, "text")
     index = ordered.mapInArrow(partial(_write_part, folder, dictionary, serialize), _INDEX)
     with small_batches(spark):
         index.write.parquet(f"{folder}/index")
