@@ -23,7 +23,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from callscope.errors import SettingError
 from callscope.llm.arrays import bounds_of, find, owners, repeats, run_bounds, scramble, window_hashes
 from callscope.llm.corpus import group_count, row_key, small_batches, text_bytes
-from callscope.llm.parcels import blocks, cell_lengths, home_group, keyed_texts, pack, parcels, replaced, unpack
+from callscope.llm.parcels import (
+    blocks,
+    by_group,
+    cell_lengths,
+    home_group,
+    keyed_texts,
+    pack,
+    parcels,
+    replaced,
+    unpack,
+)
 from callscope.llm.words import Words, map_texts
 from callscope.operators.joins import lookup_join
 from callscope.session import stage, stage_measured, temporary_stages
@@ -38,7 +48,7 @@ _SPANS = "array<struct<start: long, end: long>>"
 # the upper one compresses to almost nothing. A block's directory row has its documents and their bounds instead.
 _PARCEL = pa.schema(
     {
-        "group": pa.int64(),
+        "group": pa.int32(),
         "block": pa.int64(),
         "settled": pa.bool_(),
         "low": pa.binary(),
@@ -87,21 +97,21 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     with temporary_stages(spark), small_batches(spark):
         groups = group_count(spark, size // _BYTES_PER_WORD, WINDOWS_PER_GROUP)
         candidates = keyed_texts(documents).mapInArrow(partial(_first_windows, lengths[0], groups), schema)
-        survivors, count = _keep_repeated(candidates)
+        survivors, count = _keep_repeated(candidates, groups)
         directory = survivors.where("row_keys IS NOT NULL")
         for shorter, longer in pairwise(lengths):
             if not count:
                 break
             groups = group_count(spark, count, WINDOWS_PER_GROUP)
-            survivors, count = _keep_repeated(_extended(survivors, longer - shorter, groups))
+            survivors, count = _keep_repeated(_extended(survivors, longer - shorter, groups), groups)
         by_block = survivors.where("row_keys IS NULL").union(directory).drop("names").groupBy("block")
         spans = by_block.applyInArrow(lambda rows: _spans(rows, window_words), f"row_key string, spans {_SPANS}")
         return stage(spans.dropDuplicates(["row_key"]), lasting=True)
 
 
-def _keep_repeated(candidates: DataFrame) -> tuple[DataFrame, int]:
+def _keep_repeated(candidates: DataFrame, groups: int) -> tuple[DataFrame, int]:
     """The candidates whose name occurs more than once, and how many they are."""
-    repeated = candidates.groupBy("group").applyInArrow(_compare_names, candidates.schema)
+    repeated = by_group(candidates, "group", groups).applyInArrow(_compare_names, candidates.schema)
     survivors, measured = stage_measured(repeated, size=F.sum(F.length("names")))
     return survivors, (measured["size"] or 0) // 8
 
