@@ -35,7 +35,7 @@ from callscope.llm.parcels import (
     replaced,
     unpack,
 )
-from callscope.llm.words import Words
+from callscope.llm.words import Words, chunks
 from callscope.session import stage, stage_measured, temporary_stages
 
 ORDER = 2
@@ -47,6 +47,7 @@ TEXT_BYTES_PER_SHARD = 16 << 20
 _BOUNDARY = 1
 _INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 _COMBINED_AT_ONCE = 3_000_000
+_CACHED_TEXT_BYTES = 1 << 18
 # For counts of 1, 2 and more, where a corpus is too small or too regular to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0.5, 1.0, 1.5])
 # Weights are multiples of this, so their sums are exact in whatever order they are added.
@@ -102,8 +103,9 @@ class _Layout:
 
     def in_wave(self, keys: np.ndarray, wave: int) -> np.ndarray:
         """The places of the keys whose shards belong to the wave."""
-        shard, wanted = self.shard_of(keys), self.shards_in(wave)
-        return np.flatnonzero((shard >= wanted.start) & (shard < wanted.stop))
+        wanted = self.shards_in(wave)
+        first, beyond = (-(-(shard << 32) // self.shards) << 32 for shard in (wanted.start, wanted.stop))
+        return np.flatnonzero((keys >= np.uint64(first)) & (keys <= np.uint64(beyond - 1)))
 
     def deal(self, keys: np.ndarray, **others: np.ndarray) -> dict:
         """Parcel columns that take sorted keys, and what goes with them, to their shards."""
@@ -195,8 +197,13 @@ def _counted(documents: DataFrame, layout: _Layout, keep_singletons: bool) -> tu
         return stage(reduce(DataFrame.union, own), lasting=True), census
 
 
+def _in_chunks(texts: pa.Array) -> Iterator[Words]:
+    """The words of the texts, in chunks whose arrays stay in the processor's cache."""
+    return (Words(texts[rows]) for rows in chunks(texts, _CACHED_TEXT_BYTES))
+
+
 def _count(layout: _Layout, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of a task's longest n-grams, combined over as many blocks as fit in memory."""
+    """The counts of a task's longest n-grams, combined over as many texts as fit in memory."""
     pending = []
 
     def combined() -> pa.RecordBatch:
@@ -206,8 +213,8 @@ def _count(layout: _Layout, wave: int, batches: Iterator[pa.RecordBatch]) -> Ite
         runs = run_bounds(keys)
         return parcels(_MESSAGE, **layout.deal(keys[runs[:-1]], values=np.diff(runs).astype(np.float32)))
 
-    for _, rows in blocks(batches):
-        *_, keys = layout.keys(Words(rows["text"]))
+    for words in (words for batch in batches for words in _in_chunks(batch["text"])):
+        *_, keys = layout.keys(words)
         pending.append(keys[layout.in_wave(keys, wave)])
         if sum(map(len, pending)) >= _COMBINED_AT_ONCE:
             yield combined()
@@ -356,12 +363,7 @@ def _ask(layout: _Layout, wave: int, head: Broadcast, batches: Iterator[pa.Recor
     """Per block: questions to the shards, and a row with its documents and what the head knows of them."""
     head_keys, head_weights = head.value
     for block, rows in blocks(batches):
-        words = Words(rows["text"])
-        n_tokens = words.counts + layout.order - 1
-        keys = np.concatenate(list(layout.keys(words)))
-        chosen = layout.in_wave(keys, wave)
-        chosen = chosen[np.argsort(keys[chosen])]
-        keys, owner = keys[chosen], np.tile(owners(n_tokens).astype(np.uint16), layout.order)[chosen]
+        keys, owner, n_tokens = _sorted_keys(layout, wave, rows["text"])
         known, places = find(head_keys, keys)
         yield parcels(_QUESTION, **layout.deal(keys[~known], rows=owner[~known]), origin=block)
         sums = np.bincount(owner[known], head_weights[places], len(n_tokens)).astype(float)
@@ -369,6 +371,21 @@ def _ask(layout: _Layout, wave: int, head: Broadcast, batches: Iterator[pa.Recor
         yield parcels(_QUESTION, **own, origin=block, shard=-1 - home_group(block, layout.shards))
 
 
+def _sorted_keys(layout: _Layout, wave: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The wave's n-grams of all orders in the texts, the row of each, and every row's number of tokens."""
+    found, places, counts, passed = [], [], [], 0
+    for words in _in_chunks(texts):
+        for keys in layout.keys(words):
+            chosen = layout.in_wave(keys, wave)
+            found.append(keys[chosen])
+            places.append(chosen + passed)
+        counts.append(words.counts + layout.order - 1)
+        passed += counts[-1].sum()
+    keys, n_tokens = np.concatenate(found), np.concatenate(counts)
+    order = np.argsort(keys)
+    return keys[order], owners(n_tokens)[np.concatenate(places)].astype(np.uint16)[order], n_tokens
+
+
 def _answer(questions: pa.Table, arrays: pa.Table) -> pa.Table:
     keys, weights = _merged(arrays)
     known, places = find(keys, unpack(questions["keys"], np.uint64))
