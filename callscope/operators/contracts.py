@@ -1,13 +1,12 @@
 """What a log of explorer lookups says about each contract: its name, its type and the ABI that applies."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callscope.functions import replies
 from callscope.functions.sqltext import fields_of
 from callscope.operators.columns import derive
 from callscope.operators.interactions import join_by_address, report_addresses
-from callscope.operators.joins import lookup_join
+from callscope.operators.joins import lookup_join, spread
 from callscope.operators.ordering import last_per_key
 from callscope.session import materialize, stage
 
@@ -25,7 +24,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` and `request_error` by the fields of the reply, and lower-case the `address`."""
     replies.allow_repeated_keys(responses.sparkSession)
     parsed = responses.selectExpr("*", fields_of(replies.parse_reply("body", "request_error")))
-    return parsed.withColumn("address", F.lower("address")).drop("body", "request_error")
+    return derive(parsed, address="lower(address)").drop("body", "request_error")
 
 
 def lookups(responses: DataFrame) -> DataFrame:
@@ -36,25 +35,27 @@ def lookups(responses: DataFrame) -> DataFrame:
 def current_rows(log: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
     """Each address's latest row in a log, or only those of the given lower-case `addresses`.
 
-    They are chosen by the two narrow columns, so no superseded or unwanted reply is ever parsed.
+    One scan chooses them, and each task shuffles only its own latest row of a wanted address. No superseded or
+    unwanted reply is left to be parsed.
     """
     log = derive(log, address="lower(address)")
-    keys = log.select("address", "lookup_id")
     if addresses is not None:
-        keys = lookup_join(keys, addresses, "address", "left_semi")
-    latest = stage(keys.groupBy("address").agg(F.max("lookup_id").alias("lookup_id")))
-    return log.join(latest, latest.columns, "left_semi")
+        log = lookup_join(log, addresses, "address", "left_semi")
+    return last_per_key(log, "address", by="lookup_id")
 
 
 def current_lookups(responses: DataFrame, *fields: str, addresses: DataFrame | None = None) -> DataFrame:
-    """The `failure`, `implementation` and further `fields` of the lookups that `current_rows` chooses."""
-    return lookups(current_rows(responses, addresses)).selectExpr("address", "failure", "implementation", *fields)
+    """The `failure`, `implementation` and further `fields` of the lookups that `current_rows` chooses.
+
+    Replies compress well and parse slowly, so sizing the tasks by shuffled bytes would leave most cores idle.
+    """
+    current = spread(current_rows(responses, addresses), "address", "lookup_id")
+    return lookups(current).selectExpr("address", "failure", "implementation", *fields)
 
 
 def current_answers(log: DataFrame, answer_column: str) -> DataFrame:
     """The raw answer and `request_error` of each address's latest lookup, in a log of any service."""
-    answers = log.selectExpr("lower(address) AS address", "lookup_id", answer_column, "request_error")
-    return last_per_key(answers, "address", by="lookup_id").drop("lookup_id")
+    return current_rows(log.select("address", "lookup_id", answer_column, "request_error")).drop("lookup_id")
 
 
 def with_logic_lookup(current: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.functions import multisend
+from callscope.operators.contracts import current_lookups
 from callscope.operators.transactions import DATES_FOLLOW_TIMES, executions
 from callscope.operators.trends import rolling_rankings
 from callscope.plans import audits, calldata, contract_analytics, inputs, rankings
@@ -40,6 +41,14 @@ def test_the_main_count_is_one_pruned_scan_and_one_shuffle_of_counts(tables):
     assert "Python" not in plan
 
 
+def test_replies_are_chosen_in_one_scan_and_spread_out_before_they_are_parsed(tables):
+    plan = plan_of(current_lookups(tables.explorer_responses))
+    (_,), (parse,) = steps(plan, "Scan"), steps(plan, "Generate")
+    chosen, spread = steps(plan, "Exchange")
+    assert "REPARTITION_BY_NUM" in spread and "parseJson" in parse
+    assert plan.index("partial_max_by") < plan.index(chosen) < plan.index(spread) < plan.index(parse)
+
+
 def test_the_date_is_bounded_only_for_a_source_that_vouches_for_it(spark, tables):
     assert "GreaterThanOrEqual(block_date," not in plan_of(inputs.recent_totals(tables, Lookback.of()))
     session = spark.newSession()
