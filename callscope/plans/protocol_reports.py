@@ -59,9 +59,8 @@ def protocol_report_recent(
     report, and a stopped run continues after the last one that was finished.
     """
     report = _RecentReport(Tables(spark, source), Output(spark, output), top, fetched, Lookback.of(as_of, days))
-    final = report.without_tokens(report.described(report.ranked()))
-    report.run.complete()
-    return final
+    with report.run:
+        return report.without_tokens(report.described(report.ranked()))
 
 
 def protocol_report_all_time(
@@ -72,9 +71,8 @@ def protocol_report_all_time(
     Every stage saves its report, and a stopped run continues after the last one that was finished.
     """
     report = _AllTimeReport(Tables(spark, source), Output(spark, output), top, fetched)
-    final = report.without_tokens(report.described(report.ranked()))
-    report.run.complete()
-    return final
+    with report.run:
+        return report.without_tokens(report.described(report.ranked()))
 
 
 def rank_protocols(
@@ -119,16 +117,15 @@ def publish_reports_from_lookups(
     recent = _RecentReport(tables, out, top, out.folder, Lookback.of(as_of, days))
     all_time = _AllTimeReport(tables, out, top, out.folder)
 
-    recent_top, all_time_top = recent.ranked(), all_time.ranked()
-    wanted = stage(report_addresses(recent_top).union(report_addresses(all_time_top)))
-    responses = ask_explorer(tables, out.folder, wanted, explorer, explorer_pace).as_log()
-    ask_node(tables, out.folder, contracts.contract_info(responses, wanted), node, node_pace)
+    with recent.run, all_time.run:
+        recent_top, all_time_top = recent.ranked(), all_time.ranked()
+        wanted = stage(report_addresses(recent_top).union(report_addresses(all_time_top)))
+        responses = ask_explorer(tables, out.folder, wanted, explorer, explorer_pace).as_log()
+        ask_node(tables, out.folder, contracts.contract_info(responses, wanted), node, node_pace)
 
-    recent_top, all_time_top = recent.described(recent_top), all_time.described(all_time_top)
-    recent.without_tokens(recent_top)
-    ranking = _publish_ranking(all_time.without_tokens(all_time_top), tables, out, protocols)
-    recent.run.complete()
-    all_time.run.complete()
+        recent_top, all_time_top = recent.described(recent_top), all_time.described(all_time_top)
+        recent.without_tokens(recent_top)
+        ranking = _publish_ranking(all_time.without_tokens(all_time_top), tables, out, protocols)
 
     owners = memberships(tables.read("protocol_contracts")).join(ranking, "protocol")
     best_ranks = owners.groupBy("address").agg(F.min("rank").alias("protocol_rank"))
@@ -146,9 +143,10 @@ class _Report:
         self.run = StagedRun(Output(tables.spark, out.path(f"protocol_report_{name}")), settings)
 
     def without_tokens(self, described: DataFrame) -> DataFrame:
-        """The final report, in which the symbol column is left empty."""
-        self.run.out.note("token_filter", contracts.token_filter_totals(described).first().asDict())
+        """The final report, in which the symbol column is left empty. It is saved only after all the others."""
+        self.run.figures("token_filter", contracts.token_filter_totals(described))
         kept = derive(contracts.exclude_tokens(described), token_symbol=f"nullif(token_symbol, '{NOT_A_TOKEN}')")
+        self.run.wait()
         self.run.report("protocol_report", top_k(kept, self._top))
         return kept
 
@@ -197,7 +195,7 @@ class _RecentReport(_Report):
         forwarded = bytes_as_hex(batches.selectExpr("tx_hash", "explode(targets) AS forwarded_to_address"))
         run.report("forwarded_calls", forwarded)
         run.report("skipped_lines", decoding.skipped_lines(batches.select("tx_hash", "rejection")))
-        run.out.note("decode_totals", decoding.decode_totals(batches).first().asDict())
+        run.figures("decode_totals", decoding.decode_totals(batches))
         run.report("direct_contracts", interactions.contract_stats(drop_zero_destination(opened.where("NOT batched"))))
 
         counts = count_calls(opened.selectExpr("explode(targets) AS target"), "target")

@@ -3,15 +3,19 @@
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from callscope.sources import folders
 from callscope.sources.outputs import Output, log
 
+REPORTS_AT_ONCE = 4
+
 
 class StagedRun:
-    """One run of a staged job in a folder of its own.
+    """One run of a staged job in a folder of its own. It is complete once its `with` block ends without an error.
 
     If the run before it there was stopped and had the same `settings`, this one takes over its finished
     stages. After a complete run, or with other settings, every stage is computed anew.
@@ -19,6 +23,8 @@ class StagedRun:
 
     def __init__(self, out: Output, settings: dict):
         self.out = out
+        self._writers = ThreadPoolExecutor(REPORTS_AT_ONCE)
+        self._pending: list[Future] = []
         record = out.path("_progress/current_run")
         described = json.dumps(settings, default=str, sort_keys=True)
         earlier = folders.read_text(out.spark, record) if folders.exists(out.spark, record) else ""
@@ -27,6 +33,15 @@ class StagedRun:
             self._id = uuid.uuid4().hex
             folders.write_text(out.spark, record, f"{self._id}\n{described}")
 
+    def __enter__(self) -> "StagedRun":
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        self._writers.shutdown(cancel_futures=error_type is not None)
+        if error_type is None:
+            self.wait()
+            folders.write_text(self.out.spark, self._marker("complete"))
+
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Rows that later stages start from, kept as Parquet and computed unless this run already has them."""
         if self._is_finished(f"{name}.table", f"tables/{name}"):
@@ -36,14 +51,28 @@ class StagedRun:
         return rows
 
     def report(self, name: str, rows: DataFrame) -> None:
-        """Save a stage's CSV report, unless this run already has. It is for people; no stage reads it."""
-        if not self._is_finished(name, name):
+        """Save a stage's CSV report, unless this run already has. No stage reads it, so the next does not wait."""
+
+        def save() -> None:
             self.out.write_report(name, rows)
             folders.write_text(self.out.spark, self._marker(name))
 
-    def complete(self) -> None:
-        """Record that nothing is left to continue."""
-        folders.write_text(self.out.spark, self._marker("complete"))
+        if not self._is_finished(name, name):
+            self._start(save)
+
+    def figures(self, name: str, totals: DataFrame) -> None:
+        """Note the one row of `totals`, likewise without holding up the next stage."""
+        self._start(lambda: self.out.note(name, totals.first().asDict()))
+
+    def wait(self) -> None:
+        """Return once all reports and figures so far are saved, or raise what stopped the first that is not."""
+        while self._pending:
+            self._pending.pop(0).result()
+
+    def _start(self, work: Callable[[], None]) -> None:
+        # The caller's job group and scheduler pool carry over, unless PySpark's pinned threads are turned off.
+        inheriting = inheritable_thread_target(self.out.spark)
+        self._pending.append(self._writers.submit(inheriting(work) if callable(inheriting) else work))
 
     def _is_finished(self, step: str, saved_as: str) -> bool:
         finished = all(folders.exists(self.out.spark, path) for path in (self._marker(step), self.out.path(saved_as)))

@@ -146,6 +146,17 @@ def test_a_stopped_report_continues_and_a_finished_one_starts_over(spark, source
     assert files_of("classified") != finished
 
 
+def test_a_stage_report_that_fails_holds_back_the_final_one(spark, source, tmp_path):
+    stages = tmp_path / "protocol_report_recent"
+    with stopping(Output, "write_report", when=lambda out, name, *_: name == "skipped_lines"), pytest.raises(Stopped):
+        protocol_reports.protocol_report_recent(spark, source, tmp_path)
+    assert not (stages / "protocol_report").exists()
+    with stopping(Output, "write_table", when=lambda *_: True):
+        protocol_reports.protocol_report_recent(spark, source, tmp_path)
+    assert column(stages / "skipped_lines", "hash") == ["0x" + "bb" * 32]
+    assert column(stages / "protocol_report", "address") == [text(VAULT), text(POOL)]
+
+
 def test_the_recent_report_reads_none_of_its_csv_files_back(spark, source, tmp_path):
     with stopping(DataFrameReader, "csv", when=lambda *_: True):
         protocol_reports.protocol_report_recent(spark, source, tmp_path)
