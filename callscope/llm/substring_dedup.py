@@ -3,16 +3,16 @@
 A window can repeat only if both of its halves do. So only short windows are compared across the whole corpus.
 Those that repeat are extended to twice the length and compared again, until the wanted length is reached or
 no candidate survives. A longer window is named by the names of its halves, so the text is read only for the
-first level. The last step overlaps its halves where the length is odd, and there is no need to go further:
-any longer repeat is covered by its windows of the wanted length.
+first level. The last step overlaps its halves where the length is odd. Removal need not go further, as any
+longer repeat is covered by its windows of the wanted length; `repeat_profile` doubles on until nothing is left.
 
 Windows are compared by 64-bit names. A block of documents sends each name once, so a passage that a third of
 the corpus shares weighs on no task.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+import itertools
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,7 @@ WINDOWS_PER_GROUP = 1_500_000
 
 _BYTES_PER_WORD = 6
 _SPANS = "array<struct<start: long, end: long>>"
+_WORDS_IN_SPANS = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
 # A parcel holds windows of one block, by position and name. The two halves of a position travel apart because
 # the upper one compresses to almost nothing. A block's directory row has its documents and their bounds instead.
 _PARCEL = pa.schema(
@@ -75,13 +76,27 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     cut = map_texts(_cut_out, "struct<text: string, n_words: long>", "text", "spans")
     return marked.select("doc_id", "spans", cut.alias("cut")).selectExpr(
-        "doc_id",
-        "cut.*",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
-        "spans AS removed_spans",
+        "doc_id", "cut.*", f"{_WORDS_IN_SPANS} AS n_removed", "spans AS removed_spans"
     )
 
 
+def repeat_profile(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """How long the repeats are: `doc_id`, `window_words` and as `n_removed` the words that this length would remove.
+
+    Lengths start at `window_words` and double until no window repeats, which tells boilerplate from copied
+    documents and helps to choose the length to remove at. A row is listed for each length at which it loses a
+    word, so null, short and unique texts are not. Ids, repeated rows and other columns are treated as in removal.
+    """
+    lengths = itertools.chain(level_lengths(window_words), (window_words << times for times in itertools.count(1)))
+    with temporary_stages(documents.sparkSession), small_batches(documents.sparkSession):
+        levels = [
+            spans.selectExpr("row_key", f"{length}L AS window_words", f"{_WORDS_IN_SPANS} AS n_removed")
+            for length, spans in _levels(documents, lengths)
+        ]
+        profile = stage(reduce(DataFrame.union, levels).where(F.col("window_words") >= window_words), lasting=True)
+    return lookup_join(documents.select("doc_id", row_key()), profile, "row_key", "inner").drop("row_key")
+
+
 def level_lengths(window_words: int) -> list[int]:
     """The window lengths that lead to `window_words`, each twice the one before or one word less."""
     if window_words < 1:
@@ -92,21 +107,31 @@ def level_lengths(window_words: int) -> list[int]:
 
 def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """`row_key` and sorted, disjoint `spans`, once for each document that has a repeated window."""
-    spark, lengths, schema = documents.sparkSession, level_lengths(window_words), from_arrow_schema(_PARCEL)
-    size = documents.agg(F.sum(text_bytes())).first()[0] or 0
-    with temporary_stages(spark), small_batches(spark):
-        groups = group_count(spark, size // _BYTES_PER_WORD, WINDOWS_PER_GROUP)
-        candidates = keyed_texts(documents).mapInArrow(partial(_first_windows, lengths[0], groups), schema)
-        survivors, count = _keep_repeated(candidates, groups)
-        directory = survivors.where("row_keys IS NOT NULL")
-        for shorter, longer in pairwise(lengths):
-            if not count:
-                break
-            groups = group_count(spark, count, WINDOWS_PER_GROUP)
-            survivors, count = _keep_repeated(_extended(survivors, longer - shorter, groups), groups)
-        by_block = survivors.where("row_keys IS NULL").union(directory).drop("names").groupBy("block")
-        spans = by_block.applyInArrow(lambda rows: _spans(rows, window_words), f"row_key string, spans {_SPANS}")
-        return stage(spans.dropDuplicates(["row_key"]), lasting=True)
+    with temporary_stages(documents.sparkSession), small_batches(documents.sparkSession):
+        *_, (_, spans) = _levels(documents, level_lengths(window_words))
+        return stage(spans, lasting=True)
+
+
+def _levels(documents: DataFrame, lengths: Iterable[int]) -> Iterator[tuple[int, DataFrame]]:
+    """Each length with the spans of its repeated windows, up to the first length at which none survives."""
+    spark, lengths = documents.sparkSession, iter(lengths)
+    length, size = next(lengths), documents.agg(F.sum(text_bytes())).first()[0] or 0
+    groups = group_count(spark, size // _BYTES_PER_WORD, WINDOWS_PER_GROUP)
+    candidates = keyed_texts(documents).mapInArrow(partial(_first_windows, length, groups), from_arrow_schema(_PARCEL))
+    survivors, count = _keep_repeated(candidates, groups)
+    directory = survivors.where("row_keys IS NOT NULL")
+    yield length, _spans_by_document(survivors, directory, length)
+    while count and (longer := next(lengths, None)):
+        groups = group_count(spark, count, WINDOWS_PER_GROUP)
+        survivors, count = _keep_repeated(_extended(survivors, longer - length, groups), groups)
+        length = longer
+        yield length, _spans_by_document(survivors, directory, length)
+
+
+def _spans_by_document(survivors: DataFrame, directory: DataFrame, length: int) -> DataFrame:
+    by_block = survivors.where("row_keys IS NULL").union(directory).drop("names").groupBy("block")
+    spans = by_block.applyInArrow(lambda rows: _spans(rows, length), f"row_key string, spans {_SPANS}")
+    return spans.dropDuplicates(["row_key"])
 
 
 def _keep_repeated(candidates: DataFrame, groups: int) -> tuple[DataFrame, int]:

@@ -5,7 +5,7 @@ import pytest
 
 from callscope.crosscheck import duckdb_sql
 from callscope.llm import parcels, queries
-from callscope.llm.substring_dedup import level_lengths, remove_repeated_passages
+from callscope.llm.substring_dedup import level_lengths, remove_repeated_passages, repeat_profile
 from tests.comparing import assert_matches_sql, in_order, rows_of
 from tests.llm.corpora import documents, prose, split, with_odd_rows
 
@@ -34,6 +34,21 @@ def test_exactly_the_words_in_repeated_windows_go(spark, monkeypatch, window):
     )
 
 
+def test_the_profile_doubles_until_no_window_repeats(spark):
+    rng = random.Random(4)
+    passages = [prose(rng, words) for words in (13, 14, 27, 28, 60)]
+    rows = with_odd_rows([f"{prose(rng, 5)} {passage} {prose(rng, 5)}" for passage in passages * 2])
+    expected = [
+        (doc_id, window, removed)
+        for window in (14, 28, 56, 112, 224)
+        for doc_id, _, _, removed in brute_force(rows, window)
+        if removed
+    ]
+    assert {window for _, window, _ in expected} == {14, 28, 56}
+    assert rows_of(repeat_profile(documents(spark, rows), 14)) == in_order(expected)
+    assert rows_of(repeat_profile(documents(spark, []))) == []
+
+
 def test_halves_from_neighbouring_documents_make_no_window(spark):
     rng = random.Random(3)
     halves = [prose(rng, 18), prose(rng, 18)]
