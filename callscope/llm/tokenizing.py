@@ -3,11 +3,12 @@
 import itertools
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from callscope.llm.arrays import bounds_of
 from callscope.llm.parcels import cell_lengths, pack, unpack
@@ -34,8 +35,9 @@ class Encoder:
     """Gives the ids that the library gives for each whole text, without special tokens added.
 
     A byte-level BPE never merges across the boundaries of its split pattern. Texts are cut at places that are
-    always such a boundary, and the ids of up to `MAX_REMEMBERED` pieces are kept. Any other kind of tokenizer,
-    and any text that spells out one of the added tokens, goes to the library whole.
+    always such a boundary and around special tokens, and the ids of up to `MAX_REMEMBERED` pieces are kept.
+    With any other kind of tokenizer, or added tokens that depend on their surroundings, a text goes to the library
+    whole, which takes far more memory.
     """
 
     def __init__(self, definition: str, dtype: str, special_tokens_as_text: bool = False):
@@ -46,7 +48,11 @@ class Encoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = special_tokens_as_text
         self._dtype = dtype
-        self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        added = tokenizer.get_added_tokens_decoder()
+        self._added = {token.content.encode(): np.array([number], dtype) for number, token in added.items()}
+        self._contextual = [] if _are_plain_special(list(added.values())) else list(self._added)
+        marks = [] if special_tokens_as_text else sorted(self._added, key=len, reverse=True)
+        self._marks = re.compile(b"(%b)" % b"|".join(map(re.escape, marks))) if marks else None
         self._cuts_at_words = _is_plain_byte_level(json.loads(definition))
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
@@ -57,15 +63,24 @@ class Encoder:
         encoded = as_bytes(texts)
         if not self._cuts_at_words:
             return [self._whole(text) for text in encoded]
-        pieces, firsts = _cut(encoded)
-        pieces = pieces.dictionary_encode()
-        cells = self._ids_of(pieces.dictionary).take(pieces.indices)
-        ids = np.split(unpack(cells, self._dtype), bounds_of(cell_lengths(cells, self._dtype))[firsts[1:-1]])
+        # Ordinary text and special tokens alternate in the parts of a text.
+        split = [self._marks.split(text) if self._marks else [text] for text in encoded]
+        ordinary = iter(self._by_pieces([part for parts in split for part in parts[::2]]))
+        ids = [
+            np.concatenate([self._added[part] if place % 2 else next(ordinary) for place, part in enumerate(parts)])
+            for parts in split
+        ]
         return [
-            self._whole(text) if any(token in text for token in self._added) else own
+            self._whole(text) if any(token in text for token in self._contextual) else own
             for text, own in zip(encoded, ids)
         ]
 
+    def _by_pieces(self, texts: list[bytes]) -> list[np.ndarray]:
+        pieces, firsts = _cut(texts)
+        pieces = pieces.dictionary_encode()
+        cells = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return np.split(unpack(cells, self._dtype), bounds_of(cell_lengths(cells, self._dtype))[firsts[1:-1]])
+
     def _whole(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, self._dtype)
 
@@ -106,6 +121,12 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _are_plain_special(added: list[AddedToken]) -> bool:
+    """Whether the library finds all the tokens in one pass, longest first and whatever stands around them."""
+    plain = all(token.special and not (token.lstrip or token.rstrip or token.single_word) for token in added)
+    return plain and len({token.normalized for token in added}) < 2
+
+
 def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces, and the bounds of each text's pieces.
 

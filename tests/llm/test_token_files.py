@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from callscope.errors import JobError, MissingInputError, SettingError
 from callscope.llm import tokenizing
@@ -34,6 +34,22 @@ def test_remembering_words_never_changes_the_ids(monkeypatch, name, as_text):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+@pytest.mark.parametrize("options", [{}, {"lstrip": True}, {"single_word": True}, {"special": False}])
+def test_added_tokens_are_found_as_the_library_finds_them(monkeypatch, options, as_text):
+    rng, library = random.Random(16), Tokenizer.from_file(tokenizer_file())
+    marks = ["<|x|>", "<|x|>y", "|>y<"]
+    library.add_tokens([AddedToken(mark, **{"special": True, "normalized": False} | options) for mark in marks])
+    encoder = tokenizing.Encoder(library.to_str(), "<u2", as_text)
+    library.encode_special_tokens = as_text
+    if not options:
+        monkeypatch.delattr(tokenizing.Encoder, "_whole")
+    pieces = [*marks, "<|endoftext|>", "<|", "x", "y", "'s", " ", "  ", "\n", "é"]
+    texts = ["".join(rng.choices(pieces, k=size)) for size in [*range(10)] * 200 + [20_000]]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_every_document_comes_back_in_order(spark, tmp_path, end_id):
     rng, library = random.Random(14), Tokenizer.from_file(tokenizer_file())
