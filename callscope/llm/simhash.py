@@ -31,6 +31,7 @@ TILE_ROWS = 20_000
 
 _BITS = 64
 _HASH_SEED = 42
+_SHINGLES_AT_ONCE = 1 << 15
 _ENTRIES_PER_GROUP = 200_000
 _COMPARED_DIRECTLY = 128
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -147,15 +148,21 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     spaced, places = words.spaced()
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     firsts, owner = ranges(words.bounds[:-1], shingles), owners(shingles)
-    ends = places[np.minimum(firsts + shingle_words, words.bounds[1:][owner])] - 1
-    pieces = [spaced[start:end] for start, end in zip(places[firsts].tolist(), ends.tolist())]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(_HASH_SEED)), "<u8", len(pieces))
-    owner *= 256
-    votes = [
-        np.bincount(owner + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    return pa.array(np.packbits(2 * np.hstack(votes) > shingles[:, None], bitorder="little").view("<i8"))
+    votes = np.zeros((len(texts), _BITS), np.int64)
+    for done in range(0, len(firsts), _SHINGLES_AT_ONCE):
+        first, row = firsts[done : done + _SHINGLES_AT_ONCE], owner[done : done + _SHINGLES_AT_ONCE]
+        ends = places[np.minimum(first + shingle_words, words.bounds[1:][row])] - 1
+        pieces = [spaced[start:end] for start, end in zip(places[first].tolist(), ends.tolist())]
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(_HASH_SEED)), "<u8", len(pieces))
+        votes[row[0] : row[-1] + 1] += _bit_counts(hashes, row - row[0])
+    return pa.array(np.packbits(2 * votes > shingles[:, None], bitorder="little").view("<i8"))
+
+
+def _bit_counts(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """For each row up to the last, in how many of its hashes each bit is set."""
+    cell, cells = 256 * row, 256 * (row[-1] + 1)
+    by_byte = (np.bincount(cell + byte, minlength=cells) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    return np.hstack([counts.reshape(-1, 256) @ _BITS_OF_BYTE for counts in by_byte])
 
 
 def _join_signatures(entries: pa.Table, variants: np.ndarray, max_distance: int) -> pa.Table:

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from callscope.llm import queries
-from callscope.llm.simhash import drop_near_duplicates, link_fingerprints
+from callscope.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import ascii_lower, documents, prose, split, with_odd_rows, write_tables
 
@@ -46,6 +46,14 @@ def test_fingerprints_and_components_equal_brute_force(spark, tmp_path):
     assert rows_of(queries.simhash_components(spark, write_tables(tmp_path, documents=rows))) == in_order(expected)
 
 
+def test_votes_add_up_over_the_slices_of_long_texts(spark):
+    rng = random.Random(20)
+    rows = with_odd_rows([prose(rng, words) for words in (3, 0, 32_770, 0, 2, 70_000, 0, 40)])
+    found = documents(spark, rows, partitions=1).select("doc_id", fingerprint("text")).collect()
+    expected = [(doc_id, simhash(text)) for doc_id, text in rows]
+    assert in_order((doc_id, value % 2**64) for doc_id, value in found) == in_order(expected)
+
+
 @pytest.mark.parametrize(("distance", "tile_rows"), [(4, 20_000), (4, 40), (3, 200), (1, 40)])
 def test_links_lose_no_pair_and_stay_few_in_crowded_signatures(spark, distance, tile_rows):
     rng = random.Random(18)
