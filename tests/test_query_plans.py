@@ -41,12 +41,11 @@ def test_the_main_count_is_one_pruned_scan_and_one_shuffle_of_counts(tables):
     assert "Python" not in plan
 
 
-def test_replies_are_chosen_in_one_scan_and_spread_out_before_they_are_parsed(tables):
+def test_replies_are_chosen_in_one_scan_and_one_shuffle_before_they_are_parsed(tables):
     plan = plan_of(current_lookups(tables.explorer_responses))
-    (_,), (parse,) = steps(plan, "Scan"), steps(plan, "Generate")
-    chosen, spread = steps(plan, "Exchange")
-    assert "REPARTITION_BY_NUM" in spread and "parseJson" in parse
-    assert plan.index("partial_max_by") < plan.index(chosen) < plan.index(spread) < plan.index(parse)
+    (_,), (shuffle,), (parse,) = steps(plan, "Scan"), steps(plan, "Exchange"), steps(plan, "Generate")
+    assert "parseJson" in parse
+    assert plan.index("partial_max_by") < plan.index(shuffle) < plan.index(parse)
 
 
 def test_the_date_is_bounded_only_for_a_source_that_vouches_for_it(spark, tables):
