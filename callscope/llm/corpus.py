@@ -7,7 +7,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.session import setting
+from callscope.operators.joins import lookup_join
+from callscope.session import setting, stage
 from callscope.sources import folders
 
 TABLES = {
@@ -33,6 +34,17 @@ def row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text"))).alias("row_key")
 
 
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each `text` once, with null as the empty text.
+
+    Only texts whose hash occurs twice are compared and stored. The others are read from `documents` at each use.
+    """
+    texts = documents.selectExpr("coalesce(text, '') AS text").withColumn("text_hash", F.xxhash64("text"))
+    shared = stage(texts.groupBy("text_hash").count().where("count > 1").select("text_hash"))
+    copied = stage(lookup_join(texts, shared, "text_hash", "left_semi").select("text").distinct())
+    return lookup_join(texts, shared, "text_hash", "left_anti").select("text").union(copied)
+
+
 def text_bytes() -> Column:
     """The UTF-8 size of `text`, 0 for null."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

@@ -1,7 +1,8 @@
 """Quality rules: cheap counts that reject obvious junk, then a perplexity band for each language.
 
-The corpus is scored by an n-gram model of itself. Gibberish lies above its language's band, and boilerplate or
-mass-produced text below it. Copies vouch for one another, so the bands are sharpest after deduplication.
+The corpus is scored by an n-gram model of its distinct texts. Gibberish lies above its language's band, and
+boilerplate or mass-produced text below it. Exact copies change neither the model nor the bands. Near copies vouch
+for one another, so the bands are sharpest after deduplication.
 """
 
 import string
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.arrays import ODD, bounds_of, owners, repeats, window_hashes
-from callscope.llm.corpus import row_key
+from callscope.llm.corpus import distinct_texts, row_key
 from callscope.llm.kneser_ney import NgramModel, log_perplexities, train_ngram_model
 from callscope.llm.words import Words, map_texts
 from callscope.operators.joins import lookup_join
@@ -21,41 +22,46 @@ from callscope.session import stage
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW_WORDS = 3
-LOW_SHARE = 0.01
-HIGH_SHARE = 0.10
 FENCE = 3.5
+BOILERPLATE_PERPLEXITY = 60
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a character in UTF-8.
 _NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
+# Distances in log-perplexity.
 _BAND_STEP = 0.005
+_FIRST_REACH = 1.0
+_MIN_SPREAD = 0.1
 
 
 def judge_quality(
     documents: DataFrame,
     model: NgramModel | None = None,
-    low_share: float = LOW_SHARE,
-    high_share: float = HIGH_SHARE,
     fence: float = FENCE,
+    boilerplate_perplexity: float = BOILERPLATE_PERPLEXITY,
 ) -> DataFrame:
     """For every row: `doc_id`, the `STATISTICS`, `base_failed`, `kept`, `perplexity` and its band.
 
     A document fails the base rules with under `MIN_WORDS` words or over `MAX_REPEAT_PERCENT` percent of them in
     repeated windows. Any other is kept if its perplexity lies between `min_perplexity` and `max_perplexity` of
-    its `lang`, ends included; see `perplexity_bands`. Without a `model`, one is trained on all of `documents`.
+    its `lang`, ends included; see `perplexity_bands`. Without a `model`, one is trained on all distinct texts.
 
     A null text has no words and fails. A null or empty language is a language of its own, and one in which every
     document fails has no band. Repeated rows stay repeated, ids may be null, and other columns are ignored.
     """
-    scores = log_perplexities(documents, model or train_ngram_model(documents))
+    scores = log_perplexities(documents, model or train_ngram_model(distinct_texts(documents)))
     measured = documents.select(
-        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), row_key(), text_statistics("text").alias("statistics")
-    ).select("doc_id", "lang", "row_key", "statistics.*")
+        "doc_id",
+        F.coalesce("lang", F.lit("")).alias("lang"),
+        row_key(),
+        F.xxhash64("text").alias("text_hash"),
+        text_statistics("text").alias("statistics"),
+    ).select("doc_id", "lang", "row_key", "text_hash", "statistics.*")
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     scored = stage(lookup_join(measured.withColumn("base_failed", failed), scores, "row_key").drop("row_key"))
-    bands = perplexity_bands(scored.where("NOT base_failed"), low_share, high_share, fence)
+    bands = perplexity_bands(scored.where("NOT base_failed"), fence, boilerplate_perplexity)
     return lookup_join(scored, stage(bands), "lang").selectExpr(
         "doc_id",
         *STATISTICS,
@@ -68,22 +74,42 @@ def judge_quality(
 
 
 def perplexity_bands(
-    scored: DataFrame, low_share: float = LOW_SHARE, high_share: float = HIGH_SHARE, fence: float = FENCE
+    scored: DataFrame, fence: float = FENCE, boilerplate_perplexity: float = BOILERPLATE_PERPLEXITY
 ) -> DataFrame:
-    """`low` and `high` of `log_perplexity` for each `lang`, from all rows.
+    """`low` and `high` of `log_perplexity` for each `lang`, from all rows, counting each `text_hash` once.
+
+    The fences stand `fence` spreads beyond the quartiles of the texts between them, a spread being the longer way
+    from the median to a quartile. They are found by refitting outwards from the language's median. Texts beyond
+    them thus have no say and any number of rows can fail, provided that the median text is an ordinary one.
 
-    A document is outside if it lies over `fence` spreads beyond a quartile and is also among the lowest
-    `low_share` or highest `high_share` of its language, so a clean language loses next to nothing. The spread is
-    from the median to the upper quartile, because copies stretch the lower half. Values are rounded to half a
-    percent of perplexity, so the quantiles come from a small histogram whatever the corpus.
+    A single near copy takes good prose far below the lower fence, so a text is too low only if it is also under
+    `boilerplate_perplexity`. Values are rounded to half a percent of perplexity, so the quantiles come from a
+    small histogram whatever the corpus.
     """
-    rounded = F.round(F.col("log_perplexity") / _BAND_STEP) * _BAND_STEP
-    shares = [low_share, 0.25, 0.5, 0.75, 1 - high_share]
-    quantiles = scored.groupBy("lang").agg(F.percentile(rounded, shares).alias("at"))
-    lowest, lower, median, upper, highest = (F.col("at")[place] for place in range(len(shares)))
-    reach = (upper - median) * fence
-    low, high = F.least(lowest, lower - reach) - _BAND_STEP, F.greatest(highest, upper + reach) + _BAND_STEP
-    return quantiles.select("lang", low.alias("low"), high.alias("high"))
+
+    def band(histogram: pa.Table) -> pa.Table:
+        low, high = _fences(histogram["step"].to_numpy() * _BAND_STEP, histogram["count"].to_numpy(), fence)
+        return pa.table({"lang": histogram["lang"][:1], "low": [min(low, boilerplate)], "high": [high]})
+
+    boilerplate = np.log(boilerplate_perplexity)
+    texts = scored.select("lang", "text_hash", F.round(F.col("log_perplexity") / _BAND_STEP).alias("step")).distinct()
+    histograms = texts.groupBy("lang", "step").count()
+    return histograms.groupBy("lang").applyInArrow(band, "lang STRING, low DOUBLE, high DOUBLE")
+
+
+def _fences(values: np.ndarray, counts: np.ndarray, fence: float) -> tuple[float, float]:
+    def quartiles(low: float, high: float) -> np.ndarray:
+        inside = (values >= low) & (values <= high)
+        return np.quantile(values[inside], [0.25, 0.5, 0.75], weights=counts[inside], method="inverted_cdf")
+
+    median = quartiles(-np.inf, np.inf)[1]
+    fences, tried = (median - _FIRST_REACH, median + _FIRST_REACH), set()
+    while fences not in tried:
+        tried.add(fences)
+        lower, median, upper = quartiles(*fences)
+        reach = fence * max(median - lower, upper - median, _MIN_SPREAD) + _BAND_STEP
+        fences = lower - reach, upper + reach
+    return fences
 
 
 def text_statistics(text: Column | str) -> Column:

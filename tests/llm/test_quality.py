@@ -8,7 +8,7 @@ import pytest
 from callscope.llm import parcels
 from callscope.llm.corpus import row_key
 from callscope.llm.kneser_ney import log_perplexities, train_ngram_model
-from callscope.llm.quality import STATISTICS, judge_quality
+from callscope.llm.quality import STATISTICS, judge_quality, perplexity_bands
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import documents, prose, split, with_odd_rows
 
@@ -98,3 +98,36 @@ def test_each_language_has_its_own_band_and_both_ends_reject(spark):
     assert not (too_high["kept"] or too_high["base_failed"]) and too_high["perplexity"] > too_high["max_perplexity"]
     assert not (too_low["kept"] or too_low["base_failed"]) and too_low["perplexity"] < too_low["min_perplexity"]
     assert rich_text["kept"] and rich_text["perplexity"] > too_high["max_perplexity"]
+
+
+def test_junk_is_rejected_when_it_is_a_third_of_a_language(spark):
+    rng = random.Random(6)
+    clean = [(prose(rng, 120, language), language) for language in ("aa", "bb") for _ in range(200)]
+    # Junk made up for the test: two texts of the commonest words, one of them much copied, and random letters.
+    bland = [" ".join(rng.choices(["ka", "lo", "mi", "tu", "ne", "sa"], k=50)) for _ in range(20)]
+    copied, single, *_ = (text for text in bland if not statistics(text)[-1])
+    boilerplate = [(copied, "aa")] * 100 + [(single, "aa")]
+    gibberish = [(" ".join(rng.randbytes(4).hex() for _ in range(120)), "bb") for _ in range(100)]
+    rows = [(number, *row) for number, row in enumerate([*clean, *boilerplate, *gibberish])]
+    by_id = {row.doc_id: row for row in judge_quality(documents(spark, [*rows, rows[0]])).collect()}
+    judged = [by_id[number] for number in range(len(rows))]
+    assert not any(row.base_failed for row in judged)
+    assert all(not row.kept and row.perplexity < row.min_perplexity for row in judged[len(clean) : -len(gibberish)])
+    assert all(not row.kept and row.perplexity > row.max_perplexity for row in judged[-len(gibberish) :])
+    assert sum(row.kept for row in judged[: len(clean)]) >= 0.98 * len(clean)
+
+    textbook = TextbookModel({text for _, text, _ in rows}, 2, False)
+    for number, text, _ in (rows[0], rows[1], rows[len(clean)]):
+        assert math.log(by_id[number].perplexity) == pytest.approx(textbook.log_perplexity(text), abs=1e-3)
+
+
+def test_neither_outliers_nor_copies_move_a_band(spark):
+    rng = random.Random(7)
+    clean = [(number, rng.gauss(4.5, 0.3)) for number in range(400)]
+    low = [(1_000 + number, rng.uniform(0.5, 1.5)) for number in range(400)]
+    high = [(2_000 + number, rng.uniform(8, 12)) for number in range(400)]
+    added = {"none": [], "low": low[:200], "high": high[:200], "both": low + high, "copies": clean[:1] * 5_000}
+    rows = [(language, *row) for language, junk in added.items() for row in clean + junk]
+    bands = perplexity_bands(spark.createDataFrame(rows, "lang string, text_hash long, log_perplexity double"))
+    first, *others = rows_of(bands, "low", "high")
+    assert others == [first] * 4 and 3 < first[0] < 4 and 5 < first[1] < 6
