@@ -1,23 +1,27 @@
 """A coarse topic and a token count for each document, for mixing a corpus that comes without them."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.arrays import owners
-from callscope.llm.corpus import draw
+from callscope.llm.arrays import owners, run_bounds
+from callscope.llm.corpus import small_batches
 from callscope.llm.parcels import pack, unpack
 from callscope.llm.words import LOWER_CASE_UNPUNCTUATED, Words, map_texts
+from callscope.session import stage, temporary_stages
 
 TOPICS = 8
-SAMPLE_DOCUMENTS = 5_000
 
 _DIMENSIONS = 128
 _MIN_WORD_BYTES = 5
 _PASSES = 15
+# Vectors are added as whole multiples of this, so their sums are exact however the rows are partitioned.
+_SUM_STEP = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -42,33 +46,68 @@ class TopicModel:
         return pa.record_batch({"topic": topics, "n_tokens": words.counts}).to_struct_array()
 
 
-def train_topic_model(
-    documents: DataFrame, topics: int = TOPICS, sample_documents: int = SAMPLE_DOCUMENTS
-) -> TopicModel:
-    """Fit spherical k-means to the vectors of at most `sample_documents` whole texts, chosen by their hashes."""
-    drawn = documents.select("text", "lang", draw("doc_id", "text").alias("draw"))
-    drawn = drawn.where(F.col("draw") * documents.count() < 1.2 * sample_documents)
-    vector = map_texts(_packed_vectors, "binary", "text").alias("vector")
-    sample = drawn.select("draw", "lang", vector).orderBy("draw", "lang").limit(sample_documents).toArrow()
-    vectors, languages = unpack(sample["vector"], (np.float64, _DIMENSIONS)), sample["lang"].to_pylist()
-    means = {language: vectors[np.array(languages, object) == language].mean(axis=0) for language in set(languages)}
-    vectors = _centred(vectors, languages, means)[vectors.any(axis=1)]
-    centres = _unit(np.random.default_rng(0).normal(size=(topics, _DIMENSIONS)))
-    for _ in range(_PASSES):
-        np.add.at(centres, _nearest(vectors, centres), vectors)
-        centres = _unit(centres)
+def train_topic_model(documents: DataFrame, topics: int = TOPICS) -> TopicModel:
+    """Fit the language means and spherical k-means to the vectors of all whole texts.
+
+    The texts are read once and their word counts staged. The means and every pass are Spark aggregates over those.
+    """
+    spark = documents.sparkSession
+    with temporary_stages(spark), small_batches(spark):
+        counted = stage(documents.select("lang", map_texts(_packed_counts, "binary", "text").alias("counts")))
+        totals = _totals(counted, _by_language, counted.schema["lang"].dataType.simpleString())
+        means = {language: total / size for language, (total, size) in totals.items()}
+        centres = _unit(np.random.default_rng(0).normal(size=(topics, _DIMENSIONS)))
+        for _ in range(_PASSES):
+            for topic, (total, _size) in _totals(counted, partial(_by_topic, means, centres), "bigint").items():
+                centres[topic] += total
+            centres = _unit(centres)
     return TopicModel(means, centres)
 
 
-def _vectors(words: Words) -> np.ndarray:
+def _totals(counted: DataFrame, assign: Callable, key_type: str) -> dict:
+    """For each key that `assign` gives to rows, the sum of the vectors that it gives them, and their number."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, vectors = assign(batch["lang"], _unit(unpack(batch["counts"], (np.int32, _DIMENSIONS))))
+            codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            order = np.argsort(codes)
+            runs = run_bounds(codes[order])
+            sums = np.add.reduceat(np.rint(vectors[order] / _SUM_STEP).astype(np.int64), runs[:-1])
+            sums = pa.array(np.column_stack([sums, np.diff(runs)]).tolist(), pa.list_(pa.int64()))
+            yield pa.record_batch({"key": keys.take(order[runs[:-1]]), "sums": sums})
+
+    parts = counted.mapInArrow(add_up, f"key {key_type}, sums ARRAY<BIGINT>").select("key", F.posexplode("sums"))
+    totals = {}
+    for key, place, total in parts.groupBy("key", "pos").sum("col").collect():
+        totals.setdefault(key, np.zeros(_DIMENSIONS + 1))[place] = total
+    return {key: (sums[:-1] * _SUM_STEP, sums[-1]) for key, sums in totals.items()}
+
+
+def _by_language(languages: pa.Array, vectors: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    return languages, vectors
+
+
+def _by_topic(
+    means: dict, centres: np.ndarray, languages: pa.Array, vectors: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    centred = _centred(vectors, languages.to_pylist(), means)[vectors.any(axis=1)]
+    return pa.array(_nearest(centred, centres)), centred
+
+
+def _counts(words: Words) -> np.ndarray:
     content = words.ends - words.starts >= _MIN_WORD_BYTES
     hashes = words.hashes()[content].view(np.int64)
     cells = owners(words.counts)[content] * _DIMENSIONS + (hashes & (_DIMENSIONS - 1))
-    return _unit(np.bincount(cells, np.sign(hashes), len(words.counts) * _DIMENSIONS).reshape(-1, _DIMENSIONS))
+    return np.bincount(cells, np.sign(hashes), len(words.counts) * _DIMENSIONS).reshape(-1, _DIMENSIONS)
+
+
+def _vectors(words: Words) -> np.ndarray:
+    return _unit(_counts(words))
 
 
-def _packed_vectors(texts: pa.Array) -> pa.Array:
-    return pack(_vectors(Words(texts, LOWER_CASE_UNPUNCTUATED)), np.arange(len(texts) + 1))
+def _packed_counts(texts: pa.Array) -> pa.Array:
+    return pack(_counts(Words(texts, LOWER_CASE_UNPUNCTUATED)).astype(np.int32), np.arange(len(texts) + 1))
 
 
 def _centred(vectors: np.ndarray, languages: list, means: dict) -> np.ndarray:

@@ -2,12 +2,15 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from callscope.errors import SettingError
-from callscope.llm import mixing
+from callscope.llm import mixing, topics
 from callscope.llm.mixing import calibrate, mix_documents
 from callscope.llm.topics import train_topic_model
+from callscope.llm.words import LOWER_CASE_UNPUNCTUATED, Words
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, with_odd_rows
 
@@ -80,6 +83,24 @@ def test_topics_follow_the_subject_and_not_the_language(spark):
     assert set(map(tuple, described.collect())) in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
 
 
+def test_every_document_enters_the_language_means_and_the_centres(spark):
+    rng = random.Random(24)
+    languages = ["aa"] * 8_000 + [None] * 20 + [f"rare-{number}" for number in range(20)] * 2
+    texts = [None, *(prose(rng, 30) for _ in languages[1:])]
+    model = train_topic_model(documents(spark, list(zip(range(len(texts)), texts, languages))), topics=3)
+
+    vectors, labels = topics._vectors(Words(pa.array(texts), LOWER_CASE_UNPUNCTUATED)), np.array(languages)
+    means = {language: vectors[labels == language].mean(axis=0) for language in set(languages)}
+    assert model.language_means.keys() == means.keys()
+    assert all(model.language_means[language] == pytest.approx(means[language], abs=1e-6) for language in means)
+    centred = (vectors - [means[language] for language in languages])[vectors.any(axis=1)]
+    centres = topics._unit(np.random.default_rng(0).normal(size=model.centres.shape))
+    for _ in range(topics._PASSES):
+        np.add.at(centres, (centred @ centres.T).argmax(axis=1), centred)
+        centres = topics._unit(centres)
+    assert model.centres == pytest.approx(centres, abs=1e-5)
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(SettingError, match="negative"):
         calibrate(cells(spark, {"a": 1}), [{"a": -1}])
