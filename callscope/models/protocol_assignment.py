@@ -4,23 +4,30 @@ The model is a table of rules, each from one trait of a contract to a protocol.
 and applied by a join, so it holds up with any number of protocols and traits.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callscope.functions.fingerprints import fingerprint
 from callscope.functions.replies import abi_entries
+from callscope.functions.sqltext import record
 from callscope.models.logistic import held_out
+from callscope.operators.columns import derive
 from callscope.operators.contracts import IS_DESCRIBED, current_lookups, with_logic_lookup
-from callscope.operators.joins import lookup_join
+from callscope.operators.joins import lookup_join, tiled_join
+from callscope.operators.ordering import with_position
 from callscope.operators.protocols import memberships
-from callscope.session import materialize, materialize_measured, stage
+from callscope.session import materialize, materialize_measured, stage, stage_measured, temporary_stages
 from callscope.sources.outputs import Output
 from callscope.sources.tables import Tables
 
-# The rules of a trait exclude each other, so at most ten of them are right this often.
-STRONG_PRECISION = 0.1
+# Each pass of the search reads this many times more rules of a trait than the one before.
+_DEEPENING = 8
 
 # The fourth power lets one telling trait outvote the many that contracts of all protocols have.
-_VOTE = "pow(precision, 4)"
+# Decimals add up exactly in any order, so a bound that ties with a sum of votes is seen to tie.
+_VOTE = "CAST(pow(precision, 4) AS DECIMAL(25, 24))"
 _IN_TRAINING = "known_protocol IS NOT NULL AND NOT held_out"
 
 
@@ -58,26 +65,92 @@ def learn_protocol_assignment(spark: SparkSession, source: str, output: str | No
 def most_backed(traits: DataFrame, rules: DataFrame) -> DataFrame:
     """For each `address`, as `best`, the protocol that all rules of its traits together back most.
 
-    A common trait has a weak rule for nearly every protocol. The strong rules vote first, and the weak ones are
-    joined only for the contracts whose winner they could still change, so the winner is always that of all rules.
+    A common trait has a weak rule for nearly every protocol, so joining all rules would pair every contract with
+    every protocol. A pass reads only each trait's strongest rules, and the next goes deeper only where the unread
+    ones could still change the winner. The winner is therefore always that of all rules.
+    """
+    with temporary_stages(traits.sparkSession):
+        strongest_first = [F.desc("precision"), F.desc("protocol")]
+        ranked = stage(derive(with_position(rules, "place", strongest_first, ["trait"]), vote=_VOTE))
+        members, unsettled = _profiles(lookup_join(traits, ranked.where("place = 1"), "trait", "left_semi"))
+        settled, depth = [], 1
+        while True:
+            leaders, counted = stage_measured(_leaders(unsettled, ranked, depth), open=F.count_if("is_open"))
+            settled.append(leaders.where("NOT is_open"))
+            if not counted["open"]:
+                winners = lookup_join(members, reduce(DataFrame.union, settled), "profile", "inner")
+                return stage(winners.select("address", "best"), lasting=True)
+            unsettled = stage(lookup_join(unsettled, leaders.where("is_open"), "profile", "left_semi"))
+            depth *= _DEEPENING
+
+
+def _profiles(traits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `profile` of each `address`, and each profile's traits. Contracts with equal traits share one search."""
+    held = traits.groupBy("address").agg(F.expr("sort_array(collect_list(trait)) AS traits"))
+    held = stage(derive(held, digest=fingerprint("to_json(traits)")))
+    distinct = held.select("digest", "traits").dropDuplicates(["digest"])
+    profiles = stage(distinct.withColumn("profile", F.monotonically_increasing_id()))
+    members = lookup_join(held.drop("traits"), profiles.drop("traits"), "digest").drop("digest")
+    return members, stage(profiles.selectExpr("profile", "explode(traits) AS trait"))
+
+
+def _leaders(traits: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """The `best` of each profile's `depth` most promising protocols by all their rules, and whether it `is_open`.
+
+    It is open while any other protocol could still stand higher.
+    """
+    highest_first = Window.partitionBy("profile").orderBy(F.desc("ceiling"), F.desc("candidate"))
+    ceilings = _ceilings(traits, ranked, depth).withColumn("rank", F.row_number().over(highest_first))
+    shortlist = stage(ceilings.where(f"rank <= {depth + 1}"))
+    is_finalist = F.expr(f"rank <= {depth} AND candidate IS NOT NULL")
+    finalists = shortlist.where(is_finalist).selectExpr("profile", "candidate AS protocol")
+    rivals = shortlist.where(~is_finalist).groupBy("profile").agg(F.max("ceiling").alias("rival"))
+
+    votes = lookup_join(_fan_out(traits, finalists, "profile", depth), ranked, ["trait", "protocol"], "inner")
+    backed = votes.groupBy("profile", "protocol").agg(
+        F.expr(_standing("sum(vote)", "max(precision)", "protocol")).alias("standing")
+    )
+    leaders = backed.groupBy("profile").agg(F.max("standing").alias("best")).join(rivals, "profile", "left")
+    return leaders.selectExpr("profile", "best", "coalesce(rival > best, false) AS is_open")
+
+
+def _ceilings(traits: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """Each `candidate` in the first `depth` rules of a profile's traits, with a `ceiling` on its standing.
+
+    A trait gives a protocol that those rules do not name at most the vote of its next rule. The next rules
+    together make up the null candidate, whose ceiling holds for every protocol that is not named at all.
     """
-    is_strong = F.col("precision") >= STRONG_PRECISION
-    in_order = Window.partitionBy("address").orderBy(F.desc("best"))
-    leaders = _backing(traits, rules.where(is_strong)).withColumns(
-        {"place": F.row_number().over(in_order), "next": F.lead("best").over(in_order)}
+    following = ranked.where(f"place = {depth + 1}").selectExpr("trait", "vote AS next_vote")
+    read = lookup_join(ranked.where(f"place <= {depth + 1}"), following, "trait").selectExpr(
+        "trait",
+        "protocol",
+        "precision",
+        f"place <= {depth} AS is_named",
+        f"if(place <= {depth}, vote - coalesce(next_vote, 0), vote) AS gain",
     )
-    weak = rules.where(~is_strong).groupBy("trait").agg(F.expr(f"max({_VOTE}) AS vote"))
-    slack = lookup_join(traits, weak, "trait").groupBy("address").agg(F.expr("coalesce(sum(vote), 0) AS slack"))
-    settled = leaders.where("place = 1").join(slack, "address")
-    settled = stage(settled.where("best.backing - coalesce(next.backing, 0) > slack + 1e-12").select("address", "best"))
-    contested = _backing(traits.join(settled, "address", "left_anti"), rules)
-    return settled.union(contested.groupBy("address").agg(F.max("best")))
-
-
-def _backing(traits: DataFrame, rules: DataFrame) -> DataFrame:
-    votes = lookup_join(traits, rules, "trait", "inner").groupBy("address", "protocol")
-    backed = votes.agg(F.expr(f"round(sum({_VOTE}), 14) AS backing"), F.max("precision").alias("precision"))
-    return backed.select("address", F.struct("backing", "precision", "protocol").alias("best"))
+    offered = _fan_out(traits, read, "trait", depth).repartition("profile")
+    candidates = offered.groupBy("profile", F.expr("if(is_named, protocol, NULL) AS candidate")).agg(
+        F.sum("gain").alias("gain"), F.expr("max(struct(precision, protocol)) AS strongest")
+    )
+    candidates = derive(
+        candidates, unread="max(if(candidate IS NULL, struct(gain, strongest), NULL)) OVER (PARTITION BY profile)"
+    )
+    ceiling = _standing(
+        "gain + coalesce(if(candidate IS NULL, NULL, unread.gain), 0)",
+        "greatest(strongest.precision, unread.strongest.precision)",
+        "strongest.protocol",
+    )
+    return candidates.selectExpr("profile", "candidate", f"{ceiling} AS ceiling")
+
+
+def _fan_out(traits: DataFrame, rows: DataFrame, key: str, depth: int) -> DataFrame:
+    """Join `traits` to about `depth` of `rows` each. A deep pass multiplies them so much that it needs tiles."""
+    return lookup_join(traits, rows, key, "inner") if depth <= _DEEPENING else tiled_join(traits, rows, key)
+
+
+def _standing(votes: str, precision: str, protocol: str) -> str:
+    """What protocols are compared by: the sum of their votes, then their best rule's precision, then their name."""
+    return record(backing=f"double(round({votes}, 14))", precision=precision, protocol=protocol)
 
 
 def _described_contracts(responses: DataFrame, protocol_contracts: DataFrame) -> DataFrame:

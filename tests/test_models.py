@@ -74,6 +74,61 @@ def test_weak_rules_vote_too(spark):
     ]
 
 
+def backed_by_search(spark, held, rules):
+    traits = spark.createDataFrame([(name, trait) for name in held for trait in held[name]], ["address", "trait"])
+    best = most_backed(traits, spark.createDataFrame(rules, ["trait", "protocol", "precision"]))
+    return rows_of(best.select("address", "best.precision", "best.protocol"))
+
+
+def backed_by_all_rules(held, rules):
+    winners = []
+    for name, traits in held.items():
+        precisions = defaultdict(list)
+        for trait, protocol, precision in rules:
+            if trait in traits:
+                precisions[protocol].append(precision)
+        standings = [(round(sum(p**4 for p in own), 14), max(own), protocol) for protocol, own in precisions.items()]
+        if standings:
+            winners.append((name, *max(standings)[1:]))
+    return sorted(winners)
+
+
+def test_common_traits_do_not_pair_every_contract_with_every_protocol(spark, monkeypatch):
+    size, frame, joined_rows = 400, type(spark.range(0)), []
+    plain_join = frame.join
+
+    def counted_join(*arguments, **options):
+        joined = plain_join(*arguments, **options)
+        joined_rows.append(joined.count())
+        return joined
+
+    rules = [("even", f"P{number}", 1 / (size + 1)) for number in range(size)]
+    rules += [("falling", f"P{number}", 0.08 / (number + 1)) for number in range(size)]
+    rules += [(f"own {number}", f"P{number}", 0.001) for number in range(size)]
+    held = {str(number): ["even", f"own {number}"] + ["falling"] * (number % 2) for number in range(size)}
+    held |= {f"clone {number}": ["even"] for number in range(size)}
+    monkeypatch.setattr(frame, "join", counted_join)
+    assert backed_by_search(spark, held, rules) == backed_by_all_rules(held, rules)
+    assert max(joined_rows) <= 10 * size
+
+
+def test_deep_tied_and_faint_rules_give_the_winner_of_all_rules(spark):
+    rng, protocols = random.Random(7), [f"P{number}" for number in range(120)]
+    levels = [(0.008,), (0.004, 0.005), (0.001, 0.002, 0.008), (1e-5, 2e-4, 3e-4)] * 4
+    rules = [
+        (str(trait), protocol, rng.choice(precisions))
+        for trait, precisions in enumerate(levels)
+        for protocol in rng.sample(protocols, rng.choice((1, 2, 9, 40, 100)))
+    ]
+    held = {str(number): [str(trait) for trait in rng.sample(range(18), rng.randint(1, 6))] for number in range(300)}
+    rules += [(trait, f"{trait}{number}", 0.011) for trait in "xy" for number in range(70)]
+    rules += [(trait, "last in both", 0.01) for trait in "xy"]
+    held |= {"deep": ["x", "y"], "tied": ["x"], "no rule": ["z"]}
+    found = backed_by_search(spark, held, rules)
+    assert found == backed_by_all_rules(held, rules)
+    assert found[-2:] == [("deep", 0.01, "last in both"), ("tied", 0.011, "x9")]
+
+
 def test_recommendations_are_the_best_of_all_pairs_however_shallow_the_first_pass(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(recommender, "_DEPTH", 4)
     calls = np.random.default_rng(12).poisson(np.outer(np.linspace(0.2, 3, 40), np.linspace(0.1, 0.6, 45)))
